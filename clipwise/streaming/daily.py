@@ -1,0 +1,35 @@
+"""Stream state kept in tables with a folder per day.
+
+Spark's own state can only be bounded by a watermark, which drops late rows. A table by day has no such limit,
+and a batch still reads only the days that its rows fall on.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from clipwise.functions.times import day_of
+from clipwise.operators.joins import not_in
+from clipwise.sources.store import Store
+
+DAY = "day"
+
+
+def with_day(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn(DAY, day_of(time))
+
+
+def days_in(rows: DataFrame) -> list[date | None]:
+    return [row[DAY] for row in rows.select(DAY).distinct().collect()]
+
+
+def append_by_day(store: Store, name: str, rows: DataFrame) -> None:
+    store.append(name, rows.hint("rebalance", DAY), partition_by=DAY)
+
+
+def unseen(store: Store, name: str, rows: DataFrame, id_column: str) -> DataFrame:
+    """Each of ``rows`` once, unless the table ``name`` has its id. Repeats are exact copies, so share their day."""
+    distinct = rows.distinct()
+    return not_in(distinct, store.read(name, days_in(rows)), [id_column]) if name in store else distinct
