@@ -47,11 +47,12 @@ def video_statistics(name: str, videos: str = "videos", history: str = "interact
 def unit_vectors(name: str, table: str, id_column: str, vector: str, dim: int) -> str:
     """(id, vector, square) for the vectors of ``dim`` values, scaled to unit length."""
     return f"""
+{name}_raw AS MATERIALIZED (
+    SELECT {id_column} AS id, {vector} AS raw, sqrt(list_sum(list_transform({vector}, lambda x: x * x))) AS length
+    FROM {table} WHERE len({vector}) = {dim}),
 {name} AS MATERIALIZED (
-    SELECT id, list_transform(raw, lambda x: x / divisor) AS vector, sign(length) AS square
-    FROM (SELECT {id_column} AS id, {vector} AS raw, sqrt(list_dot_product(raw, raw)) AS length,
-                 IF(length > 0, length, 1) AS divisor
-          FROM {table} WHERE len({vector}) = {dim}))"""
+    SELECT id, list_transform(raw, lambda x: x / IF(length > 0, length, 1)) AS vector, sign(length) AS square
+    FROM {name}_raw)"""
 
 
 def nearest(name: str, queries: str, items: str, k: int, condition: str = "true") -> str:
