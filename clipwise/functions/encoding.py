@@ -41,7 +41,8 @@ def interest_flags(top_interests: Sequence[str], interests: str = "interests") -
 def interest_column_name(interest: str, place: int) -> str:
     """``interest_chess`` for a plain word. Other text is simplified and numbered, so no two names collide."""
     plain = re.sub("[^a-z0-9]", "", interest.lower())
-    return f"interest_{interest}" if interest and plain == interest else f"interest_{plain}_{place}"
+    is_free = plain == interest and plain not in ("", "flags")
+    return f"interest_{plain}" if is_free else f"interest_{plain}_{place}"
 
 
 def tags_text(tags: str = "tags") -> Column:

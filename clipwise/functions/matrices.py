@@ -11,7 +11,9 @@ DISTANCE_STEPS = 1e9
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
-    """One row per vector. Raises if a vector is null or has another size."""
+    """One row per vector, given as a list or as bytes. Raises if a list is null or has another size."""
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        return from_bytes(vectors, dim)
     if vectors.null_count or (pc.list_value_length(vectors).to_numpy() != dim).any():
         raise ValueError(f"every vector must have {dim} values")
     return pc.list_flatten(vectors).to_numpy().astype(np.float64, copy=False).reshape(len(vectors), dim)
@@ -22,6 +24,21 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * dim, matrix.ravel())
 
 
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """Each row as its raw bytes."""
+    width = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(width, len(matrix), [None, pa.py_buffer(matrix.ravel())]).cast(pa.binary())
+
+
+def from_bytes(rows: pa.Array | pa.ChunkedArray, dim: int, dtype: type = np.float64) -> np.ndarray:
+    """The inverse of ``to_bytes``."""
+    width = dim * np.dtype(dtype).itemsize
+    fixed = rows.cast(pa.binary(width))
+    if isinstance(fixed, pa.ChunkedArray):
+        fixed = fixed.combine_chunks()
+    return np.frombuffer(fixed.buffers()[1] or b"", dtype, len(fixed) * dim, fixed.offset * width).reshape(-1, dim)
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 

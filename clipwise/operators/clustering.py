@@ -17,13 +17,14 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from clipwise.functions.matrices import (
     DISTANCE_STEPS,
     distance_steps,
+    from_bytes,
     row_batches,
     squared_lengths,
     to_matrix,
     to_vectors,
     unit_rows,
 )
-from clipwise.operators.tiles import vector_sum
+from clipwise.operators.tiles import packed, vector_sum
 from clipwise.session import cached
 
 # Every task gets all centres, so they may hold at most this many values (128 MB).
@@ -43,10 +44,10 @@ def train_centres(vectors: DataFrame, dim: int, n_cells: int) -> np.ndarray:
         raise ValueError(f"at most {MAX_CENTRE_VALUES // dim} cells are possible with vectors of {dim} values")
     centres = _first_centres(vectors, dim, n_cells)
     if len(centres):
-        with cached(_packed(vectors, dim)) as blocks:
+        with cached(vectors.select(packed(dim, unit=True, dtype=np.float32).alias("vector"))) as points:
             earlier = None
             for _ in range(MAX_ITERATIONS):
-                means, moved_share = _cell_means(blocks, centres, earlier)
+                means, moved_share = _cell_means(points, centres, earlier)
                 earlier, centres = centres, means
                 if moved_share <= SETTLED_SHARE:
                     break
@@ -103,19 +104,7 @@ def _first_centres(vectors: DataFrame, dim: int, count: int) -> np.ndarray:
     return unit_rows(to_matrix(chosen.toArrow()["vector"], dim))
 
 
-def _packed(vectors: DataFrame, dim: int) -> DataFrame:
-    """Unit vectors as blocks of raw 32-bit floats, which later passes can use without decoding them."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = unit_rows(to_matrix(batch["vector"], dim)).astype(np.float32)
-            blocks = [points[rows].tobytes() for rows in row_batches(len(points), dim, max_values=2048)]
-            yield pa.record_batch({"block": pa.array(blocks, pa.binary())})
-
-    return vectors.select("vector").mapInArrow(pack, "block binary")
-
-
-def _cell_means(blocks: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> tuple[np.ndarray, float]:
+def _cell_means(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> tuple[np.ndarray, float]:
     """The mean of each centre's vectors, and the share of vectors that ``earlier`` centres put in another cell."""
     n_cells, dim = centres.shape
     current = centres.astype(np.float32)
@@ -127,7 +116,7 @@ def _cell_means(blocks: DataFrame, centres: np.ndarray, earlier: np.ndarray | No
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, sizes, moved = np.zeros((n_cells, dim)), np.zeros(n_cells, np.int64), np.zeros(n_cells, np.int64)
         for batch in batches:
-            matrix = np.frombuffer(b"".join(batch["block"].to_pylist()), np.float32).reshape(-1, dim)
+            matrix = from_bytes(batch["vector"], dim, np.float32)
             for rows in row_batches(len(matrix), n_cells, max_values=1 << 24):
                 points = matrix[rows]
                 cells = cell_of(points, current)
@@ -139,7 +128,7 @@ def _cell_means(blocks: DataFrame, centres: np.ndarray, earlier: np.ndarray | No
         used = np.flatnonzero(sizes)
         yield pa.record_batch({"cell": used, "sum": to_vectors(sums[used]), "size": sizes[used], "moved": moved[used]})
 
-    partial = blocks.mapInArrow(partial_sums, "cell long, sum array<double>, size long, moved long")
+    partial = vectors.mapInArrow(partial_sums, "cell long, sum array<double>, size long, moved long")
     cell, total, size, moved = partial.groupBy("cell").agg(vector_sum("sum"), F.sum("size"), F.sum("moved")).toArrow()
     means = centres.copy()
     means[cell.to_numpy()] = to_matrix(total, dim) / size.to_numpy()[:, None]

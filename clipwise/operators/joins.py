@@ -14,6 +14,7 @@ Key = str | tuple[str, ...]
 
 # A key is split until none of its lanes holds more than this fraction of an average shuffle partition.
 _LANE_FILL = 0.25
+_LANE = "_lane"
 _MAX_HOT_KEYS = 1000
 _NEGLIGIBLE_BYTES = 1 << 20
 
@@ -40,12 +41,22 @@ def lookup(
     hot = _hot_keys(profiled, shuffled) if shuffled else {}
     for key, table in tables.items():
         if hot.get(key):
-            facts = _join_in_lanes(facts, table, _columns(key), hot[key], _columns(spread_by), how)
+            dealt, copied = _in_lanes(facts, table, _columns(key), hot[key], _columns(spread_by))
+            facts = dealt.join(copied, [*_columns(key), _LANE], how).drop(_LANE)
         else:
             facts = facts.join(table, _columns(key), how)
     return facts
 
 
+def fan_out_join(facts: DataFrame, table: DataFrame, key: str, spread_by: Key) -> DataFrame:
+    """An inner join in which each fact has many partners. Hot keys are split as in ``lookup``, and all cores work."""
+    sides, on = (facts, table), [key]
+    if hot := _hot_keys(facts, [key])[key]:
+        sides, on = _in_lanes(facts, table, [key], hot, _columns(spread_by)), [key, _LANE]
+    left, right = (before_fan_out(side, *on) for side in sides)
+    return left.join(right.hint("shuffle_hash"), on).drop(_LANE)
+
+
 def not_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows``, unique by ``key``, that the much larger ``stored`` lacks.
 
@@ -93,13 +104,13 @@ def _lane_count(key: list[str], hot: dict[int, int]) -> Column:
     return F.expr(f"IF({hashed} IN ({values}), map({lanes})[{hashed}], 1)")
 
 
-def _join_in_lanes(
-    facts: DataFrame, table: DataFrame, key: list[str], hot: dict[int, int], spread_by: list[str], how: str
-) -> DataFrame:
+def _in_lanes(
+    facts: DataFrame, table: DataFrame, key: list[str], hot: dict[int, int], spread_by: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Each fact in one lane of its key, and each row of ``table`` in all of them."""
     if facts.select(*key).dtypes != table.select(*key).dtypes:
         raise TypeError(f"the join key {key} must have the same types on both sides")
     lanes = _lane_count(key, hot)
     # The partition number also spreads identical rows and, unlike a random number, is the same when a task is retried.
-    dealt = facts.withColumn("_lane", F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*key, "_lane"], how).drop("_lane")
+    dealt = facts.withColumn(_LANE, F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
+    return dealt, table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))

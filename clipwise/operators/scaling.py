@@ -28,4 +28,4 @@ class Scaler:
         )
 
     def scaled(self, column: str) -> Column:
-        return (F.col(column) - self.means[column]) / self.scales[column]
+        return F.expr(f"({column} - {self.means[column]!r}D) / {self.scales[column]!r}D")

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +24,14 @@ from clipwise.functions.matrices import (
     distance_steps,
     row_batches,
     squared_lengths,
+    to_bytes,
     to_matrix,
     to_vectors,
     unit_rows,
 )
 from clipwise.operators.clustering import cells_to_probe, nearest_cells
 from clipwise.operators.ranking import top_k
-from clipwise.operators.tiles import TILE, apply_to_tiles, tile_of
+from clipwise.operators.tiles import TILE, apply_to_tiles, packed, tile_of
 from clipwise.session import local_frame, task_slots
 from clipwise.settings import PROBED_CELLS
 from clipwise.sources.scratch import materialize
@@ -103,12 +105,14 @@ class VectorIndex:
         if self.centres is not None:
             cells = nearest_cells(points, self.centres, self.n_probe)
         probed = ", ".join(map(str, np.unique(cells))) or "NULL"
-        shared = items.sparkSession.sparkContext.broadcast(queries.append_column("cells", to_vectors(cells)))
+        asking = pa.table({"query_id": queries["query_id"], "vector": to_bytes(points), "cells": to_vectors(cells)})
+        shared = items.sparkSession.sparkContext.broadcast(asking)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in row_batches(len(batch), 1, _MAX_TILE_ROWS):
-                    yield from _nearest(shared.value, pa.table(batch[rows]), dim, k).to_batches()
+                    stored = unit_rows(to_matrix(batch["vector"][rows], dim))
+                    yield from _nearest(shared.value, pa.table(batch[rows]), stored, k).to_batches()
 
         return items.where(f"cell_no IN ({probed})").mapInArrow(scan, schema)
 
@@ -122,13 +126,12 @@ class VectorIndex:
 
         pack_of = _pack_cells(sizes, 1 if self.centres is None else len(self.centres), tile_rows)
         packs = f"array({', '.join(map(str, pack_of))})"
-        items = items.withColumn("pack", F.expr(f"{packs}[cell_no]"))
-        queries = queries.withColumn("pack", F.expr(f"explode(array_distinct(transform(cells, c -> {packs}[c])))"))
+        probed_packs = F.expr(f"explode(array_distinct(transform(cells, cell -> {packs}[cell])))")
 
         n_items = Counter()
         for cell, size in sizes.items():
             n_items[pack_of[cell]] += size
-        n_queries = dict(queries.groupBy("pack").count().collect())
+        n_queries = dict(queries.select(probed_packs.alias("pack")).groupBy("pack").count().collect())
         grids, n_tiles = _plan_grids(n_items, n_queries, tile_rows, task_slots(spark))
         plan = F.broadcast(local_frame(spark, grids, "pack int, first_tile int, n_blocks int, n_shards int"))
 
@@ -138,11 +141,12 @@ class VectorIndex:
         column = first + tile_of(n_shards, "item_id")
         query_tiles = F.explode(F.sequence(row, row + n_shards - 1)).alias(TILE)
         item_tiles = F.explode(F.sequence(column, column + (n_blocks - 1) * n_shards, n_shards)).alias(TILE)
+        queries, items = (side.withColumn("vector", packed(dim, unit=True)) for side in (queries, items))
         return apply_to_tiles(
-            queries.join(plan, "pack").select(query_tiles, "query_id", "vector", "cells"),
-            items.join(plan, "pack").select(item_tiles, "item_id", "vector", "cell_no"),
+            queries.withColumn("pack", probed_packs).join(plan, "pack").select(query_tiles, *queries.columns),
+            items.withColumn("pack", F.expr(f"{packs}[cell_no]")).join(plan, "pack").select(item_tiles, *items.columns),
             max(n_tiles, 1),
-            lambda asking, stored: _nearest(asking, stored, dim, k),
+            lambda asking, stored: _nearest(asking, stored, to_matrix(stored["vector"], dim), k),
             schema,
         )
 
@@ -186,45 +190,47 @@ def _plan_grids(
     n_items: dict[int, int], n_queries: dict[int, int], tile_rows: int, slots: int
 ) -> tuple[list[tuple[int, int, int, int]], int]:
     """(pack, first tile, query blocks, item shards) for each pack with work to do, and the number of tiles."""
-    block_rows = min(max(math.ceil(sum(n_queries.values()) / slots), _MIN_BLOCK_ROWS), tile_rows)
+    shards = {pack: math.ceil(n_items[pack] / tile_rows) for pack in sorted(n_items.keys() & n_queries.keys())}
+    visits = sum(n_queries[pack] * n_shards for pack, n_shards in shards.items())
+    block_rows = min(max(math.ceil(visits / slots), _MIN_BLOCK_ROWS), tile_rows)
     grids, n_tiles = [], 0
-    for pack in sorted(n_items.keys() & n_queries.keys()):
-        n_blocks, n_shards = math.ceil(n_queries[pack] / block_rows), math.ceil(n_items[pack] / tile_rows)
+    for pack, n_shards in shards.items():
+        n_blocks = math.ceil(n_queries[pack] / block_rows)
         grids.append((pack, n_tiles, n_blocks, n_shards))
         n_tiles += n_blocks * n_shards
     return grids, n_tiles
 
 
-def _nearest(queries: pa.Table, items: pa.Table, dim: int, k: int) -> pa.Table:
-    """Each query's ``k`` nearest of these items, among those in the cells it probes."""
-    items = items.sort_by("item_id")
-    asking, stored = (unit_rows(to_matrix(side["vector"], dim)) for side in (queries, items))
+def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: int) -> pa.Table:
+    """Each query's ``k`` nearest of these items, among those in the cells it probes. All vectors are scaled."""
+    query_vectors = to_matrix(queries["vector"], item_vectors.shape[1])
     probes = queries["cells"].combine_chunks()
     probed_cell, probing_query = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
-    item_cell = items["cell_no"].to_numpy()
+    by_id = pc.sort_indices(items["item_id"]).to_numpy()
+    item_cell = items["cell_no"].to_numpy()[by_id]
 
-    # A key is distance * base + row number, so the smallest keys are the nearest items with the lowest ids.
+    # A key is distance * base + place by id, so the smallest keys are the nearest items with the lowest ids.
     base = max(len(items), 1)
     k = min(k, base)
     best = np.full((len(queries), k), np.inf)
     for cell in np.unique(item_cell):
         members, visitors = np.flatnonzero(item_cell == cell), probing_query[probed_cell == cell]
-        vectors = stored[members]
+        vectors = item_vectors[by_id[members]]
         squares = squared_lengths(vectors)
         for batch in row_batches(len(visitors), len(members) + k):
             rows = visitors[batch]
-            keys = distance_steps(asking[rows], vectors, squares)
+            keys = distance_steps(query_vectors[rows], vectors, squares)
             keys *= base
             keys += members
             keys.partition(min(k, len(members)) - 1)
             best[rows] = np.partition(np.hstack([best[rows], keys[:, :k]]), k - 1)[:, :k]
 
     found = np.isfinite(best)
-    steps, item_no = np.divmod(best[found].astype(np.int64), base)
+    steps, place = np.divmod(best[found].astype(np.int64), base)
     return pa.table(
         {
             "query_id": queries["query_id"].take(np.nonzero(found)[0]),
-            "item_id": items["item_id"].take(item_no),
+            "item_id": items["item_id"].take(by_id[place]),
             "distance": steps / DISTANCE_STEPS,
         }
     )

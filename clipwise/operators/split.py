@@ -18,8 +18,11 @@ TRAIN, VAL = "train", "val"
 # Rows that are equal in these columns are copies of each other.
 TIME_ORDER = ("event_time", "interaction_id", "chunk_no")
 
-# How many rows one task sorts to choose pivots. Each pass narrows the search about eighty-fold.
-PIVOT_ROWS = 100_000
+# Pivots come from a sample of this many rows, with which a pass narrows the search about thirty-fold.
+PIVOT_ROWS = 16_384
+
+# The search ends once this few rows are left, which one task then sorts.
+SORTED_ROWS = 65_536
 
 
 @dataclass(frozen=True)
@@ -44,11 +47,11 @@ def split_by_time(interactions: DataFrame, validation_share: float = VALIDATION_
         return interactions.withColumn("split_name", F.lit(TRAIN if n_train else VAL))
 
     cut = _find_cut(interactions.select(*TIME_ORDER), n_rows, n_train)
-    labelled = interactions.withColumn("split_name", _split_name(_before(cut.key)))
+    before_cut, at_cut = _before_and_at(cut.key)
+    labelled = interactions.withColumn("split_name", _split_name(before_cut))
     if not cut.copies_in_train:
         return labelled
-    copies = _split_copies(interactions.where(_at(cut.key)), cut.copies_in_train)
-    return labelled.where(~_at(cut.key)).unionByName(copies)
+    return labelled.where(~at_cut).unionByName(_split_copies(interactions.where(at_cut), cut.copies_in_train))
 
 
 def train_and_val(interactions: DataFrame, validation_share: float = VALIDATION_SHARE) -> tuple[DataFrame, DataFrame]:
@@ -71,26 +74,23 @@ def _split_name(is_train: Column) -> Column:
     return F.when(is_train, TRAIN).otherwise(VAL)
 
 
-def _literals(key: Row) -> tuple[Column, Column, Column]:
-    return F.lit(key.event_time.isoformat()).cast("timestamp_ntz"), F.lit(key.interaction_id), F.lit(key.chunk_no)
-
-
-def _before(key: Row) -> Column:
+def _before_and_at(key: Row) -> tuple[Column, Column]:
+    """Whether a row comes before ``key``, and whether it equals it."""
     # Spelled out column by column, because Parquet can't skip row groups on a comparison of structs.
-    (time, ident, chunk), (at_time, at_ident, at_chunk) = map(F.col, TIME_ORDER), _literals(key)
-    return (time < at_time) | (time == at_time) & ((ident < at_ident) | (ident == at_ident) & (chunk < at_chunk))
-
-
-def _at(key: Row) -> Column:
-    (time, ident, chunk), (at_time, at_ident, at_chunk) = map(F.col, TIME_ORDER), _literals(key)
-    return (time == at_time) & (ident == at_ident) & (chunk == at_chunk)
+    time, ident = f"TIMESTAMP_NTZ '{key.event_time}'", f"string(X'{key.interaction_id.encode().hex()}')"
+    within_time = f"interaction_id < {ident} OR interaction_id = {ident} AND chunk_no < {key.chunk_no}"
+    return (
+        F.expr(f"event_time < {time} OR event_time = {time} AND ({within_time})"),
+        F.expr(f"event_time = {time} AND interaction_id = {ident} AND chunk_no = {key.chunk_no}"),
+    )
 
 
 def _find_cut(keys: DataFrame, n_rows: int, position: int) -> _Cut:
     """Select the row at ``position``, from 0, by narrowing in between two pivots (Floyd and Rivest, 1975)."""
-    while n_rows > PIVOT_ROWS:
+    while n_rows > SORTED_ROWS:
         low, high = _pivots(keys, n_rows, position)
-        zone = F.when(_before(low), 0).when(_at(low), 1).when(_before(high), 2).when(_at(high), 3).otherwise(4)
+        (before_low, at_low), (before_high, at_high) = _before_and_at(low), _before_and_at(high)
+        zone = F.when(before_low, 0).when(at_low, 1).when(before_high, 2).when(at_high, 3).otherwise(4)
         sizes = iter(sorted(keys.groupBy(zone).count().collect()))
         zone_no, n_rows = next(sizes)
         while position >= n_rows:
@@ -98,8 +98,8 @@ def _find_cut(keys: DataFrame, n_rows: int, position: int) -> _Cut:
             zone_no, n_rows = next(sizes)
         if zone_no in (1, 3):
             return _Cut(low if zone_no == 1 else high, position)
-        keys = keys.where(~_before(low) & ~_at(low) & _before(high) if zone_no == 2 else zone == zone_no)
-        if n_rows > PIVOT_ROWS:
+        keys = keys.where(~before_low & ~at_low & before_high if zone_no == 2 else zone == zone_no)
+        if n_rows > SORTED_ROWS:
             keys = materialize(keys)
 
     first_copy = F.rank().over(Window.orderBy(*TIME_ORDER))

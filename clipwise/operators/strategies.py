@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import in_rank_order
 from clipwise.functions.signals import popularity
-from clipwise.operators.joins import before_fan_out, lookup
+from clipwise.operators.joins import before_fan_out, fan_out_join, lookup
 from clipwise.operators.ranking import top_k
 from clipwise.operators.search import VectorIndex
+from clipwise.session import in_parallel
 from clipwise.settings import NEIGHBORS
 from clipwise.sources.scratch import materialize
 
@@ -52,17 +53,18 @@ def category_lists(category_sets: DataFrame, videos: DataFrame, k: int) -> DataF
 
     The best of several categories are among the best of each, so the catalog is cut down per category first.
     """
-    order = [F.desc("engagement_rate"), "video_id"]
-    best = top_k(videos.select("category", "video_id", "engagement_rate"), ["category"], order, k).drop("rank_no")
+    ranked = top_k(videos, ["category"], [F.desc("engagement_rate"), "video_id"], k)
+    best = ranked.groupBy("category").agg(F.expr("collect_list(struct(-engagement_rate AS cost, video_id)) AS best"))
     members = category_sets.select("categories").distinct().withColumn("category", F.explode("categories"))
-    ranked = top_k(members.join(best, "category"), ["categories"], order, k)
-    return ranked.groupBy("categories").agg(in_rank_order(F.struct("video_id", "engagement_rate")).alias("entries"))
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
+    entries = F.transform(merged, lambda v: F.struct(v.video_id.alias("video_id"), (-v.cost).alias("engagement_rate")))
+    return members.join(best, "category").groupBy("categories").agg(entries.alias("entries"))
 
 
 def content_lists(users: DataFrame, videos: DataFrame, interest_categories: DataFrame, k: int) -> DataFrame:
     """(user_id, entries): the ``k`` most engaging videos in the categories of each user's interests."""
     sets = user_categories(users, interest_categories)
-    return hand_out(sets, category_lists(sets, videos, k), "categories")
+    return _hand_out(sets, category_lists(sets, videos, k), "categories")
 
 
 def collaborative_lists(
@@ -72,25 +74,29 @@ def collaborative_lists(
 
     ``of`` names the users to answer for; by default all in the index.
     """
-    circles = materialize(
-        user_index.neighbors(n_neighbors, of)
-        .groupBy(F.col("query_id").alias("user_id"))
-        .agg(F.sort_array(F.collect_list("item_id")).alias("neighbors"))
+    watched = interactions.select("user_id", "video_id").dropna().groupBy("user_id", "video_id").count()
+    circles, views = in_parallel(
+        interactions.sparkSession, lambda: materialize(_circles(user_index, n_neighbors, of)), lambda: materialize(watched)
     )
-    named = circles.groupBy("neighbors").agg(F.min("user_id").alias("circle"))
+    named = circles.groupBy("neighbors").agg(F.min("circle").alias("circle"))
     members = named.select("circle", F.explode("neighbors").alias("user_id"))
 
-    watched = interactions.select("user_id", "video_id").where("user_id IS NOT NULL AND video_id IS NOT NULL")
-    views = materialize(before_fan_out(watched.groupBy("user_id", "video_id").count(), "user_id", "video_id"))
-    votes = lookup(views, {"user_id": members}, spread_by="video_id", how="inner")
+    # Each view becomes a vote in every circle of its user, so the join's tasks are sized for what comes out.
+    votes = fan_out_join(views, members, "user_id", spread_by="video_id")
     totals = votes.groupBy("circle", "video_id").agg(F.sum("count").alias("n_views"))
-
     ranked = top_k(totals, ["circle"], [F.desc("n_views"), "video_id"], k)
     lists = ranked.groupBy("circle").agg(in_rank_order(F.struct("video_id", "n_views")).alias("entries"))
-    return hand_out(circles, named.join(lists, "circle").drop("circle"), "neighbors")
+    return _hand_out(circles.drop("circle"), named.join(lists, "circle").drop("circle"), "neighbors")
+
+
+def _circles(user_index: VectorIndex, n_neighbors: int, of: DataFrame | None) -> DataFrame:
+    """(user_id, neighbors, circle): each user's sorted neighbours, and a number that no other user has."""
+    by_user = user_index.neighbors(n_neighbors, of).groupBy(F.col("query_id").alias("user_id"))
+    circles = by_user.agg(F.sort_array(F.collect_list("item_id")).alias("neighbors"))
+    return circles.withColumn("circle", F.monotonically_increasing_id())
 
 
-def hand_out(users: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+def _hand_out(users: DataFrame, lists: DataFrame, key: str) -> DataFrame:
     """Give each user the list made for their ``key``, which any number of users may share."""
     spread = before_fan_out(users, "user_id")
     return lookup(spread, {key: lists}, spread_by="user_id", how="inner", skewed_like=users).drop(key)

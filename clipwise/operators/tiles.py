@@ -13,18 +13,30 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipwise.functions.matrices import to_matrix
+from clipwise.functions.matrices import to_bytes, to_matrix, unit_rows
 from clipwise.session import shuffle_partitions, task_slots
 
 TILE = "tile"
 
-# A tile gathers at most about this many vector values (256 MB), even if each of its rows names another video.
-GATHERED_VALUES = 1 << 25
+# A tile gathers at most about this many vector values (320 MB), for at most this many rows.
+GATHERED_VALUES = 40_000_000
+GATHERING_ROWS = 1_000_000
 
 # Below this many rows, starting another task costs more than it saves.
 _MIN_TILE_ROWS = 16_384
 
 
+def packed(dim: int, unit: bool, dtype: type = np.float64) -> Column:
+    """The column ``vector`` as raw bytes, which Spark copies whole where it would walk an array value by value."""
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors, dim)
+        return to_bytes((unit_rows(matrix) if unit else matrix).astype(dtype, copy=False))
+
+    return pack("vector")
+
+
 def tile_of(n_tiles: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), n_tiles).cast("int")
 
@@ -47,6 +59,12 @@ def apply_to_tiles(
     return left_tiles.cogroup(right_tiles).applyInArrow(kernel, schema)
 
 
+def gathering_rows(vectors: DataFrame, dim: int) -> int:
+    """How many rows a tile of ``apply_with_vectors`` may have. Unless all ``vectors`` fit, each may need its own."""
+    fitting = max(GATHERED_VALUES // dim, 1)
+    return GATHERING_ROWS if vectors.limit(fitting + 1).count() <= fitting else min(fitting, GATHERING_ROWS)
+
+
 def apply_with_vectors(
     rows: DataFrame,
     vectors: DataFrame,
@@ -54,12 +72,13 @@ def apply_with_vectors(
     n_tiles: int,
     kernel: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
+    unit: bool = True,
 ) -> DataFrame:
     """Call ``kernel`` with each tile of ``rows`` and a matrix of the ``vectors`` that they name by ``video_id``.
 
     A join would copy a vector into every row that names it. Here it travels once per tile, however hot the
     video is. The kernel's rows have an extra column ``vector_no``, their row in the matrix; rows without a
-    vector are left out.
+    vector are left out. With ``unit`` the vectors are scaled to unit length.
     """
 
     def gathered(tile: pa.Table, named: pa.Table) -> pa.Table:
@@ -67,8 +86,10 @@ def apply_with_vectors(
         matched = tile.append_column("vector_no", vector_no).filter(vector_no.is_valid())
         return kernel(matched, to_matrix(named["vector"], dim))
 
-    needed = rows.select(TILE, "video_id").distinct().join(vectors, "video_id")
-    return apply_to_tiles(rows, needed, n_tiles, gathered, schema)
+    # The hint keeps the vectors on the streaming side: their compressed size would tempt Spark to broadcast them.
+    needed = rows.select(TILE, "video_id").distinct().hint("shuffle_hash")
+    named = vectors.select("video_id", packed(dim, unit).alias("vector")).join(needed, "video_id")
+    return apply_to_tiles(rows, named, n_tiles, gathered, schema)
 
 
 def vector_sum(vector: str) -> Column:

@@ -14,7 +14,7 @@ from clipwise.operators.search import VectorIndex
 from clipwise.operators.statistics import with_video_statistics
 from clipwise.operators.tag_match import best_tag_matches
 from clipwise.operators.taste import mean_watched_vectors
-from clipwise.plans.features import USER_FEATURES, VIDEO_FEATURES, build_features
+from clipwise.plans.features import USER_FEATURES, VIDEO_FEATURES, build_features, saved_settings
 from clipwise.plans.similarity import CLUSTERED, user_vectors
 from clipwise.session import in_parallel
 from clipwise.settings import LIST_SIZE, USER_DIM, RetrievalSettings, Settings
@@ -37,7 +37,7 @@ def build_retrieval_index(spark: SparkSession, feature_dir: str, index_dir: str,
     saved, store = Store(spark, feature_dir), Store(spark, index_dir)
     videos = saved.read(VIDEO_FEATURES).selectExpr("video_id", *VIDEO_METADATA, "video_embedding_processed AS vector")
     users = saved.read(USER_FEATURES).selectExpr("user_id", *USER_METADATA, "user_embedding AS vector")
-    user_dim, video_dim = settings.features.user_dim, settings.features.video_dim
+    user_dim, video_dim = saved_settings(saved).user_dim, saved_settings(saved).video_dim
 
     def user_index() -> VectorIndex:
         if settings.index.kind == "clustered":
@@ -53,19 +53,33 @@ def build_retrieval_index(spark: SparkSession, feature_dir: str, index_dir: str,
     return store.commit()
 
 
-def open_retriever(data: RawData, index_dir: str, settings: RetrievalSettings) -> retrieval.Retriever:
-    """A retriever over a saved index. Of the raw data it reads only the history and the interest map."""
+def open_retriever(
+    data: RawData, index_dir: str, settings: RetrievalSettings, index_kind: str | None = None
+) -> retrieval.Retriever:
+    """A retriever over a saved index. Of the raw data it reads only the history and the interest map.
+
+    Searches are of the kind the index was built for, unless ``index_kind`` asks for exact ones.
+    """
     index = Store(data.spark, index_dir)
     videos, users = load_index(index, "videos"), load_index(index, "users")
+    if index_kind == "clustered" and videos.centres is None:
+        raise ValueError(f"{index_dir} holds an exact index, which has no cells to search")
+    if index_kind == "exact":
+        videos, users = videos.exact(), users.exact()
     return retrieval.Retriever(videos, users, data["interactions"], data["interest_categories"], settings)
 
 
 def answer_requests(
-    spark: SparkSession, raw_dir: str, index_dir: str, output_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    raw_dir: str,
+    index_dir: str,
+    output_dir: str,
+    settings: RetrievalSettings = DEFAULTS.retrieval,
+    index_kind: str | None = None,
 ) -> Store:
     """Write each request's ranked list as ``candidates``, and requests without a usable query as ``no_query``."""
     data, store = RawData(spark, raw_dir), Store(spark, output_dir)
-    requests, retriever = data["candidate_requests"], open_retriever(data, index_dir, settings.retrieval)
+    requests, retriever = data["candidate_requests"], open_retriever(data, index_dir, settings, index_kind)
     in_parallel(
         spark,
         lambda: store.replace(CANDIDATES, retriever.candidates(requests)),

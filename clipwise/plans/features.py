@@ -5,6 +5,8 @@ State is fitted with statistics of the training period only. The saved features
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,14 @@ def build_features(
             lambda: store.replace(TRAIN, _training_rows(train, earlier, videos, settings)),
             lambda: store.replace(VAL, _training_rows(val, users, videos, settings)),
         )
-    return store.commit()
+    return store.commit(settings=asdict(settings))
+
+
+def saved_settings(store: Store) -> FeatureSettings:
+    """The settings that the saved features were built with."""
+    if "settings" not in store.notes:
+        raise FileNotFoundError(f"{store.folder} holds no features")
+    return FeatureSettings(**store.notes["settings"])
 
 
 def read_training_sets(store: Store) -> DataFrame:
@@ -132,7 +141,7 @@ def _write_user_features(store: Store, data: RawData, train: DataFrame, settings
 
 def _write_video_features(store: Store, data: RawData, train: DataFrame, settings: FeatureSettings) -> VideoState:
     state = fit_video_state(data, train, settings)
-    videos = with_video_statistics(data["videos"], data["interactions"])
+    videos = with_video_statistics(before_fan_out(data["videos"], "video_id"), data["interactions"])
     store.replace(VIDEO_FEATURES, features.video_features(videos, state, settings.video_dim))
     return state
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 SEED = 42
 USER_DIM = 128
@@ -76,6 +76,28 @@ class RetrievalSettings:
         return int(self.n_candidates * self.weights[strategy])
 
 
+@dataclass(frozen=True)
+class RankerSettings:
+    """Shape of the transformer ranker, how it is trained, and the weights of its two objectives."""
+
+    n_layers: int = 4
+    n_heads: int = 8
+    hidden_dim: int = 256
+    dropout: float = 0.1
+    batch_size: int = 128
+    learning_rate: float = 0.001
+    weight_decay: float = 0.0001
+    epochs: int = 50
+    patience: int = 5
+    click_weight: float = 0.7
+    diversity_weight: float = 0.3
+
+    def __post_init__(self) -> None:
+        _require(self.hidden_dim % self.n_heads == 0, "hidden_dim must be a multiple of n_heads")
+        _require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
+        _require(min(self.batch_size, self.epochs, self.patience) > 0, "batch_size, epochs, patience must be positive")
+
+
 @dataclass(frozen=True)
 class Settings:
     """All parameters of a deployment."""
@@ -83,11 +105,12 @@ class Settings:
     features: FeatureSettings = field(default_factory=FeatureSettings)
     index: IndexSettings = field(default_factory=IndexSettings)
     retrieval: RetrievalSettings = field(default_factory=RetrievalSettings)
+    ranker: RankerSettings = field(default_factory=RankerSettings)
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """Parse a configuration file. What it leaves out keeps its default; unknown names are errors."""
-        sections = {"features": FeatureSettings, "index": IndexSettings, "retrieval": RetrievalSettings}
+        sections = {section.name: section.default_factory for section in fields(cls)}
         given = tomllib.loads(text)
         _require(given.keys() <= sections.keys(), f"unknown sections: {sorted(given.keys() - sections.keys())}")
         return cls(**{name: sections[name](**values) for name, values in given.items()})

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial, reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -21,6 +21,8 @@ from clipwise.sources import files
 from clipwise.sources.schemas import SCHEMAS
 from clipwise.sources.store import Store
 
+Columns = tuple[str, ...]
+
 _PARQUET_MAGIC = b"PAR1"
 _PARQUET_TRAILER_BYTES = 8
 
@@ -36,10 +38,13 @@ class RawData:
     against the declared schema. With ``check_every_file`` the executors check them all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, check_every_file: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, check_every_file: bool = False, schemas: Mapping[str, StructType] = SCHEMAS
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._check_every_file = check_every_file
+        self._schemas = schemas
         self._published = Store(spark, folder)
         self._tables: dict[str, DataFrame] = {}
 
@@ -49,28 +54,30 @@ class RawData:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             rows = self._published.read(name) if name in self._published else self._read_files(name)
-            self._tables[name] = rows.select(*SCHEMAS[name].names)
+            self._tables[name] = rows.select(*self._schemas[name].names)
         return self._tables[name]
 
     def _read_files(self, name: str) -> DataFrame:
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        declared, location = self._schemas[name], f"{self.folder}/{name}.parquet"
+        table = self.spark.read.schema(declared).parquet(location)
         paths = table.inputFiles()
         if not paths:
             return table
-        in_nanos = _check_file(name, paths[0], _stored_schema(self.spark, unquote(paths[0])))
+        check = partial(_check_file, name, declared)
+        in_nanos = check(paths[0], _stored_schema(self.spark, unquote(paths[0])))
         groups = {in_nanos: paths}
         # Nanoseconds are read as plain integers, so a file with another unit would pass unnoticed among them.
         if len(paths) > 1 and (in_nanos or self._check_every_file):
-            groups = _check_files(self.spark, name, paths)
+            groups = _check_files(self.spark, check, paths)
         if not any(groups):
             return table
-        return reduce(DataFrame.unionByName, (self._read_nanos(name, *group) for group in groups.items()))
+        return reduce(DataFrame.unionByName, (self._read_nanos(declared, location, *group) for group in groups.items()))
 
-    def _read_nanos(self, name: str, in_nanos: tuple[str, ...], paths: list[str]) -> DataFrame:
-        fields = [StructField(field.name, LongType()) if field.name in in_nanos else field for field in SCHEMAS[name]]
+    def _read_nanos(self, declared: StructType, location: str, in_nanos: Columns, paths: list[str]) -> DataFrame:
+        fields = [StructField(field.name, LongType()) if field.name in in_nanos else field for field in declared]
         reader = self.spark.read.schema(StructType(fields))
-        if _partition_columns(paths[0]) & set(SCHEMAS[name].names):
-            reader = reader.option("basePath", f"{self.folder}/{name}.parquet")
+        if _partition_columns(paths[0]) & set(declared.names):
+            reader = reader.option("basePath", location)
         return reader.parquet(*map(unquote, paths)).withColumns({column: _from_nanos(column) for column in in_nanos})
 
 
@@ -89,13 +96,15 @@ def _stored_schema(spark: SparkSession, path: str) -> pa.Schema:
     return pq.read_schema(pa.BufferReader(_PARQUET_MAGIC + footer))
 
 
-def _check_files(spark: SparkSession, table: str, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+def _check_files(
+    spark: SparkSession, check: Callable[[str, pa.Schema], Columns], paths: list[str]
+) -> dict[Columns, list[str]]:
     """Check all footers on the executors, and group the files by which of their columns are in nanoseconds."""
 
-    def verdict(path: str) -> tuple[str, tuple[str, ...], str]:
+    def verdict(path: str) -> tuple[str, Columns, str]:
         system, location = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
         try:
-            return path, _check_file(table, path, pq.read_schema(location, filesystem=system)), ""
+            return path, check(path, pq.read_schema(location, filesystem=system)), ""
         except SchemaError as error:
             return path, (), str(error)
 
@@ -113,18 +122,18 @@ def _check_files(spark: SparkSession, table: str, paths: list[str]) -> dict[tupl
     return groups
 
 
-def _check_file(table: str, path: str, stored: pa.Schema) -> tuple[str, ...]:
+def _check_file(table: str, declared: StructType, path: str, stored: pa.Schema) -> Columns:
     """Raise unless the file can be read as declared. Returns its columns that hold nanoseconds."""
     in_nanos = []
-    for field in SCHEMAS[table]:
+    for field in declared:
         if field.name not in stored.names:
             if field.name in _partition_columns(path):
                 continue
             raise SchemaError(f"table {table}: column {field.name} is missing in {path}")
         found = stored.field(field.name).type
         if not _readable_as(found, to_arrow_type(field.dataType)):
-            declared = field.dataType.simpleString()
-            raise SchemaError(f"table {table}: column {field.name} is {found} instead of {declared} in {path}")
+            wanted = field.dataType.simpleString()
+            raise SchemaError(f"table {table}: column {field.name} is {found} instead of {wanted} in {path}")
         if found == pa.timestamp("ns"):
             in_nanos.append(field.name)
     return tuple(in_nanos)

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,6 +90,14 @@ class Store:
         self.append(name, rows, partition_by)
         self._tables[name].folders = [folder for folder in self._tables[name].folders if folder not in stale]
 
+    def route(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Append each row to the table that ``destination`` names, in one pass. ``columns`` are those of each table."""
+        written = dict.fromkeys(column for kept in columns.values() for column in kept)
+        folders = self._write("_or_".join(columns), rows.select(*written, destination.alias("table")), "table")
+        for name, kept in columns.items():
+            table = self._tables.setdefault(name, _Table(rows.select(*kept).schema.jsonValue()))
+            table.folders += [folder for folder in folders if folder.endswith(f"/table={name}")]
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace ``rows``, one per non-null ``key``. Only they are written; reads do the merging."""
         if name not in self:
@@ -149,10 +157,13 @@ class Store:
         return [f"{folder}/{leaf}" for leaf in files.child_names(self.spark, path)] if partition_by else [folder]
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name].schema).add(_WRITE, "string")
+        table = self._tables[name]
+        schema = StructType.fromJson(table.schema).add(_WRITE, "string")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
+        reader = self.spark.read.schema(schema)
+        if table.partition_by or table.upserts:
+            reader = reader.option("basePath", f"{self.folder}/{name}")
         return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
 
 

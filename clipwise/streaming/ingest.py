@@ -12,7 +12,6 @@ from clipwise.functions.times import minutes
 from clipwise.operators import merging
 from clipwise.operators.joins import lookup, not_in
 from clipwise.operators.ranking import top_k
-from clipwise.session import in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store, publish
 from clipwise.streaming.runner import replay, start
@@ -54,12 +53,8 @@ def divert_late_rows(
         store.replace("chunks", chunks.withColumn("cutoff", cutoff))
 
         rows = lookup(batch, {"chunk_no": store.read("chunks")}, spread_by="interaction_id")
-        is_late = F.expr("coalesce(event_time < cutoff, false)")
-        in_parallel(
-            store.spark,
-            partial(store.append, "on_time", rows.where(~is_late).select(*batch.columns)),
-            partial(store.append, "late", rows.where(is_late).select(*batch.columns)),
-        )
+        destination = F.expr("IF(event_time < cutoff, 'late', 'on_time')")
+        store.route(rows, destination, {"on_time": batch.columns, "late": batch.columns})
 
     return start(interactions, output_dir, divert, every)
 
@@ -72,10 +67,11 @@ def lateness_by_chunk(store: Store) -> DataFrame:
     return counted.fillna(0, ["n_on_time", "n_late"])
 
 
-def upsert_profiles(users: DataFrame, arrivals: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``users`` current from profiles that arrive in any order. The first run starts it from ``users``."""
-    if "users" not in Store(users.sparkSession, output_dir):
-        publish(merging.before_arrivals(users), output_dir, "users")
+def upsert_profiles(raw_dir: str, arrivals: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+    """Keep the table ``users`` current from profiles that arrive in any order. The first run copies the raw users."""
+    spark = arrivals.sparkSession
+    if "users" not in Store(spark, output_dir):
+        publish(merging.before_arrivals(RawData(spark, raw_dir)["users"]), output_dir, "users")
 
     def upsert(batch: DataFrame, store: Store) -> None:
         store.upsert("users", merging.newer_rows(store.read("users"), batch, "user_id"), ["user_id"])
@@ -95,7 +91,6 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's current profile once all arrivals are applied."""
-    data = RawData(spark, data_dir)
-    users = replay(data, ["user_arrivals"], partial(upsert_profiles, data["users"])).read("users")
+    users = replay(RawData(spark, data_dir), ["user_arrivals"], partial(upsert_profiles, data_dir)).read("users")
     size = F.array_size("initial_embedding").alias("embedding_size")
     return users.select("user_id", "age", "interests", "activity_level", "registration_date", size, "arrival_id")
