@@ -1,4 +1,4 @@
-"""The command line: ``python -m clipwise <command> ...``, or this file under spark-submit."""
+"""The command line: ``python -m clipwise <command> ...``."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwise.operators.engagement_model import OBJECTIVES
+from clipwise.operators.evaluation import prediction_quality
 from clipwise.plans import candidates, datasets, features, incremental, models, online, ranker, reports, similarity
 from clipwise.queries import all_queries
 from clipwise.session import build_session
@@ -115,9 +116,9 @@ def _search(spark: SparkSession, args: Arguments) -> None:
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
-    """Train and save a model of likes, skips or the share watched, and show its validation error."""
+    """Train and save a model of likes, skips or the share watched, and show its quality."""
     scored = models.train_and_validate(spark, args.raw, args.model, args.objective)
-    _show(scored.selectExpr("count(label) AS n_labelled", "sqrt(avg(pow(prediction - label, 2))) AS rmse"))
+    _show(prediction_quality(scored))
 
 
 def _train_ranker(spark: SparkSession, args: Arguments) -> None:
@@ -197,12 +198,13 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--training-sets", action=argparse.BooleanOptionalAction, default=True)
 
     indexing = command(_index, "features index", "--n-cells --n-probe")
-    fusing = command(_candidates, "raw index output", "--n-candidates"), command(_refresh, "raw output", "--n-candidates")
+    fusing = command(_candidates, "raw index output"), command(_refresh, "raw output")
     video_indexing = command(_video_index, "raw index", "--n-cells --n-probe")
     video_indexing.add_argument("--update", action="store_true", help="apply arrivals instead of building")
     for options in (indexing, *fusing, video_indexing):
         options.add_argument("--kind", choices=INDEX_KINDS, help="how vectors are searched")
     for options in fusing:
+        options.add_argument("--n-candidates", type=int)
         options.add_argument("--weights", type=_weights, metavar=",".join(STRATEGY_WEIGHTS).upper())
     command(_search, "raw index output", "--n-probe").add_argument("-k", type=int, default=LIST_SIZE)
 
@@ -228,7 +230,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clipwise").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(master=args.master), args)
-
-
-if __name__ == "__main__":
-    main()

@@ -1,6 +1,6 @@
 """Expressions over arrays and dense vectors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def constants(values: Iterable[float | str], kind: str) -> Column:
+    """A literal array of numbers or words of the SQL type ``kind``. ``F.lit`` would call the JVM once per value."""
+    return F.array_remove(F.split(F.lit(" ".join(map(str, values))), " "), "").cast(f"array<{kind}>")
+
+
 def zeros(size: int) -> Column:
     return F.array_repeat(F.lit(0.0), size)
 

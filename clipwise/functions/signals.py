@@ -26,6 +26,11 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def tenth_of(share: str) -> Column:
+    """Which tenth of the range from 0 to 1 a value lies in, 0 to 9. An edge goes up; the outer tenths are open."""
+    return F.expr(" + ".join(f"int({share} >= {edge / 10}D)" for edge in range(1, 10)))
+
+
 def is_skip(ratio: str = "watch_time_ratio") -> Column:
     return F.col(ratio) < SKIP_BELOW
 

@@ -26,6 +26,9 @@ FOLDS = 5
 # A history starts as this many views with the overall mean, so that short ones count for little.
 PRIOR_VIEWS = 10
 
+# What a model needs to know about a view.
+VIEW_COLUMNS = ("user_id", "video_id", "video_category", "event_time", "position_in_session")
+
 # Each profile table with the columns that it is looked up by.
 PROFILE_KEYS = {"users": ("user_id",), "videos": ("video_id",), "tastes": ("user_id", "video_category")}
 
@@ -103,8 +106,8 @@ class Examples:
         """Per key, how far its smoothed mean label lies from the baseline: without each fold, then with all."""
 
         def lift(left_out: int) -> Column:
-            label = f"IF(fold = {left_out}, NULL, label)"
-            mean = F.expr(f"(coalesce(sum({label}), 0) + {PRIOR_VIEWS * self.mean}D) / (count({label}) + {PRIOR_VIEWS})")
+            label, prior = f"IF(fold = {left_out}, NULL, label)", PRIOR_VIEWS * self.mean
+            mean = F.expr(f"(coalesce(sum({label}), 0) + {prior}D) / (count({label}) + {PRIOR_VIEWS})")
             return (F.log(mean / (1 - mean)) if self.objective.is_binary else mean) - self.baseline
 
         key = list(PROFILE_KEYS[name])
@@ -148,23 +151,23 @@ class EngagementModel:
         spark = self.profiles["users"].sparkSession
         return local_frame(spark, rows, "input string, mean double, scale double, weight double")
 
-    def predict(self, views: DataFrame, name: str) -> DataFrame:
+    def predict(self, views: DataFrame, name: str, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add the prediction as ``name``. A missing input counts as average, so the result is never null.
 
-        ``views`` have user_id, video_id, video_category, event_time and position_in_session.
+        ``views`` have the ``VIEW_COLUMNS``; ``skewed_like`` is passed on to ``lookup``.
         """
         score = sum((w * _standardised(self.scaler, column) for column, w in self.weights.items()), self.intercept)
         if self.objective.is_binary:
             prediction = 1 / (1 + F.exp(-_clipped(score, -_MAX_LOGIT, _MAX_LOGIT)))
         else:
             prediction = _clipped(score, 0.0, 1.0)
-        inputs = _with_inputs(views.withColumn("fold", F.lit(FOLDS)), self.profiles)
+        inputs = _with_inputs(views.withColumn("fold", F.lit(FOLDS)), self.profiles, skewed_like)
         return inputs.select(*views.columns, prediction.alias(name))
 
 
-def _with_inputs(views: DataFrame, profiles: dict[str, DataFrame]) -> DataFrame:
+def _with_inputs(views: DataFrame, profiles: dict[str, DataFrame], skewed_like: DataFrame | None = None) -> DataFrame:
     tables = {key: profiles[name] for name, key in PROFILE_KEYS.items()}
-    joined = lookup(views, tables, spread_by=("user_id", "video_id", "event_time"))
+    joined = lookup(views, tables, spread_by=("user_id", "video_id", "event_time"), skewed_like=skewed_like)
     return joined.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in INPUTS.items()))
 
 

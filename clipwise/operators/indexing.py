@@ -6,10 +6,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.functions.arrays import has_size, is_nonzero
+from clipwise.functions.arrays import constants, has_size, is_nonzero
 from clipwise.operators.clustering import MAX_CENTRE_VALUES, cells_to_probe, train_centres, with_unit_vectors
 from clipwise.operators.search import VectorIndex
 from clipwise.settings import IndexSettings
@@ -85,20 +85,21 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, n_probes: S
     """
     sizes = index.cell_sizes()
     n_cells, n_vectors = len(index.centres), sum(sizes.values())
-    size_of = f"array({', '.join(str(sizes.get(cell, 0)) for cell in range(n_cells))})"
-    settings = (
-        F.struct(
+    size_of = constants((sizes.get(cell, 0) for cell in range(n_cells)), "long")
+
+    def measures(n_probe: int) -> Column:
+        n_found = F.array_size(F.filter("depths", lambda depth: depth <= n_probe))
+        n_scanned = F.aggregate(F.slice("cells", 1, n_probe), F.lit(0).cast("long"), lambda n, cell: n + size_of[cell])
+        return F.struct(
             F.lit(n_probe).alias("n_probe"),
             F.count("*").alias("n_queries"),
             F.lit(n_cells if n_vectors else 0).alias("n_cells"),
-            F.expr(f"try_divide(sum(array_size(filter(depths, d -> d <= {n_probe}))), sum(array_size(depths))) recall"),
-            F.try_divide(
-                F.expr(f"avg(aggregate(slice(cells, 1, {n_probe}), 0L, (n, c) -> n + {size_of}[c]))"), F.lit(n_vectors)
-            ).alias("scanned_share"),
+            F.try_divide(F.sum(n_found), F.sum(F.array_size("depths"))).alias("recall"),
+            F.try_divide(F.avg(n_scanned), F.lit(n_vectors)).alias("scanned_share"),
         )
-        for n_probe in n_probes
-    )
-    return _probe_depths(index, queries, k).agg(F.array(*settings).alias("settings")).select(F.inline("settings"))
+
+    measured = _probe_depths(index, queries, k).agg(F.array(*map(measures, n_probes)).alias("settings"))
+    return measured.select(F.inline("settings"))
 
 
 def _probe_depths(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.session import shuffle_partitions, task_slots
+from clipwise.session import broadcast_threshold, estimated_bytes, shuffle_partitions, task_slots
 
 Key = str | tuple[str, ...]
 
@@ -35,9 +35,9 @@ def lookup(
     ``how`` is left, inner, left_semi or left_anti. Key columns must have the same types on both sides.
     """
     profiled = facts if skewed_like is None else skewed_like
-    limit = _broadcast_threshold(facts)
-    negligible = _estimated_bytes(profiled) <= min(limit, _NEGLIGIBLE_BYTES)
-    shuffled = [] if negligible else [key for key, table in tables.items() if _estimated_bytes(table) > limit]
+    limit = broadcast_threshold(facts.sparkSession)
+    negligible = estimated_bytes(profiled) <= min(limit, _NEGLIGIBLE_BYTES)
+    shuffled = [] if negligible else [key for key, table in tables.items() if estimated_bytes(table) > limit]
     hot = _hot_keys(profiled, shuffled) if shuffled else {}
     for key, table in tables.items():
         if hot.get(key):
@@ -48,13 +48,13 @@ def lookup(
     return facts
 
 
-def fan_out_join(facts: DataFrame, table: DataFrame, key: str, spread_by: Key) -> DataFrame:
-    """An inner join in which each fact has many partners. Hot keys are split as in ``lookup``, and all cores work."""
+def fan_out_join(facts: DataFrame, table: DataFrame, key: str, spread_by: Key, how: str = "inner") -> DataFrame:
+    """A join whose result is far larger than its inputs. Hot keys are split as in ``lookup``, and all cores work."""
     sides, on = (facts, table), [key]
     if hot := _hot_keys(facts, [key])[key]:
         sides, on = _in_lanes(facts, table, [key], hot, _columns(spread_by)), [key, _LANE]
     left, right = (before_fan_out(side, *on) for side in sides)
-    return left.join(right.hint("shuffle_hash"), on).drop(_LANE)
+    return left.join(right.hint("shuffle_hash"), on, how).drop(_LANE)
 
 
 def not_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -76,14 +76,6 @@ def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _hot_keys(facts: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     """For each key, the hashes of its hot values with the number of lanes they need, hottest first."""
     all_lanes = int(shuffle_partitions(facts.sparkSession) / _LANE_FILL)

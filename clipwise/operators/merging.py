@@ -36,7 +36,9 @@ def newer_rows(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     )
 
 
-def added_totals(stored: DataFrame, increments: DataFrame, key: Sequence[str], highest: Collection[str] = ()) -> DataFrame:
+def added_totals(
+    stored: DataFrame, increments: DataFrame, key: Sequence[str], highest: Collection[str] = ()
+) -> DataFrame:
     """The new totals of the keys in ``increments``. Columns are summed, except that ``highest`` keep their maximum."""
     affected = stored.select(*increments.columns).join(increments.select(*key), list(key), "left_semi")
     totals = ((F.max if name in highest else F.sum)(name).alias(name) for name in increments.drop(*key).columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipwise.functions.encoding import NO_GROUP, age_group
-from clipwise.functions.signals import share_true
+from clipwise.functions.signals import share_true, tenth_of
 from clipwise.functions.times import day_of, is_weekend
 from clipwise.operators.joins import lookup
 
@@ -20,7 +20,6 @@ MAX_ERROR_PERCENT = 1
 MAX_DRIFT = 0.1
 
 BASELINE_DAYS = 7
-SCORE_BINS = 10
 
 # A sketch keeps 2^14 hashes: exact up to that many values, and within about 0.8% beyond.
 _SKETCH_BITS = 14
@@ -92,10 +91,9 @@ def score_drift(served_lists: DataFrame, max_drift: float = MAX_DRIFT) -> DataFr
     """The population stability index of each model's daily scores against those of its first week."""
     lists = served_lists.select("list_id", "model_name", day_of("served_at").alias("served_day"), "entries.score")
     scores = lists.distinct().withColumn("score", F.explode("score")).where("score IS NOT NULL")
-    bin_no = F.expr(" + ".join(f"int(score >= {edge / SCORE_BINS}D)" for edge in range(1, SCORE_BINS)))
-    bins = [f"bin_{number}" for number in range(SCORE_BINS)]
+    bins = [f"bin_{number}" for number in range(10)]
     days = (
-        scores.withColumn("bin_no", bin_no)
+        scores.withColumn("bin_no", tenth_of("score"))
         .groupBy("model_name", "served_day")
         .agg(F.count("*").alias("n_scores"), *(F.expr(f"count_if(bin_no = {n}) AS {b}") for n, b in enumerate(bins)))
     )
@@ -103,10 +101,11 @@ def score_drift(served_lists: DataFrame, max_drift: float = MAX_DRIFT) -> DataFr
     # From here on there is one row per model and day.
     model = "OVER (PARTITION BY model_name)"
     dated = days.selectExpr("*", f"served_day < date_add(min(served_day) {model}, {BASELINE_DAYS}) AS is_baseline")
-    compared = dated.selectExpr("*", *(f"sum(IF(is_baseline, {n}, 0)) {model} AS base_{n}" for n in ["n_scores", *bins]))
+    baseline = (f"sum(IF(is_baseline, {count}, 0)) {model} AS base_{count}" for count in ["n_scores", *bins])
+    compared = dated.selectExpr("*", *baseline)
 
     def stability(count: str) -> Column:
-        p, q = (F.expr(f"({of}{count} + 1) / ({of}n_scores + {SCORE_BINS})") for of in ("", "base_"))
+        p, q = (F.expr(f"({of}{count} + 1) / ({of}n_scores + {len(bins)})") for of in ("", "base_"))
         return (p - q) * F.log(p / q)
 
     drift = reduce(add, map(stability, bins)).alias("drift")

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipwise.functions.arrays import constants
 from clipwise.functions.matrices import (
     DISTANCE_STEPS,
     distance_steps,
@@ -125,8 +126,8 @@ class VectorIndex:
             items, sizes = _without_surplus_copies(items, k, tile_rows)
 
         pack_of = _pack_cells(sizes, 1 if self.centres is None else len(self.centres), tile_rows)
-        packs = f"array({', '.join(map(str, pack_of))})"
-        probed_packs = F.expr(f"explode(array_distinct(transform(cells, cell -> {packs}[cell])))")
+        packs = constants(pack_of, "int")
+        probed_packs = F.explode(F.array_distinct(F.transform("cells", lambda cell: packs[cell])))
 
         n_items = Counter()
         for cell, size in sizes.items():
@@ -144,7 +145,7 @@ class VectorIndex:
         queries, items = (side.withColumn("vector", packed(dim, unit=True)) for side in (queries, items))
         return apply_to_tiles(
             queries.withColumn("pack", probed_packs).join(plan, "pack").select(query_tiles, *queries.columns),
-            items.withColumn("pack", F.expr(f"{packs}[cell_no]")).join(plan, "pack").select(item_tiles, *items.columns),
+            items.withColumn("pack", packs[F.col("cell_no")]).join(plan, "pack").select(item_tiles, *items.columns),
             max(n_tiles, 1),
             lambda asking, stored: _nearest(asking, stored, to_matrix(stored["vector"], dim), k),
             schema,

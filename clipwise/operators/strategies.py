@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import in_rank_order
 from clipwise.functions.signals import popularity
-from clipwise.operators.joins import before_fan_out, fan_out_join, lookup
+from clipwise.operators.joins import fan_out_join, lookup
 from clipwise.operators.ranking import top_k
 from clipwise.operators.search import VectorIndex
 from clipwise.session import in_parallel
@@ -64,29 +64,41 @@ def category_lists(category_sets: DataFrame, videos: DataFrame, k: int) -> DataF
 def content_lists(users: DataFrame, videos: DataFrame, interest_categories: DataFrame, k: int) -> DataFrame:
     """(user_id, entries): the ``k`` most engaging videos in the categories of each user's interests."""
     sets = user_categories(users, interest_categories)
-    return _hand_out(sets, category_lists(sets, videos, k), "categories")
+    return fan_out_join(sets, category_lists(sets, videos, k), "categories", spread_by="user_id").drop("categories")
 
 
 def collaborative_lists(
-    user_index: VectorIndex, interactions: DataFrame, k: int, of: DataFrame | None = None, n_neighbors: int = NEIGHBORS
+    user_index: VectorIndex,
+    interactions: DataFrame,
+    k: int,
+    of: DataFrame | None = None,
+    n_neighbors: int = NEIGHBORS,
+    catalog: DataFrame | None = None,
 ) -> DataFrame:
     """(user_id, entries): the ``k`` videos that a user's nearest other users watched most.
 
-    ``of`` names the users to answer for; by default all in the index.
+    ``of`` names the users to answer for; by default all in the index. If a ``catalog`` is given, videos that it
+    lacks use up their place, but have a null id.
     """
     watched = interactions.select("user_id", "video_id").dropna().groupBy("user_id", "video_id").count()
     circles, views = in_parallel(
-        interactions.sparkSession, lambda: materialize(_circles(user_index, n_neighbors, of)), lambda: materialize(watched)
+        interactions.sparkSession,
+        lambda: materialize(_circles(user_index, n_neighbors, of)),
+        lambda: materialize(watched),
     )
     named = circles.groupBy("neighbors").agg(F.min("circle").alias("circle"))
     members = named.select("circle", F.explode("neighbors").alias("user_id"))
 
-    # Each view becomes a vote in every circle of its user, so the join's tasks are sized for what comes out.
     votes = fan_out_join(views, members, "user_id", spread_by="video_id")
     totals = votes.groupBy("circle", "video_id").agg(F.sum("count").alias("n_views"))
     ranked = top_k(totals, ["circle"], [F.desc("n_views"), "video_id"], k)
+    if catalog is not None:
+        known = catalog.selectExpr("video_id", "video_id AS known_id")
+        ranked = ranked.join(known, "video_id", "left").withColumn("video_id", F.col("known_id"))
+
     lists = ranked.groupBy("circle").agg(in_rank_order(F.struct("video_id", "n_views")).alias("entries"))
-    return _hand_out(circles.drop("circle"), named.join(lists, "circle").drop("circle"), "neighbors")
+    followers = fan_out_join(circles.drop("circle"), named.join(lists, "circle"), "neighbors", spread_by="user_id")
+    return followers.select("user_id", "entries")
 
 
 def _circles(user_index: VectorIndex, n_neighbors: int, of: DataFrame | None) -> DataFrame:
@@ -94,9 +106,3 @@ def _circles(user_index: VectorIndex, n_neighbors: int, of: DataFrame | None) ->
     by_user = user_index.neighbors(n_neighbors, of).groupBy(F.col("query_id").alias("user_id"))
     circles = by_user.agg(F.sort_array(F.collect_list("item_id")).alias("neighbors"))
     return circles.withColumn("circle", F.monotonically_increasing_id())
-
-
-def _hand_out(users: DataFrame, lists: DataFrame, key: str) -> DataFrame:
-    """Give each user the list made for their ``key``, which any number of users may share."""
-    spread = before_fan_out(users, "user_id")
-    return lookup(spread, {key: lists}, spread_by="user_id", how="inner", skewed_like=users).drop(key)

@@ -22,8 +22,8 @@ TILE = "tile"
 GATHERED_VALUES = 40_000_000
 GATHERING_ROWS = 1_000_000
 
-# Below this many rows, starting another task costs more than it saves.
-_MIN_TILE_ROWS = 16_384
+# Each further tile is sent the popular vectors again, which only pays from this many rows on.
+MIN_GATHERING_ROWS = 100_000
 
 
 def packed(dim: int, unit: bool, dtype: type = np.float64) -> Column:
@@ -41,9 +41,9 @@ def tile_of(n_tiles: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), n_tiles).cast("int")
 
 
-def tile_count(spark: SparkSession, n_rows: int, max_rows: int) -> int:
-    """Enough tiles to keep each below ``max_rows``, and to occupy the cluster if there are rows for that."""
-    return max(math.ceil(n_rows / max_rows), min(task_slots(spark), math.ceil(n_rows / _MIN_TILE_ROWS)), 1)
+def tile_count(spark: SparkSession, n_rows: int, max_rows: int, min_rows: int = 16_384) -> int:
+    """Enough tiles to keep each below ``max_rows``, and to occupy the cluster if that leaves each ``min_rows``."""
+    return max(math.ceil(n_rows / max_rows), min(task_slots(spark), math.ceil(n_rows / min_rows)), 1)
 
 
 def apply_to_tiles(

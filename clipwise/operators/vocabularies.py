@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.functions.arrays import bind, unit, zeros
+from clipwise.functions.arrays import bind, constants, unit, zeros
 from clipwise.functions.encoding import tag_terms
 from clipwise.operators.ranking import number_rows, top_k
 from clipwise.operators.statistics import row_count
@@ -62,14 +62,14 @@ def fit_idf(videos: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZ
 
 def vocabulary_terms(idf: Mapping[str, float]) -> Column:
     """The terms in the order of the tag vector."""
-    return F.array_remove(F.split(F.lit(" ".join(sorted(idf))), " "), "")
+    return constants(sorted(idf), "string")
 
 
 def tag_vector(idf: Mapping[str, float], tags: str = "tags") -> Column:
     """One TF-IDF weight per vocabulary term, scaled to unit length. Needs no join and no shuffle."""
     if not idf:
         return zeros(0)
-    weights = F.lit([idf[term] for term in sorted(idf)])
+    weights = constants((idf[term] for term in sorted(idf)), "double")
 
     def weighted(terms: Column) -> Column:
         return F.zip_with(

@@ -6,7 +6,6 @@ import logging
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clipwise.operators import indexing, retrieval, sampling, strategies
 from clipwise.operators.joins import before_fan_out
@@ -32,8 +31,10 @@ DEFAULTS = Settings()
 SAMPLE_SIZE = 10
 
 
-def build_retrieval_index(spark: SparkSession, feature_dir: str, index_dir: str, settings: Settings = DEFAULTS) -> Store:
-    """Save the indexes ``videos`` and ``users``: the unit vectors of saved features, and what retrieval needs besides."""
+def build_retrieval_index(
+    spark: SparkSession, feature_dir: str, index_dir: str, settings: Settings = DEFAULTS
+) -> Store:
+    """Save the indexes ``videos`` and ``users``: the unit vectors of saved features, with their metadata."""
     saved, store = Store(spark, feature_dir), Store(spark, index_dir)
     videos = saved.read(VIDEO_FEATURES).selectExpr("video_id", *VIDEO_METADATA, "video_embedding_processed AS vector")
     users = saved.read(USER_FEATURES).selectExpr("user_id", *USER_METADATA, "user_embedding AS vector")
@@ -162,9 +163,10 @@ def hybrid_candidates_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_candidates_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 1000 candidates for each request, fused from all four strategies with clustered searches."""
+    """Up to 1000 catalog videos for each request, fused from all four strategies with clustered searches."""
     index = _scratch_index(spark, data_dir, Settings(index=CLUSTERED))
-    answers = answer_requests(spark, data_dir, index.folder, scratch_folder(spark, CANDIDATES))
+    settings = RetrievalSettings(catalog_only=True)
+    answers = answer_requests(spark, data_dir, index.folder, scratch_folder(spark, CANDIDATES), settings)
     return answers.read(CANDIDATES).select("request_id", "video_id", "rank_no", "score")
 
 

@@ -101,7 +101,8 @@ TAG_MATCHES = statement(
     """
 SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, video_id))::INT AS rank_no,
        video_id, count(*)::INT AS n_shared_tags
-FROM (SELECT DISTINCT user_id, tag FROM interactions JOIN users USING (user_id) JOIN tagged USING (video_id) WHERE liked)
+FROM (SELECT DISTINCT user_id, tag
+      FROM interactions JOIN users USING (user_id) JOIN tagged USING (video_id) WHERE liked)
 JOIN tagged USING (tag)
 GROUP BY user_id, video_id QUALIFY rank_no <= 100""",
 )

@@ -29,7 +29,8 @@ judged AS (SELECT user_id, count(*) AS n_relevant FROM relevant GROUP BY ALL),
 listed AS MATERIALIZED (
     SELECT 1 AS list_no, user_id, rank_no, video_id FROM judged JOIN popularity ON rank_no <= 30
     UNION ALL SELECT 2, user_id, rank_no, video_id FROM judged JOIN content USING (user_id) WHERE rank_no <= 30
-    UNION ALL SELECT 3, user_id, rank_no, video_id FROM judged JOIN collaborative USING (user_id) WHERE rank_no <= 30)"""
+    UNION ALL SELECT 3, user_id, rank_no, video_id FROM judged JOIN collaborative USING (user_id) WHERE rank_no <= 30
+)"""
 
 HIT_RATE = statement(
     _JUDGED_LISTS,
@@ -38,7 +39,9 @@ SELECT model_name, k, count(ndcg) AS n_lists, count(*) FILTER (ndcg > 0) AS n_hi
 FROM judged GROUP BY model_name, k""",
 )
 
-NDCG = statement(_JUDGED_LISTS, "SELECT model_name, k, count(ndcg) AS n_lists, avg(ndcg) AS ndcg FROM judged GROUP BY ALL")
+NDCG = statement(
+    _JUDGED_LISTS, "SELECT model_name, k, count(ndcg) AS n_lists, avg(ndcg) AS ndcg FROM judged GROUP BY ALL"
+)
 
 LIST_DIVERSITY = statement(
     _SHOWN,
@@ -47,7 +50,8 @@ LIST_DIVERSITY = statement(
 pairs AS MATERIALIZED (
     SELECT a.list_id, b.place, 1 - list_dot_product(x.vector, y.vector) AS distance
     FROM shown a JOIN shown b ON a.list_id = b.list_id AND a.place < b.place AND b.place <= 20
-    JOIN video_units x ON x.id = a.video_id AND x.square > 0 JOIN video_units y ON y.id = b.video_id AND y.square > 0)""",
+    JOIN video_units x ON x.id = a.video_id AND x.square > 0
+    JOIN video_units y ON y.id = b.video_id AND y.square > 0)""",
     """
 SELECT model_name, k, count(distance) AS n_lists, avg(distance) AS diversity
 FROM (SELECT model_name, k, avg(distance) FILTER (place <= k) AS distance

@@ -96,6 +96,7 @@ def read_training_sets(store: Store) -> DataFrame:
 
 def summarise_training_sets(store: Store) -> DataFrame:
     """Size, label means and vector lengths of each saved set that has rows."""
+    settings = saved_settings(store)
     return (
         read_training_sets(store)
         .groupBy("split_name")
@@ -105,8 +106,8 @@ def summarise_training_sets(store: Store) -> DataFrame:
             F.avg("label_watch_time").alias("avg_watch_ratio"),
             F.count("user_embedding").alias("n_with_user"),
             F.count("video_embedding").alias("n_with_video"),
-            F.max(F.array_size("user_embedding")).alias("user_dim"),
-            F.max(F.array_size("video_embedding")).alias("video_dim"),
+            F.expr(f"coalesce(max(array_size(user_embedding)), {settings.user_dim}) AS user_dim"),
+            F.expr(f"coalesce(max(array_size(video_embedding)), {settings.video_dim}) AS video_dim"),
             F.max(F.array_size("context_features")).alias("context_dim"),
         )
     )

@@ -54,7 +54,7 @@ _TOP_INTERESTS = "(SELECT coalesce(list(interest ORDER BY rank_no), []) FROM int
 _FLAGS = "list_transform(top, lambda t: coalesce(list_contains(interests, t), false)::INT) AS interest_flags"
 
 USER_SCALER = f"{user_statistics('train_users', history='train')},{_scaler('user_scaler', 'train_users', _BEHAVIOR)}"
-_VIDEO_SCALER = f"{video_statistics('train_videos', history='train')},{_scaler('video_scaler', 'train_videos', _NUMBERS)}"
+_VIDEO_SCALER = f"{video_statistics('trained', history='train')},{_scaler('video_scaler', 'trained', _NUMBERS)}"
 
 VOCABULARY = f"""
 vocabulary AS MATERIALIZED (

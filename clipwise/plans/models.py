@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import or_empty
 from clipwise.operators import factorization, strategies
-from clipwise.operators.engagement_model import OBJECTIVES, PROFILE_KEYS, EngagementModel, Examples
+from clipwise.operators.engagement_model import OBJECTIVES, PROFILE_KEYS, VIEW_COLUMNS, EngagementModel, Examples
+from clipwise.operators.evaluation import prediction_quality
 from clipwise.operators.joins import before_fan_out, lookup
 from clipwise.operators.ranking import top_k
 from clipwise.operators.split import train_and_val
@@ -43,12 +44,14 @@ def train_and_validate(spark: SparkSession, raw_dir: str, model_dir: str, object
     train, val = train_and_val(data["interactions"])
     train_model(data, train, objective, model_dir)
     model = load_model(spark, model_dir)
-    scored = model.predict(val.distinct(), "prediction")
-    return scored.selectExpr("interaction_id", "chunk_no", f"{model.objective.label} AS label", "prediction")
+    views = val.selectExpr("interaction_id", "chunk_no", *VIEW_COLUMNS, f"{model.objective.label} AS label")
+    return model.predict(views.distinct(), "prediction", skewed_like=views).drop(*VIEW_COLUMNS)
 
 
-def rank_candidates(spark: SparkSession, raw_dir: str, model_dir: str, output_dir: str, k: int = LIST_SIZE) -> DataFrame:
-    """Retrieve ``k`` popular and ``k`` content candidates per user, and write them as ``ranked`` by chance of a like."""
+def rank_candidates(
+    spark: SparkSession, raw_dir: str, model_dir: str, output_dir: str, k: int = LIST_SIZE
+) -> DataFrame:
+    """Write each user's ``k`` popular and ``k`` content candidates as ``ranked``, by their chance of a like."""
     data = RawData(spark, raw_dir)
     train, _ = train_and_val(data["interactions"])
     _, candidates = in_parallel(
@@ -60,7 +63,7 @@ def rank_candidates(spark: SparkSession, raw_dir: str, model_dir: str, output_di
 
 
 def train_factors(spark: SparkSession, raw_dir: str, model_dir: str) -> Store:
-    """Learn vectors from the training views of known users and videos, and save ``user_vectors`` and ``video_vectors``."""
+    """Save ``user_vectors`` and ``video_vectors``, learned from the training views of known users and videos."""
     data, store = RawData(spark, raw_dir), Store(spark, model_dir)
     train, _ = train_and_val(data["interactions"])
     known = {"user_id": data["users"].select("user_id"), "video_id": data["videos"].select("video_id")}
@@ -101,6 +104,16 @@ def watch_ratio_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validation_scores(spark, data_dir, "watch_ratio", "label_watch_time", "predicted_ratio")
 
 
+def model_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration, error and AUC of the like, skip and watch ratio models on the validation period."""
+
+    def report(objective: str) -> DataFrame:
+        scored = train_and_validate(spark, data_dir, scratch_folder(spark, "model"), objective)
+        return prediction_quality(scored).select(F.lit(objective).alias("objective"), "*")
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, *(partial(report, name) for name in OBJECTIVES)))
+
+
 def recall_then_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's popular and content candidates, ordered by the learned chance of a like."""
     return rank_candidates(spark, data_dir, scratch_folder(spark, "model"), scratch_folder(spark, "ranked"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clipwise.operators import experiments, monitoring
+from clipwise.operators import behavior, experiments, monitoring
 from clipwise.sources.raw import RawData
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import publish
@@ -45,6 +45,17 @@ def segment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.engagement_by_segment(data["interactions"], data["users"], data["videos"])
 
 
+def viewing_habits_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the sessions of each activity level are, and how much of their viewing follows stated interests."""
+    data = RawData(spark, data_dir)
+    return behavior.habits_by_activity(data["users"], data["interactions"], data["interest_categories"])
+
+
+def signals_by_watch_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likes and shares go with the share of a video that was watched."""
+    return behavior.signals_by_share_watched(RawData(spark, data_dir)["interactions"])
+
+
 def daily_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct viewers, videos and sessions per day, and viewers to date."""
     return monitoring.daily_reach(RawData(spark, data_dir)["interactions"])

@@ -15,21 +15,26 @@ FROM (SELECT DISTINCT experiment FROM exposures) e
 LEFT JOIN arms c ON c.experiment = e.experiment AND c.arm = 'control'
 LEFT JOIN arms t ON t.experiment = e.experiment AND t.arm = 'treatment'"""
 
+_POOLED = "(c.likes + t.likes) / (c.n + t.n)"
+
 CLICK_RATE_TEST = statement(
     _OUTCOMES,
-    "arms AS (SELECT experiment, arm, sum(trials)::BIGINT AS n, sum(likes) AS likes FROM outcomes GROUP BY ALL HAVING n > 0)",
+    """
+arms AS (
+    SELECT experiment, arm, sum(trials)::BIGINT AS n, sum(likes) AS likes FROM outcomes GROUP BY ALL HAVING n > 0)""",
     f"""
 SELECT e.experiment, coalesce(c.n, 0) AS n_control, coalesce(t.n, 0) AS n_treatment,
        c.likes / c.n AS ctr_control, t.likes / t.n AS ctr_treatment,
-       (ctr_treatment - ctr_control) / nullif(sqrt(
-           (c.likes + t.likes) / (c.n + t.n) * (1 - (c.likes + t.likes) / (c.n + t.n)) * (1 / c.n + 1 / t.n)), 0) z_score,
+       (ctr_treatment - ctr_control) / nullif(sqrt({_POOLED} * (1 - {_POOLED}) * (1 / c.n + 1 / t.n)), 0) AS z_score,
        least(n_control, n_treatment) >= 1000 AS enough_data, coalesce(abs(z_score) > 1.96, false) AS significant
 {_BOTH_ARMS}""",
 )
 
 WATCH_TIME_TEST = statement(
     _OUTCOMES,
-    "arms AS (SELECT experiment, arm, count(*) AS n, avg(total) AS mean, var_samp(total) AS var FROM outcomes GROUP BY ALL)",
+    """
+arms AS (
+    SELECT experiment, arm, count(*) AS n, avg(total) AS mean, var_samp(total) AS var FROM outcomes GROUP BY ALL)""",
     f"""
 SELECT e.experiment, coalesce(c.n, 0) AS n_control, coalesce(t.n, 0) AS n_treatment, c.mean AS mean_control,
        t.mean AS mean_treatment, (t.mean - c.mean) / nullif(sqrt(c.var / c.n + t.var / t.n), 0) AS t_score,
@@ -43,6 +48,27 @@ SELECT coalesce({AGE_GROUP}, '(none)') AS age_group, coalesce(category, '(none)'
        avg(liked::INT) AS ctr, avg(skipped::INT) AS skip_rate, avg(watch_time) AS avg_watch_time
 FROM interactions LEFT JOIN users USING (user_id) LEFT JOIN videos USING (video_id) GROUP BY ALL"""
 
+VIEWING_HABITS = statement(
+    """
+wanted AS (
+    SELECT DISTINCT user_id, coalesce(category, 'entertainment') AS video_category, true AS on_interest
+    FROM (SELECT user_id, unnest(interests) AS interest FROM users) LEFT JOIN interest_categories USING (interest)
+    WHERE interest IS NOT NULL)""",
+    """
+SELECT IF(activity_level IN ('low', 'medium', 'high', 'very_high'), activity_level, '(none)') AS activity_level,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT user_id) FILTER (event_time IS NOT NULL) AS n_viewers,
+       count(event_time) AS n_views, count(DISTINCT (user_id, session_id)) FILTER (session_id IS NOT NULL) n_sessions,
+       count(session_id) / nullif(n_sessions, 0) AS views_per_session,
+       count(on_interest) / nullif(n_views, 0) AS on_interest_share
+FROM users LEFT JOIN interactions USING (user_id) LEFT JOIN wanted USING (user_id, video_category) GROUP BY 1""",
+)
+
+SIGNALS_BY_WATCH_SHARE = """
+SELECT len(list_filter(range(1, 10), lambda edge: watch_time_ratio >= edge / 10))::INT AS tenth_no, count(*) AS n_views,
+       avg(liked::INT) AS like_rate, avg(shared::INT) FILTER (liked) AS share_rate_if_liked,
+       avg(shared::INT) FILTER (NOT liked) AS share_rate_if_not_liked, avg(skipped::INT) AS skip_rate
+FROM interactions WHERE watch_time_ratio BETWEEN 0 AND 1 GROUP BY 1"""
+
 SCORE_DRIFT = statement(
     """
 scores AS (

@@ -61,11 +61,15 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class RetrievalSettings:
-    """Length of a candidate list, the weight of each strategy, and how many similar users vote."""
+    """Length of a candidate list, the weight of each strategy, and how many similar users vote.
+
+    Those users may have watched videos that the catalog lacks; ``catalog_only`` keeps them out of the lists.
+    """
 
     n_candidates: int = 1000
     weights: dict[str, float] = field(default_factory=STRATEGY_WEIGHTS.copy)
     n_neighbors: int = NEIGHBORS
+    catalog_only: bool = False
 
     def __post_init__(self) -> None:
         _require(self.n_candidates > 0 and self.n_neighbors > 0, "n_candidates and n_neighbors must be positive")

@@ -39,7 +39,11 @@ class RawData:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, check_every_file: bool = False, schemas: Mapping[str, StructType] = SCHEMAS
+        self,
+        spark: SparkSession,
+        folder: str,
+        check_every_file: bool = False,
+        schemas: Mapping[str, StructType] = SCHEMAS,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -93,7 +97,13 @@ def _stored_schema(spark: SparkSession, path: str) -> pa.Schema:
     if not trailer.endswith(_PARQUET_MAGIC):
         raise SchemaError(f"{path} is not a Parquet file")
     footer = files.read_bytes(spark, path, last=int.from_bytes(trailer[:4], "little") + _PARQUET_TRAILER_BYTES)
-    return pq.read_schema(pa.BufferReader(_PARQUET_MAGIC + footer))
+    return _footer_schema(pa.BufferReader(_PARQUET_MAGIC + footer))
+
+
+def _footer_schema(file: pa.NativeFile) -> pa.Schema:
+    # Spark reads 96-bit timestamps by itself, so they must not be taken for nanosecond integers.
+    with file:
+        return pq.ParquetFile(file, coerce_int96_timestamp_unit="us").schema_arrow
 
 
 def _check_files(
@@ -104,7 +114,7 @@ def _check_files(
     def verdict(path: str) -> tuple[str, Columns, str]:
         system, location = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
         try:
-            return path, check(path, pq.read_schema(location, filesystem=system)), ""
+            return path, check(path, _footer_schema(system.open_input_file(location))), ""
         except SchemaError as error:
             return path, (), str(error)
 
@@ -160,4 +170,4 @@ def _readable_as(found: pa.DataType, declared: pa.DataType) -> bool:
         return kinds.is_signed_integer(found) and found.bit_width <= declared.bit_width
     if kinds.is_floating(declared):
         return found in (pa.float32(), pa.float64())
-    return found == declared or (kinds.is_string(declared) and kinds.is_large_string(found))
+    return found == declared or (kinds.is_string(declared) and found in (pa.large_string(), pa.string_view()))

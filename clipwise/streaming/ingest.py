@@ -61,10 +61,17 @@ def divert_late_rows(
 
 def lateness_by_chunk(store: Store) -> DataFrame:
     """Each delivery's cutoff, its rows on time and late, and its oldest late row."""
-    on_time = store.read("on_time").groupBy("chunk_no").agg(F.count("*").alias("n_on_time"))
-    late = store.read("late").groupBy("chunk_no").agg(F.count("*").alias("n_late"), F.expr("min(event_time) oldest_late"))
-    counted = store.read("chunks").drop("latest").join(on_time, "chunk_no", "left").join(late, "chunk_no", "left")
-    return counted.fillna(0, ["n_on_time", "n_late"])
+    on_time, late = (store.read(name).withColumn("is_late", F.lit(name == "late")) for name in ("on_time", "late"))
+    counts = (
+        on_time.union(late)
+        .groupBy("chunk_no")
+        .agg(
+            F.expr("count_if(NOT is_late) AS n_on_time"),
+            F.expr("count_if(is_late) AS n_late"),
+            F.expr("min(event_time) FILTER (WHERE is_late) AS oldest_late"),
+        )
+    )
+    return store.read("chunks").drop("latest").join(counts, "chunk_no")
 
 
 def upsert_profiles(raw_dir: str, arrivals: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:

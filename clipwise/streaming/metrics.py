@@ -6,6 +6,7 @@ with the data, so they live in the output table and a batch rewrites only the ke
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,7 +73,7 @@ def track_user_statistics(interactions: DataFrame, output_dir: str, every: str |
                 .join(sessions.groupBy("user_id").agg(F.count("*").alias("num_sessions")), "user_id", "left")
                 .fillna({"num_sessions": 0})
             )
-            _add(store, "user_statistics", totals, ["user_id"], statistics.user_rates(), highest=("last_seen",))
+            _add(store, "user_statistics", totals, ["user_id"], statistics.user_rates(), highest=["last_seen"])
 
     return start(interactions, output_dir, update, every)
 
@@ -132,7 +133,7 @@ def track_serving_alerts(served_lists: DataFrame, output_dir: str, every: str |
 
 
 def _add(
-    store: Store, name: str, totals: DataFrame, key: list[str], derived: dict[str, Column], highest: tuple[str, ...] = ()
+    store: Store, name: str, totals: DataFrame, key: list[str], derived: dict[str, Column], highest: Collection[str] = ()
 ) -> None:
     """Add a batch's ``totals`` to a stored table, and compute the ``derived`` columns of the rows that change."""
     if name in store:

@@ -5,18 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwise.functions.encoding import activity_code
 from clipwise.functions.signals import labels
-from clipwise.functions.times import minutes, time_features
+from clipwise.functions.times import time_features
 from clipwise.operators.joins import lookup
-from clipwise.operators.sessions import activity_spans, has_user_and_time, merge_spans
+from clipwise.operators.sessions import activity_spans, has_user_and_time, merge_spans, within_reach
 from clipwise.operators.statistics import with_user_statistics, with_video_statistics
 from clipwise.plans.features import USER_FEATURES, VIDEO_FEATURES
 from clipwise.session import cached, in_parallel
-from clipwise.settings import SESSION_GAP_MINUTES
 from clipwise.sources.raw import RawData
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
@@ -28,31 +26,31 @@ OF_VIDEO = ("engagement_rate", "duration")
 
 
 def track_sessions(playbacks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep each user's sessions, open ones included, in ``sessions``, with a folder per day of their end.
+    """Keep each user's sessions, open ones included, in ``sessions``.
 
-    A playback can only join sessions that end less than a gap before it or later. Those days are merged with the
-    batch and replaced, so sessions that a late row unites leave nothing behind.
+    The stored sessions within reach of a batch are taken out, merged with it and put back, so sessions that a
+    late row unites leave nothing behind.
     """
 
     def update(batch: DataFrame, store: Store) -> None:
         timed = with_day(batch.where(has_user_and_time()).drop("video_id", "shared"), "played_at")
         with cached(unseen(store, "seen", timed, "playback_id")) as fresh:
-            first_day = fresh.agg((F.min("played_at") - minutes(SESSION_GAP_MINUTES)).cast("date")).first()[0]
-            days = [day for day in store.partitions("sessions") if first_day and day >= first_day.isoformat()]
-            spans = activity_spans(fresh)
-            if days:
-                spans = spans.unionByName(store.read("sessions", days).select(*spans.columns))
-            sessions = with_day(merge_spans(spans), "session_end").hint("rebalance", DAY)
+            spans, reached = activity_spans(fresh), None
+            if "sessions" in store:
+                reached = within_reach(store.read("sessions"), fresh)
+                spans = spans.unionByName(reached.select(*spans.columns))
             in_parallel(
                 store.spark,
-                partial(store.replace_partitions, "sessions", sessions, DAY, days),
+                partial(store.upsert, "sessions", merge_spans(spans), ["user_id", "session_start"], delete=reached),
                 partial(append_by_day, store, "seen", fresh.select("playback_id", DAY)),
             )
 
     return start(playbacks, output_dir, update, every)
 
 
-def enrich_playbacks(feature_dir: str, playbacks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def enrich_playbacks(
+    feature_dir: str, playbacks: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Append each playback once to ``enriched``, with time features and the newest saved user and video features."""
 
     def append(batch: DataFrame, store: Store) -> None:
@@ -72,7 +70,7 @@ def enrich_playbacks(feature_dir: str, playbacks: DataFrame, output_dir: str, ev
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every viewing session in the playback stream, with its length and engagement."""
     sessions = replay(RawData(spark, data_dir), ["playbacks"], track_sessions).read("sessions")
-    return sessions.drop("ratio_sum", "ratio_count", DAY)
+    return sessions.drop("ratio_sum", "ratio_count")
 
 
 def stream_feature_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

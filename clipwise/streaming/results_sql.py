@@ -24,7 +24,8 @@ GROUP BY chunk_no, cutoff"""
 CURRENT_PROFILES = statement(
     current_rows("profiles", "users", "user_arrivals", "user_id"),
     """
-SELECT user_id, age, interests, activity_level, registration_date, len(initial_embedding)::INT embedding_size, arrival_id
+SELECT user_id, age, interests, activity_level, registration_date, len(initial_embedding)::INT AS embedding_size,
+       arrival_id
 FROM profiles""",
 )
 
@@ -98,4 +99,5 @@ SELECT model_name, served_at::DATE AS served_day, count(DISTINCT list_id) AS n_l
 FROM lists LEFT JOIN impressions USING (list_id) GROUP BY 1, 2""",
 )
 
-NEAREST_VIDEO_LISTS = f"SELECT request_id, list(video_id ORDER BY rank_no) AS video_ids FROM ({NEAREST_VIDEOS}) GROUP BY 1"
+NEAREST_VIDEO_LISTS = f"""
+SELECT request_id, list(video_id ORDER BY rank_no) AS video_ids FROM ({NEAREST_VIDEOS}) GROUP BY request_id"""

@@ -19,7 +19,8 @@ from clipwise.sources.store import Store
 
 def read_inbox(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, oldest first, with the declared schema of ``table``."""
-    options = {"maxFilesPerTrigger": max_files} if max_files else {}
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    options = {"maxFileAge": "3650d"} | ({"maxFilesPerTrigger": max_files} if max_files else {})
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 

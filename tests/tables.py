@@ -58,7 +58,9 @@ def odd_rows(seed=7) -> dict[str, list[dict]]:
 
     def moment():
         # Quarter hours around midnight and around 02:30, which daylight saving skips on one of the days.
-        return at(rng.randrange(12) * 1440 + rng.choice([-30, -15, 0, 15, 30, 150, 165, 195]) + rng.choice([0, 0, 1e-6]))
+        day = rng.randrange(12)
+        minute = rng.choice([-30, -15, 0, 15, 30, 150, 165, 195]) + rng.choice([0, 0, 1e-6])
+        return at(day * 1440 + minute)
 
     def vectors(dim):
         shared = [rng.gauss(0, 1) for _ in range(dim)]

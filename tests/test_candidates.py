@@ -34,7 +34,8 @@ def _assert_ranked(data_dir, found, owner):
 
 
 def test_fusion_adds_exact_points_and_breaks_ties_by_first_list(spark):
-    lists = local_frame(spark, [(1, ["c", "b", "d"], None, ["a", "d"])], "id int, x array<string>, y array<string>, z array<string>")
+    schema = "id int, x array<string>, y array<string>, z array<string>"
+    lists = local_frame(spark, [(1, ["c", "b", "d"], None, ["a", "d"])], schema)
     weight = fusion.in_point_units
     rules = {"x": (3, weight(0.1)), "y": (9, weight(0.5)), "z": (1, weight(0.3))}
     fused = fusion.fuse(fusion.places(lists, ["id"], list(rules)), ["id"], rules, limit=3).orderBy("rank_no")
@@ -54,26 +55,25 @@ def test_results_dont_depend_on_the_tiling(spark, odd_dir, tiny_tiles, query, sq
     assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(odd_dir, sql))
 
 
-def test_indexed_answers_are_close_to_exact_ones(spark, large_dir):
+def test_indexed_answers_are_close_to_exact_ones_and_in_the_catalog(spark, large_dir):
+    exact = candidates.hybrid_candidates_batch(spark, large_dir).toArrow()
     found = candidates.hybrid_candidates_indexed(spark, large_dir).toArrow()
-    agreement = f"""
+    agreement = """
         SELECT count(f.score) / count(e.score) AS share,
                bool_and((e.rank_no, e.score) IS NOT DISTINCT FROM (f.rank_no, f.score)) FILTER (
                    e.score IS NULL OR with_history IS NOT TRUE AND len(query_embedding) IS DISTINCT FROM 768) AS same
-        FROM ({candidates_sql.HYBRID_LISTS}) e LEFT JOIN found f USING (request_id, video_id)
-        JOIN candidate_requests USING (request_id)"""
-    (result,) = run_sql(large_dir, agreement, found=found).to_pylist()
+        FROM exact e LEFT JOIN found f USING (request_id, video_id) JOIN candidate_requests USING (request_id)"""
+    (result,) = run_sql(large_dir, agreement, exact=exact, found=found).to_pylist()
     assert result["share"] >= 0.9 and result["same"]
+    assert len(run_sql(large_dir, "FROM found ANTI JOIN videos USING (video_id)", found=found)) == 0
     _assert_ranked(large_dir, found, "request_id")
 
 
-def test_refreshed_lists_are_close_to_exact_ones(spark, large_dir):
-    found = candidates.all_user_candidates_refresh(spark, large_dir).toArrow()
-    share = f"""
-        SELECT count(f.score) / count(*)
-        FROM ({candidates_sql.EXACT_LISTS_FOR_ALL_USERS}) LEFT JOIN found f USING (user_id, video_id)"""
-    assert run_sql(large_dir, share, found=found)[0][0].as_py() >= 0.9
-    _assert_ranked(large_dir, found, "user_id")
+def test_refreshed_lists_are_close_to_exact_ones(spark, large_dir, tmp_path):
+    exact = candidates.refresh_candidates(spark, large_dir, str(tmp_path), SHORT_LISTS).read("candidates")
+    found = candidates.all_user_candidates_refresh(spark, large_dir)
+    assert exact.join(found, ["user_id", "video_id"]).count() >= 0.9 * exact.count()
+    _assert_ranked(large_dir, found.toArrow(), "user_id")
 
 
 def test_a_stopped_refresh_keeps_the_old_lists_and_goes_on(spark, odd_dir, empty_dir, tmp_path):
@@ -95,8 +95,8 @@ def test_a_stopped_refresh_keeps_the_old_lists_and_goes_on(spark, odd_dir, empty
 
 def test_reranking_equals_a_plain_greedy_loop(spark, odd_dir, tiny_tiles):
     vectors = {video: v for video, v in unit_vectors(odd_dir, "videos", "video_embedding", 768).items() if v.any()}
-    expected = []
-    for list_id, entries in sorted({row["list_id"]: row["entries"] or [] for row in odd_rows()["served_lists"]}.items()):
+    lists, expected = {row["list_id"]: row["entries"] or [] for row in odd_rows()["served_lists"]}, []
+    for list_id, entries in sorted(lists.items()):
         pool, picked = {}, []
         for entry in filter(None, entries):
             if entry["score"] is not None and entry["video_id"] in vectors:
@@ -116,7 +116,8 @@ def test_draws_follow_the_weights_without_replacement(spark, monkeypatch):
     rows = [{"video_id": v, "category": "xy"[v == "e"], "view_count": mass**2} for v, mass in masses.items()]
     users = spark.range(20_000).selectExpr("string(id) AS user_id", "array('x', 'y') AS categories")
     draws = sampling.draw_videos(users, frame(spark, "videos", rows), n_draws=2)
-    pairs = Counter(tuple(row[1:]) for row in draws.groupBy("user_id").pivot("draw_no", [1, 2]).agg({"video_id": "max"}).collect())
+    by_user = draws.groupBy("user_id").pivot("draw_no", [1, 2]).agg({"video_id": "max"})
+    pairs = Counter(row[1:] for row in by_user.collect())
     assert pairs.keys() <= set(permutations(masses, 2))
     for first, second in permutations(masses, 2):
         expected = 20_000 * masses[first] / 20 * masses[second] / (20 - masses[first])
@@ -124,7 +125,8 @@ def test_draws_follow_the_weights_without_replacement(spark, monkeypatch):
 
 
 def test_a_dominant_video_doesnt_starve_or_bias_later_draws(spark):
-    rows = [{"video_id": f"v{n}", "category": "x", "view_count": 2**62 if n == 0 else 1 + n % 2 * 8} for n in range(2001)]
+    view_counts = [2**62, *[9, 1] * 1000]
+    rows = [{"video_id": f"v{n}", "category": "x", "view_count": count} for n, count in enumerate(view_counts)]
     users = spark.range(3000).selectExpr("string(id) AS user_id", "array('x') AS categories")
     draws = sampling.draw_videos(users, frame(spark, "videos", rows), n_draws=10).collect()
     assert len({(draw.user_id, draw.video_id) for draw in draws}) == 30_000

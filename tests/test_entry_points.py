@@ -57,7 +57,8 @@ def test_refreshed_lists_become_online_records_by_command(spark, odd_dir, tmp_pa
         ("sessionize {raw} {out}", "views"),
         ("merge-catalog {raw} {out}", "videos"),
         ("merge-statistics {raw} {out}", "video_statistics"),
-        ("video-index {raw} {out} --kind clustered; video-index {raw} {out} --update; search {raw} {out} {out}", "hits"),
+        ("video-index {raw} {out} --kind clustered; video-index {raw} {out} --update", "videos"),
+        ("video-index {raw} {out}/index; search {raw} {out}/index {out} -k 3", "hits"),
         ("train {raw} {out} skip", "weights"),
         ("assign {raw} {out} first second --treatment-share 0.1", "assignments"),
         ("query {raw} popular_videos --output {out}", "popular_videos"),

@@ -61,6 +61,8 @@ STATEMENTS = {
     "strategy_backtest": evaluation_sql.STRATEGY_BACKTEST,
     "strategy_weight_sweep": evaluation_sql.HIT_RATE_BY_WEIGHTS,
     "segment_engagement": reports_sql.SEGMENT_ENGAGEMENT,
+    "viewing_habits_by_activity": reports_sql.VIEWING_HABITS,
+    "signals_by_watch_share": reports_sql.SIGNALS_BY_WATCH_SHARE,
     "ab_ctr_significance": reports_sql.CLICK_RATE_TEST,
     "ab_watch_time_significance": reports_sql.WATCH_TIME_TEST,
     "model_score_drift": reports_sql.SCORE_DRIFT,
@@ -88,6 +90,7 @@ ROWS_WITHOUT_INPUT = {
     "strategy_contribution": 4,
     "strategy_backtest": 9,
     "strategy_weight_sweep": 27,
+    "model_validation_report": 3,
 }
 
 

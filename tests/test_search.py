@@ -53,6 +53,11 @@ def _units(vectors):
     return {name: unit(vector) for name, vector in vectors.items()}
 
 
+def _tastes(spark, data_dir):
+    rows = similarity.taste_vectors(spark, data_dir).collect()
+    return {row.user_id: unit(np.array(row.taste_vector)) for row in rows}
+
+
 def _lists(hits):
     lists = defaultdict(list)
     for hit in hits.orderBy("rank_no").collect():
@@ -134,7 +139,7 @@ def test_recall_of_similar_users(spark, large_dir):
 
 
 def test_recall_of_taste_candidates(spark, large_dir, catalog):
-    tastes = {row.user_id: unit(np.array(row.taste_vector)) for row in similarity.taste_vectors(spark, large_dir).collect()}
+    tastes = _tastes(spark, large_dir)
     assert recall(similarity.taste_vector_candidates(spark, large_dir), tastes, catalog, 100) >= 0.9
 
 
@@ -142,7 +147,7 @@ def test_with_few_cells_approximate_searches_are_exact_on_odd_vectors(spark, odd
     videos = unit_vectors(odd_dir, "videos", "video_embedding", 768)
     users = unit_vectors(odd_dir, "users", "initial_embedding", 128)
     queries = unit_vectors(odd_dir, "candidate_requests", "query_embedding", 768)
-    tastes = {row.user_id: unit(np.array(row.taste_vector)) for row in similarity.taste_vectors(spark, odd_dir).collect()}
+    tastes = _tastes(spark, odd_dir)
     assert recall(similarity.vector_search_clustered(spark, odd_dir), queries, videos, 100) == 1
     assert recall(similarity.taste_vector_candidates(spark, odd_dir), tastes, videos, 100) == 1
     assert recall(similarity.related_videos_approx(spark, odd_dir), videos, videos, 20, others_only=True) == 1

@@ -16,7 +16,7 @@ from clipwise.sources import store as store_module
 from clipwise.sources.deliveries import as_deliveries
 from clipwise.sources.raw import RawData, SchemaError
 from clipwise.sources.schemas import SCHEMAS
-from clipwise.sources.scratch import checkpoint_root, scratch_folder
+from clipwise.sources.scratch import scratch_folder, shared_folder
 from clipwise.sources.store import Store, publish
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import odd_rows, table, view, write_tables
@@ -39,7 +39,8 @@ def _pairs(spark, *rows):
 
 
 def test_extra_columns_are_ignored_and_narrow_types_widened(spark, tmp_path):
-    narrow = {"age": pa.array([30, None], pa.int8()), "initial_embedding": pa.array([[0.5], []], pa.list_(pa.float32()))}
+    vectors = pa.array([[0.5], []], pa.list_(pa.float32()))
+    narrow = {"age": pa.array([30, None], pa.int8()), "initial_embedding": vectors}
     folder = _write_parts(tmp_path / "with space", _users(**narrow, seen=pa.array([1, 2], pa.timestamp("ns"))))
     users = RawData(spark, folder)["users"]
     assert users.schema == SCHEMAS["users"]
@@ -76,6 +77,12 @@ def test_nanoseconds_are_cut_to_microseconds_also_among_other_files(spark, tmp_p
     }
 
 
+def test_timestamps_of_96_bits_are_read_as_they_are(spark, tmp_path):
+    users = _users(registration_date=[datetime(2025, 3, 9, 2, 30), None])
+    pq.write_table(users, tmp_path / "users.parquet", use_deprecated_int96_timestamps=True, store_schema=False)
+    assert_same_rows(RawData(spark, str(tmp_path))["users"].toArrow(), users)
+
+
 def test_a_partition_folder_counts_as_a_column(spark, tmp_path):
     rows = table("interactions", [view(1, chunk_no=3), view(2, chunk_no=4)])
     pq.write_to_dataset(rows, tmp_path / "interactions.parquet", partition_cols=["chunk_no"])
@@ -129,15 +136,18 @@ def test_the_later_of_two_racing_commits_fails(spark, tmp_path):
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
 
 
-def test_the_newest_upsert_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["rewritten", "folded"])
+def test_the_newest_upsert_or_deletion_wins(spark, tmp_path, monkeypatch, rewrite_share):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
-    expected = {}
-    for step in range(6):
-        changes = {0: f"step {step}", step + 1: None}
-        store = Store(spark, str(tmp_path))
-        store.upsert("pairs", _pairs(spark, *changes.items()), ["id"])
-        expected |= changes
-        assert sorted(store.commit().read("pairs").collect()) == sorted(expected.items())
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
+    expected, store = {}, Store(spark, str(tmp_path))
+    for step in range(7):
+        changes, deleted = {0: f"step {step}", step + 1: None}, {0: None, step // 2: None}
+        store.upsert("pairs", _pairs(spark, *changes.items()), ["id"], delete=_pairs(spark, *deleted.items()))
+        expected = {key: value for key, value in expected.items() if key not in deleted} | changes
+        if step % 3 == 2:
+            store = Store(spark, store.commit().folder)
+        assert sorted(store.read("pairs").collect()) == sorted(expected.items())
 
 
 def test_partitions_are_read_and_replaced_alone(spark, tmp_path):
@@ -176,11 +186,13 @@ def test_deliveries_add_up_to_the_table(spark, odd_dir, name):
     assert_same_rows(pa.concat_tables(deliveries), run_sql(odd_dir, f"FROM {name}"))
 
 
-def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
-    assert scratch_folder(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
+def test_scratch_folders_lie_in_the_folder_that_the_session_names():
+    context = SimpleNamespace(applicationId="app")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(session, "index").startswith("hdfs:///shared/clipwise-app/index-")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,4 +1,4 @@
-"""Brute-force vector search, to judge the library's against."""
+"""Brute-force vector search, to compare the library's with."""
 
 import numpy as np
 
