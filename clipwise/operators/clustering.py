@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from clipwise.functions.arrays import is_nonzero
 from clipwise.functions.matrices import (
     DISTANCE_STEPS,
     distance_steps,
@@ -96,6 +97,35 @@ def cells_to_probe(centres: np.ndarray, count: int) -> Column:
     return probe("vector")
 
 
+def cell_radii(assigned: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each cell, the widest angle between its centre and a vector that ``with_unit_vectors`` put there.
+
+    A zero vector has no direction, so it opens its cell all the way.
+    """
+    distance = F.when(is_nonzero("vector"), F.col("distance")).otherwise(float("inf"))
+    farthest = dict(assigned.groupBy("cell_no").agg(F.max(distance)).collect())
+    distances, squares = np.array([farthest.get(cell, 0.0) for cell in range(len(centres))]), squared_lengths(centres)
+    cosines = np.divide(1 + squares - distances, 2 * np.sqrt(squares), -np.ones(len(centres)), where=squares > 1e-6)
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def cells_within(distance: str, centres: np.ndarray, radii: np.ndarray) -> Column:
+    """The cells that may hold a vector within the squared ``distance`` of a row's ``vector``; all if that is null."""
+    directions = unit_rows(centres)
+
+    @F.arrow_udf("array<int>")
+    def reachable(vectors: pa.Array, distances: pa.Array) -> pa.Array:
+        points = unit_rows(to_matrix(vectors, centres.shape[1]))
+        # The margin covers the rounding of distances, which could otherwise hide a tie.
+        reach = np.arccos((1 - (distances.fill_null(4.0).to_numpy() + 1e-4) / 2).clip(-1, 1))
+        reach[~points.any(axis=1)] = np.pi
+        is_open = np.arccos((points @ directions.T).clip(-1, 1)) <= reach[:, None] + radii
+        offsets = np.concatenate([[0], is_open.sum(axis=1).cumsum()])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(is_open)[1].astype(np.int32))
+
+    return reachable("vector", distance)
+
+
 def _first_centres(vectors: DataFrame, dim: int, count: int) -> np.ndarray:
     """Up to ``count`` distinct vectors, chosen by their hash so that row order doesn't matter."""
     hashed = vectors.select("vector", F.xxhash64("vector").alias("hash"))

@@ -149,7 +149,7 @@ class EngagementModel:
         rows = [(name, self.scaler.means[name], self.scaler.scales[name], self.weights[name]) for name in INPUTS]
         rows.append((_INTERCEPT, 0.0, 1.0, self.intercept))
         spark = self.profiles["users"].sparkSession
-        return local_frame(spark, rows, "input string, mean double, scale double, weight double")
+        return local_frame(spark, rows, "input string, mean double, scale double, weight double").coalesce(1)
 
     def predict(self, views: DataFrame, name: str, skewed_like: DataFrame | None = None) -> DataFrame:
         """Add the prediction as ``name``. A missing input counts as average, so the result is never null.

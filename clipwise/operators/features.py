@@ -95,7 +95,7 @@ class VideoState:
 
 def _parameter_table(spark: SparkSession, **kinds: Mapping[str, float]) -> DataFrame:
     rows = ((kind, name, float(value)) for kind, values in kinds.items() for name, value in values.items())
-    return local_frame(spark, rows, "state_kind string, state_name string, state_value double")
+    return local_frame(spark, rows, "state_kind string, state_name string, state_value double").coalesce(1)
 
 
 def _parameters(state: DataFrame, *kinds: str) -> list[dict[str, float]]:

@@ -84,8 +84,8 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, n_probes: S
     One exact search serves all settings: a true neighbour is found once the probing reaches its cell.
     """
     sizes = index.cell_sizes()
-    n_cells, n_vectors = len(index.centres), sum(sizes.values())
-    size_of = constants((sizes.get(cell, 0) for cell in range(n_cells)), "long")
+    n_cells, n_vectors = len(sizes), sum(sizes)
+    size_of = constants(sizes, "long")
 
     def measures(n_probe: int) -> Column:
         n_found = F.array_size(F.filter("depths", lambda depth: depth <= n_probe))

@@ -1,51 +1,27 @@
 """Nearest-neighbour search for a table of queries in a table of vectors.
 
-Distances come from matrix products inside tasks, and a task returns only its ``k`` best hits per query, so
-pairs never become rows. A few queries are sent to where the vectors lie. Many queries meet the vectors in
-tiles of bounded size: small cells share a tile, and a cell with many vectors or many queries is cut into several.
-Exact search is the case of a single cell.
+A search decides which cells each query has to probe, and ``cell_scan`` does the comparing. A clustered search
+probes the nearest cells. A small exact search has a single cell. A large one clusters the vectors too, and probes
+every cell that the triangle inequality can't rule out.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.functions.arrays import constants
-from clipwise.functions.matrices import (
-    DISTANCE_STEPS,
-    distance_steps,
-    row_batches,
-    squared_lengths,
-    to_bytes,
-    to_matrix,
-    to_vectors,
-    unit_rows,
-)
-from clipwise.operators.clustering import cells_to_probe, nearest_cells
+from clipwise.operators import cell_scan, clustering
 from clipwise.operators.ranking import top_k
-from clipwise.operators.tiles import TILE, apply_to_tiles, packed, tile_of
-from clipwise.session import local_frame, task_slots
+from clipwise.session import in_parallel
 from clipwise.settings import PROBED_CELLS
 from clipwise.sources.scratch import materialize
 
-# Vector values on each side of a tile (64 MB).
-TILE_VALUES = 1 << 23
-
-# Up to this many queries are broadcast, provided that they also fit one side of a tile.
-BROADCAST_QUERIES = 4096
-
-# A distance and a row number share one float; beyond this many rows they would not fit its 53 bits.
-_MAX_TILE_ROWS = 1 << 20
-_MIN_BLOCK_ROWS = 1024
+# Clustering for an exact search pays once there are this many queries and this many vectors.
+PRUNING_FROM_ROWS = 100_000
+PRUNING_CELLS = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,9 +44,9 @@ class VectorIndex:
     def as_queries(self) -> DataFrame:
         return self.rows.select(F.col(self.id_column).alias("query_id"), "vector")
 
-    def cell_sizes(self) -> dict[int, int]:
-        """Vectors per cell that has any."""
-        return _cell_sizes(self._items())
+    def cell_sizes(self) -> list[int]:
+        """The number of vectors in each cell of a clustered index."""
+        return cell_scan.value_counts(self.rows, "cell_no", len(self.centres))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest vectors for each (query_id, vector), as (query_id, item_id, rank_no, distance).
@@ -85,153 +61,54 @@ class VectorIndex:
         asking = self if of is None else replace(self, rows=self.rows.join(of, self.id_column, "left_semi"))
         return _best(self._hits(asking.as_queries(), k + 1).where("query_id != item_id"), k)
 
-    def _items(self) -> DataFrame:
-        cell = F.lit(0) if self.centres is None else F.col("cell_no")
-        return self.rows.select(F.col(self.id_column).alias("item_id"), "vector", cell.alias("cell_no"))
-
     def _hits(self, queries: DataFrame, k: int) -> DataFrame:
         """Rows that include every query's ``k`` nearest vectors."""
-        queries, items = queries.select("query_id", "vector"), self._items()
-        schema = f"query_id {queries.dtypes[0][1]}, item_id {items.dtypes[0][1]}, distance double"
-        tile_rows = min(max(TILE_VALUES // self.dim, 1), _MAX_TILE_ROWS)
-        few = min(BROADCAST_QUERIES, tile_rows)
-        if queries.limit(few + 1).count() <= few:
-            return self._hits_in_place(queries.toArrow(), items, k, schema)
-        return self._hits_in_tiles(queries, items, k, schema, tile_rows)
-
-    def _hits_in_place(self, queries: pa.Table, items: DataFrame, k: int, schema: str) -> DataFrame:
-        dim = self.dim
-        points = unit_rows(to_matrix(queries["vector"], dim))
-        cells = np.zeros((len(points), 1), dtype=np.int32)
-        if self.centres is not None:
-            cells = nearest_cells(points, self.centres, self.n_probe)
-        probed = ", ".join(map(str, np.unique(cells))) or "NULL"
-        asking = pa.table({"query_id": queries["query_id"], "vector": to_bytes(points), "cells": to_vectors(cells)})
-        shared = items.sparkSession.sparkContext.broadcast(asking)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in row_batches(len(batch), 1, _MAX_TILE_ROWS):
-                    stored = unit_rows(to_matrix(batch["vector"][rows], dim))
-                    yield from _nearest(shared.value, pa.table(batch[rows]), stored, k).to_batches()
-
-        return items.where(f"cell_no IN ({probed})").mapInArrow(scan, schema)
-
-    def _hits_in_tiles(self, queries: DataFrame, items: DataFrame, k: int, schema: str, tile_rows: int) -> DataFrame:
-        spark, dim = items.sparkSession, self.dim
-        if self.centres is None:
-            queries, sizes = queries.withColumn("cells", F.array(F.lit(0))), _cell_sizes(items)
-        else:
-            queries = materialize(queries.withColumn("cells", cells_to_probe(self.centres, self.n_probe)))
-            items, sizes = _without_surplus_copies(items, k, tile_rows)
-
-        pack_of = _pack_cells(sizes, 1 if self.centres is None else len(self.centres), tile_rows)
-        packs = constants(pack_of, "int")
-        probed_packs = F.explode(F.array_distinct(F.transform("cells", lambda cell: packs[cell])))
-
-        n_items = Counter()
-        for cell, size in sizes.items():
-            n_items[pack_of[cell]] += size
-        n_queries = dict(queries.select(probed_packs.alias("pack")).groupBy("pack").count().collect())
-        grids, n_tiles = _plan_grids(n_items, n_queries, tile_rows, task_slots(spark))
-        plan = F.broadcast(local_frame(spark, grids, "pack int, first_tile int, n_blocks int, n_shards int"))
-
-        # A pack's tiles form a grid. A query fills the row of its block, an item the column of its shard.
-        first, n_blocks, n_shards = F.col("first_tile"), F.col("n_blocks"), F.col("n_shards")
-        row = first + tile_of(n_blocks, "query_id") * n_shards
-        column = first + tile_of(n_shards, "item_id")
-        query_tiles = F.explode(F.sequence(row, row + n_shards - 1)).alias(TILE)
-        item_tiles = F.explode(F.sequence(column, column + (n_blocks - 1) * n_shards, n_shards)).alias(TILE)
-        queries, items = (side.withColumn("vector", packed(dim, unit=True)) for side in (queries, items))
-        return apply_to_tiles(
-            queries.withColumn("pack", probed_packs).join(plan, "pack").select(query_tiles, *queries.columns),
-            items.withColumn("pack", packs[F.col("cell_no")]).join(plan, "pack").select(item_tiles, *items.columns),
-            max(n_tiles, 1),
-            lambda asking, stored: _nearest(asking, stored, to_matrix(stored["vector"], dim), k),
-            schema,
-        )
+        is_exact = self.centres is None
+        centres, cell = (np.zeros((1, self.dim)), F.lit(0)) if is_exact else (self.centres, F.col("cell_no"))
+        items = self.rows.select(F.col(self.id_column).alias("item_id"), "vector", cell.alias("cell_no"))
+        queries = queries.select("query_id", "vector")
+        if cell_scan.can_broadcast(queries, self.dim):
+            return cell_scan.scan_in_place(queries, items, centres, self.n_probe, k)
+        if is_exact:
+            return _exact_hits(queries, items, self.dim, k)
+        probing = materialize(queries.withColumn("cells", clustering.cells_to_probe(centres, self.n_probe)))
+        return cell_scan.scan_in_tiles(probing, *_without_surplus_copies(items, centres, k), self.dim, k)
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_k(hits, ["query_id"], ["distance", "item_id"], k).select("query_id", "item_id", "rank_no", "distance")
 
 
-def _cell_sizes(items: DataFrame) -> dict[int, int]:
-    return dict(items.groupBy("cell_no").count().collect())
+def _exact_hits(queries: DataFrame, items: DataFrame, dim: int, k: int) -> DataFrame:
+    n_queries, n_items = in_parallel(items.sparkSession, queries.count, items.count)
+    if min(n_queries, n_items) < PRUNING_FROM_ROWS:
+        return cell_scan.scan_in_tiles(queries.withColumn("cells", F.array(F.lit(0))), items, [n_items], dim, k)
+
+    centres = clustering.train_centres(items, dim, PRUNING_CELLS)
+    assigned = materialize(clustering.with_unit_vectors(items.drop("cell_no"), dim, centres))
+    radii = clustering.cell_radii(assigned, centres)
+    items, sizes = _without_surplus_copies(assigned.drop("distance"), centres, k)
+
+    # A first look into the nearest cells finds a distance that the true k nearest can't exceed.
+    scouts = materialize(queries.withColumn("cells", clustering.cells_to_probe(centres, 3)))
+    kth = _best(cell_scan.scan_in_tiles(scouts, items, sizes, dim, k), k).where(F.col("rank_no") == k)
+    cells = clustering.cells_within("distance", centres, radii).alias("cells")
+    probing = materialize(scouts.join(kth, "query_id", "left").select("query_id", "vector", cells))
+    return cell_scan.scan_in_tiles(probing, items, sizes, dim, k)
 
 
-def _without_surplus_copies(items: DataFrame, k: int, tile_rows: int) -> tuple[DataFrame, dict[int, int]]:
+def _without_surplus_copies(items: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame, list[int]]:
     """Thin out cells that copies of one vector have swollen, and return the remaining items and cell sizes.
 
     Clustering can't split copies. But ties go to the lower id, so only a vector's first ``k`` can ever be hits.
     """
-    sizes = _cell_sizes(items)
-    usual = sum(sizes.values()) / max(len(sizes), 1)
-    swollen = [cell for cell, size in sizes.items() if size > max(8 * usual, tile_rows / 8)]
+    n_cells, dim = centres.shape
+    sizes = cell_scan.value_counts(items, "cell_no", n_cells)
+    limit = max(8 * sum(sizes) / n_cells, cell_scan.rows_per_tile(dim) / 8)
+    swollen = [cell for cell, size in enumerate(sizes) if size > limit]
     if not swollen:
         return items, sizes
     is_swollen = F.col("cell_no").isin(swollen)
     firsts = materialize(top_k(items.where(is_swollen), ["vector"], ["item_id"], k).drop("rank_no"))
-    return items.where(~is_swollen).unionByName(firsts), sizes | _cell_sizes(firsts)
-
-
-def _pack_cells(sizes: dict[int, int], n_cells: int, tile_rows: int) -> list[int]:
-    """The pack of each cell. A pack is a run of cells that fit one tile together, or a single larger cell."""
-    pack_of, pack, filled = [], 0, 0
-    for cell in range(n_cells):
-        size = sizes.get(cell, 0)
-        if filled and filled + size > tile_rows:
-            pack, filled = pack + 1, 0
-        pack_of.append(pack)
-        filled += size
-    return pack_of
-
-
-def _plan_grids(
-    n_items: dict[int, int], n_queries: dict[int, int], tile_rows: int, slots: int
-) -> tuple[list[tuple[int, int, int, int]], int]:
-    """(pack, first tile, query blocks, item shards) for each pack with work to do, and the number of tiles."""
-    shards = {pack: math.ceil(n_items[pack] / tile_rows) for pack in sorted(n_items.keys() & n_queries.keys())}
-    visits = sum(n_queries[pack] * n_shards for pack, n_shards in shards.items())
-    block_rows = min(max(math.ceil(visits / slots), _MIN_BLOCK_ROWS), tile_rows)
-    grids, n_tiles = [], 0
-    for pack, n_shards in shards.items():
-        n_blocks = math.ceil(n_queries[pack] / block_rows)
-        grids.append((pack, n_tiles, n_blocks, n_shards))
-        n_tiles += n_blocks * n_shards
-    return grids, n_tiles
-
-
-def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: int) -> pa.Table:
-    """Each query's ``k`` nearest of these items, among those in the cells it probes. All vectors are scaled."""
-    query_vectors = to_matrix(queries["vector"], item_vectors.shape[1])
-    probes = queries["cells"].combine_chunks()
-    probed_cell, probing_query = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
-    by_id = pc.sort_indices(items["item_id"]).to_numpy()
-    item_cell = items["cell_no"].to_numpy()[by_id]
-
-    # A key is distance * base + place by id, so the smallest keys are the nearest items with the lowest ids.
-    base = max(len(items), 1)
-    k = min(k, base)
-    best = np.full((len(queries), k), np.inf)
-    for cell in np.unique(item_cell):
-        members, visitors = np.flatnonzero(item_cell == cell), probing_query[probed_cell == cell]
-        vectors = item_vectors[by_id[members]]
-        squares = squared_lengths(vectors)
-        for batch in row_batches(len(visitors), len(members) + k):
-            rows = visitors[batch]
-            keys = distance_steps(query_vectors[rows], vectors, squares)
-            keys *= base
-            keys += members
-            keys.partition(min(k, len(members)) - 1)
-            best[rows] = np.partition(np.hstack([best[rows], keys[:, :k]]), k - 1)[:, :k]
-
-    found = np.isfinite(best)
-    steps, place = np.divmod(best[found].astype(np.int64), base)
-    return pa.table(
-        {
-            "query_id": queries["query_id"].take(np.nonzero(found)[0]),
-            "item_id": items["item_id"].take(by_id[place]),
-            "distance": steps / DISTANCE_STEPS,
-        }
-    )
+    items = items.where(~is_swollen).unionByName(firsts)
+    return items, cell_scan.value_counts(items, "cell_no", n_cells)

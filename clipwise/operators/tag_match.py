@@ -63,13 +63,23 @@ def _best_overlaps(wanted: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     holders = np.split(pc.index_in(offered["video_id"], video_ids).to_numpy().astype(np.intp), tag_starts[1:])
     tag_no = pc.index_in(wanted["tag"], offered["tag"].take(tag_starts).combine_chunks()).to_numpy()
 
+    # For a common tag, adding a whole row of ones and zeros is quicker than adding at each holder.
+    counter = np.min_scalar_type(len(holders))
+    common = (tag for tag, videos in enumerate(holders) if len(videos) > len(video_ids) / 32)
+    marks = {tag: np.bincount(holders[tag], minlength=len(video_ids)).astype(counter) for tag in common}
+
     hits = [np.empty((3, 0), dtype=np.int32)]
     for start, stop in zip(*runs(wanted, ["user_id"]), strict=True):
-        shared = np.bincount(np.concatenate([holders[tag] for tag in tag_no[start:stop]]))
+        shared = np.zeros(len(video_ids), counter)
+        for tag in tag_no[start:stop].tolist():
+            if tag in marks:
+                shared += marks[tag]
+            else:
+                shared[holders[tag]] += 1
         # The k-th best of the first few videos is a floor for the k-th best of all, and rules most of them out.
-        floor = np.sort(shared[: 16 * k])[-k:][0]
+        floor = np.sort(shared[: 64 * k])[-k:][0]
         contenders = np.flatnonzero(shared >= max(floor, 1))
-        best = contenders[np.argsort(contenders - shared[contenders] * len(shared))[:k]]
+        best = contenders[np.argsort(shared.max() - shared[contenders], kind="stable")[:k]]
         hits.append(np.stack([np.full(len(best), start), best, shared[best]], dtype=np.int32))
 
     user_row, video_no, n_shared = np.hstack(hits)

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipwise.functions.matrices import to_bytes, to_matrix, unit_rows
+from clipwise.functions.matrices import from_bytes, to_bytes, to_matrix, unit_rows
 from clipwise.session import shuffle_partitions, task_slots
 
 TILE = "tile"
@@ -84,7 +84,7 @@ def apply_with_vectors(
     def gathered(tile: pa.Table, named: pa.Table) -> pa.Table:
         vector_no = pc.index_in(tile["video_id"], value_set=named["video_id"].combine_chunks())
         matched = tile.append_column("vector_no", vector_no).filter(vector_no.is_valid())
-        return kernel(matched, to_matrix(named["vector"], dim))
+        return kernel(matched, from_bytes(named["vector"], dim))
 
     # The hint keeps the vectors on the streaming side: their compressed size would tempt Spark to broadcast them.
     needed = rows.select(TILE, "video_id").distinct().hint("shuffle_hash")

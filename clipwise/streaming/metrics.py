@@ -133,7 +133,12 @@ def track_serving_alerts(served_lists: DataFrame, output_dir: str, every: str |
 
 
 def _add(
-    store: Store, name: str, totals: DataFrame, key: list[str], derived: dict[str, Column], highest: Collection[str] = ()
+    store: Store,
+    name: str,
+    totals: DataFrame,
+    key: list[str],
+    derived: dict[str, Column],
+    highest: Collection[str] = (),
 ) -> None:
     """Add a batch's ``totals`` to a stored table, and compute the ``derived`` columns of the rows that change."""
     if name in store:

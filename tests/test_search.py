@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clipwise.functions import matrices
-from clipwise.operators import indexing, search
+from clipwise.operators import cell_scan, clustering, indexing, search
 from clipwise.operators.search import VectorIndex
 from clipwise.plans import similarity
 from clipwise.session import local_frame
@@ -29,10 +29,14 @@ def points():
     return {f"{'zé😀Ａ'[number % 4]}{number}": vector for number, vector in enumerate(matrix)}
 
 
-@pytest.fixture(params=["broadcast", "tiles"])
-def either_path(request, monkeypatch):
-    if request.param == "tiles":
-        monkeypatch.setattr(search, "TILE_VALUES", 90 * DIM)
+@pytest.fixture(params=["broadcast", "tiles", "pruned tiles"])
+def any_size(request, monkeypatch):
+    """Lower the thresholds, so that a small table is searched as tables of each size would be."""
+    if request.param != "broadcast":
+        monkeypatch.setattr(cell_scan, "TILE_VALUES", 90 * DIM)
+    if request.param == "pruned tiles":
+        monkeypatch.setattr(search, "PRUNING_FROM_ROWS", 1)
+        monkeypatch.setattr(search, "PRUNING_CELLS", 90)
 
 
 @pytest.fixture(scope="module")
@@ -70,13 +74,13 @@ def test_unit_length_survives_extreme_values():
     np.testing.assert_allclose(scaled, [[0.6, -0.8], [0.6, -0.8], [0, 0]])
 
 
-def test_exact_neighbors_break_ties_by_id_and_skip_oneself(spark, points, either_path):
+def test_exact_neighbors_break_ties_by_id_and_skip_oneself(spark, points, any_size):
     found = _lists(VectorIndex(_frame(spark, points), "id", DIM).neighbors(7))
     for name, row in zip(points, distances(_units(points), _units(points)), strict=True):
         assert found[name] == [other for _, other in sorted(zip(row, points, strict=True)) if other != name][:7]
 
 
-def test_clustered_search_is_exact_within_the_probed_cells(spark, points, either_path):
+def test_clustered_search_is_exact_within_the_probed_cells(spark, points, any_size):
     index = indexing.build_index(_frame(spark, points), "id", DIM, IndexSettings("clustered", n_cells=40, n_probe=3))
     cell_of = dict(index.rows.select("id", "cell_no").collect())
     probed = np.argsort(distances(_units(points), dict(enumerate(index.centres))), kind="stable")[:, :3]
@@ -85,6 +89,19 @@ def test_clustered_search_is_exact_within_the_probed_cells(spark, points, either
         assert found[name] == [item for _, item in sorted(zip(row, points, strict=True)) if cell_of[item] in cells][:25]
 
 
+def test_distance_bounds_rule_out_far_cells_but_no_near_vector(spark):
+    rng = np.random.default_rng(8)
+    blobs = np.repeat(rng.normal(size=(20, 32)), 30, axis=0) + rng.normal(0, 0.2, (600, 32))
+    vectors = {str(number): vector for number, vector in enumerate(blobs)}
+    index = indexing.build_index(_frame(spark, vectors), "id", 32, IndexSettings("clustered", n_cells=80))
+    within = clustering.cells_within("reach", index.centres, clustering.cell_radii(index.rows, index.centres))
+    rows = index.rows.selectExpr("*", "0.3D AS reach").select("id", "cell_no", within.alias("cells")).collect()
+    rows.sort(key=lambda row: int(row.id))
+    for row, is_near in zip(rows, distances(_units(vectors), _units(vectors)) <= 0.3, strict=True):
+        assert {rows[other].cell_no for other in np.flatnonzero(is_near)} <= set(row.cells)
+    assert np.mean([len(row.cells) for row in rows]) < 20
+
+
 def test_a_query_of_another_size_is_an_error(spark, points):
     with pytest.raises(ValueError, match=f"must have {DIM} values"):
         VectorIndex(_frame(spark, points), "id", DIM).search(_frame(spark, {"q": [1.0]}).toDF("query_id", "vector"), 1)
@@ -94,7 +111,7 @@ def test_fewer_distinct_vectors_than_cells(spark):
     rows = _frame(spark, {str(number): [1.0, number % 2] for number in range(50)})
     index = indexing.build_index(rows, "id", 2, IndexSettings("clustered", n_cells=5))
     assert len(index.centres) == 5
-    assert sorted(index.cell_sizes().values()) == [25, 25]
+    assert index.cell_sizes() == [25, 25, 0, 0, 0]
 
 
 def test_tuning_keeps_recall_on_vectors_without_clusters(spark):
