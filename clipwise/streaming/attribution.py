@@ -7,7 +7,6 @@ slot and the start of the next, so it is enough to know the last view in the one
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,14 +69,15 @@ def attribute_views(
         lists = with_day(batch.where("list IS NOT NULL").select("list.*"), "served_at")
         views = with_day(batch.select("view.*").dropna(subset=["user_id", "video_id"]), "event_time")
         credited_from = views.select((F.col("event_time") - minutes(CREDIT_MINUTES)).cast("date"))
-        days, *_ = in_parallel(
+        touched = lists.select(DAY).union(views.select(DAY)).union(credited_from).distinct()
+        pairs, *_ = in_parallel(
             store.spark,
-            partial(days_in, lists.select(DAY).union(views.select(DAY)).union(credited_from)),
+            touched.selectExpr(f"string({DAY})", f"string({DAY} + 1)").collect,
             partial(append_by_day, store, "lists", lists),
             partial(append_by_day, store, "views", views),
         )
-        view_days = {*days, *(day + timedelta(days=1) for day in days)}
-        figures = daily_attribution(store.read("lists", days), store.read("views", view_days))
+        next_day = dict(pairs)
+        figures = daily_attribution(store.read("lists", next_day), store.read("views", [*next_day, *next_day.values()]))
         store.upsert("days", figures, ["model_name", "served_day"])
 
     video_ids = F.array_distinct(F.array_compact("entries.video_id")).alias("video_ids")

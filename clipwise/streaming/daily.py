@@ -6,8 +6,6 @@ and a batch still reads only the days that its rows fall on.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from clipwise.functions.times import day_of
@@ -21,8 +19,9 @@ def with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(DAY, day_of(time))
 
 
-def days_in(rows: DataFrame) -> list[date | None]:
-    return [row[DAY] for row in rows.select(DAY).distinct().collect()]
+def days_in(rows: DataFrame) -> list[str | None]:
+    """The distinct days of ``rows``, written as in the names of their folders."""
+    return [day for (day,) in rows.select(DAY).distinct().selectExpr(f"string({DAY})").collect()]
 
 
 def append_by_day(store: Store, name: str, rows: DataFrame) -> None:

@@ -89,7 +89,7 @@ def track_trending_videos(
     def update(batch: DataFrame, store: Store) -> None:
         views = with_day(batch.where("video_id IS NOT NULL"), "event_time")
         totals = views.groupBy(DAY, "video_id").agg(*statistics.video_totals())
-        touched = F.col(DAY).isin(days_in(views))
+        touched = F.col(DAY).isin([F.expr(f"DATE '{day}'") for day in days_in(views)])
         if "totals" in store:
             totals = added_totals(store.read("totals").where(touched), totals, [DAY, "video_id"])
         store.upsert("totals", totals.withColumns(statistics.video_rates()), [DAY, "video_id"])
