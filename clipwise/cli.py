@@ -195,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
     building = command(_features, "raw features", "--user-dim --video-dim --context-dim")
     building.add_argument("--validation-share", type=float)
+    building.add_argument("--hide-outcomes", action=argparse.BooleanOptionalAction)
     building.add_argument("--training-sets", action=argparse.BooleanOptionalAction, default=True)
 
     indexing = command(_index, "features index", "--n-cells --n-probe")

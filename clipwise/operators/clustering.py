@@ -6,7 +6,7 @@ sums per cell. MLlib's KMeans compares one pair at a time, which is far slower f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +39,21 @@ MAX_ITERATIONS = 25
 _OUT_OF_REACH = 4.0
 
 
-def train_centres(vectors: DataFrame, dim: int, n_cells: int) -> np.ndarray:
-    """Learn ``n_cells`` centres from all values of the column ``vector``. Nearby centres get nearby numbers."""
-    if n_cells * dim > MAX_CENTRE_VALUES:
-        raise ValueError(f"at most {MAX_CENTRE_VALUES // dim} cells are possible with vectors of {dim} values")
-    centres = _first_centres(vectors, dim, n_cells)
-    if len(centres):
-        with cached(vectors.select(packed(dim, unit=True, dtype=np.float32).alias("vector"))) as points:
-            earlier = None
-            for _ in range(MAX_ITERATIONS):
-                means, moved_share = _cell_means(points, centres, earlier)
-                earlier, centres = centres, means
-                if moved_share <= SETTLED_SHARE:
-                    break
+def train_centres(vectors: DataFrame, dim: int, cells: int | Callable[[int], int]) -> np.ndarray:
+    """Learn centres from all values of the column ``vector``. Nearby centres get nearby numbers.
+
+    ``cells`` is their number, or a function that gives it for the number of vectors.
+    """
+    with cached(vectors.select(packed(dim, unit=True, dtype=np.float32).alias("vector"))) as points:
+        n_cells = cells(points.count()) if callable(cells) else cells
+        if n_cells * dim > MAX_CENTRE_VALUES:
+            raise ValueError(f"at most {MAX_CENTRE_VALUES // dim} cells are possible with vectors of {dim} values")
+        centres, earlier = _first_centres(points, dim, n_cells), None
+        for _ in range(MAX_ITERATIONS if len(centres) else 0):
+            means, moved_share = _cell_means(points, centres, earlier)
+            earlier, centres = centres, means
+            if moved_share <= SETTLED_SHARE:
+                break
     spare = np.full((n_cells - len(centres), dim), _OUT_OF_REACH)
     return np.vstack([_in_tour_order(centres), spare])
 
@@ -127,11 +129,11 @@ def cells_within(distance: str, centres: np.ndarray, radii: np.ndarray) -> Colum
 
 
 def _first_centres(vectors: DataFrame, dim: int, count: int) -> np.ndarray:
-    """Up to ``count`` distinct vectors, chosen by their hash so that row order doesn't matter."""
+    """Up to ``count`` distinct packed vectors, chosen by their hash so that row order doesn't matter."""
     hashed = vectors.select("vector", F.xxhash64("vector").alias("hash"))
     last = hashed.select("hash").distinct().orderBy("hash").limit(count).agg(F.max("hash")).scalar()
     chosen = hashed.where(F.col("hash") <= last).dropDuplicates(["hash"]).orderBy("hash").limit(count)
-    return unit_rows(to_matrix(chosen.toArrow()["vector"], dim))
+    return from_bytes(chosen.toArrow()["vector"], dim, np.float32).astype(np.float64)
 
 
 def _cell_means(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> tuple[np.ndarray, float]:

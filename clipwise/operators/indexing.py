@@ -53,18 +53,18 @@ def bulk_cells(n_vectors: int, dim: int) -> int:
 def build_index(rows: DataFrame, id_column: str, dim: int, settings: IndexSettings) -> VectorIndex:
     """Index rows by their ``vector``, keeping their other columns as metadata.
 
-    A clustered index reads them several times, so they should come from a stored table.
+    A clustered index reads them twice, so they should come from a stored table.
     """
     centres = None
     if settings.kind == "clustered":
-        centres = train_centres(rows, dim, settings.n_cells or serving_cells(rows.count()))
+        centres = train_centres(rows, dim, settings.n_cells or serving_cells)
     return VectorIndex(with_unit_vectors(rows, dim, centres), id_column, dim, centres, settings.n_probe)
 
 
 def bulk_index(rows: DataFrame, id_column: str, dim: int, k: int, queries: DataFrame | None = None) -> VectorIndex:
     """A clustered index tuned to find about the ``k`` nearest for ``queries``, by default the rows themselves."""
-    index = build_index(rows, id_column, dim, IndexSettings("clustered", bulk_cells(rows.count(), dim)))
-    index = replace(index, rows=materialize(index.rows))
+    centres = train_centres(rows, dim, lambda n_vectors: bulk_cells(n_vectors, dim))
+    index = VectorIndex(materialize(with_unit_vectors(rows, dim, centres)), id_column, dim, centres)
     return tuned(index, index.as_queries() if queries is None else queries, k)
 
 

@@ -8,13 +8,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.session import broadcast_threshold, estimated_bytes, shuffle_partitions, task_slots
+from clipwise.session import all_tasks, broadcast_threshold, estimated_bytes
 
 Key = str | tuple[str, ...]
 
 # A key is split until none of its lanes holds more than this fraction of an average shuffle partition.
 _LANE_FILL = 0.25
-_LANE = "_lane"
+_LANE, _TABLE_LANE = "_lane", "_table_lane"
 _MAX_HOT_KEYS = 1000
 _NEGLIGIBLE_BYTES = 1 << 20
 
@@ -41,20 +41,35 @@ def lookup(
     hot = _hot_keys(profiled, shuffled) if shuffled else {}
     for key, table in tables.items():
         if hot.get(key):
-            dealt, copied = _in_lanes(facts, table, _columns(key), hot[key], _columns(spread_by))
+            dealt, copied = _in_lanes(facts, table, _columns(key), hot[key], spread_by, _LANE)
             facts = dealt.join(copied, [*_columns(key), _LANE], how).drop(_LANE)
         else:
             facts = facts.join(table, _columns(key), how)
     return facts
 
 
-def fan_out_join(facts: DataFrame, table: DataFrame, key: str, spread_by: Key, how: str = "inner") -> DataFrame:
-    """A join whose result is far larger than its inputs. Hot keys are split as in ``lookup``, and all cores work."""
-    sides, on = (facts, table), [key]
-    if hot := _hot_keys(facts, [key])[key]:
-        sides, on = _in_lanes(facts, table, [key], hot, _columns(spread_by)), [key, _LANE]
-    left, right = (before_fan_out(side, *on) for side in sides)
-    return left.join(right.hint("shuffle_hash"), on, how).drop(_LANE)
+def fan_out_join(
+    facts: DataFrame, table: DataFrame, key: str, spread_by: Key, how: str = "inner", table_spread_by: Key = ()
+) -> DataFrame:
+    """A join whose result is far larger than its inputs. Hot keys are split as in ``lookup``, and all cores work.
+
+    With ``table_spread_by``, an inner join also splits the keys that are hot in ``table``.
+    """
+    hot_in_facts = _hot_keys(facts, [key])[key]
+    hot_in_table = table_spread_by and _hot_keys(table, [key])[key]
+    lanes = []
+    if hot_in_facts:
+        facts, table = _in_lanes(facts, table, [key], hot_in_facts, spread_by, _LANE)
+        lanes.append(_LANE)
+    if hot_in_table:
+        table, facts = _in_lanes(table, facts, [key], hot_in_table, table_spread_by, _TABLE_LANE)
+        lanes.append(_TABLE_LANE)
+
+    # A key's lanes go to consecutive tasks. Hashed, several of them would land in the same one.
+    n_tasks = all_tasks(facts.sparkSession)
+    task = F.pmod(sum(map(F.col, lanes), F.hash(key).cast("long")), n_tasks).cast("int")
+    left, right = (side.withColumn("_task", task).repartitionById(n_tasks, "_task") for side in (facts, table))
+    return left.join(right.hint("merge"), [key, *lanes, "_task"], how).drop(*lanes, "_task")
 
 
 def not_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -68,8 +83,7 @@ def not_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are about to multiply. Spark would size their tasks by the few bytes they have now."""
-    spark = rows.sparkSession
-    return rows.repartition(max(shuffle_partitions(spark), task_slots(spark)), *key)
+    return rows.repartition(all_tasks(rows.sparkSession), *key)
 
 
 def _columns(key: Key) -> list[str]:
@@ -78,7 +92,7 @@ def _columns(key: Key) -> list[str]:
 
 def _hot_keys(facts: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     """For each key, the hashes of its hot values with the number of lanes they need, hottest first."""
-    all_lanes = int(shuffle_partitions(facts.sparkSession) / _LANE_FILL)
+    all_lanes = int(all_tasks(facts.sparkSession) / _LANE_FILL)
     wanted = F.lit(min(all_lanes, _MAX_HOT_KEYS))
     sketches = (F.call_function("approx_top_k", F.xxhash64(*_columns(key)), wanted) for key in keys)
     n_rows, *frequent = facts.agg(F.count("*"), *sketches).first()
@@ -97,12 +111,12 @@ def _lane_count(key: list[str], hot: dict[int, int]) -> Column:
 
 
 def _in_lanes(
-    facts: DataFrame, table: DataFrame, key: list[str], hot: dict[int, int], spread_by: list[str]
+    facts: DataFrame, table: DataFrame, key: list[str], hot: dict[int, int], spread_by: Key, lane: str
 ) -> tuple[DataFrame, DataFrame]:
     """Each fact in one lane of its key, and each row of ``table`` in all of them."""
     if facts.select(*key).dtypes != table.select(*key).dtypes:
         raise TypeError(f"the join key {key} must have the same types on both sides")
     lanes = _lane_count(key, hot)
     # The partition number also spreads identical rows and, unlike a random number, is the same when a task is retried.
-    dealt = facts.withColumn(_LANE, F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
-    return dealt, table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = facts.withColumn(lane, F.pmod(F.hash(*_columns(spread_by), F.spark_partition_id()), lanes))
+    return dealt, table.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -24,54 +23,44 @@ PIVOT_ROWS = 16_384
 # The search ends once this few rows are left, which one task then sorts.
 SORTED_ROWS = 65_536
 
+# Where a row lies relative to the two pivots.
+_BELOW, _AT_LOW, _BETWEEN, _AT_HIGH, _ABOVE = range(5)
 
-@dataclass(frozen=True)
-class _Cut:
-    """The first validation row, and how many copies of it still belong to training."""
 
-    key: Row
-    copies_in_train: int
-
-
-def split_by_time(interactions: DataFrame, validation_share: float = VALIDATION_SHARE) -> DataFrame:
-    """Add ``split_name``: train for the earliest rows, an exact share rounded down, and val for the rest.
+def train_and_val(interactions: DataFrame, validation_share: float = VALIDATION_SHARE) -> tuple[DataFrame, DataFrame]:
+    """The earliest rows, an exact share rounded down, and the rest.
 
-    The table is neither sorted nor shuffled. A selection over the three order columns finds the row at the
-    cut, and every row is then compared with it.
+    The table is neither sorted nor shuffled. A selection over the three order columns finds the row at the cut,
+    and each set is then a filter that reaches the files.
     """
     if not 0 <= validation_share <= 1:
         raise ValueError("validation_share must lie between 0 and 1")
     n_rows = interactions.count()
     n_train = math.floor(n_rows * (1 - Fraction(str(validation_share))))
     if n_train in (0, n_rows):
-        return interactions.withColumn("split_name", F.lit(TRAIN if n_train else VAL))
-
-    cut = _find_cut(interactions.select(*TIME_ORDER), n_rows, n_train)
-    before_cut, at_cut = _before_and_at(cut.key)
-    labelled = interactions.withColumn("split_name", _split_name(before_cut))
-    if not cut.copies_in_train:
-        return labelled
-    return labelled.where(~at_cut).unionByName(_split_copies(interactions.where(at_cut), cut.copies_in_train))
-
-
-def train_and_val(interactions: DataFrame, validation_share: float = VALIDATION_SHARE) -> tuple[DataFrame, DataFrame]:
-    """The two sets of ``split_by_time``."""
-    labelled = split_by_time(interactions, validation_share)
-    return in_split(labelled, TRAIN), in_split(labelled, VAL)
+        return (interactions, interactions.limit(0)) if n_train else (interactions.limit(0), interactions)
+
+    first_in_val, copies_in_train = _row_at(interactions.select(*TIME_ORDER), n_rows, n_train)
+    before_cut, at_cut = _before_and_at(first_in_val)
+    train, val = interactions.where(before_cut), interactions.where(~before_cut)
+    if not copies_in_train:
+        return train, val
+    copies = interactions.where(at_cut)
+    return (
+        train.union(_repeated(copies, copies_in_train)),
+        val.where(~at_cut).union(_repeated(copies, copies.count() - copies_in_train)),
+    )
 
 
-def in_split(labelled: DataFrame, split_name: str) -> DataFrame:
-    return labelled.where(F.col("split_name") == split_name).drop("split_name")
+def with_split_name(train: DataFrame, val: DataFrame) -> DataFrame:
+    """Both sets as one table, told apart by ``split_name``."""
+    return train.withColumn("split_name", F.lit(TRAIN)).unionByName(val.withColumn("split_name", F.lit(VAL)))
 
 
 def split_near_quantile(interactions: DataFrame, validation_share: float = VALIDATION_SHARE) -> DataFrame:
     """Add ``split_name`` from a one-pass quantile of ``event_time``, right to 0.01%. Equal times stay together."""
     cut = interactions.agg(F.percentile_approx("event_time", 1.0 - validation_share, 10_000)).scalar()
-    return interactions.withColumn("split_name", _split_name(F.col("event_time") <= cut))
-
-
-def _split_name(is_train: Column) -> Column:
-    return F.when(is_train, TRAIN).otherwise(VAL)
+    return interactions.withColumn("split_name", F.when(F.col("event_time") <= cut, TRAIN).otherwise(VAL))
 
 
 def _before_and_at(key: Row) -> tuple[Column, Column]:
@@ -85,27 +74,31 @@ def _before_and_at(key: Row) -> tuple[Column, Column]:
     )
 
 
-def _find_cut(keys: DataFrame, n_rows: int, position: int) -> _Cut:
-    """Select the row at ``position``, from 0, by narrowing in between two pivots (Floyd and Rivest, 1975)."""
+def _row_at(keys: DataFrame, n_rows: int, position: int) -> tuple[Row, int]:
+    """The row at ``position``, from 0, and how many copies of it come before.
+
+    The search narrows in between two pivots (Floyd and Rivest, 1975).
+    """
     while n_rows > SORTED_ROWS:
         low, high = _pivots(keys, n_rows, position)
         (before_low, at_low), (before_high, at_high) = _before_and_at(low), _before_and_at(high)
-        zone = F.when(before_low, 0).when(at_low, 1).when(before_high, 2).when(at_high, 3).otherwise(4)
+        up_to_low = F.when(before_low, _BELOW).when(at_low, _AT_LOW)
+        zone = up_to_low.when(before_high, _BETWEEN).when(at_high, _AT_HIGH).otherwise(_ABOVE)
         sizes = iter(sorted(keys.groupBy(zone).count().collect()))
         zone_no, n_rows = next(sizes)
         while position >= n_rows:
             position -= n_rows
             zone_no, n_rows = next(sizes)
-        if zone_no in (1, 3):
-            return _Cut(low if zone_no == 1 else high, position)
-        keys = keys.where(~before_low & ~at_low & before_high if zone_no == 2 else zone == zone_no)
+        if zone_no in (_AT_LOW, _AT_HIGH):
+            return (low if zone_no == _AT_LOW else high), position
+        keys = keys.where(~before_low & ~at_low & before_high if zone_no == _BETWEEN else zone == zone_no)
         if n_rows > SORTED_ROWS:
             keys = materialize(keys)
 
     first_copy = F.rank().over(Window.orderBy(*TIME_ORDER))
     ranked = top_k(keys, [], TIME_ORDER, position + 1).withColumn("first_copy", first_copy)
     found = ranked.where(F.col("rank_no") == position + 1).first()
-    return _Cut(found, found.rank_no - found.first_copy)
+    return found, found.rank_no - found.first_copy
 
 
 def _pivots(keys: DataFrame, n_rows: int, position: int) -> tuple[Row, Row]:
@@ -118,9 +111,7 @@ def _pivots(keys: DataFrame, n_rows: int, position: int) -> tuple[Row, Row]:
     return low, high
 
 
-def _split_copies(copies: DataFrame, n_train: int) -> DataFrame:
-    """Label identical rows by making them again from a range, which needs no window however many they are."""
+def _repeated(copies: DataFrame, count: int) -> DataFrame:
+    """``count`` of these identical rows, made again from a range. A limit would bring them all into one task."""
     row = copies.select(F.struct(*copies.columns)).limit(1).scalar()
-    numbers = copies.sparkSession.range(copies.count())
-    labelled = numbers.select(row.alias("row"), _split_name(F.col("id") < n_train).alias("split_name"))
-    return labelled.select("row.*", "split_name")
+    return copies.sparkSession.range(count).select(row.alias("row")).select("row.*")

@@ -89,7 +89,7 @@ def collaborative_lists(
     named = circles.groupBy("neighbors").agg(F.min("circle").alias("circle"))
     members = named.select("circle", F.explode("neighbors").alias("user_id"))
 
-    votes = fan_out_join(views, members, "user_id", spread_by="video_id")
+    votes = fan_out_join(views, members, "user_id", spread_by="video_id", table_spread_by="circle")
     totals = votes.groupBy("circle", "video_id").agg(F.sum("count").alias("n_views"))
     ranked = top_k(totals, ["circle"], [F.desc("n_views"), "video_id"], k)
     if catalog is not None:

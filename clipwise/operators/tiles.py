@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.functions.matrices import from_bytes, to_bytes, to_matrix, unit_rows
-from clipwise.session import shuffle_partitions, task_slots
+from clipwise.session import all_tasks, task_slots
 
 TILE = "tile"
 
@@ -50,8 +50,7 @@ def apply_to_tiles(
     left: DataFrame, right: DataFrame, n_tiles: int, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Call ``kernel`` with both tables' rows of each ``TILE``. Tiles are dealt to tasks in turn, not by hash."""
-    spark = left.sparkSession
-    n_tasks = min(n_tiles, 4 * max(shuffle_partitions(spark), task_slots(spark)))
+    n_tasks = min(n_tiles, 4 * all_tasks(left.sparkSession))
     # Fresh column names keep the two sides apart when both come from one table.
     left_tiles, right_tiles = (
         side.toDF(*side.columns).repartitionById(n_tasks, TILE).groupBy(F.col(TILE)) for side in (left, right)

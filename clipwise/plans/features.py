@@ -18,7 +18,7 @@ from clipwise.operators.features import SCALED_VIDEO_NUMBERS, USER_BEHAVIOR, Use
 from clipwise.operators.joins import before_fan_out, lookup
 from clipwise.operators.ranking import number_rows
 from clipwise.operators.scaling import Scaler
-from clipwise.operators.split import TRAIN, VAL, train_and_val
+from clipwise.operators.split import TRAIN, VAL, train_and_val, with_split_name
 from clipwise.operators.statistics import USER_STATISTICS, VIDEO_STATISTICS, with_user_statistics, with_video_statistics
 from clipwise.session import in_parallel
 from clipwise.settings import CONTEXT_DIM, TOP_INTERESTS, USER_DIM, FeatureSettings
@@ -72,7 +72,8 @@ def build_features(
     if training_sets:
         # Train rows see their user as of the end of training, so no validation outcome reaches them.
         earlier = features.user_features(with_user_statistics(data["users"], train), user_state, settings.user_dim)
-        users, videos = store.read(USER_FEATURES), store.read(VIDEO_FEATURES)
+        users = earlier if settings.hide_outcomes else store.read(USER_FEATURES)
+        videos = store.read(VIDEO_FEATURES)
         in_parallel(
             spark,
             lambda: store.replace(TRAIN, _training_rows(train, earlier, videos, settings)),
@@ -90,8 +91,7 @@ def saved_settings(store: Store) -> FeatureSettings:
 
 def read_training_sets(store: Store) -> DataFrame:
     """Both saved sets, told apart by ``split_name``."""
-    train, val = (store.read(name).withColumn("split_name", F.lit(name)) for name in (TRAIN, VAL))
-    return train.unionByName(val)
+    return with_split_name(store.read(TRAIN), store.read(VAL))
 
 
 def summarise_training_sets(store: Store) -> DataFrame:
@@ -104,11 +104,11 @@ def summarise_training_sets(store: Store) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.avg("label_ctr").alias("ctr"),
             F.avg("label_watch_time").alias("avg_watch_ratio"),
-            F.count("user_embedding").alias("n_with_user"),
-            F.count("video_embedding").alias("n_with_video"),
-            F.expr(f"coalesce(max(array_size(user_embedding)), {settings.user_dim}) AS user_dim"),
-            F.expr(f"coalesce(max(array_size(video_embedding)), {settings.video_dim}) AS video_dim"),
-            F.max(F.array_size("context_features")).alias("context_dim"),
+            F.count("user_dim").alias("n_with_user"),
+            F.count("video_dim").alias("n_with_video"),
+            F.expr(f"coalesce(max(user_dim), {settings.user_dim}) AS user_dim"),
+            F.expr(f"coalesce(max(video_dim), {settings.video_dim}) AS video_dim"),
+            F.max("context_dim").alias("context_dim"),
         )
     )
 
@@ -155,6 +155,7 @@ def _training_rows(rows: DataFrame, users: DataFrame, videos: DataFrame, setting
     }
     spread = before_fan_out(rows).sortWithinPartitions("video_id")
     joined = lookup(spread, vectors, spread_by="interaction_id", skewed_like=rows).withColumns(labels())
+    context = context_vector(settings.context_dim, with_outcome=not settings.hide_outcomes)
     return joined.select(
         "interaction_id",
         "chunk_no",
@@ -164,7 +165,11 @@ def _training_rows(rows: DataFrame, users: DataFrame, videos: DataFrame, setting
         "label_watch_time",
         "user_embedding",
         "video_embedding",
-        context_vector(settings.context_dim).alias("context_features"),
+        context.alias("context_features"),
+        # With the sizes stored, a reader can count and filter rows without reading the vectors.
+        F.array_size("user_embedding").alias("user_dim"),
+        F.array_size("video_embedding").alias("video_dim"),
+        F.array_size(context).alias("context_dim"),
     )
 
 

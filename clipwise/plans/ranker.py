@@ -15,7 +15,7 @@ from clipwise.operators.neural_ranker import Ranker
 from clipwise.operators.split import TRAIN, VAL
 from clipwise.plans.features import build_features, saved_settings
 from clipwise.session import in_parallel
-from clipwise.settings import RankerSettings
+from clipwise.settings import FeatureSettings, RankerSettings
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
 
@@ -79,5 +79,5 @@ def _finished(losses: list[float], settings: RankerSettings) -> bool:
 
 def multi_task_ranker_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a compact ranker, and return its click and diversity scores for each view of the validation period."""
-    sets = build_features(spark, data_dir, scratch_folder(spark, "features"))
+    sets = build_features(spark, data_dir, scratch_folder(spark, "features"), FeatureSettings(hide_outcomes=True))
     return train_ranker(spark, sets.folder, scratch_folder(spark, "ranker"), COMPACT).read("validation_scores")

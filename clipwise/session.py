@@ -43,8 +43,9 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def all_tasks(spark: SparkSession) -> int:
+    """How many tasks a large stage should have: the session's shuffle partitions, and at least one per slot."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -71,6 +72,17 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+@contextmanager
+def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost partitions are computed again."""

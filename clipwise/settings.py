@@ -29,7 +29,11 @@ def _require(holds: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """Vector sizes, the share of interactions held out, and the sizes of the fitted vocabularies."""
+    """Vector sizes, the share of interactions held out, and the sizes of the fitted vocabularies.
+
+    With ``hide_outcomes``, validation rows see their user as of the end of training, and no context vector holds
+    the share watched. Scores on such a validation set are free of its own labels.
+    """
 
     user_dim: int = USER_DIM
     video_dim: int = VIDEO_DIM
@@ -37,6 +41,7 @@ class FeatureSettings:
     validation_share: float = VALIDATION_SHARE
     n_interests: int = TOP_INTERESTS
     n_terms: int = VOCABULARY_SIZE
+    hide_outcomes: bool = False
 
     def __post_init__(self) -> None:
         _require(self.user_dim > 0 and self.user_dim % 2 == 0, "user_dim must be positive and even")

@@ -18,7 +18,7 @@ from clipwise.operators.joins import lookup
 from clipwise.session import in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
-from clipwise.streaming.daily import DAY, append_by_day, days_in, with_day
+from clipwise.streaming.daily import DAY, append_by_day, with_day
 from clipwise.streaming.runner import replay, start
 
 CREDIT_MINUTES = 30

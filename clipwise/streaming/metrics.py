@@ -21,7 +21,7 @@ from clipwise.operators.joins import not_in
 from clipwise.operators.merging import added_totals
 from clipwise.operators.monitoring import MAX_ERROR_PERCENT, P99_TARGET_MS
 from clipwise.operators.ranking import top_k
-from clipwise.session import cached, in_parallel
+from clipwise.session import cached, configured, in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
 from clipwise.streaming.daily import DAY, append_by_day, days_in, unseen, with_day
@@ -29,6 +29,9 @@ from clipwise.streaming.runner import replay, start
 
 FIRST_ERROR_STATUS = 500
 
+# Rows are summed per window before the shuffle, so the state stays small. Each partition of it costs a file per batch.
+STATE_PARTITIONS = 4
+
 
 def track_hourly_metrics(interactions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep views, click, share and skip rates and watch time of each clock hour in ``hours``."""
@@ -40,7 +43,7 @@ def track_hourly_metrics(interactions: DataFrame, output_dir: str, every: str |
         F.avg("watch_time").alias("avg_watch_time"),
         F.avg("watch_time_ratio").alias("avg_watch_ratio"),
     )
-    return start(hours, output_dir, lambda changed, store: store.upsert("hours", changed, ["window_start"]), every)
+    return _keep_windows(hours, "hours", ["window_start"], output_dir, every)
 
 
 def track_category_metrics(interactions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -53,8 +56,7 @@ def track_category_metrics(interactions: DataFrame, output_dir: str, every: str
         F.expr("coalesce(sum(watch_time), 0) AS total_watch_time"),
     )
     windows = windows.selectExpr("window.start AS window_start", "*").drop("window")
-    key = ["window_start", "video_category"]
-    return start(windows, output_dir, lambda changed, store: store.upsert("windows", changed, key), every)
+    return _keep_windows(windows, "windows", ["window_start", "video_category"], output_dir, every)
 
 
 def track_user_statistics(interactions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -132,6 +134,12 @@ def track_serving_alerts(served_lists: DataFrame, output_dir: str, every: str |
     return start(served_lists, output_dir, update, every)
 
 
+def _keep_windows(windows: DataFrame, name: str, key: list[str], output_dir: str, every: str | None) -> StreamingQuery:
+    """Upsert the windows that each batch changes. A query keeps the settings that it was started with."""
+    with configured(windows.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return start(windows, output_dir, lambda changed, store: store.upsert(name, changed, key), every)
+
+
 def _add(
     store: Store,
     name: str,

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from clipwise.session import build_session
+from clipwise.session import build_session, configured
 from clipwise.sources.schemas import SCHEMAS
 from tests.tables import odd_rows, write_tables
 
@@ -45,6 +45,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join shuffle, as it would with large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
