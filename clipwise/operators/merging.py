@@ -36,7 +36,7 @@ def newer_rows(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     )
 
 
-def added_totals(
+def merged_totals(
     stored: DataFrame, increments: DataFrame, key: Sequence[str], highest: Collection[str] = ()
 ) -> DataFrame:
     """The new totals of the keys in ``increments``. Columns are summed, except that ``highest`` keep their maximum."""

@@ -81,7 +81,7 @@ def merge_video_statistics(interactions: DataFrame, statistics_dir: str) -> Stor
     fresh = interactions.where(F.col("chunk_no").isin(chunks) & F.isnotnull("video_id"))
     totals = fresh.groupBy("video_id").agg(*statistics.video_totals(), F.max("chunk_no").alias("last_chunk_no"))
     if "video_statistics" in store:
-        totals = merging.added_totals(store.read("video_statistics"), totals, ["video_id"], highest=["last_chunk_no"])
+        totals = merging.merged_totals(store.read("video_statistics"), totals, ["video_id"], highest=["last_chunk_no"])
     store.upsert("video_statistics", totals.withColumns(statistics.video_rates()), ["video_id"])
     return store.commit(merged_chunks=sorted(merged + chunks))
 

@@ -1,9 +1,4 @@
-"""Crediting served lists with the views that follow them, from two streams that may each run late.
-
-Joining impressions to views on user and video would pair every list of a busy account with every view of it.
-Instead, time is cut into slots as wide as the credit window. An impression's window covers the rest of its own
-slot and the start of the next, so it is enough to know the last view in the one and the first view in the other.
-"""
+"""Crediting served lists with the views that follow them, from two streams that may each run late."""
 
 from __future__ import annotations
 
@@ -13,47 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipwise.functions.times import minutes, time_slot
-from clipwise.operators.joins import lookup
+from clipwise.operators.attribution import attribution_rates, newly_credited
 from clipwise.session import in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
-from clipwise.streaming.daily import DAY, append_by_day, with_day
 from clipwise.streaming.runner import replay, start
-
-CREDIT_MINUTES = 30
-
-
-def daily_attribution(lists: DataFrame, views: DataFrame) -> DataFrame:
-    """Impressions, and those watched and liked within the credit window, per model and day.
-
-    ``lists`` have (list_id, model_name, user_id, served_at, video_ids); repeats count once.
-    """
-    shown = lists.distinct().select("*", F.posexplode_outer("video_ids").alias("place", "video_id")).drop("video_ids")
-    impressions = shown.withColumn("slot", time_slot("served_at", CREDIT_MINUTES))
-    matched = lookup(impressions, {("user_id", "video_id", "slot"): _views_around_slots(views)}, spread_by="list_id")
-    start_at, end_at = F.col("served_at"), F.col("served_at") + minutes(CREDIT_MINUTES)
-    days = matched.groupBy("model_name", start_at.cast("date").alias("served_day")).agg(
-        F.expr("count_if(coalesce(place, 0) = 0) AS n_lists"),
-        F.count("video_id").alias("n_impressions"),
-        F.count_if((F.col("last_view") >= start_at) | (F.col("next_view") <= end_at)).alias("n_watched"),
-        F.count_if((F.col("last_like") >= start_at) | (F.col("next_like") <= end_at)).alias("n_liked"),
-    )
-    return days.withColumns(
-        {"watch_rate": F.try_divide("n_watched", "n_impressions"), "ctr": F.try_divide("n_liked", "n_impressions")}
-    )
-
-
-def _views_around_slots(views: DataFrame) -> DataFrame:
-    """Per user, video and slot: the last view and like in the slot, and the first of each in the next slot."""
-    twice = views.withColumn("ahead", F.explode(F.lit([0, 1])))
-    slot = (time_slot("event_time", CREDIT_MINUTES) - F.col("ahead")).alias("slot")
-    return twice.groupBy("user_id", "video_id", slot).agg(
-        F.expr("max(event_time) FILTER (WHERE ahead = 0) AS last_view"),
-        F.expr("max(event_time) FILTER (WHERE ahead = 0 AND liked) AS last_like"),
-        F.expr("min(event_time) FILTER (WHERE ahead = 1) AS next_view"),
-        F.expr("min(event_time) FILTER (WHERE ahead = 1 AND liked) AS next_like"),
-    )
+from clipwise.streaming.state import DAY, add_totals, append_by_day, days_in, with_day
 
 
 def attribute_views(
@@ -61,24 +21,24 @@ def attribute_views(
 ) -> StreamingQuery:
     """Keep each model's daily watch and click rates in ``days``.
 
-    Both streams are logged by day, cut down to the columns that matter. A batch computes again just the days
-    that its rows can change.
+    Both streams are logged by day, cut down to the columns that matter. A batch reads the logs of the days around
+    its own, matches only what its rows can change, and adds the difference to the stored figures.
     """
 
     def update(batch: DataFrame, store: Store) -> None:
         lists = with_day(batch.where("list IS NOT NULL").select("list.*"), "served_at")
         views = with_day(batch.select("view.*").dropna(subset=["user_id", "video_id"]), "event_time")
-        credited_from = views.select((F.col("event_time") - minutes(CREDIT_MINUTES)).cast("date"))
-        touched = lists.select(DAY).union(views.select(DAY)).union(credited_from).distinct()
-        pairs, *_ = in_parallel(
-            store.spark,
-            touched.selectExpr(f"string({DAY})", f"string({DAY} + 1)").collect,
-            partial(append_by_day, store, "lists", lists),
-            partial(append_by_day, store, "views", views),
-        )
-        next_day = dict(pairs)
-        figures = daily_attribution(store.read("lists", next_day), store.read("views", [*next_day, *next_day.values()]))
-        store.upsert("days", figures, ["model_name", "served_day"])
+        own_days = lists.select(DAY).union(views.select(DAY)).distinct()
+        days = days_in(own_days.selectExpr(f"explode(array({DAY} - 1, {DAY}, {DAY} + 1)) AS {DAY}"))
+        earlier_lists = store.read("lists", days) if "lists" in store else lists.limit(0)
+        earlier_views = store.read("views", days) if "views" in store else views.limit(0)
+
+        def add_credits() -> None:
+            credits = newly_credited(lists, views, earlier_lists, earlier_views)
+            add_totals(store, "days", credits, ["model_name", "served_day"], attribution_rates())
+
+        logs = partial(append_by_day, store, "lists", lists), partial(append_by_day, store, "views", views)
+        in_parallel(store.spark, add_credits, *logs)
 
     video_ids = F.array_distinct(F.array_compact("entries.video_id")).alias("video_ids")
     shown = served_lists.select(F.struct("list_id", "model_name", "user_id", "served_at", video_ids).alias("list"))

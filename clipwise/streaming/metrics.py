@@ -6,10 +6,10 @@ with the data, so they live in the output table and a batch rewrites only the ke
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import threading
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,19 +18,20 @@ from clipwise.functions.signals import popularity, share_true
 from clipwise.functions.times import hour_start
 from clipwise.operators import statistics
 from clipwise.operators.joins import not_in
-from clipwise.operators.merging import added_totals
+from clipwise.operators.merging import merged_totals
 from clipwise.operators.monitoring import MAX_ERROR_PERCENT, P99_TARGET_MS
 from clipwise.operators.ranking import top_k
 from clipwise.session import cached, configured, in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
-from clipwise.streaming.daily import DAY, append_by_day, days_in, unseen, with_day
 from clipwise.streaming.runner import replay, start
+from clipwise.streaming.state import DAY, add_totals, append_by_day, days_in, unseen, with_day
 
 FIRST_ERROR_STATUS = 500
 
 # Rows are summed per window before the shuffle, so the state stays small. Each partition of it costs a file per batch.
 STATE_PARTITIONS = 4
+_STARTING = threading.Lock()
 
 
 def track_hourly_metrics(interactions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -75,7 +76,7 @@ def track_user_statistics(interactions: DataFrame, output_dir: str, every: str |
                 .join(sessions.groupBy("user_id").agg(F.count("*").alias("num_sessions")), "user_id", "left")
                 .fillna({"num_sessions": 0})
             )
-            _add(store, "user_statistics", totals, ["user_id"], statistics.user_rates(), highest=["last_seen"])
+            add_totals(store, "user_statistics", totals, ["user_id"], statistics.user_rates(), highest=["last_seen"])
 
     return start(interactions, output_dir, update, every)
 
@@ -93,7 +94,7 @@ def track_trending_videos(
         totals = views.groupBy(DAY, "video_id").agg(*statistics.video_totals())
         touched = F.col(DAY).isin([F.expr(f"DATE '{day}'") for day in days_in(views)])
         if "totals" in store:
-            totals = added_totals(store.read("totals").where(touched), totals, [DAY, "video_id"])
+            totals = merged_totals(store.read("totals").where(touched), totals, [DAY, "video_id"])
         store.upsert("totals", totals.withColumns(statistics.video_rates()), [DAY, "video_id"])
 
         scored = store.read("totals").where(touched).withColumn("trend_score", popularity("total_views"))
@@ -127,7 +128,7 @@ def track_serving_alerts(served_lists: DataFrame, output_dir: str, every: str |
             }
             in_parallel(
                 store.spark,
-                partial(_add, store, "hours", counts, ["window_start"], alerts),
+                partial(add_totals, store, "hours", counts, ["window_start"], alerts),
                 partial(append_by_day, store, "seen", fresh.select("list_id", DAY)),
             )
 
@@ -136,24 +137,10 @@ def track_serving_alerts(served_lists: DataFrame, output_dir: str, every: str |
 
 def _keep_windows(windows: DataFrame, name: str, key: list[str], output_dir: str, every: str | None) -> StreamingQuery:
     """Upsert the windows that each batch changes. A query keeps the settings that it was started with."""
-    with configured(windows.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+    with _STARTING, configured(windows.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
         return start(windows, output_dir, lambda changed, store: store.upsert(name, changed, key), every)
 
 
-def _add(
-    store: Store,
-    name: str,
-    totals: DataFrame,
-    key: list[str],
-    derived: dict[str, Column],
-    highest: Collection[str] = (),
-) -> None:
-    """Add a batch's ``totals`` to a stored table, and compute the ``derived`` columns of the rows that change."""
-    if name in store:
-        totals = added_totals(store.read(name), totals, key, highest)
-    store.upsert(name, totals.withColumns(derived), key)
-
-
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement in each clock hour."""
     return replay(RawData(spark, data_dir), ["interactions"], track_hourly_metrics).read("hours")

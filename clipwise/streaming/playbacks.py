@@ -18,8 +18,8 @@ from clipwise.session import cached, in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
-from clipwise.streaming.daily import DAY, append_by_day, unseen, with_day
 from clipwise.streaming.runner import replay, start
+from clipwise.streaming.state import DAY, append_by_day, unseen, with_day
 
 OF_USER = ("like_rate", "activity_level_encoded")
 OF_VIDEO = ("engagement_rate", "duration")

@@ -11,7 +11,8 @@ from tests.tables import odd_rows, write_tables
 def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Daylight saving starts there during the data, which exposes any expression that depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",

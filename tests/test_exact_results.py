@@ -1,5 +1,7 @@
 """Every query with an exact result against its SQL statement, and every query on empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from clipwise.plans import (
@@ -12,6 +14,7 @@ from clipwise.plans import (
     similarity_sql,
 )
 from clipwise.queries import all_queries
+from clipwise.session import configured
 from clipwise.streaming import results_sql
 from tests.compare import assert_same_rows, run_sql
 
@@ -94,16 +97,39 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def _run_side_by_side(request, spark, data_dir) -> dict[str, Future]:
+    """The results for the selected tests that use a fixture. One small query at a time would leave most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda name: QUERIES[name](spark, data_dir).toArrow(), name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return _run_side_by_side(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return _run_side_by_side(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return _run_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir).toArrow(), run_sql(sample_dir, STATEMENTS[name]))
+def test_sample_data(sample_results, sample_dir, name):
+    assert_same_rows(sample_results[name].result(), run_sql(sample_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_rows_with_shuffled_joins(spark, odd_dir, without_broadcasts, name):
-    assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), run_sql(odd_dir, STATEMENTS[name]))
+def test_odd_rows_with_shuffled_joins(odd_results, odd_dir, name):
+    assert_same_rows(odd_results[name].result(), run_sql(odd_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables(empty_results, name):
+    assert len(empty_results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
