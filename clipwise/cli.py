@@ -85,6 +85,11 @@ def _features(spark: SparkSession, args: Arguments) -> None:
         _show(features.summarise_training_sets(store))
 
 
+def _arrival_features(spark: SparkSession, args: Arguments) -> None:
+    """Compute features for arriving users and videos with saved state."""
+    features.write_arrival_features(spark, args.raw, args.features, args.output)
+
+
 def _index(spark: SparkSession, args: Arguments) -> None:
     """Build the retrieval index from saved features."""
     candidates.build_retrieval_index(spark, args.features, args.index, _settings(args))
@@ -100,6 +105,16 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     candidates.refresh_candidates(spark, args.raw, args.output, _settings(args))
 
 
+def _default_lists(spark: SparkSession, args: Arguments) -> None:
+    """Write every user's list from popularity and interests alone."""
+    candidates.write_default_lists(spark, args.raw, args.output, _settings(args))
+
+
+def _related(spark: SparkSession, args: Arguments) -> None:
+    """Write the most similar other videos of every video."""
+    similarity.write_related_videos(spark, args.raw, args.output, dim=_settings(args).features.video_dim)
+
+
 def _video_index(spark: SparkSession, args: Arguments) -> None:
     """Index the catalog's content vectors, or apply video arrivals to a clustered index."""
     if args.update:
@@ -121,6 +136,16 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     _show(prediction_quality(scored))
 
 
+def _train_factors(spark: SparkSession, args: Arguments) -> None:
+    """Learn and save user and video vectors from viewing history."""
+    models.train_factors(spark, args.raw, args.output)
+
+
+def _rank(spark: SparkSession, args: Arguments) -> None:
+    """Train a model of likes, and write every user's candidates in its order."""
+    models.rank_candidates(spark, args.raw, args.model, args.output)
+
+
 def _train_ranker(spark: SparkSession, args: Arguments) -> None:
     """Train the transformer ranker on saved training sets, resuming from its last epoch."""
     ranker.train_ranker(spark, args.features, args.model, _settings(args).ranker, args.max_epochs)
@@ -197,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("--validation-share", type=float)
     building.add_argument("--hide-outcomes", action=argparse.BooleanOptionalAction)
     building.add_argument("--training-sets", action=argparse.BooleanOptionalAction, default=True)
+    command(_arrival_features, "raw features output")
 
     indexing = command(_index, "features index", "--n-cells --n-probe")
     fusing = command(_candidates, "raw index output"), command(_refresh, "raw output")
@@ -208,8 +234,12 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--n-candidates", type=int)
         options.add_argument("--weights", type=_weights, metavar=",".join(STRATEGY_WEIGHTS).upper())
     command(_search, "raw index output", "--n-probe").add_argument("-k", type=int, default=LIST_SIZE)
+    command(_default_lists, "raw output")
+    command(_related, "raw output")
 
     command(_train, "raw model").add_argument("objective", choices=OBJECTIVES)
+    command(_train_factors, "raw output")
+    command(_rank, "raw model output")
     command(_train_ranker, "features model", "--max-epochs")
     assigning = command(_assign, "raw output")
     assigning.add_argument("experiments", nargs="+")

@@ -23,18 +23,19 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
 
 
 def to_bytes(matrix: np.ndarray) -> pa.Array:
-    """Each row as its raw bytes."""
-    width = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(width, len(matrix), [None, pa.py_buffer(matrix.ravel())]).cast(pa.binary())
+    """Each row as its raw bytes, without a copy."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())])
 
 
 def from_bytes(rows: pa.Array | pa.ChunkedArray, dim: int, dtype: type = np.float64) -> np.ndarray:
-    """The inverse of ``to_bytes``."""
-    width = dim * np.dtype(dtype).itemsize
-    fixed = rows.cast(pa.binary(width))
-    if isinstance(fixed, pa.ChunkedArray):
-        fixed = fixed.combine_chunks()
-    return np.frombuffer(fixed.buffers()[1] or b"", dtype, len(fixed) * dim, fixed.offset * width).reshape(-1, dim)
+    """The inverse of ``to_bytes``. It copies only to unite several chunks."""
+    parts = []
+    for chunk in filter(len, getattr(rows, "chunks", [rows])):
+        _, offsets, data = chunk.buffers()
+        start = np.frombuffer(offsets, np.int32 if chunk.type == pa.binary() else np.int64, chunk.offset + 1)[-1]
+        parts.append(np.frombuffer(data, dtype, len(chunk) * dim, start).reshape(-1, dim))
+    return parts[0] if len(parts) == 1 else np.concatenate([np.empty((0, dim), dtype), *parts])
 
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:

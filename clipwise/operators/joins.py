@@ -12,6 +12,8 @@ from clipwise.session import all_tasks, broadcast_threshold, estimated_bytes
 
 Key = str | tuple[str, ...]
 
+MAX_BROADCAST_KEYS = 200_000
+
 # A key is split until none of its lanes holds more than this fraction of an average shuffle partition.
 _LANE_FILL = 0.25
 _LANE, _TABLE_LANE = "_lane", "_table_lane"
@@ -81,6 +83,16 @@ def not_in(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(known, list(key), "left_anti").select(*rows.columns)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the ``rows`` that match none of ``keys``, if these are few enough to broadcast; otherwise keep them all.
+
+    This spares a job for a few users or videos from aggregating everyone's history.
+    """
+    if broadcast_threshold(rows.sparkSession) < 0 or keys.limit(MAX_BROADCAST_KEYS + 1).count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are about to multiply. Spark would size their tasks by the few bytes they have now."""
     return rows.repartition(all_tasks(rows.sparkSession), *key)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import in_rank_order
 from clipwise.functions.signals import popularity
-from clipwise.operators.joins import fan_out_join, lookup
+from clipwise.operators.joins import fan_out_join, lookup, narrowed
 from clipwise.operators.ranking import top_k
 from clipwise.operators.search import VectorIndex
-from clipwise.session import in_parallel
 from clipwise.settings import NEIGHBORS
 from clipwise.sources.scratch import materialize
 
@@ -80,15 +79,14 @@ def collaborative_lists(
     ``of`` names the users to answer for; by default all in the index. If a ``catalog`` is given, videos that it
     lacks use up their place, but have a null id.
     """
-    watched = interactions.select("user_id", "video_id").dropna().groupBy("user_id", "video_id").count()
-    circles, views = in_parallel(
-        interactions.sparkSession,
-        lambda: materialize(_circles(user_index, n_neighbors, of)),
-        lambda: materialize(watched),
-    )
+    circles = materialize(_circles(user_index, n_neighbors, of))
     named = circles.groupBy("neighbors").agg(F.min("circle").alias("circle"))
     members = named.select("circle", F.explode("neighbors").alias("user_id"))
 
+    watched = interactions.select("user_id", "video_id").dropna()
+    if of is not None:
+        watched = narrowed(watched, circles.select(F.explode("neighbors").alias("user_id")))
+    views = materialize(watched.groupBy("user_id", "video_id").count())
     votes = fan_out_join(views, members, "user_id", spread_by="video_id", table_spread_by="circle")
     totals = votes.groupBy("circle", "video_id").agg(F.sum("count").alias("n_views"))
     ranked = top_k(totals, ["circle"], [F.desc("n_views"), "video_id"], k)

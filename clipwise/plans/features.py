@@ -15,7 +15,7 @@ from clipwise.functions.arrays import norm
 from clipwise.functions.signals import context_vector, labels
 from clipwise.operators import features, statistics, vocabularies
 from clipwise.operators.features import SCALED_VIDEO_NUMBERS, USER_BEHAVIOR, UserState, VideoState
-from clipwise.operators.joins import before_fan_out, lookup
+from clipwise.operators.joins import before_fan_out, lookup, narrowed
 from clipwise.operators.ranking import number_rows
 from clipwise.operators.scaling import Scaler
 from clipwise.operators.split import TRAIN, VAL, train_and_val, with_split_name
@@ -45,8 +45,9 @@ def export_state(spark: SparkSession, raw_dir: str, feature_dir: str, settings:
     user_state, video_state = in_parallel(
         spark, lambda: fit_user_state(data, train, settings), lambda: fit_video_state(data, train, settings)
     )
+    store.reset()
     store.replace(FITTED_STATE, user_state.to_table(spark).union(video_state.to_table(spark)))
-    return store.commit()
+    return store.commit(settings=asdict(settings))
 
 
 def build_features(
@@ -117,7 +118,7 @@ def apply_user_state(
     arrivals: DataFrame, interactions: DataFrame, saved_state: DataFrame, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
     """Features for each distinct arriving profile, from saved state and without fitting anything."""
-    history = {"user_id": statistics.user_statistics(interactions)}
+    history = {"user_id": statistics.user_statistics(narrowed(interactions, arrivals.select("user_id")))}
     users = lookup(arrivals.dropDuplicates(["arrival_id"]), history, spread_by="arrival_id", skewed_like=arrivals)
     state = UserState.from_table(saved_state)
     return features.user_features(users.fillna(0, USER_STATISTICS), state, settings.user_dim)
@@ -127,12 +128,24 @@ def apply_video_state(
     arrivals: DataFrame, interactions: DataFrame, saved_state: DataFrame, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
     """Features for each distinct arriving video, from saved state. Unseen categories and tags shift no code."""
-    history = {"video_id": statistics.video_statistics(interactions)}
+    history = {"video_id": statistics.video_statistics(narrowed(interactions, arrivals.select("video_id")))}
     videos = lookup(arrivals.dropDuplicates(["arrival_id"]), history, spread_by="arrival_id", skewed_like=arrivals)
     state = VideoState.from_table(saved_state)
     return features.video_features(videos.fillna(0, VIDEO_STATISTICS), state, settings.video_dim)
 
 
+def write_arrival_features(spark: SparkSession, raw_dir: str, feature_dir: str, output_dir: str) -> Store:
+    """Apply the state saved in ``feature_dir`` to the user and video arrivals, and write their features."""
+    data, saved, store = RawData(spark, raw_dir), Store(spark, feature_dir), Store(spark, output_dir)
+    fitted = data["interactions"], saved.read(FITTED_STATE), saved_settings(saved)
+    in_parallel(
+        spark,
+        lambda: store.replace(USER_FEATURES, apply_user_state(data["user_arrivals"], *fitted)),
+        lambda: store.replace(VIDEO_FEATURES, apply_video_state(data["video_arrivals"], *fitted)),
+    )
+    return store.commit()
+
+
 def _write_user_features(store: Store, data: RawData, train: DataFrame, settings: FeatureSettings) -> UserState:
     state = fit_user_state(data, train, settings)
     users = with_user_statistics(data["users"], data["interactions"])

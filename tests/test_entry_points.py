@@ -60,6 +60,11 @@ def test_refreshed_lists_become_online_records_by_command(spark, odd_dir, tmp_pa
         ("video-index {raw} {out} --kind clustered; video-index {raw} {out} --update", "videos"),
         ("video-index {raw} {out}/index; search {raw} {out}/index {out} -k 3", "hits"),
         ("train {raw} {out} skip", "weights"),
+        ("train-factors {raw} {out}", "user_vectors"),
+        ("rank {raw} {out}/model {out}", "ranked"),
+        ("related {raw} {out}", "related_videos"),
+        ("default-lists {raw} {out}", "default_lists"),
+        ("features {raw} {out}/saved --no-training-sets; arrival-features {raw} {out}/saved {out}", "video_features"),
         ("assign {raw} {out} first second --treatment-share 0.1", "assignments"),
         ("query {raw} popular_videos --output {out}", "popular_videos"),
     ],

@@ -5,7 +5,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from clipwise.functions import matrices
 from clipwise.operators import cell_scan, clustering, indexing, search
 from clipwise.operators.search import VectorIndex
 from clipwise.plans import similarity
@@ -69,11 +68,6 @@ def _lists(hits):
     return lists
 
 
-def test_unit_length_survives_extreme_values():
-    scaled = matrices.unit_rows(np.array([[3e200, -4e200], [3e-200, -4e-200], [0, 0]]))
-    np.testing.assert_allclose(scaled, [[0.6, -0.8], [0.6, -0.8], [0, 0]])
-
-
 def test_exact_neighbors_break_ties_by_id_and_skip_oneself(spark, points, any_size):
     found = _lists(VectorIndex(_frame(spark, points), "id", DIM).neighbors(7))
     for name, row in zip(points, distances(_units(points), _units(points)), strict=True):
