@@ -12,7 +12,9 @@ from clipwise.session import all_tasks, broadcast_threshold, estimated_bytes
 
 Key = str | tuple[str, ...]
 
-MAX_BROADCAST_KEYS = 200_000
+# The most that is broadcast on the strength of a row count, and a generous size for a row that is only a key.
+MAX_BROADCAST_BYTES = 32 << 20
+KEY_BYTES = 128
 
 # A key is split until none of its lanes holds more than this fraction of an average shuffle partition.
 _LANE_FILL = 0.25
@@ -27,20 +29,34 @@ def lookup(
     spread_by: Key,
     how: str = "left",
     skewed_like: DataFrame | None = None,
+    row_bytes: Mapping[Key, int] | None = None,
 ) -> DataFrame:
     """Join each of ``tables`` onto ``facts`` by its key: a column name, or a tuple of them.
 
-    A table within the session's broadcast threshold is left to Spark, which broadcasts it. For larger ones,
-    one pass over the keys of ``facts`` finds the hot values, null included. Their rows are dealt into as many
-    lanes as their share needs, by the columns ``spread_by``, and only their partners are copied to each lane.
-    If ``facts`` are costly to compute, ``skewed_like`` names cheaper rows with the same hot keys for that pass.
-    ``how`` is left, inner, left_semi or left_anti. Key columns must have the same types on both sides.
+    A table within the session's broadcast threshold is left to Spark, which broadcasts it. For larger ones, one
+    pass over the keys of ``facts`` finds the hot values, null included. Their rows are dealt into as many lanes
+    as their share needs, and only their partners are copied to each lane.
+
+    Args:
+        spread_by: Columns of ``facts`` that vary within a key, and so choose a row's lane.
+        how: left, inner, left_semi or left_anti.
+        skewed_like: Rows with the same hot keys as ``facts``, if those are costly to compute twice.
+        row_bytes: The size of a row in tables of vectors, whose size Spark underestimates many times over.
     """
-    profiled = facts if skewed_like is None else skewed_like
     limit = broadcast_threshold(facts.sparkSession)
-    negligible = estimated_bytes(profiled) <= min(limit, _NEGLIGIBLE_BYTES)
-    shuffled = [] if negligible else [key for key, table in tables.items() if estimated_bytes(table) > limit]
-    hot = _hot_keys(profiled, shuffled) if shuffled else {}
+    tables, shuffled = dict(tables), []
+    for key, table in tables.items():
+        if row_bytes and key in row_bytes:
+            is_small = _fits_broadcast(table, row_bytes[key])
+            tables[key] = table.hint("broadcast" if is_small else "merge")
+        else:
+            is_small = estimated_bytes(table) <= limit
+        if not is_small:
+            shuffled.append(key)
+
+    profiled = facts if skewed_like is None else skewed_like
+    matters = shuffled and estimated_bytes(profiled) > min(limit, _NEGLIGIBLE_BYTES)
+    hot = _hot_keys(profiled, shuffled) if matters else {}
     for key, table in tables.items():
         if hot.get(key):
             dealt, copied = _in_lanes(facts, table, _columns(key), hot[key], spread_by, _LANE)
@@ -88,9 +104,7 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     This spares a job for a few users or videos from aggregating everyone's history.
     """
-    if broadcast_threshold(rows.sparkSession) < 0 or keys.limit(MAX_BROADCAST_KEYS + 1).count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys, KEY_BYTES) else rows
 
 
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
@@ -102,6 +116,11 @@ def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _fits_broadcast(rows: DataFrame, row_bytes: int) -> bool:
+    most = MAX_BROADCAST_BYTES // row_bytes
+    return broadcast_threshold(rows.sparkSession) >= 0 and rows.limit(most + 1).count() <= most
+
+
 def _hot_keys(facts: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     """For each key, the hashes of its hot values with the number of lanes they need, hottest first."""
     all_lanes = int(all_tasks(facts.sparkSession) / _LANE_FILL)

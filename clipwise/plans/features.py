@@ -72,7 +72,8 @@ def build_features(
     store.replace(FITTED_STATE, user_state.to_table(spark).union(video_state.to_table(spark)))
     if training_sets:
         # Train rows see their user as of the end of training, so no validation outcome reaches them.
-        earlier = features.user_features(with_user_statistics(data["users"], train), user_state, settings.user_dim)
+        vector = features.user_vector(user_state.scaler, settings.user_dim).alias("user_embedding")
+        earlier = with_user_statistics(data["users"], train).select("user_id", vector)
         users = earlier if settings.hide_outcomes else store.read(USER_FEATURES)
         videos = store.read(VIDEO_FEATURES)
         in_parallel(
@@ -161,13 +162,14 @@ def _write_video_features(store: Store, data: RawData, train: DataFrame, setting
 
 
 def _training_rows(rows: DataFrame, users: DataFrame, videos: DataFrame, settings: FeatureSettings) -> DataFrame:
-    # Rows grow a hundredfold when they get their vectors. In video order the repeats compress to almost nothing.
     vectors = {
         "user_id": users.select("user_id", "user_embedding"),
         "video_id": videos.selectExpr("video_id", "video_embedding_processed AS video_embedding"),
     }
-    spread = before_fan_out(rows).sortWithinPartitions("video_id")
-    joined = lookup(spread, vectors, spread_by="interaction_id", skewed_like=rows).withColumns(labels())
+    row_bytes = {"user_id": 8 * settings.user_dim, "video_id": 8 * settings.video_dim}
+    # Rows grow a hundredfold when they get their vectors. In video order the repeats compress to almost nothing.
+    spread = before_fan_out(rows).sortWithinPartitions("video_id").withColumns(labels())
+    joined = lookup(spread, vectors, spread_by="interaction_id", skewed_like=rows, row_bytes=row_bytes)
     context = context_vector(settings.context_dim, with_outcome=not settings.hide_outcomes)
     return joined.select(
         "interaction_id",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from clipwise.functions.transformer import Weights
 from clipwise.operators.neural_ranker import Ranker
 from clipwise.operators.split import TRAIN, VAL
 from clipwise.plans.features import build_features, saved_settings
-from clipwise.session import in_parallel
+from clipwise.session import cached
 from clipwise.settings import FeatureSettings, RankerSettings
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
@@ -42,23 +41,23 @@ def train_ranker(
         return store
 
     ranker = Ranker(saved_settings(sets), settings)
-    train, val = in_parallel(spark, *(partial(ranker.examples, sets.read(name)) for name in (TRAIN, VAL)))
     losses = store.notes.get("losses", [])
     weights = load_weights(store, "latest") if losses else ranker.initial_weights()
     last_epoch = settings.epochs if max_epochs is None else len(losses) + max_epochs
-    while not _finished(losses, settings):
-        if len(losses) >= last_epoch:
-            return store
-        weights = ranker.train_epoch(train, weights, len(losses))
-        losses.append(ranker.loss(val, weights))
-        _save_weights(store, "latest", weights)
-        if losses[-1] < min(losses[:-1], default=np.inf):
-            _save_weights(store, "best", weights)
-        store.commit(trial=trial, losses=losses)
-        log.info("epoch %d: validation loss %.5f", len(losses), losses[-1])
-
-    scores = ranker.score(val, load_weights(store, "best")).drop("label_diversity")
-    store.replace("validation_scores", scores.dropDuplicates(["interaction_id", "chunk_no"]))
+    with cached(ranker.examples(sets.read(TRAIN))) as train, cached(ranker.examples(sets.read(VAL))) as val:
+        while not _finished(losses, settings):
+            if len(losses) >= last_epoch:
+                return store
+            weights = ranker.train_epoch(train, weights, len(losses))
+            losses.append(ranker.loss(val, weights))
+            _save_weights(store, "latest", weights)
+            if losses[-1] < min(losses[:-1], default=np.inf):
+                _save_weights(store, "best", weights)
+            store.commit(trial=trial, losses=losses)
+            log.info("epoch %d: validation loss %.5f", len(losses), losses[-1])
+
+        scores = ranker.score(val, load_weights(store, "best")).drop("label_diversity")
+        store.replace("validation_scores", scores.dropDuplicates(["interaction_id", "chunk_no"]))
     return store.commit()
 
 

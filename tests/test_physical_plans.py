@@ -5,7 +5,7 @@ import re
 import pytest
 
 from clipwise.operators import cell_scan, search
-from clipwise.operators.joins import fan_out_join
+from clipwise.operators.joins import fan_out_join, lookup
 from clipwise.operators.split import train_and_val
 from clipwise.queries import all_queries
 from clipwise.sources.raw import RawData
@@ -73,6 +73,12 @@ def test_a_fan_out_join_shuffles_each_side_once(spark, plan_of):
     assert plan_of(joined).count("- Exchange") == 2
 
 
+@pytest.mark.parametrize(("n_vectors", "join"), [(1000, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+def test_vectors_are_broadcast_by_their_true_size(spark, plan_of, n_vectors, join):
+    vectors = spark.range(n_vectors).selectExpr("id", "array_repeat(double(id), 768) AS vector")
+    assert join in plan_of(lookup(spark.range(10), {"id": vectors}, "id", row_bytes={"id": 8 * 768}))
+
+
 def test_hits_are_cut_to_k_before_their_shuffle(spark, odd_dir, plan_of):
     users = RawData(spark, odd_dir)["users"].where("size(initial_embedding) = 128")
     index = search.VectorIndex(users.withColumnRenamed("initial_embedding", "vector"), "user_id", 128)
