@@ -17,7 +17,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 KEY_BYTES = 128
 
 # A key is split until none of its lanes holds more than this fraction of an average shuffle partition.
-_LANE_FILL = 0.25
+# Lanes are hashed to partitions, so they must be small for the few that meet not to matter.
+_LANE_FILL = 1 / 16
 _LANE, _TABLE_LANE = "_lane", "_table_lane"
 _MAX_HOT_KEYS = 1000
 _NEGLIGIBLE_BYTES = 1 << 20
