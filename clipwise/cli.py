@@ -172,6 +172,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job(*standing, *streams, args.output, args.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite tables that many batches have added to, and list the folders that are no longer used."""
+    store = Store(spark, args.output)
+    for name in args.tables:
+        store.compact(name)
+    print("\n".join(store.commit().unused_folders()))
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or store them all."""
     result = all_queries()[args.name](spark, args.raw)
@@ -250,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--using", help="the folder of raw data, features or index that the job reads besides")
     streaming.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    command(_compact, "output").add_argument("tables", nargs="+")
     querying = command(_query, "raw")
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help=", ".join(all_queries()))
     querying.add_argument("--output", help="a folder to store the result in")

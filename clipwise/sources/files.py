@@ -9,10 +9,15 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of ``folder``, without hidden ones. Empty if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -31,11 +36,12 @@ def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> bytes
         return bytes(stream.readAllBytes())
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-    system, target = _locate(spark, f"{folder}/{name}")
+    folder, _, name = path.rpartition("/")
+    system, target = _locate(spark, path)
     _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
     if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name}")
+        raise FileExistsError(path)

@@ -4,13 +4,14 @@ Every write goes to a new subfolder, ``<table>/write=<id>``. A commit is one sma
 that lists the subfolders now making up each table, together with the job's progress. Readers follow the
 newest commit, so a stopped job leaves the earlier output readable, and data can never be stored without its
 progress or the other way around. Nothing is overwritten or deleted; ``unused_folders`` tells a retention
-policy what may go. One writer at a time is supported, and the later of two racing commits fails.
+policy what may go, and the commit files must stay. One writer at a time is supported.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
@@ -52,10 +53,8 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._commits = f"{self.folder}/_commits"
-        names = files.child_names(spark, self._commits)
-        newest = json.loads(files.read_bytes(spark, f"{self._commits}/{names[-1]}")) if names else {}
-        self.version: int = newest.get("version", 0)
+        self.version = self._newest_version()
+        newest = json.loads(files.read_bytes(spark, self._commit_path(self.version))) if self.version else {}
         self.notes: dict[str, Any] = newest.get("notes", {})
         self._texts: dict[str, str] = newest.get("texts", {})
         self._tables = {name: _Table(**table) for name, table in newest.get("tables", {}).items()}
@@ -133,7 +132,7 @@ class Store:
 
     def write_text(self, name: str, text: str) -> None:
         self._texts[name] = self._new_folder(name.partition(".")[0])
-        files.create_text(self.spark, f"{self.folder}/{self._texts[name]}", name, text)
+        files.create_text(self.spark, f"{self.folder}/{self._texts[name]}/{name}", text)
 
     def reset(self) -> None:
         """Start again with no tables and no notes. The earlier files stay where they are."""
@@ -143,8 +142,8 @@ class Store:
         """Publish all writes so far, together with ``notes`` such as how far the job has come."""
         self.notes.update(notes)
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        record = {"version": self.version + 1, "notes": self.notes, "texts": self._texts, "tables": tables}
-        files.create_text(self.spark, self._commits, f"{self.version + 1:010d}.json", json.dumps(record, indent=1))
+        record = {"notes": self.notes, "texts": self._texts, "tables": tables}
+        files.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(record, indent=1))
         self.version += 1
         return self
 
@@ -159,6 +158,18 @@ class Store:
             if write.startswith(f"{_WRITE}=") and (name, write) not in writes
         ]
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Commits are numbered from 1 without gaps, so a binary search finds the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        beyond = next(version for power in count() if is_missing(version := 2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _newest_upserts(self, name: str) -> DataFrame:
         table = self._tables[name]
         age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_WRITE), F.asc_nulls_first(_DELETED)))

@@ -13,7 +13,7 @@ from clipwise.settings import Settings
 from clipwise.sources.key_value import send_records
 from clipwise.sources.store import Store
 from tests.compare import run_sql
-from tests.tables import table, view
+from tests.tables import at, table, view
 
 CONFIGS = Path(__file__).parent.parent / "configs"
 
@@ -82,6 +82,16 @@ def test_a_stream_by_command(spark, tmp_path):
     assert Store(spark, f"{tmp_path}/output").read("hours").count() == 2
 
 
+def test_a_stream_goes_on_after_its_tables_were_compacted(spark, tmp_path):
+    (tmp_path / "served_lists").mkdir()
+    for run in range(3):
+        lists = [{"list_id": number, "served_at": at(0), "status_code": 200} for number in (0, run)]
+        pq.write_table(table("served_lists", lists), tmp_path / "served_lists" / f"{run}.parquet")
+        main(["stream", str(tmp_path), f"{tmp_path}/output", "serving-alerts"])
+        main(["compact", f"{tmp_path}/output", "hours", "seen"])
+    assert Store(spark, f"{tmp_path}/output").read("hours").select("n_requests").collect() == [(3,)]
+
+
 def test_every_record_reaches_the_online_store_with_its_expiry(spark, odd_dir, tmp_path):
     class Client:
         """Stands in for a key-value server by writing each pipeline to a file."""

@@ -128,6 +128,13 @@ def test_writes_are_invisible_until_committed(spark, tmp_path):
     assert spark.read.parquet(unused).first().value == "new"
 
 
+def test_the_newest_of_many_commits_is_found(spark, tmp_path):
+    for version in range(20):
+        store = Store(spark, str(tmp_path))
+        assert (store.version, store.notes.get("count", 0)) == (version, version)
+        store.commit(count=version + 1)
+
+
 def test_the_later_of_two_racing_commits_fails(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit(by="first")
