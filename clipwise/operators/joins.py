@@ -110,7 +110,8 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are about to multiply. Spark would size their tasks by the few bytes they have now."""
-    return rows.repartition(all_tasks(rows.sparkSession), *key)
+    # After a shuffle on the same key into equally many partitions, Spark would drop this one and merge those.
+    return rows.repartition(all_tasks(rows.sparkSession) * (2 if key else 1), *key)
 
 
 def _columns(key: Key) -> list[str]:

@@ -76,6 +76,16 @@ def test_refreshed_lists_are_close_to_exact_ones(spark, large_dir, tmp_path):
     _assert_ranked(large_dir, found.toArrow(), "user_id")
 
 
+def test_with_few_cells_approximate_lists_are_exact_on_odd_rows(spark, odd_dir):
+    refreshed = candidates.all_user_candidates_refresh(spark, odd_dir)
+    assert_same_rows(refreshed.toArrow(), run_sql(odd_dir, candidates_sql.EXACT_LISTS_FOR_ALL_USERS))
+    in_catalog = f"""
+        SELECT request_id, video_id, (row_number() OVER (PARTITION BY request_id ORDER BY e.rank_no))::INT AS rank_no,
+               score
+        FROM ({candidates_sql.HYBRID_LISTS}) e SEMI JOIN videos USING (video_id)"""
+    assert_same_rows(candidates.hybrid_candidates_indexed(spark, odd_dir).toArrow(), run_sql(odd_dir, in_catalog))
+
+
 def test_a_stopped_refresh_keeps_the_old_lists_and_goes_on(spark, odd_dir, empty_dir, tmp_path):
     def stage_versions():
         return [Store(spark, str(tmp_path / stage)).version for stage in ("features", "index")]

@@ -132,6 +132,16 @@ def test_the_saved_index_puts_each_video_in_its_nearest_cell(large_index, catalo
     assert large_index.read("left_out").count() == 5000 - len(catalog)
 
 
+def test_odd_vectors_are_left_out_or_share_a_cell_with_their_copies(spark, odd_dir):
+    videos = unit_vectors(odd_dir, "videos", "video_embedding", 768)
+    rows = {row.video_id: row for row in similarity.clustered_index_build(spark, odd_dir).collect()}
+    cells = np.array([rows[video].cell_no for video in videos])
+    assert rows.keys() == videos.keys() and all(0 <= row.distance <= 4 for row in rows.values())
+    assert (cells[:, None] == cells)[distances(videos, videos) == 0].all()
+    kept = similarity.clustered_index_upsert(spark, odd_dir).where("change_kind = 'kept'").collect()
+    assert kept and all(row.cell_before == row.cell_after == rows[row.video_id].cell_no for row in kept)
+
+
 def test_recall_of_clustered_search(spark, large_dir, large_index, catalog, tmp_path):
     requests = RawData(spark, large_dir)["candidate_requests"]
     queries = unit_vectors(large_dir, "candidate_requests", "query_embedding", 768)
