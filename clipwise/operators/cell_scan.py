@@ -70,10 +70,15 @@ def scan_in_place(queries: DataFrame, items: DataFrame, centres: np.ndarray, n_p
     shared = items.sparkSession.sparkContext.broadcast(asking)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Hits that are worse than a task's k best so far can't matter, so later batches emit fewer and fewer.
+        best_so_far = np.empty((len(shared.value), 0))
         for batch in batches:
             for rows in row_batches(len(batch), 1, _MAX_TILE_ROWS):
-                stored = unit_rows(to_matrix(batch["vector"][rows], dim))
-                yield from _nearest(shared.value, pa.table(batch[rows]), stored, k).to_batches()
+                stored = pa.table(batch[rows])
+                distances, item_rows = _nearest(shared.value, stored, unit_rows(to_matrix(stored["vector"], dim)), k)
+                best_so_far = np.sort(np.hstack([best_so_far, distances]))[:, :k]
+                distances[distances > best_so_far[:, -1:]] = np.inf
+                yield from _as_hits(shared.value, stored, distances, item_rows).to_batches()
 
     probed = ", ".join(map(str, np.unique(cells))) or "NULL"
     return items.where(f"cell_no IN ({probed})").mapInArrow(scan, _hit_schema(queries, items))
@@ -91,12 +96,15 @@ def scan_in_tiles(queries: DataFrame, items: DataFrame, cell_sizes: list[int], d
     n_queries = value_counts(queries.select(probed_packs), "pack", len(n_items))
     grids = _Grids.covering(n_queries, n_items, tile_rows, task_slots(items.sparkSession))
 
+    def scan(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        return _as_hits(asking, stored, *_nearest(asking, stored, from_bytes(stored["vector"], dim), k))
+
     queries, items = (side.withColumn("vector", packed(dim, unit=True)) for side in (queries, items))
     return apply_to_tiles(
         queries.select("*", probed_packs).withColumn(TILE, F.explode(grids.row(F.col("pack"), "query_id"))),
         items.withColumn(TILE, F.explode(grids.column(pack_of[F.col("cell_no")], "item_id"))),
         max(grids.first_tiles[-1], 1),
-        lambda asking, stored: _nearest(asking, stored, from_bytes(stored["vector"], dim), k),
+        scan,
         _hit_schema(queries, items),
     )
 
@@ -152,8 +160,11 @@ def _pack_cells(sizes: list[int], tile_rows: int) -> tuple[list[int], list[int]]
     return pack_of_cell, pack_sizes
 
 
-def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: int) -> pa.Table:
-    """Each query's ``k`` nearest of these items, among those in the cells it probes. All vectors are scaled."""
+def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and row numbers of each query's ``k`` nearest of these items, in the cells it probes.
+
+    All vectors are already scaled. Where there are fewer items, the distance is infinite.
+    """
     query_vectors = from_bytes(queries["vector"], item_vectors.shape[1])
     probes = queries["cells"].combine_chunks()
     probed_cell, probing_query = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
@@ -177,11 +188,18 @@ def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: in
             best[rows] = np.partition(np.hstack([best[rows], keys[:, :k]]), k - 1)[:, :k]
 
     found = np.isfinite(best)
-    steps, place = np.divmod(best[found].astype(np.int64), base)
+    steps, place = np.divmod(np.where(found, best, 0).astype(np.int64), base)
+    item_rows = np.zeros(best.shape, by_id.dtype)
+    item_rows[found] = by_id[place[found]]
+    return np.where(found, steps / DISTANCE_STEPS, np.inf), item_rows
+
+
+def _as_hits(queries: pa.Table, items: pa.Table, distances: np.ndarray, item_rows: np.ndarray) -> pa.Table:
+    found = np.isfinite(distances)
     return pa.table(
         {
             "query_id": queries["query_id"].take(np.nonzero(found)[0]),
-            "item_id": items["item_id"].take(by_id[place]),
-            "distance": steps / DISTANCE_STEPS,
+            "item_id": items["item_id"].take(item_rows[found]),
+            "distance": distances[found],
         }
     )

@@ -8,7 +8,7 @@ import pytest
 from clipwise.operators import cell_scan, clustering, indexing, search
 from clipwise.operators.search import VectorIndex
 from clipwise.plans import similarity
-from clipwise.session import local_frame
+from clipwise.session import configured, local_frame
 from clipwise.settings import IndexSettings
 from clipwise.sources.indexes import load_index
 from clipwise.sources.raw import RawData
@@ -29,13 +29,15 @@ def points():
 
 
 @pytest.fixture(params=["broadcast", "tiles", "pruned tiles"])
-def any_size(request, monkeypatch):
+def any_size(request, spark, monkeypatch):
     """Lower the thresholds, so that a small table is searched as tables of each size would be."""
     if request.param != "broadcast":
         monkeypatch.setattr(cell_scan, "TILE_VALUES", 90 * DIM)
     if request.param == "pruned tiles":
         monkeypatch.setattr(search, "PRUNING_FROM_ROWS", 1)
         monkeypatch.setattr(search, "PRUNING_CELLS", 90)
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "16"):
+        yield
 
 
 @pytest.fixture(scope="module")
