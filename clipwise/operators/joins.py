@@ -108,6 +108,11 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys, KEY_BYTES) else rows
 
 
+def sized_for_join(table: DataFrame, row_bytes: int = KEY_BYTES) -> DataFrame:
+    """``table`` marked for a broadcast if its rows, counted now, are few enough; otherwise for a shuffled join."""
+    return table.hint("broadcast" if _fits_broadcast(table, row_bytes) else "merge")
+
+
 def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are about to multiply. Spark would size their tasks by the few bytes they have now."""
     # After a shuffle on the same key into equally many partitions, Spark would drop this one and merge those.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -45,3 +47,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and the working folder that Spark would assume, so that tasks find it too."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def locate_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of ``uri`` and the path within it, for Python tasks, which can't call Hadoop."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
