@@ -11,6 +11,7 @@ is lost, and since the fingerprints are distinct, a few such rounds bring every
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate, repeat
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from clipwise.llm.components import LINKS, stars, with_component_ids
 from clipwise.llm.texts import ids_and_texts, in_groups, offsets_of, owners
 from clipwise.operators.joins import KEY_BYTES, lookup, sized_for_join
-from clipwise.session import local_frame
 from clipwise.sources.scratch import materialize
 
 BITS = 64
@@ -32,6 +32,7 @@ SHINGLE_SEED = 42
 MAX_DISTANCE = 6
 
 _BUCKET = ("start", "mask", "key")
+_STEPS = "map<string, array<struct<segment: int, mask: long>>>"
 _BUCKETS_AT_ONCE = 500
 _SHINGLES_AT_ONCE = 65_535
 
@@ -111,11 +112,10 @@ def _in_small_buckets(distinct: DataFrame, max_distance: int, max_bucket: int) -
     """Round by round, the fingerprints of all buckets that are small enough. ``start`` is their chain's segment."""
     rows, masks = distinct.selectExpr("fingerprint", "CAST(NULL AS int) AS start", "0L AS mask"), [0]
     while masks:
-        # This table depends on the distance alone: each round multiplies it by 2 * (max_distance + 1) at most.
-        steps = [(mask, *finer) for mask in masks for finer in _key_masks(mask, max_distance)]
-        steps = F.broadcast(local_frame(rows.sparkSession, steps, "mask long, segment int, finer long"))
-        keyed = rows.join(steps, "mask").selectExpr(
-            "coalesce(start, segment) AS start", "finer AS mask", "fingerprint & finer AS key", "fingerprint"
+        # The distance alone bounds the masks: each round multiplies them by 2 * (max_distance + 1) at most.
+        steps = F.from_json(F.lit(json.dumps({mask: _key_masks(mask, max_distance) for mask in masks})), _STEPS)
+        keyed = rows.select("start", "fingerprint", F.inline(steps[F.col("mask").cast("string")])).selectExpr(
+            "coalesce(start, segment) AS start", "mask", "fingerprint & mask AS key", "fingerprint"
         )
         if masks != [0]:
             keyed = materialize(keyed.distinct())
@@ -132,11 +132,11 @@ def _segments(bits: int, n_segments: int) -> list[int]:
     return [sum(values[len(values) * n // n_segments : len(values) * (n + 1) // n_segments]) for n in range(n_segments)]
 
 
-def _key_masks(mask: int, max_distance: int) -> list[tuple[int, int]]:
+def _key_masks(mask: int, max_distance: int) -> list[dict[str, int]]:
     """Close fingerprints that agree on ``mask`` agree on one of these wider masks, given with their chain's start."""
     ring = _segments(~mask, max_distance + 1)
     return [
-        (start, mask | segment | half)
+        {"segment": start, "mask": mask | segment | half}
         for start, segment in enumerate(ring)
         for half in _segments(ring[(start + 1) % len(ring)], 2)
     ]
