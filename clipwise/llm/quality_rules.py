@@ -7,14 +7,14 @@ filtering needs no shuffle and no join.
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipwise.functions.arrays import bind, constants
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Runs of ASCII punctuation are tokens of their own, so that a symbol counts the same whatever word it clings to.
 TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
@@ -83,12 +83,12 @@ class QualityRules:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that ``judge`` keeps, with all their columns."""
-        failed = _let(_matches(_text(), WORD), lambda words: _fails(F.size(words).cast("long"), _repeated_words(words)))
+        failed = bind(_matches(_text(), WORD), lambda words: _fails(F.size(words).cast("long"), _repeated_words(words)))
         return docs.where(~failed & (self.score(_text()) >= self.min_score))
 
     def score(self, text: Column) -> Column:
         """The mean log ratio of the n-grams of ``text``; 0 if it has none."""
-        weights = F.from_json(F.lit(json.dumps(self.weights, separators=(",", ":"))), "array<long>")
+        weights = constants(self.weights, "long")
 
         def mean(tokens: Column) -> Column:
             def weigh(token: Column, place: Column) -> Column:
@@ -97,7 +97,7 @@ class QualityRules:
 
             return _total(F.transform(tokens, weigh)) * _WEIGHT_UNIT / F.greatest(2.0 * F.size(tokens), F.lit(1.0))
 
-        return _let(_matches(F.coalesce(text, F.lit("")), TOKEN), mean)
+        return bind(_matches(F.coalesce(text, F.lit("")), TOKEN), mean)
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
@@ -122,7 +122,7 @@ def _fails(n_words: Column, n_repeated: Column) -> Column:
 def _duplicate_lines(text: Column) -> Column:
     """How many lines hold a word and equal an earlier line."""
     filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    return bind(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -146,7 +146,7 @@ def _repeated_words(words: Column) -> Column:
         return _total(F.transform(places, lambda own, n: F.least(F.get(places, n + 1) - own, F.lit(WINDOW_WORDS))))
 
     n_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(words, start)))))
-    exact = _let(_let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
+    exact = bind(bind(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     return F.when(n_windows < 2, 0).when(n_hashes == n_windows, 0).otherwise(exact)
 
 
@@ -160,8 +160,3 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.get(F.transform(F.array(value), body), 0)
