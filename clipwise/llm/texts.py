@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Texts are worked on in groups of about this size, which keeps a task's arrays small. No text is ever cut.
@@ -97,9 +97,14 @@ class Words:
         return segment_sums(mixed(blocks), offsets_of(n_blocks))
 
 
+def as_text(value: Column) -> Column:
+    """``value`` as the column ``text``. Bytes that aren't UTF-8, which crawled text may hold, become U+FFFD."""
+    return F.make_valid_utf8(value.cast("string")).alias("text")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column is read or can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), as_text(F.col("text")))
 
 
 def in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:

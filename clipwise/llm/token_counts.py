@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.llm.texts import Texts, in_groups, offsets_of, owners, ranges
+from clipwise.llm.texts import Texts, as_text, in_groups, offsets_of, owners, ranges
 from clipwise.llm.tokens import BytePairEncoder, vocabulary_path
 
 Rule = Literal["first", "last", "most"]
@@ -65,7 +65,7 @@ def count_by_section(
 
     rest = F.array(F.struct(F.lit(None), F.lit(_TO_THE_END))).cast(_SECTIONS)
     covering = F.coalesce(F.concat(sections.cast(_SECTIONS), rest), rest)
-    rows = docs.select(F.col("doc_id").cast("long"), text.cast("string").alias("text"), covering.alias("sections"))
+    rows = docs.select(F.col("doc_id").cast("long"), as_text(text), covering.alias("sections"))
     return rows.mapInArrow(count, COUNTS)
 
 

@@ -212,7 +212,7 @@ def _term_matrix(column: pa.Array, terms: np.ndarray) -> tuple[Sparse, np.ndarra
 def _bounded_sample(examples: DataFrame, categories: Sequence[str], max_bytes: int) -> pa.Table:
     """Distinct rows of ``text``, ``labels``, ``draw`` and ``weight``, with at most ``max_bytes`` of text in all."""
     labels = F.array(*(F.col(f"`{category}`").cast("double") for category in categories))
-    rows = examples.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), labels.alias("labels"))
+    rows = examples.select(F.coalesce(tx.as_text(F.col("text")), F.lit("")).alias("text"), labels.alias("labels"))
     rows = rows.withColumns({"draw": F.shiftrightunsigned(F.xxhash64("text"), 1), "key": F.xxhash64("text", "labels")})
     # Bins of the draw get finer towards 0, so there are few of them, yet the lowest are small in any table.
     rows = rows.withColumn("bin", F.floor(_BINS_PER_HALVING * F.log2(F.col("draw") + 1.0)))
