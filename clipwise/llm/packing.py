@@ -23,14 +23,6 @@ from clipwise.sources.scratch import materialize
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def packing_plan(
-    docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_path: str | None = None
-) -> DataFrame:
-    """The packed pieces of ``docs`` with the checksum ``ids_crc32`` in place of their ids, which so never travel."""
-    pieces = cut_into_pieces(docs, capacity, end_id, tokenizer_path)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
-
-
 def cut_into_pieces(
     docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_path: str | None = None
 ) -> DataFrame:

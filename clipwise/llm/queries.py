@@ -104,5 +104,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1024 tokens."""
-    return packing.packing_plan(read_table(spark, data_dir, "documents"))
+    """The place of every piece of every document in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -7,6 +7,7 @@ folder, which also holds the labels. All stages but the last return rows of ``do
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipwise.llm import packing, simhash
 from clipwise.llm.corpus import read_table, trusted_documents
@@ -31,8 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in sequences of 1024 tokens."""
-    return packing.packing_plan(docs)
+    """The ids of every piece of every document, their checksum, and their place in sequences of 1024 tokens."""
+    packed = packing.pack(packing.cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [

@@ -1,5 +1,7 @@
 """The queries and the pipeline, on the sample corpus and on empty and odd tables."""
 
+import zlib
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -82,13 +84,14 @@ def test_quality_scores_ignore_held_out_labels_and_other_columns(spark, sample_d
     assert dict(after) == pytest.approx(dict(before), abs=1e-6)
 
 
-def test_license_and_fingerprint_columns(spark, tmp_path):
+def test_license_fingerprint_and_checksum_columns(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=documents(spark, [(1, None), (2, "Under CC BY-NC or the MIT License")]))
     assert sorted(bag(queries.license_findings(spark, folder))) == [
         (1, 0, 0, None, None, "", "", 0.0),
         (2, 8, 2, 1, 6, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0),
     ]
     assert min(bag(queries.simhash_duplicates(spark, folder))) == (1, "0" * 16, 1)
+    assert min(bag(queries.packed_pieces(spark, folder)))[:5] == (1, 0, 0, 1, zlib.crc32(bytes([2, 0, 0, 0])))
 
 
 def test_the_pipeline_keeps_one_copy_of_each_clean_document(spark, tmp_path):

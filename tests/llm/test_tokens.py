@@ -1,6 +1,5 @@
 """Byte-pair ids, and the counts and sequences that are made of them."""
 
-import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -130,9 +129,9 @@ def test_pieces_hold_every_id_and_sequences_are_nearly_full(spark, library):
     assert dict(packing.sequences(packed).select("sequence_id", "ids").collect()) == contents
 
 
-def test_a_plan_carries_checksums_and_an_exact_fit_is_not_cut(spark):
-    (piece,) = packing.packing_plan(documents(spark, [(1, "!")]), capacity=2).collect()
-    assert (piece.length, piece.ids_crc32) == (2, zlib.crc32(np.array([0, 2], "<u4")))
+def test_an_exact_fit_is_not_cut(spark):
+    pieces = packing.cut_into_pieces(documents(spark, [(1, "!")]), capacity=2)
+    assert pieces.collect() == [(1, 0, 0, 2, np.array([0, 2], "<u4").tobytes())]
 
 
 @pytest.mark.parametrize("length", [None, 11])
