@@ -8,6 +8,7 @@ filtering needs no shuffle and no join.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import bind, constants
 
-WORD = r"[^\x20\x09-\x0D]+"
-# Runs of ASCII punctuation are tokens of their own, so that a symbol counts the same whatever word it clings to.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+# Words are parted by spaces and by these other ASCII white space characters.
+BREAKS = r"\x09-\x0D"
+# Runs of these are tokens of their own, so that a symbol counts the same whatever word it clings to.
+MARKS = rf"[\p{{Punct}}{BREAKS}]+"
 SYMBOL = "[#*$%&|<>]"
 
 MIN_WORDS = 10
@@ -26,6 +28,7 @@ MAX_REPEAT_PERCENT = 20
 
 # Weights are whole numbers of this unit, so their sum doesn't depend on the order of adding.
 _WEIGHT_UNIT = 1e-3
+_START_BITS = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class QualityRules:
         fails. Repeated rows and rows without an id are judged like any other, other columns are ignored, and an empty
         table gives no rows.
         """
-        rows = docs.select("doc_id", _text().alias("text")).withColumn("words", _matches(F.col("text"), WORD))
+        rows = docs.select("doc_id", _text().alias("text")).withColumn("words", _words(F.col("text")))
         counts = rows.select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
@@ -83,7 +86,7 @@ class QualityRules:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that ``judge`` keeps, with all their columns."""
-        failed = bind(_matches(_text(), WORD), lambda words: _fails(F.size(words).cast("long"), _repeated_words(words)))
+        failed = bind(_words(_text()), lambda words: _fails(F.size(words).cast("long"), _repeated_words(words)))
         return docs.where(~failed & (self.score(_text()) >= self.min_score))
 
     def score(self, text: Column) -> Column:
@@ -97,12 +100,12 @@ class QualityRules:
 
             return _total(F.transform(tokens, weigh)) * _WEIGHT_UNIT / F.greatest(2.0 * F.size(tokens), F.lit(1.0))
 
-        return bind(_matches(F.coalesce(text, F.lit("")), TOKEN), mean)
+        return bind(_tokens(F.coalesce(text, F.lit(""))), mean)
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> list[int]:
-    rows = docs.select(_matches(_text(), TOKEN).alias("tokens"))
-    # For an inner explode, Spark would add a filter on the array and so match the pattern twice more.
+    rows = docs.select(_tokens(_text()).alias("tokens"))
+    # For an inner explode, Spark would add a filter on the array and so split the text twice more.
     tokens = rows.select("tokens", F.posexplode_outer("tokens").alias("place", "token")).where("token IS NOT NULL")
     buckets = _buckets(F.col("token"), F.get("tokens", F.col("place") + 1), n_buckets)
     counts = dict(tokens.select(F.explode(F.array(*buckets)).alias("bucket")).groupBy("bucket").count().collect())
@@ -121,41 +124,62 @@ def _fails(n_words: Column, n_repeated: Column) -> Column:
 
 def _duplicate_lines(text: Column) -> Column:
     """How many lines hold a word and equal an earlier line."""
-    filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    filled = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {BREAKS}]"))
     return bind(filled, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Hashes only settle that there is no such window."""
+    """How many words lie in a window that occurs more than once. Hashes narrow the windows down, and words decide."""
     n_windows = F.size(words) - (WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(values: Column, start: Column) -> list[Column]:
-        return [F.get(values, start + step) for step in range(WINDOW_WORDS)]
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
 
-    def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(words, start)).alias("words"), start.alias("start"))
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(_START_BITS).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            return own["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+    def covered(starts: Column) -> Column:
+        return _total(F.transform(starts, lambda own, n: F.least(F.get(starts, n + 1) - own, F.lit(WINDOW_WORDS))))
+
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda value, start: value.bitwiseAND(~_START_BITS) + start)
+        suspects = F.transform(_with_twins(keys, lambda key: key.bitwiseAND(~_START_BITS)), spelled)
+        starts = F.sort_array(_with_twins(suspects, lambda suspect: suspect["words"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(bind(starts, covered))
+
+    hashes = F.transform(F.sequence(F.lit(0), n_windows - 1), lambda start: F.xxhash64(*window(start)))
+    return F.when(n_windows < 2, 0).otherwise(bind(hashes, count))
+
+
+def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The values whose ``leading_part`` equals that of another."""
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def among(ordered: Column) -> Column:
+        def has_twin(own: Column, place: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            return (leading_part(own) == before) | (leading_part(own) == after)
 
-    def covered(places: Column) -> Column:
-        return _total(F.transform(places, lambda own, n: F.least(F.get(places, n + 1) - own, F.lit(WINDOW_WORDS))))
+        return F.filter(ordered, has_twin)
 
-    n_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(words, start)))))
-    exact = bind(bind(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
-    return F.when(n_windows < 2, 0).when(n_hashes == n_windows, 0).otherwise(exact)
+    return bind(F.sort_array(values), among)
 
 
 def _text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def _words(text: Column) -> Column:
+    return _between_spaces(F.regexp_replace(text, f"[{BREAKS}]", " "))
+
+
+def _tokens(text: Column) -> Column:
+    return _between_spaces(F.regexp_replace(text, MARKS, " $0 "))
+
+
+def _between_spaces(text: Column) -> Column:
+    """Splitting at one plain character takes about half as long as matching a pattern for every part."""
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _total(numbers: Column) -> Column:

@@ -131,4 +131,4 @@ def test_the_rules_drop_the_junk_in_one_pass_without_python(rules, corpus):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(N_GOOD))
     plan = rules.judge(corpus[1])._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search("Python|Arrow|Join|Aggregate", plan)
-    assert plan.count(quality_rules.TOKEN) == 1
+    assert plan.count(quality_rules.MARKS) == 1
