@@ -6,7 +6,7 @@ import json
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
