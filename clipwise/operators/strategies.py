@@ -47,6 +47,22 @@ def user_categories(users: DataFrame, interest_categories: DataFrame) -> DataFra
     return served.groupBy("user_id").agg(categories.alias("categories"))
 
 
+def interest_reach(users: DataFrame, videos: DataFrame, interest_categories: DataFrame) -> DataFrame:
+    """For each interest that the map lists or a user names: its categories, its users, its videos and their mass."""
+    named = users.select(F.explode(F.array_distinct(F.array_compact("interests"))).alias("interest"))
+    pairs = named.groupBy("interest").count().join(interest_categories.distinct(), "interest", "full")
+    pairs = pairs.withColumn("is_listed", F.isnotnull("category")).fillna({"category": DEFAULT_CATEGORY})
+    mass = F.sum(F.sqrt(F.greatest("view_count", F.lit(0)))).alias("mass")
+    stock = videos.groupBy("category").agg(F.count("*").alias("videos"), mass)
+    served = lookup(pairs, {"category": stock}, spread_by="interest").fillna(0)
+    return served.groupBy("interest", "is_listed").agg(
+        F.sort_array(F.collect_list("category")).alias("categories"),
+        F.max("count").alias("n_users"),
+        F.sum("videos").alias("n_videos"),
+        F.sum("mass").alias("total_mass"),
+    )
+
+
 def category_lists(category_sets: DataFrame, videos: DataFrame, k: int) -> DataFrame:
     """(categories, entries): the ``k`` most engaging videos for each distinct set of categories.
 
@@ -57,12 +73,13 @@ def category_lists(category_sets: DataFrame, videos: DataFrame, k: int) -> DataF
     members = category_sets.select("categories").distinct().withColumn("category", F.explode("categories"))
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
     entries = F.transform(merged, lambda v: F.struct(v.video_id.alias("video_id"), (-v.cost).alias("engagement_rate")))
-    return members.join(best, "category").groupBy("categories").agg(entries.alias("entries"))
+    served = lookup(members, {"category": best}, spread_by="categories", how="inner")
+    return served.groupBy("categories").agg(entries.alias("entries"))
 
 
 def content_lists(users: DataFrame, videos: DataFrame, interest_categories: DataFrame, k: int) -> DataFrame:
     """(user_id, entries): the ``k`` most engaging videos in the categories of each user's interests."""
-    sets = user_categories(users, interest_categories)
+    sets = materialize(user_categories(users, interest_categories))
     return fan_out_join(sets, category_lists(sets, videos, k), "categories", spread_by="user_id").drop("categories")
 
 
@@ -92,7 +109,8 @@ def collaborative_lists(
     ranked = top_k(totals, ["circle"], [F.desc("n_views"), "video_id"], k)
     if catalog is not None:
         known = catalog.selectExpr("video_id", "video_id AS known_id")
-        ranked = ranked.join(known, "video_id", "left").withColumn("video_id", F.col("known_id"))
+        ranked = lookup(ranked, {"video_id": known}, spread_by="circle", skewed_like=views)
+        ranked = ranked.withColumn("video_id", F.col("known_id"))
 
     lists = ranked.groupBy("circle").agg(in_rank_order(F.struct("video_id", "n_views")).alias("entries"))
     followers = fan_out_join(circles.drop("circle"), named.join(lists, "circle"), "neighbors", spread_by="user_id")

@@ -1,6 +1,7 @@
 """DuckDB statements of the results in ``datasets``."""
 
 from clipwise.plans.common_sql import SESSION_VIEWS, SPLIT, statement
+from clipwise.sources.pandas_export import DEFAULT_INTEREST_CATEGORIES, DEFAULT_RELEVANCE_CATEGORIES
 from clipwise.sources.schemas import SCHEMAS
 
 MISSING_VALUES = "\nUNION ALL\n".join(
@@ -42,3 +43,20 @@ FROM session_views LEFT JOIN videos USING (video_id)""",
 )
 
 TEMPORAL_SPLIT = statement(SPLIT, "SELECT interaction_id, chunk_no, event_time, split_name FROM split")
+
+_MAPS = ", ".join(
+    f"('{name}', '{interest}', {sorted(categories)})"
+    for name, served in (("retrieval", DEFAULT_INTEREST_CATEGORIES), ("relevance", DEFAULT_RELEVANCE_CATEGORIES))
+    for interest, categories in served.items()
+)
+
+INTEREST_REACH = f"""
+WITH maps(map_name, interest, listed) AS (VALUES {_MAPS}),
+named AS (
+    SELECT unnest(['retrieval', 'relevance']) AS map_name, interest, count(DISTINCT user_id) AS n_named
+    FROM (SELECT user_id, unnest(interests) AS interest FROM users) WHERE interest IS NOT NULL GROUP BY interest)
+SELECT map_name, interest, listed IS NOT NULL AS is_listed, coalesce(listed, ['entertainment']) AS categories,
+       coalesce(n_named, 0) AS n_users, count(video_id) AS n_videos, sum(sqrt(greatest(view_count, 0))) AS total_mass
+FROM maps FULL JOIN named USING (map_name, interest)
+LEFT JOIN videos ON list_contains(coalesce(listed, ['entertainment']), category)
+GROUP BY ALL"""

@@ -9,7 +9,6 @@ from functools import partial, reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +17,18 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clipwise.session import local_frame
 from clipwise.sources import files
-from clipwise.sources.schemas import SCHEMAS
+from clipwise.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 from clipwise.sources.store import Store
 
 Columns = tuple[str, ...]
+Check = Callable[[str, pa.Schema], Columns]
 
 _PARQUET_MAGIC = b"PAR1"
 _PARQUET_TRAILER_BYTES = 8
 
+# Up to this many footers are read sooner than a job can be started for them.
+FOOTERS_WITHOUT_A_JOB = 16
+
 
 class SchemaError(ValueError):
     """A file lacks a declared column, or stores it with a type that can't be read as the declared one."""
@@ -34,20 +37,15 @@ class SchemaError(ValueError):
 class RawData:
     """A folder of input tables, either ``<name>.parquet`` files and folders or tables that a job published.
 
-    ``data["users"]`` has exactly the declared columns; extra ones are ignored. One file per table is checked
-    against the declared schema. With ``check_every_file`` the executors check them all.
+    ``data["users"]`` has exactly the declared columns; extra ones are ignored. Every file is checked against the
+    declared schema first. Published tables were checked when they were published.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        check_every_file: bool = False,
-        schemas: Mapping[str, StructType] = SCHEMAS,
+        self, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = SCHEMAS | OPTIONAL_SCHEMAS
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._check_every_file = check_every_file
         self._schemas = schemas
         self._published = Store(spark, folder)
         self._tables: dict[str, DataFrame] = {}
@@ -68,11 +66,8 @@ class RawData:
         if not paths:
             return table
         check = partial(_check_file, name, declared)
-        in_nanos = check(paths[0], _stored_schema(self.spark, unquote(paths[0])))
-        groups = {in_nanos: paths}
-        # Nanoseconds are read as plain integers, so a file with another unit would pass unnoticed among them.
-        if len(paths) > 1 and (in_nanos or self._check_every_file):
-            groups = _check_files(self.spark, check, paths)
+        check_all = _check_here if len(paths) <= FOOTERS_WITHOUT_A_JOB else _check_on_executors
+        groups = check_all(self.spark, check, paths)
         if not any(groups):
             return table
         return reduce(DataFrame.unionByName, (self._read_nanos(declared, location, *group) for group in groups.items()))
@@ -106,13 +101,19 @@ def _footer_schema(file: pa.NativeFile) -> pa.Schema:
         return pq.ParquetFile(file, coerce_int96_timestamp_unit="us").schema_arrow
 
 
-def _check_files(
-    spark: SparkSession, check: Callable[[str, pa.Schema], Columns], paths: list[str]
-) -> dict[Columns, list[str]]:
-    """Check all footers on the executors, and group the files by which of their columns are in nanoseconds."""
+def _check_here(spark: SparkSession, check: Check, paths: list[str]) -> dict[Columns, list[str]]:
+    """Check all footers, and group the files by which of their columns are in nanoseconds."""
+    groups = defaultdict(list)
+    for path in paths:
+        groups[check(path, _stored_schema(spark, unquote(path)))].append(path)
+    return groups
+
+
+def _check_on_executors(spark: SparkSession, check: Check, paths: list[str]) -> dict[Columns, list[str]]:
+    """Like ``_check_here``. One row per kind of file comes back; the paths only if units are mixed."""
 
     def verdict(path: str) -> tuple[str, Columns, str]:
-        system, location = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+        system, location = files.locate_in_task(path)
         try:
             return path, check(path, _footer_schema(system.open_input_file(location))), ""
         except SchemaError as error:
@@ -124,12 +125,13 @@ def _check_files(
             yield pa.record_batch(list(zip(*map(verdict, batch["path"].to_pylist()), strict=True)), schema=schema)
 
     listing = local_frame(spark, zip(paths), "path string")
-    groups = defaultdict(list)
-    for file in listing.mapInArrow(verdicts, "path string, in_nanos array<string>, problem string").collect():
-        if file.problem:
-            raise SchemaError(file.problem)
-        groups[tuple(file.in_nanos)].append(file.path)
-    return groups
+    checked = listing.mapInArrow(verdicts, "path string, in_nanos array<string>, problem string").groupBy("in_nanos")
+    problems = {tuple(in_nanos): problem for in_nanos, problem in checked.agg(F.max("problem")).collect()}
+    if problem := max(problems.values()):
+        raise SchemaError(problem)
+    if len(problems) == 1:
+        return dict.fromkeys(problems, paths)
+    return {tuple(in_nanos): group for in_nanos, group in checked.agg(F.collect_list("path")).collect()}
 
 
 def _check_file(table: str, declared: StructType, path: str, stored: pa.Schema) -> Columns:

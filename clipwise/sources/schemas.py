@@ -87,3 +87,6 @@ SCHEMAS = {
     "interest_categories": _struct(interest=_TEXT, category=_TEXT),
     "stop_words": _struct(word=_TEXT),
 }
+
+# A second interest map, for relevance weights. Without it, they use the one that retrieval uses.
+OPTIONAL_SCHEMAS = {"relevance_categories": SCHEMAS["interest_categories"]}
