@@ -28,10 +28,9 @@ from clipwise.functions.matrices import (
     squared_lengths,
     to_bytes,
     to_matrix,
-    to_vectors,
     unit_rows,
 )
-from clipwise.operators.clustering import nearest_cells
+from clipwise.operators.clustering import probed_cells
 from clipwise.operators.tiles import TILE, apply_to_tiles, packed, tile_of
 from clipwise.session import task_slots
 
@@ -61,12 +60,14 @@ def value_counts(rows: DataFrame, column: str, n_values: int) -> list[int]:
     return [counted.get(value, 0) for value in range(n_values)]
 
 
-def scan_in_place(queries: DataFrame, items: DataFrame, centres: np.ndarray, n_probe: int, k: int) -> DataFrame:
+def scan_in_place(
+    queries: DataFrame, items: DataFrame, centres: np.ndarray, n_probe: int, margin: float, k: int
+) -> DataFrame:
     """Hits for queries that pass ``can_broadcast``. The items are not shuffled, and only probed cells are read."""
     dim, few = centres.shape[1], queries.toArrow()
     points = unit_rows(to_matrix(few["vector"], dim))
-    cells = nearest_cells(points, centres, n_probe)
-    asking = pa.table({"query_id": few["query_id"], "vector": to_bytes(points), "cells": to_vectors(cells)})
+    cells = probed_cells(points, centres, n_probe, margin)
+    asking = pa.table({"query_id": few["query_id"], "vector": to_bytes(points), "cells": cells})
     shared = items.sparkSession.sparkContext.broadcast(asking)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +81,7 @@ def scan_in_place(queries: DataFrame, items: DataFrame, centres: np.ndarray, n_p
                 distances[distances > best_so_far[:, -1:]] = np.inf
                 yield from _as_hits(shared.value, stored, distances, item_rows).to_batches()
 
-    probed = ", ".join(map(str, np.unique(cells))) or "NULL"
+    probed = ", ".join(map(str, np.unique(cells.flatten()))) or "NULL"
     return items.where(f"cell_no IN ({probed})").mapInArrow(scan, _hit_schema(queries, items))
 
 

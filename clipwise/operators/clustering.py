@@ -6,6 +6,7 @@ sums per cell. MLlib's KMeans compares one pair at a time, which is far slower f
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,19 +28,30 @@ from clipwise.functions.matrices import (
 )
 from clipwise.operators.tiles import packed, vector_sum
 from clipwise.session import cached
+from clipwise.settings import CLUSTERING_ITERATIONS, CLUSTERING_TOLERANCE
 
 # Every task gets all centres, so they may hold at most this many values (128 MB).
 MAX_CENTRE_VALUES = 1 << 24
 
-# Training stops when an iteration moves no more than this share of the vectors to another cell.
-SETTLED_SHARE = 0.05
-MAX_ITERATIONS = 25
+VECTORS_PER_CELL = 48
 
 # Unit vectors are never nearest to a centre this far out, so it makes a cell that stays empty.
 _OUT_OF_REACH = 4.0
 
 
-def train_centres(vectors: DataFrame, dim: int, cells: int | Callable[[int], int]) -> np.ndarray:
+def bulk_cells(n_vectors: int, dim: int) -> int:
+    """Cells for vectors that a whole table queries. They keep growing, or that work would be quadratic."""
+    wanted = math.ceil(min(n_vectors / VECTORS_PER_CELL, 4 * math.sqrt(n_vectors)))
+    return min(max(wanted, 1), MAX_CENTRE_VALUES // dim)
+
+
+def train_centres(
+    vectors: DataFrame,
+    dim: int,
+    cells: int | Callable[[int], int],
+    tolerance: float = CLUSTERING_TOLERANCE,
+    max_iterations: int = CLUSTERING_ITERATIONS,
+) -> np.ndarray:
     """Learn centres from all values of the column ``vector``. Nearby centres get nearby numbers.
 
     ``cells`` is their number, or a function that gives it for the number of vectors.
@@ -48,11 +60,10 @@ def train_centres(vectors: DataFrame, dim: int, cells: int | Callable[[int], int
         n_cells = cells(points.count()) if callable(cells) else cells
         if n_cells * dim > MAX_CENTRE_VALUES:
             raise ValueError(f"at most {MAX_CENTRE_VALUES // dim} cells are possible with vectors of {dim} values")
-        centres, earlier = _first_centres(points, dim, n_cells), None
-        for _ in range(MAX_ITERATIONS if len(centres) else 0):
-            means, moved_share = _cell_means(points, centres, earlier)
-            earlier, centres = centres, means
-            if moved_share <= SETTLED_SHARE:
+        centres = _first_centres(points, dim, n_cells)
+        for _ in range(max_iterations if len(centres) else 0):
+            centres, gain = _cell_means(points, centres)
+            if gain <= tolerance:
                 break
     spare = np.full((n_cells - len(centres), dim), _OUT_OF_REACH)
     return np.vstack([_in_tour_order(centres), spare])
@@ -89,12 +100,29 @@ def nearest_cells(points: np.ndarray, centres: np.ndarray, count: int) -> np.nda
     return cells
 
 
-def cells_to_probe(centres: np.ndarray, count: int) -> Column:
-    """The ``count`` cells nearest to a row's ``vector``, nearest first."""
+def probed_cells(points: np.ndarray, centres: np.ndarray, count: int, margin: float = 0.0) -> pa.Array:
+    """For each point its ``count`` nearest cells, nearest first.
+
+    With a ``margin`` they come in the order of their numbers, together with all cells whose centre is at most that
+    share farther than the nearest.
+    """
+    if not margin:
+        return to_vectors(nearest_cells(points, centres, count))
+    squares, last = squared_lengths(centres), min(count, len(centres)) - 1
+
+    def is_probed(rows: slice) -> np.ndarray:
+        steps = distance_steps(points[rows], centres, squares)
+        return steps <= np.maximum(np.partition(steps, last)[:, last], (1 + margin) * steps.min(axis=1))[:, None]
+
+    return _cell_lists(len(points), len(centres), is_probed)
+
+
+def cells_to_probe(centres: np.ndarray, count: int, margin: float = 0.0) -> Column:
+    """The ``probed_cells`` of a row's ``vector``."""
 
     @F.arrow_udf("array<int>")
     def probe(vectors: pa.Array) -> pa.Array:
-        return to_vectors(nearest_cells(unit_rows(to_matrix(vectors, centres.shape[1])), centres, count))
+        return probed_cells(unit_rows(to_matrix(vectors, centres.shape[1])), centres, count, margin)
 
     return probe("vector")
 
@@ -121,13 +149,24 @@ def cells_within(distance: str, centres: np.ndarray, radii: np.ndarray) -> Colum
         # The margin covers the rounding of distances, which could otherwise hide a tie.
         reach = np.arccos((1 - (distances.fill_null(4.0).to_numpy() + 1e-4) / 2).clip(-1, 1))
         reach[~points.any(axis=1)] = np.pi
-        is_open = np.arccos((points @ directions.T).clip(-1, 1)) <= reach[:, None] + radii
-        offsets = np.concatenate([[0], is_open.sum(axis=1).cumsum()])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(is_open)[1].astype(np.int32))
+
+        def is_open(rows: slice) -> np.ndarray:
+            return np.arccos((points[rows] @ directions.T).clip(-1, 1)) <= reach[rows, None] + radii
+
+        return _cell_lists(len(points), len(centres), is_open)
 
     return reachable("vector", distance)
 
 
+def _cell_lists(n_points: int, n_cells: int, marks: Callable[[slice], np.ndarray]) -> pa.Array:
+    """For each point the cells that ``marks`` picks, which is asked about a few points at a time."""
+    sizes, cells = [[0]], [np.empty(0, np.int32)]
+    for marked in map(marks, row_batches(n_points, n_cells)):
+        sizes.append(marked.sum(axis=1))
+        cells.append(np.nonzero(marked)[1].astype(np.int32))
+    return pa.ListArray.from_arrays(np.concatenate(sizes).cumsum().astype(np.int32), np.concatenate(cells))
+
+
 def _first_centres(vectors: DataFrame, dim: int, count: int) -> np.ndarray:
     """Up to ``count`` distinct packed vectors, chosen by their hash so that row order doesn't matter."""
     hashed = vectors.select("vector", F.xxhash64("vector").alias("hash"))
@@ -136,35 +175,31 @@ def _first_centres(vectors: DataFrame, dim: int, count: int) -> np.ndarray:
     return from_bytes(chosen.toArrow()["vector"], dim, np.float32).astype(np.float64)
 
 
-def _cell_means(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> tuple[np.ndarray, float]:
-    """The mean of each centre's vectors, and the share of vectors that ``earlier`` centres put in another cell."""
+def _cell_means(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """The mean of each centre's vectors, and by what share moving the centres there lowers the squared distances."""
     n_cells, dim = centres.shape
     current = centres.astype(np.float32)
-    before = None if earlier is None else earlier.astype(np.float32)
-
-    def cell_of(points: np.ndarray, among: np.ndarray) -> np.ndarray:
-        return (points @ among.T - squared_lengths(among) / 2).argmax(axis=1)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, sizes, moved = np.zeros((n_cells, dim)), np.zeros(n_cells, np.int64), np.zeros(n_cells, np.int64)
+        sums, sizes = np.zeros((n_cells, dim)), np.zeros(n_cells, np.int64)
         for batch in batches:
             matrix = from_bytes(batch["vector"], dim, np.float32)
             for rows in row_batches(len(matrix), n_cells, max_values=1 << 24):
                 points = matrix[rows]
-                cells = cell_of(points, current)
+                cells = (points @ current.T - squared_lengths(current) / 2).argmax(axis=1)
                 for cell in np.unique(cells):
                     sums[cell] += points[cells == cell].sum(axis=0, dtype=np.float64)
                 sizes += np.bincount(cells, minlength=n_cells)
-                movers = cells if before is None else cells[cells != cell_of(points, before)]
-                moved += np.bincount(movers, minlength=n_cells)
         used = np.flatnonzero(sizes)
-        yield pa.record_batch({"cell": used, "sum": to_vectors(sums[used]), "size": sizes[used], "moved": moved[used]})
-
-    partial = vectors.mapInArrow(partial_sums, "cell long, sum array<double>, size long, moved long")
-    cell, total, size, moved = partial.groupBy("cell").agg(vector_sum("sum"), F.sum("size"), F.sum("moved")).toArrow()
-    means = centres.copy()
-    means[cell.to_numpy()] = to_matrix(total, dim) / size.to_numpy()[:, None]
-    return means, moved.to_numpy().sum() / size.to_numpy().sum()
+        yield pa.record_batch({"cell": used, "sum": to_vectors(sums[used]), "size": sizes[used]})
+
+    partial = vectors.mapInArrow(partial_sums, "cell long, sum array<double>, size long")
+    cell, total, size = partial.groupBy("cell").agg(vector_sum("sum"), F.sum("size")).toArrow()
+    means, cell, size = centres.copy(), cell.to_numpy(), size.to_numpy()
+    means[cell] = to_matrix(total, dim) / size[:, None]
+    # Unit vectors lie, on average, 1 less the squared length of their mean away from it.
+    gained, left = size @ squared_lengths(means - centres)[cell], size @ (1 - squared_lengths(means)[cell])
+    return means, gained / max(gained + left, 1e-6 * size.sum())
 
 
 def _in_tour_order(centres: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from clipwise.functions.encoding import activity_code
 from clipwise.operators.joins import lookup
 from clipwise.operators.scaling import Scaler
 from clipwise.session import cached, local_frame
+from clipwise.settings import MAX_INPUT_DEVIATIONS
 
 FOLDS = 5
 
@@ -50,7 +51,6 @@ INPUTS = {
 }
 
 _INTERCEPT = "(intercept)"
-_MAX_DEVIATIONS = 5.0
 _MAX_LOGIT = 20.0
 _RIDGE = 1e-3
 
@@ -172,7 +172,7 @@ def _with_inputs(views: DataFrame, profiles: dict[str, DataFrame], skewed_like:
 
 
 def _standardised(scaler: Scaler, name: str) -> Column:
-    return _clipped(F.coalesce(scaler.scaled(name), F.lit(0.0)), -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+    return _clipped(F.coalesce(scaler.scaled(name), F.lit(0.0)), -MAX_INPUT_DEVIATIONS, MAX_INPUT_DEVIATIONS)
 
 
 def _clipped(value: Column, low: float, high: float) -> Column:

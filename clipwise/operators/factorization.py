@@ -1,51 +1,89 @@
-"""Learning user and video vectors in one space from who watched what, and matching them."""
+"""Learning user and video vectors in one space from who watched what, and matching them.
+
+The method is alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008). MLlib's ALS keeps all
+viewers of a video in one task. Here the pairs are cut into equal ranges, each task sums the normal equations of its
+range, and a shuffle adds them up, so a video that everyone watched is spread like any other.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import norm
-from clipwise.operators import indexing
-from clipwise.operators.joins import lookup
-from clipwise.operators.ranking import number_rows
+from clipwise.functions.matrices import runs, to_matrix, to_vectors
+from clipwise.operators.joins import KEY_BYTES, lookup
+from clipwise.operators.sampling import hashed_uniform
 from clipwise.operators.search import VectorIndex
-from clipwise.operators.tiles import tile_count
-from clipwise.session import in_parallel
-from clipwise.settings import SEED
+from clipwise.operators.tiles import TILE, tile_count, vector_sum
 from clipwise.sources.scratch import materialize
 
 RANK = 16
 
-# Up to this many videos, comparing a user with all of them is cheaper than clustering them.
-EXACT_MATCH_VIDEOS = 200_000
+# The confidence that one unit of rating adds, and the penalty on a vector's square for each of its pairs.
+CONFIDENCE = 5.0
+RIDGE = 0.5
 
-_PAIRS_PER_BLOCK = 20_000_000
+_PAIRS_PER_TILE = 5_000_000
 
 
 def learn_vectors(views: DataFrame, rank: int = RANK, iterations: int = 5) -> tuple[DataFrame, DataFrame]:
-    """(user_id, vector) and (video_id, vector) from MLlib's ALS for implicit feedback.
+    """(user_id, vector) and (video_id, vector).
 
     Rewatching raises the confidence in a pair, but only by its logarithm, so that no single habit dominates.
     """
-    spark = views.sparkSession
     pairs = materialize(views.groupBy("user_id", "video_id").agg(F.log2(1 + F.count("*")).alias("rating")))
-    users, videos, n_pairs = in_parallel(
-        spark, lambda: _numbered(pairs, "user_id", "user"), lambda: _numbered(pairs, "video_id", "item"), pairs.count
-    )
-    if not n_pairs:
-        no_vector = F.lit(None).cast("array<double>").alias("vector")
-        return users.select("user_id", no_vector), videos.select("video_id", no_vector)
-
-    ratings = lookup(pairs, {"user_id": users, "video_id": videos}, spread_by=("user_id", "video_id"), how="inner")
-    learner = ALS(rank=rank, maxIter=iterations, regParam=0.5, implicitPrefs=True, alpha=5.0, seed=SEED)
-    model = learner.setNumBlocks(tile_count(spark, n_pairs, _PAIRS_PER_BLOCK)).fit(ratings)
-    vector = "CAST(features AS array<double>) AS vector"
-    return (
-        users.join(model.userFactors.selectExpr("id AS user", vector), "user").drop("user"),
-        videos.join(model.itemFactors.selectExpr("id AS item", vector), "item").drop("item"),
-    )
+    n_tiles = tile_count(views.sparkSession, pairs.count(), _PAIRS_PER_TILE)
+    by_user = in_ranges(pairs, "user_id", "video_id", n_tiles)
+    by_video = in_ranges(pairs, "video_id", "user_id", n_tiles)
+    noise = ((hashed_uniform("user_id", F.lit(place)) - 0.5) * (12 / rank) ** 0.5 for place in range(rank))
+    users = materialize(pairs.select("user_id").distinct().select("user_id", F.array(*noise)).toDF("id", "vector"))
+    for _ in range(iterations):
+        videos = best_vectors(by_video, users, rank, n_tiles)
+        users = best_vectors(by_user, videos, rank, n_tiles)
+    return users.toDF("user_id", "vector"), videos.toDF("video_id", "vector")
+
+
+def in_ranges(pairs: DataFrame, own: str, other: str, n_tiles: int) -> DataFrame:
+    """(own, id, rating, tile): ranges of about equal size in the order of ``own``, which may part the pairs of one."""
+    ranged = pairs.select(own, other, "rating").toDF("own", "id", "rating").repartitionByRange(n_tiles, "own", "id")
+    return materialize(ranged.withColumn(TILE, F.spark_partition_id()))
+
+
+def best_vectors(ranged: DataFrame, fixed: DataFrame, rank: int, n_tiles: int) -> DataFrame:
+    """The least-squares (id, vector) of one side, given the ``fixed`` (id, vector) of the other."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = to_matrix(batch["vector"], rank)
+            yield pa.record_batch({"products": [(vectors.T @ vectors).ravel()]})
+
+    def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, extra = to_matrix(batch["vector"], rank), CONFIDENCE * batch["rating"].to_numpy()[:, None]
+            matrices = (extra * vectors)[:, :, None] * vectors[:, None] + RIDGE * np.eye(rank)
+            terms = np.hstack([(1 + extra) * vectors, matrices.reshape(len(batch), -1)])
+            starts, _ = runs(pa.table(batch), ["own"])
+            sums = to_vectors(np.add.reduceat(terms, starts))
+            yield pa.record_batch({"id": batch["own"].take(starts), "terms": sums})
+
+    if fixed.isEmpty():
+        return fixed
+    gram = fixed.select("vector").mapInArrow(products, "products array<double>").agg(vector_sum("products")).first()[0]
+
+    @F.arrow_udf("array<double>")
+    def solved(terms: pa.Array) -> pa.Array:
+        targets, matrices = np.hsplit(to_matrix(terms, rank + rank * rank), [rank])
+        return to_vectors(np.linalg.solve((matrices + gram).reshape(-1, rank, rank), targets[:, :, None])[:, :, 0])
+
+    joined = lookup(ranged, {"id": fixed}, spread_by="own", how="inner", row_bytes={"id": KEY_BYTES + 8 * rank})
+    in_order = joined.repartitionById(n_tiles, TILE).sortWithinPartitions("own", "id").select("own", "rating", "vector")
+    sums = in_order.mapInArrow(equations, "id string, terms array<double>").groupBy("id").agg(vector_sum("terms"))
+    return materialize(sums.toDF("id", "terms").select("id", solved("terms").alias("vector")))
 
 
 def best_matches(users: DataFrame, videos: DataFrame, k: int, rank: int = RANK) -> DataFrame:
@@ -54,18 +92,9 @@ def best_matches(users: DataFrame, videos: DataFrame, k: int, rank: int = RANK)
     One more coordinate gives all videos the same length, which turns the largest inner product into the nearest
     neighbour (Bachrach et al., 2014). ``score`` is the inner product relative to the largest possible, -1 to 1.
     """
-    n_videos, longest = videos.agg(F.count("*"), F.max(norm("vector"))).first()
+    longest = videos.agg(F.max(norm("vector"))).first()[0]
     slack = F.sqrt(F.greatest((longest or 0.0) ** 2 - norm("vector") ** 2, F.lit(0.0)))
     items = videos.withColumn("vector", F.array_append("vector", slack))
     queries = users.select(F.col("user_id").alias("query_id"), F.array_append("vector", 0.0).alias("vector"))
-    if n_videos <= EXACT_MATCH_VIDEOS:
-        index = VectorIndex(items, "video_id", rank + 1)
-    else:
-        index = indexing.bulk_index(items, "video_id", rank + 1, k, queries)
-    hits = index.search(queries, k)
+    hits = VectorIndex(items, "video_id", rank + 1).search(queries, k)
     return hits.selectExpr("query_id AS user_id", "rank_no", "item_id AS video_id", "1 - distance / 2 AS score")
-
-
-def _numbered(pairs: DataFrame, id_column: str, number: str) -> DataFrame:
-    """ALS needs integer ids, and hashes would collide."""
-    return materialize(number_rows(pairs.select(id_column).distinct(), [id_column]).toDF(id_column, number))

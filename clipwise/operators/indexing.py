@@ -1,27 +1,22 @@
-"""Building vector indexes, and measuring and tuning the recall of clustered ones."""
+"""Building vector indexes, and measuring the recall of clustered ones."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.functions.arrays import constants, has_size, is_nonzero
-from clipwise.operators.clustering import MAX_CENTRE_VALUES, cells_to_probe, train_centres, with_unit_vectors
+from clipwise.functions.arrays import constants, has_size
+from clipwise.operators.clustering import VECTORS_PER_CELL, bulk_cells, cells_to_probe, train_centres, with_unit_vectors
+from clipwise.operators.joins import lookup
 from clipwise.operators.search import VectorIndex
-from clipwise.settings import IndexSettings
+from clipwise.settings import PROBE_MARGIN, IndexSettings
 from clipwise.sources.scratch import materialize
 
-VECTORS_PER_CELL = 48
 MAX_SERVING_CELLS = 1024
 
-# Tuning aims well above the 90% that jobs promise, to cover the error of judging by a few hundred queries.
-TARGET_RECALL = 0.97
-TUNING_QUERIES = 256
-
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, dim: int) -> DataFrame:
     """(id, vector) of the rows whose vector has ``dim`` values."""
@@ -44,12 +39,6 @@ def serving_cells(n_vectors: int) -> int:
     return min(max(math.ceil(n_vectors / VECTORS_PER_CELL), 1), MAX_SERVING_CELLS)
 
 
-def bulk_cells(n_vectors: int, dim: int) -> int:
-    """Cells of an index that a whole table queries. They keep growing, or that work would be quadratic."""
-    wanted = math.ceil(min(n_vectors / VECTORS_PER_CELL, 4 * math.sqrt(n_vectors)))
-    return min(max(wanted, 1), MAX_CENTRE_VALUES // dim)
-
-
 def build_index(rows: DataFrame, id_column: str, dim: int, settings: IndexSettings) -> VectorIndex:
     """Index rows by their ``vector``, keeping their other columns as metadata.
 
@@ -61,21 +50,11 @@ def build_index(rows: DataFrame, id_column: str, dim: int, settings: IndexSettin
     return VectorIndex(with_unit_vectors(rows, dim, centres), id_column, dim, centres, settings.n_probe)
 
 
-def bulk_index(rows: DataFrame, id_column: str, dim: int, k: int, queries: DataFrame | None = None) -> VectorIndex:
-    """A clustered index tuned to find about the ``k`` nearest for ``queries``, by default the rows themselves."""
+def bulk_index(rows: DataFrame, id_column: str, dim: int, probe_margin: float = PROBE_MARGIN) -> VectorIndex:
+    """A clustered index for a whole table of queries. Its cells grow with it, and each query picks its own number."""
     centres = train_centres(rows, dim, lambda n_vectors: bulk_cells(n_vectors, dim))
-    index = VectorIndex(materialize(with_unit_vectors(rows, dim, centres)), id_column, dim, centres)
-    return tuned(index, index.as_queries() if queries is None else queries, k)
-
-
-def tuned(index: VectorIndex, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> VectorIndex:
-    """Raise ``n_probe`` as far as some trial queries need for ``recall``, so that no data can make it silently poor."""
-    if len(index.centres) <= index.n_probe:
-        return index
-    trials = materialize(queries.where(is_nonzero("vector")).orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES))
-    places = _probe_depths(index, trials, k).select(F.explode("depths").alias("depth"))
-    needed = places.agg(F.percentile_approx("depth", recall)).first()[0]
-    return replace(index, n_probe=max(index.n_probe, needed or 0))
+    assigned = materialize(with_unit_vectors(rows, dim, centres))
+    return VectorIndex(assigned, id_column, dim, centres, probe_margin=probe_margin)
 
 
 def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, n_probes: Sequence[int]) -> DataFrame:
@@ -105,7 +84,7 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, n_probes: S
 def _probe_depths(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """Per query: all ``cells`` in probing order, and as ``depths`` the probes needed for each true neighbour."""
     cell_of = index.rows.select(F.col(index.id_column).alias("item_id"), "cell_no")
-    truth = index.exact().search(queries, k).join(cell_of, "item_id")
+    truth = lookup(materialize(index.exact().search(queries, k)), {"item_id": cell_of}, "query_id", how="inner")
     true_cells = truth.groupBy("query_id").agg(F.collect_list("cell_no").alias("true_cells"))
     probing = queries.select("query_id", cells_to_probe(index.centres, len(index.centres)).alias("cells"))
     depths = F.expr("transform(true_cells, cell -> array_position(cells, cell))")

@@ -19,9 +19,8 @@ from clipwise.session import in_parallel
 from clipwise.settings import PROBED_CELLS
 from clipwise.sources.scratch import materialize
 
-# Clustering for an exact search pays once there are this many queries and this many vectors.
+# Clustering for an exact search pays once there are this many queries and this many vectors. It changes no hit.
 PRUNING_FROM_ROWS = 100_000
-PRUNING_CELLS = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,7 +28,7 @@ class VectorIndex:
     """Vectors to search in: ``rows`` with the unique ``id_column`` and a ``vector`` of ``dim`` values.
 
     Without ``centres`` searches are exact. With them, rows also have a ``cell_no``, and a query searches only
-    the ``n_probe`` cells with the nearest centres.
+    the ``n_probe`` cells with the nearest centres, and any more that lie within ``probe_margin`` of the nearest.
     """
 
     rows: DataFrame
@@ -37,6 +36,7 @@ class VectorIndex:
     dim: int
     centres: np.ndarray | None = None
     n_probe: int = PROBED_CELLS
+    probe_margin: float = 0.0
 
     def exact(self) -> VectorIndex:
         return replace(self, centres=None)
@@ -68,10 +68,11 @@ class VectorIndex:
         items = self.rows.select(F.col(self.id_column).alias("item_id"), "vector", cell.alias("cell_no"))
         queries = queries.select("query_id", "vector")
         if cell_scan.can_broadcast(queries, self.dim):
-            return cell_scan.scan_in_place(queries, items, centres, self.n_probe, k)
+            return cell_scan.scan_in_place(queries, items, centres, self.n_probe, self.probe_margin, k)
         if is_exact:
             return _exact_hits(queries, items, self.dim, k)
-        probing = materialize(queries.withColumn("cells", clustering.cells_to_probe(centres, self.n_probe)))
+        cells = clustering.cells_to_probe(centres, self.n_probe, self.probe_margin)
+        probing = materialize(queries.withColumn("cells", cells))
         return cell_scan.scan_in_tiles(probing, *_without_surplus_copies(items, centres, k), self.dim, k)
 
 
@@ -84,7 +85,7 @@ def _exact_hits(queries: DataFrame, items: DataFrame, dim: int, k: int) -> DataF
     if min(n_queries, n_items) < PRUNING_FROM_ROWS:
         return cell_scan.scan_in_tiles(queries.withColumn("cells", F.array(F.lit(0))), items, [n_items], dim, k)
 
-    centres = clustering.train_centres(items, dim, PRUNING_CELLS)
+    centres = clustering.train_centres(items, dim, clustering.bulk_cells(n_items, dim))
     assigned = materialize(clustering.with_unit_vectors(items.drop("cell_no"), dim, centres))
     radii = clustering.cell_radii(assigned, centres)
     items, sizes = _without_surplus_copies(assigned.drop("distance"), centres, k)

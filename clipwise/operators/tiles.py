@@ -72,21 +72,22 @@ def apply_with_vectors(
     kernel: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
     unit: bool = True,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Call ``kernel`` with each tile of ``rows`` and a matrix of the ``vectors`` that they name by ``video_id``.
 
     A join would copy a vector into every row that names it. Here it travels once per tile, however hot the
     video is. The kernel's rows have an extra column ``vector_no``, their row in the matrix; rows without a
-    vector are left out. With ``unit`` the vectors are scaled to unit length.
+    vector are left out, unless ``keep_all`` is set. With ``unit`` the vectors are scaled to unit length.
     """
 
     def gathered(tile: pa.Table, named: pa.Table) -> pa.Table:
         vector_no = pc.index_in(tile["video_id"], value_set=named["video_id"].combine_chunks())
-        matched = tile.append_column("vector_no", vector_no).filter(vector_no.is_valid())
-        return kernel(matched, from_bytes(named["vector"], dim))
+        matched = tile.append_column("vector_no", vector_no)
+        return kernel(matched if keep_all else matched.filter(vector_no.is_valid()), from_bytes(named["vector"], dim))
 
-    # The hint keeps the vectors on the streaming side: their compressed size would tempt Spark to broadcast them.
-    needed = rows.select(TILE, "video_id").distinct().hint("shuffle_hash")
+    # A merge join can spill. Without the hint, the vectors' compressed size would tempt Spark to broadcast them.
+    needed = rows.select(TILE, "video_id").distinct().hint("merge")
     named = vectors.select("video_id", packed(dim, unit).alias("vector")).join(needed, "video_id")
     return apply_to_tiles(rows, named, n_tiles, gathered, schema)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +32,12 @@ SAMPLE_SIZE = 10
 
 
 def build_retrieval_index(
-    spark: SparkSession, feature_dir: str, index_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, feature_dir: str, index_dir: str, settings: Settings = DEFAULTS, for_all_users: bool = False
 ) -> Store:
-    """Save the indexes ``videos`` and ``users``: the unit vectors of saved features, with their metadata."""
+    """Save the indexes ``videos`` and ``users``: the unit vectors of saved features, with their metadata.
+
+    A clustered video index ``for_all_users`` has cells that grow with the catalog, unless the settings fix them.
+    """
     saved, store = Store(spark, feature_dir), Store(spark, index_dir)
     videos = saved.read(VIDEO_FEATURES).selectExpr("video_id", *VIDEO_METADATA, "video_embedding_processed AS vector")
     users = saved.read(USER_FEATURES).selectExpr("user_id", *USER_METADATA, "user_embedding AS vector")
@@ -42,22 +45,31 @@ def build_retrieval_index(
 
     def user_index() -> VectorIndex:
         if settings.index.kind == "clustered":
-            return indexing.bulk_index(users, "user_id", user_dim, settings.retrieval.n_neighbors + 1)
+            return indexing.bulk_index(users, "user_id", user_dim)
         return indexing.build_index(users, "user_id", user_dim, settings.index)
 
+    def video_index() -> VectorIndex:
+        if settings.index.kind == "clustered" and for_all_users and not settings.index.n_cells:
+            return replace(indexing.bulk_index(videos, "video_id", video_dim), n_probe=settings.index.n_probe)
+        return indexing.build_index(videos, "video_id", video_dim, settings.index)
+
     store.reset()
     in_parallel(
         spark,
-        lambda: save_index(store, "videos", indexing.build_index(videos, "video_id", video_dim, settings.index)),
+        lambda: save_index(store, "videos", video_index()),
         lambda: save_index(store, "users", user_index(), folder_per_cell=False),
     )
     return store.commit()
 
 
 def open_retriever(
-    data: RawData, index_dir: str, settings: RetrievalSettings, index_kind: str | None = None
+    data: RawData,
+    index_dir: str,
+    settings: RetrievalSettings,
+    index_kind: str | None = None,
+    history: DataFrame | None = None,
 ) -> retrieval.Retriever:
-    """A retriever over a saved index. Of the raw data it reads only the history and the interest map.
+    """A retriever over a saved index. Of the raw data it reads the interest map and, by default, the ``history``.
 
     Searches are of the kind the index was built for, unless ``index_kind`` asks for exact ones.
     """
@@ -67,7 +79,8 @@ def open_retriever(
         raise ValueError(f"{index_dir} holds an exact index, which has no cells to search")
     if index_kind == "exact":
         videos, users = videos.exact(), users.exact()
-    return retrieval.Retriever(videos, users, data["interactions"], data["interest_categories"], settings)
+    history = data["interactions"] if history is None else history
+    return retrieval.Retriever(videos, users, history, data["interest_categories"], settings)
 
 
 def answer_requests(
@@ -107,7 +120,7 @@ def refresh_candidates(spark: SparkSession, raw_dir: str, candidate_dir: str, se
     feature_dir, index_dir = f"{published.folder}/features", f"{published.folder}/index"
     stages = {
         feature_dir: lambda: build_features(spark, raw_dir, feature_dir, settings.features, training_sets=False),
-        index_dir: lambda: build_retrieval_index(spark, feature_dir, index_dir, settings),
+        index_dir: lambda: build_retrieval_index(spark, feature_dir, index_dir, settings, for_all_users=True),
     }
     resuming = True
     for folder, build in stages.items():
@@ -163,10 +176,9 @@ def hybrid_candidates_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_candidates_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 1000 catalog videos for each request, fused from all four strategies with clustered searches."""
+    """Up to 1000 candidates for each request, fused from all four strategies with clustered searches."""
     index = _scratch_index(spark, data_dir, Settings(index=CLUSTERED))
-    settings = RetrievalSettings(catalog_only=True)
-    answers = answer_requests(spark, data_dir, index.folder, scratch_folder(spark, CANDIDATES), settings)
+    answers = answer_requests(spark, data_dir, index.folder, scratch_folder(spark, CANDIDATES))
     return answers.read(CANDIDATES).select("request_id", "video_id", "rank_no", "score")
 
 
@@ -224,7 +236,8 @@ def tag_match_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def relevance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's weight within the interests it serves, by the square root of its views."""
     data = RawData(spark, data_dir)
-    return sampling.interest_weights(data["videos"], data["interest_categories"])
+    served = data["relevance_categories" if "relevance_categories" in data else "interest_categories"]
+    return sampling.interest_weights(data["videos"], served)
 
 
 def weighted_video_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def write_related_videos(
     spark: SparkSession, raw_dir: str, output_dir: str, k: int = RELATED_VIDEOS, dim: int = VIDEO_DIM
 ) -> DataFrame:
     """Write about the ``k`` most similar other videos of every video as ``related_videos``."""
-    index = indexing.bulk_index(video_vectors(RawData(spark, raw_dir), dim), "video_id", dim, k + 1)
+    index = indexing.bulk_index(video_vectors(RawData(spark, raw_dir), dim), "video_id", dim)
     related = index.neighbors(k).toDF("video_id", "related_id", "rank_no", "distance")
     return publish(related, output_dir, "related_videos")
 
@@ -144,8 +144,8 @@ def similar_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About each user's 19 nearest other users, from a clustered index that tunes its own recall."""
-    index = indexing.bulk_index(user_vectors(RawData(spark, data_dir)), "user_id", USER_DIM, NEIGHBORS + 1)
+    """About each user's 19 nearest other users, from a clustered index."""
+    index = indexing.bulk_index(user_vectors(RawData(spark, data_dir)), "user_id", USER_DIM)
     return index.neighbors(NEIGHBORS).toDF("user_id", "neighbor_id", "rank_no", "distance")
 
 
@@ -164,5 +164,5 @@ def taste_vector_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 100 videos nearest to each user's taste vector."""
     vectors = video_vectors(RawData(spark, data_dir))
     queries = materialize(taste_vectors(spark, data_dir).selectExpr("user_id AS query_id", "taste_vector AS vector"))
-    index = indexing.bulk_index(vectors, "video_id", VIDEO_DIM, LIST_SIZE, queries)
+    index = indexing.bulk_index(vectors, "video_id", VIDEO_DIM)
     return index.search(queries, LIST_SIZE).toDF("user_id", "video_id", "rank_no", "distance")

@@ -17,6 +17,17 @@ NEIGHBORS = 19
 PROBED_CELLS = 10
 SESSION_GAP_MINUTES = 30
 
+# When a whole table queries an index, each query also probes every cell whose centre is at most this much farther,
+# in squared distance, than its nearest one. A query between clusters so gets more cells than one inside a cluster.
+PROBE_MARGIN = 0.5
+
+# k-means ends when moving the centres lowers the sum of squared distances by less than this share, or at the limit.
+CLUSTERING_TOLERANCE = 0.002
+CLUSTERING_ITERATIONS = 25
+
+# The linear models cut each input off this many standard deviations from its mean, so that one outlier can't rule.
+MAX_INPUT_DEVIATIONS = 5.0
+
 # Share of a candidate list that each strategy fills. The order breaks ties between equal fused scores.
 STRATEGY_WEIGHTS = {"vector": 0.3, "popularity": 0.2, "content": 0.2, "collaborative": 0.3}
 INDEX_KINDS = ("exact", "clustered")
@@ -31,7 +42,7 @@ def _require(holds: bool, message: str) -> None:
 class FeatureSettings:
     """Vector sizes, the share of interactions held out, and the sizes of the fitted vocabularies.
 
-    With ``hide_outcomes``, validation rows see their user as of the end of training, and no context vector holds
+    With ``hide_outcomes``, all features show users and videos as of the end of training, and no context vector holds
     the share watched. Scores on such a validation set are free of its own labels.
     """
 
@@ -87,7 +98,11 @@ class RetrievalSettings:
 
 @dataclass(frozen=True)
 class RankerSettings:
-    """Shape of the transformer ranker, how it is trained, and the weights of its two objectives."""
+    """Shape of the transformer ranker, how it is trained, and the weights of its two objectives.
+
+    Training runs in ``n_shards`` tasks, whose weights are averaged ``syncs_per_epoch`` times in each epoch. The model
+    depends on these two, but not on the size of the cluster.
+    """
 
     n_layers: int = 4
     n_heads: int = 8
@@ -98,6 +113,8 @@ class RankerSettings:
     weight_decay: float = 0.0001
     epochs: int = 50
     patience: int = 5
+    n_shards: int = 4
+    syncs_per_epoch: int = 3
     click_weight: float = 0.7
     diversity_weight: float = 0.3
 
@@ -105,6 +122,7 @@ class RankerSettings:
         _require(self.hidden_dim % self.n_heads == 0, "hidden_dim must be a multiple of n_heads")
         _require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
         _require(min(self.batch_size, self.epochs, self.patience) > 0, "batch_size, epochs, patience must be positive")
+        _require(min(self.n_shards, self.syncs_per_epoch) > 0, "n_shards and syncs_per_epoch must be positive")
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ def any_size(request, spark, monkeypatch):
         monkeypatch.setattr(cell_scan, "TILE_VALUES", 90 * DIM)
     if request.param == "pruned tiles":
         monkeypatch.setattr(search, "PRUNING_FROM_ROWS", 1)
-        monkeypatch.setattr(search, "PRUNING_CELLS", 90)
+        monkeypatch.setattr(clustering, "VECTORS_PER_CELL", 6.7)
     with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "16"):
         yield
 
@@ -98,6 +98,19 @@ def test_distance_bounds_rule_out_far_cells_but_no_near_vector(spark):
     assert np.mean([len(row.cells) for row in rows]) < 20
 
 
+def test_the_scanned_share_falls_as_the_table_grows(spark):
+    def shares(n_vectors):
+        points = unit(np.random.default_rng(n_vectors).normal(size=(n_vectors, 3)))
+        index = indexing.bulk_index(_frame(spark, {str(number): point for number, point in enumerate(points)}), "id", 3)
+        # On a sphere, this squared distance takes in about 20 vectors.
+        rows = index.rows.selectExpr("*", f"{80 / n_vectors}D AS reach").limit(300)
+        exact = clustering.cells_within("reach", index.centres, clustering.cell_radii(index.rows, index.centres))
+        probed = rows.select(exact, clustering.cells_to_probe(index.centres, index.n_probe, index.probe_margin))
+        return np.mean([list(map(len, row)) for row in probed.collect()], axis=0) / len(index.centres)
+
+    assert (shares(8000) < shares(1000) / 4).all()
+
+
 def test_a_query_of_another_size_is_an_error(spark, points):
     with pytest.raises(ValueError, match=f"must have {DIM} values"):
         VectorIndex(_frame(spark, points), "id", DIM).search(_frame(spark, {"q": [1.0]}).toDF("query_id", "vector"), 1)
@@ -110,10 +123,9 @@ def test_fewer_distinct_vectors_than_cells(spark):
     assert index.cell_sizes() == [25, 25, 0, 0, 0]
 
 
-def test_tuning_keeps_recall_on_vectors_without_clusters(spark):
+def test_queries_probe_enough_cells_on_vectors_without_clusters(spark):
     noise = {str(number): vector for number, vector in enumerate(np.random.default_rng(5).normal(size=(2500, 48)))}
-    index = indexing.bulk_index(_frame(spark, noise), "id", 48, 11)
-    assert index.n_probe > 10
+    index = indexing.bulk_index(_frame(spark, noise), "id", 48)
     assert recall(index.neighbors(10), _units(noise), _units(noise), 10, others_only=True) >= 0.9
 
 
