@@ -1,7 +1,9 @@
 """Retrieval by the tags of the videos that a user liked.
 
-A join on tag would pair nearly every user with nearly every video that has a common tag. Instead, blocks of
-users meet shards of the catalog in tiles, where overlaps are counted in an array and only the best leave.
+A join on tag would pair nearly every user with nearly every video that has a common tag. Instead, users with the
+same tags are searched for once, and of videos with the same tags only the first ``k`` are kept. The catalog is cut
+into shards, from the videos with the most tags to those with the fewest, and searched in growing waves. After each
+wave a user's ``k``-th match is known, and the user skips every later shard whose best possible match can't beat it.
 """
 
 from __future__ import annotations
@@ -14,75 +16,124 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.functions.matrices import runs
-from clipwise.operators.joins import lookup
-from clipwise.operators.ranking import top_k
+from clipwise.functions.matrices import row_batches
+from clipwise.operators.joins import fan_out_join, lookup
+from clipwise.operators.ranking import number_rows, top_k
 from clipwise.operators.tiles import TILE, apply_to_tiles, tile_count, tile_of
+from clipwise.session import in_parallel
 from clipwise.sources.scratch import materialize
 
-# (id, tag) rows on each side of a tile.
+SHARD_VIDEOS = 1 << 15
+
+# (user, tag) rows in a tile.
 TILE_ROWS = 1 << 20
 
+_WAVE_GROWTH = 4
+
+# A shard's most frequent tags are counted by one matrix product, and the others video by video.
+_COMMON_TAGS = 256
+
 
 def best_tag_matches(users: DataFrame, interactions: DataFrame, videos: DataFrame, k: int) -> DataFrame:
     """For each user, the ``k`` videos that share the most distinct tags with the videos they liked."""
-    tagged = videos.select("video_id", F.array_remove(F.array_distinct(F.array_compact("tags")), "").alias("tags"))
-    user_tags = materialize(_liked_tags(users, interactions, tagged))
-    video_tags = tagged.select("video_id", F.explode("tags").alias("tag"))
-
-    n_blocks = tile_count(users.sparkSession, user_tags.count(), TILE_ROWS)
-    n_shards = max(math.ceil(video_tags.count() / TILE_ROWS), 1)
-    video_tags = video_tags.withColumn("shard", tile_of(n_shards, "video_id"))
-
-    # A user's tag goes only to the shards that hold it, which also bounds what one user can bring to a tile.
-    routed = lookup(user_tags, {"tag": video_tags.select("tag", "shard").distinct()}, spread_by="user_id", how="inner")
-    first_tile = F.col("shard") * n_blocks
-    matches = apply_to_tiles(
-        routed.select((first_tile + tile_of(n_blocks, "user_id")).alias(TILE), "user_id", "tag"),
-        video_tags.select(F.explode(F.sequence(first_tile, first_tile + n_blocks - 1)).alias(TILE), "video_id", "tag"),
-        n_blocks * n_shards,
-        lambda wanted, offered: _best_overlaps(wanted, offered, k),
-        "user_id string, video_id string, n_shared_tags int",
+    tags = F.sort_array(F.array_remove(F.array_distinct(F.array_compact("tags")), "")).alias("tags")
+    tagged = videos.select("video_id", tags).where(F.size("tags") > 0)
+    (followers, wanted), offered = in_parallel(
+        users.sparkSession, lambda: _distinct_tastes(users, interactions, tagged), lambda: in_shards(tagged, k)
     )
-    ranked = top_k(matches, ["user_id"], [F.desc("n_shared_tags"), "video_id"], k)
-    return ranked.select("user_id", "rank_no", "video_id", "n_shared_tags")
-
-
-def _liked_tags(users: DataFrame, interactions: DataFrame, tagged: DataFrame) -> DataFrame:
+    n_shards = 1 + (offered.agg(F.max("shard")).first()[0] or 0)
+    best, first, stop = None, 0, 1
+    while first < n_shards:
+        wave = offered.where(F.col("shard").between(first, stop - 1)).withColumn("shard", F.col("shard") - first)
+        matches = _matches(visits(wanted, wave, best, k), wave, min(stop, n_shards) - first, k)
+        matches = matches if best is None else matches.union(best.drop("rank_no"))
+        best = materialize(top_k(matches, ["user_id"], [F.desc("n_shared_tags"), "video_id"], k))
+        first, stop = stop, stop * _WAVE_GROWTH
+    lists = fan_out_join(followers, best.withColumnRenamed("user_id", "leader"), "leader", spread_by="user_id")
+    return lists.select("user_id", "rank_no", "video_id", "n_shared_tags")
+
+
+def in_shards(tagged: DataFrame, k: int) -> DataFrame:
+    """(shard, video_id, n_tags, tag) of the videos that can be among anyone's best ``k``."""
+    firsts = materialize(top_k(tagged, ["tags"], ["video_id"], k).drop("rank_no").withColumn("n_tags", F.size("tags")))
+    shard = F.expr(f"int((rank_no - 1) div {SHARD_VIDEOS}) AS shard")
+    numbered = number_rows(firsts, [F.desc("n_tags"), "video_id"])
+    return materialize(numbered.select(shard, "video_id", "n_tags", F.explode("tags").alias("tag")))
+
+
+def visits(wanted: DataFrame, wave: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """(shard, user_id, tag): the ``wanted`` tags that each shard holds, if it may improve on the user's ``best``."""
+    shards = wave.groupBy("shard").agg(F.max("n_tags").alias("most"), F.min("video_id").alias("first_id"))
+    held = wave.select("tag", "shard").distinct()
+    if best is None:
+        return materialize(lookup(wanted, {"tag": held}, spread_by="user_id", how="inner"))
+
+    floors = best.where(F.col("rank_no") == k).selectExpr("user_id", "n_shared_tags AS floor", "video_id AS floor_id")
+    hopeful = lookup(wanted, {"user_id": floors}, spread_by="tag").fillna({"floor": 0})
+    hopeful = hopeful.where(F.col("floor") <= shards.agg(F.max("most")).scalar())
+    routed = materialize(lookup(hopeful, {"tag": held}, spread_by="user_id", how="inner", skewed_like=wanted))
+    overlaps = routed.groupBy("user_id", "shard", "floor", "floor_id").count()
+    bounded = lookup(overlaps, {"shard": shards}, spread_by="user_id").withColumn("bound", F.least("count", "most"))
+    promising = bounded.where("bound > floor OR bound = floor AND first_id < floor_id").select("user_id", "shard")
+    return materialize(routed.join(promising, promising.columns, "left_semi").drop("floor", "floor_id"))
+
+
+def _distinct_tastes(users: DataFrame, interactions: DataFrame, tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's ``leader``, the first user with the same liked tags, and the (user_id, tag) of the leaders."""
     likes = interactions.where("liked").select("user_id", "video_id")
     tables = {"user_id": users.select("user_id"), "video_id": tagged}
     known = lookup(likes.distinct(), tables, spread_by=("user_id", "video_id"), how="inner", skewed_like=likes)
-    return known.select("user_id", F.explode("tags").alias("tag")).distinct()
+    liked = materialize(known.select("user_id", F.explode("tags").alias("tag")).distinct())
+
+    # A busy account's tags may be too many for one row, so a set is known by 128 bits of hash.
+    taste = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "tag")) for half in range(2))).alias("taste")
+    tastes = materialize(liked.groupBy("user_id").agg(taste))
+    leaders = tastes.groupBy("taste").agg(F.min("user_id").alias("leader"))
+    followers = lookup(tastes, {"taste": leaders}, spread_by="user_id").drop("taste")
+    return followers, lookup(liked, {"user_id": leaders.selectExpr("leader AS user_id")}, "tag", how="left_semi")
+
+
+def _matches(visiting: DataFrame, wave: DataFrame, n_shards: int, k: int) -> DataFrame:
+    """Blocks of users meet shards in tiles. A shard is sent only to the tiles that someone visits."""
+    n_blocks = math.ceil(tile_count(wave.sparkSession, visiting.count(), TILE_ROWS) / n_shards)
+    visiting = visiting.withColumn(TILE, F.col("shard") * n_blocks + tile_of(n_blocks, "user_id"))
+    offered = lookup(wave, {"shard": visiting.select("shard", TILE).distinct()}, spread_by="video_id", how="inner")
+    return apply_to_tiles(
+        visiting.select(TILE, "user_id", "tag"),
+        offered.select(TILE, "video_id", "tag"),
+        n_blocks * n_shards,
+        lambda wanted, held: _best_overlaps(wanted, held, k),
+        "user_id string, video_id string, n_shared_tags int",
+    )
 
 
 def _best_overlaps(wanted: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     """Each user's ``k`` best videos of one shard, ties to the lower id."""
-    video_ids = pc.unique(offered["video_id"]).sort()
-    offered, wanted = offered.sort_by("tag"), wanted.sort_by("user_id")
-    tag_starts, _ = runs(offered, ["tag"])
-    holders = np.split(pc.index_in(offered["video_id"], video_ids).to_numpy().astype(np.intp), tag_starts[1:])
-    tag_no = pc.index_in(wanted["tag"], offered["tag"].take(tag_starts).combine_chunks()).to_numpy()
-
-    # For a common tag, adding a whole row of ones and zeros is quicker than adding at each holder.
-    counter = np.min_scalar_type(len(holders))
-    common = (tag for tag, videos in enumerate(holders) if len(videos) > len(video_ids) / 32)
-    marks = {tag: np.bincount(holders[tag], minlength=len(video_ids)).astype(counter) for tag in common}
-
-    hits = [np.empty((3, 0), dtype=np.int32)]
-    for start, stop in zip(*runs(wanted, ["user_id"]), strict=True):
-        shared = np.zeros(len(video_ids), counter)
-        for tag in tag_no[start:stop].tolist():
-            if tag in marks:
-                shared += marks[tag]
-            else:
-                shared[holders[tag]] += 1
-        # The k-th best of the first few videos is a floor for the k-th best of all, and rules most of them out.
-        floor = np.sort(shared[: 64 * k])[-k:][0]
-        contenders = np.flatnonzero(shared >= max(floor, 1))
-        best = contenders[np.argsort(shared.max() - shared[contenders], kind="stable")[:k]]
-        hits.append(np.stack([np.full(len(best), start), best, shared[best]], dtype=np.int32))
-
-    user_row, video_no, n_shared = np.hstack(hits)
-    return pa.table(
-        {"user_id": wanted["user_id"].take(user_row), "video_id": video_ids.take(video_no), "n_shared_tags": n_shared}
-    )
+    wanted, frequencies = wanted.sort_by("user_id"), pc.value_counts(offered["tag"])
+    user_ids, video_ids = pc.unique(wanted["user_id"]), pc.unique(offered["video_id"]).sort()
+    tags = frequencies.sort("descending", by="counts").field("values")
+    user, user_tag = (pc.index_in(wanted[name], ids).to_numpy() for name, ids in (("user_id", user_ids), ("tag", tags)))
+    video, tag = (pc.index_in(offered[name], ids).to_numpy() for name, ids in (("video_id", video_ids), ("tag", tags)))
+
+    holders, n_holders = video[np.argsort(tag)], np.bincount(tag)
+    first_holder = np.cumsum(n_holders) - n_holders
+    holds = np.zeros((_COMMON_TAGS, len(video_ids)), np.float32)
+    holds[tag[tag < _COMMON_TAGS], video[tag < _COMMON_TAGS]] = 1
+
+    hits, k = [np.empty((3, 0), np.int32)], min(k, len(video_ids))
+    for rows in row_batches(len(user_ids), len(video_ids) + _COMMON_TAGS):
+        own = slice(*np.searchsorted(user, [rows.start, rows.stop]))
+        row, liked, is_common = user[own] - rows.start, user_tag[own], user_tag[own] < _COMMON_TAGS
+        likes = np.zeros((row[-1] + 1, _COMMON_TAGS), np.float32)
+        likes[row[is_common], liked[is_common]] = 1
+        shared, sizes = (likes @ holds).astype(np.int64), n_holders[liked[~is_common]]
+        places = np.repeat(first_holder[liked[~is_common]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        np.add.at(shared, (np.repeat(row[~is_common], sizes), holders[places]), 1)
+
+        best = np.argpartition(np.arange(len(video_ids)) - shared * len(video_ids), k - 1)[:, :k]
+        row, place = np.nonzero(np.take_along_axis(shared, best, axis=1))
+        hits.append(np.stack([row + rows.start, best[row, place], shared[row, best[row, place]]], dtype=np.int32))
+
+    user_no, video_no, n_shared = np.hstack(hits)
+    columns = [user_ids.take(user_no), video_ids.take(video_no), n_shared]
+    return pa.table(columns, names=["user_id", "video_id", "n_shared_tags"])

@@ -9,8 +9,10 @@ import pytest
 
 from clipwise.operators import fusion, sampling, tag_match, tiles
 from clipwise.plans import candidates, candidates_sql, evaluation, evaluation_sql, similarity, similarity_sql
+from clipwise.plans.features import build_features
 from clipwise.session import local_frame
 from clipwise.settings import RetrievalSettings, Settings
+from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
 from tests.compare import assert_same_rows, run_sql
 from tests.stopping import Stopped, stop_at_commit
@@ -18,12 +20,15 @@ from tests.tables import frame, odd_rows, write_tables
 from tests.vectors import unit_vectors
 
 SHORT_LISTS = Settings(retrieval=RetrievalSettings(n_candidates=100))
+CATALOG_ONLY = RetrievalSettings(catalog_only=True)
 
 
 @pytest.fixture
 def tiny_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "GATHERED_VALUES", 60 * 768)
     monkeypatch.setattr(tag_match, "TILE_ROWS", 100)
+    monkeypatch.setattr(tag_match, "SHARD_VIDEOS", 30)
+    monkeypatch.setattr(tag_match, "_COMMON_TAGS", 4)
 
 
 def _assert_ranked(data_dir, found, owner):
@@ -55,7 +60,26 @@ def test_results_dont_depend_on_the_tiling(spark, odd_dir, tiny_tiles, query, sq
     assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(odd_dir, sql))
 
 
-def test_indexed_answers_are_close_to_exact_ones_and_in_the_catalog(spark, large_dir):
+def test_short_tag_lists_stay_exact_when_shards_are_skipped(spark, odd_dir, tiny_tiles):
+    data = RawData(spark, odd_dir)
+    found = tag_match.best_tag_matches(data["users"], data["interactions"], data["videos"], k=9)
+    assert_same_rows(found.toArrow(), run_sql(odd_dir, f"FROM ({candidates_sql.TAG_MATCHES}) WHERE rank_no <= 9"))
+
+
+def test_users_skip_the_shards_that_cannot_beat_their_last_match(spark, monkeypatch):
+    monkeypatch.setattr(tag_match, "SHARD_VIDEOS", 1)
+    tags = {"v1": list("abc"), "v2": list("axy"), "v3": list("ab"), "v4": list("ab"), "v5": list("a")}
+    shards = tag_match.in_shards(local_frame(spark, tags.items(), "video_id string, tags array<string>"), k=1)
+    wanted = local_frame(spark, [(user, tag) for user in "PQRS" for tag in "abc"], "user_id string, tag string")
+    best = [("P", "v0", 3, 1), ("Q", "v0", 2, 1), ("R", "v9", 2, 1)]
+    best = local_frame(spark, best, "user_id string, video_id string, n_shared_tags int, rank_no int")
+    visited = defaultdict(set)
+    for row in tag_match.visits(wanted, shards, best, k=1).collect():
+        visited[row.user_id].add(row.shard)
+    assert visited == {"Q": {0}, "R": {0, 2}, "S": {0, 1, 2, 3}}
+
+
+def test_indexed_answers_are_close_to_exact_ones(spark, large_dir):
     exact = candidates.hybrid_candidates_batch(spark, large_dir).toArrow()
     found = candidates.hybrid_candidates_indexed(spark, large_dir).toArrow()
     agreement = """
@@ -65,7 +89,8 @@ def test_indexed_answers_are_close_to_exact_ones_and_in_the_catalog(spark, large
         FROM exact e LEFT JOIN found f USING (request_id, video_id) JOIN candidate_requests USING (request_id)"""
     (result,) = run_sql(large_dir, agreement, exact=exact, found=found).to_pylist()
     assert result["share"] >= 0.9 and result["same"]
-    assert len(run_sql(large_dir, "FROM found ANTI JOIN videos USING (video_id)", found=found)) == 0
+    made_up = "FROM found ANTI JOIN videos USING (video_id) ANTI JOIN interactions USING (video_id)"
+    assert len(run_sql(large_dir, made_up, found=found)) == 0
     _assert_ranked(large_dir, found, "request_id")
 
 
@@ -76,14 +101,21 @@ def test_refreshed_lists_are_close_to_exact_ones(spark, large_dir, tmp_path):
     _assert_ranked(large_dir, found.toArrow(), "user_id")
 
 
-def test_with_few_cells_approximate_lists_are_exact_on_odd_rows(spark, odd_dir):
+def test_with_few_cells_approximate_lists_are_exact_on_odd_rows(spark, odd_dir, tmp_path):
     refreshed = candidates.all_user_candidates_refresh(spark, odd_dir)
     assert_same_rows(refreshed.toArrow(), run_sql(odd_dir, candidates_sql.EXACT_LISTS_FOR_ALL_USERS))
     in_catalog = f"""
         SELECT request_id, video_id, (row_number() OVER (PARTITION BY request_id ORDER BY e.rank_no))::INT AS rank_no,
                score
         FROM ({candidates_sql.HYBRID_LISTS}) e SEMI JOIN videos USING (video_id)"""
-    assert_same_rows(candidates.hybrid_candidates_indexed(spark, odd_dir).toArrow(), run_sql(odd_dir, in_catalog))
+    exact = f"SELECT request_id, video_id, rank_no, score FROM ({candidates_sql.HYBRID_LISTS})"
+    assert_same_rows(candidates.hybrid_candidates_indexed(spark, odd_dir).toArrow(), run_sql(odd_dir, exact))
+
+    features = build_features(spark, odd_dir, f"{tmp_path}/features", training_sets=False)
+    index = candidates.build_retrieval_index(spark, features.folder, f"{tmp_path}/index")
+    answers = candidates.answer_requests(spark, odd_dir, index.folder, f"{tmp_path}/answers", CATALOG_ONLY)
+    found = answers.read("candidates").select("request_id", "video_id", "rank_no", "score")
+    assert_same_rows(found.toArrow(), run_sql(odd_dir, in_catalog))
 
 
 def test_a_stopped_refresh_keeps_the_old_lists_and_goes_on(spark, odd_dir, empty_dir, tmp_path):
