@@ -6,13 +6,15 @@ and incremental jobs share both, and so agree.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.functions.signals import ratio_or_zero, share_true
+from clipwise.operators.joins import sized_for_join
+from clipwise.sources.scratch import materialize
 
 USER_STATISTICS = (
     "total_interactions",
@@ -41,9 +43,15 @@ _USER_MEANS = {
     "avg_video_duration": "video_duration",
 }
 
+_COARSE_STEPS = 1 << 24
 
-def _mean_parts(column: str) -> list[Column]:
-    return [F.expr(f"sum(double({column})) AS {column}_sum"), F.expr(f"count({column}) AS {column}_count")]
+
+def mean_parts(column: str) -> list[Column]:
+    """Aggregates that can be added up, and whose quotient is the mean of ``column``."""
+    # The coarse parts and the remainders each add up without rounding, so the order of the rows changes no digit.
+    coarse = f"rint(double({column}) * {_COARSE_STEPS}) / {_COARSE_STEPS}"
+    total = f"sum({coarse}) + sum(double({column}) - {coarse})"
+    return [F.expr(f"{total} AS {column}_sum"), F.expr(f"count({column}) AS {column}_count")]
 
 
 def _mean(column: str) -> Column:
@@ -52,7 +60,7 @@ def _mean(column: str) -> Column:
 
 def user_totals() -> list[Column]:
     """Aggregates over a user's interactions that can be added up."""
-    parts = (part for column in _USER_MEANS.values() for part in _mean_parts(column))
+    parts = (part for column in _USER_MEANS.values() for part in mean_parts(column))
     return [F.count("*").alias("total_interactions"), *parts]
 
 
@@ -67,7 +75,7 @@ def video_totals() -> list[Column]:
         F.count_if("liked").alias("total_likes"),
         F.count_if("shared").alias("total_shares"),
         F.count_if("skipped").alias("total_skips"),
-        *_mean_parts("watch_time_ratio"),
+        *mean_parts("watch_time_ratio"),
     ]
 
 
@@ -78,17 +86,29 @@ def video_rates() -> dict[str, Column]:
     }
 
 
-def user_statistics(interactions: DataFrame) -> DataFrame:
-    """``USER_STATISTICS`` for each user who has interactions."""
-    groups = interactions.where("user_id IS NOT NULL").groupBy("user_id")
+def user_statistics(interactions: DataFrame, *by: str) -> DataFrame:
+    """``USER_STATISTICS`` for each user who has interactions, and each value of the columns ``by``."""
+    groups = interactions.where("user_id IS NOT NULL").groupBy("user_id", *by)
     totals = groups.agg(*user_totals(), F.count_distinct("session_id").alias("num_sessions"))
-    return totals.withColumns(user_rates()).select("user_id", *USER_STATISTICS)
+    return totals.withColumns(user_rates()).select("user_id", *by, *USER_STATISTICS)
+
+
+def video_statistics(interactions: DataFrame, *by: str) -> DataFrame:
+    """``VIDEO_STATISTICS`` for each video that has interactions, and each value of the columns ``by``."""
+    totals = interactions.where("video_id IS NOT NULL").groupBy("video_id", *by).agg(*video_totals())
+    return totals.withColumns(video_rates()).select("video_id", *by, *VIDEO_STATISTICS)
 
 
-def video_statistics(interactions: DataFrame) -> DataFrame:
-    """``VIDEO_STATISTICS`` for each video that has interactions."""
-    totals = interactions.where("video_id IS NOT NULL").groupBy("video_id").agg(*video_totals())
-    return totals.withColumns(video_rates()).select("video_id", *VIDEO_STATISTICS)
+def in_both_periods(
+    rows: DataFrame, statistics_of: Callable[..., DataFrame], train: DataFrame, val: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Users or videos with their statistics of ``train``, and with those of both sets, from one aggregation."""
+    twice = train.withColumn("with_val", F.explode(F.lit([False, True])))
+    counted = twice.union(val.withColumn("with_val", F.lit(True)))
+    both = sized_for_join(materialize(statistics_of(counted, "with_val")))
+    key, _, *names = both.columns
+    periods = (both.where(F.col("with_val") == with_val).drop("with_val") for with_val in (False, True))
+    return tuple(rows.join(period, key, "left").fillna(0, names) for period in periods)
 
 
 def with_user_statistics(users: DataFrame, interactions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The feature job: from raw tables to user and video features, training sets and fitted state.
 
-State is fitted with statistics of the training period only. The saved features use all interactions.
+State is fitted with statistics of the training period only. By default the saved features use all interactions.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from clipwise.functions.arrays import norm
 from clipwise.functions.signals import context_vector, labels
 from clipwise.operators import features, statistics, vocabularies
 from clipwise.operators.features import SCALED_VIDEO_NUMBERS, USER_BEHAVIOR, UserState, VideoState
+from clipwise.operators.history import watch_histories
+from clipwise.operators.indexing import usable_vectors
 from clipwise.operators.joins import before_fan_out, lookup, narrowed
 from clipwise.operators.ranking import number_rows
 from clipwise.operators.scaling import Scaler
 from clipwise.operators.split import TRAIN, VAL, train_and_val, with_split_name
 from clipwise.operators.statistics import USER_STATISTICS, VIDEO_STATISTICS, with_user_statistics, with_video_statistics
 from clipwise.session import in_parallel
-from clipwise.settings import CONTEXT_DIM, TOP_INTERESTS, USER_DIM, FeatureSettings
+from clipwise.settings import CONTEXT_DIM, TOP_INTERESTS, USER_DIM, VIDEO_DIM, FeatureSettings
 from clipwise.sources.raw import RawData
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store, publish
@@ -64,18 +66,18 @@ def build_features(
     data, store = RawData(spark, raw_dir), Store(spark, feature_dir)
     train, val = train_and_val(data["interactions"], settings.validation_share)
     store.reset()
-    user_state, video_state = in_parallel(
+    shown = val.limit(0) if settings.hide_outcomes else val
+    (user_state, train_users), video_state = in_parallel(
         spark,
-        lambda: _write_user_features(store, data, train, settings),
-        lambda: _write_video_features(store, data, train, settings),
+        lambda: _write_user_features(store, data, train, shown, settings),
+        lambda: _write_video_features(store, data, train, shown, settings),
     )
     store.replace(FITTED_STATE, user_state.to_table(spark).union(video_state.to_table(spark)))
     if training_sets:
         # Train rows see their user as of the end of training, so no validation outcome reaches them.
         vector = features.user_vector(user_state.scaler, settings.user_dim).alias("user_embedding")
-        earlier = with_user_statistics(data["users"], train).select("user_id", vector)
-        users = earlier if settings.hide_outcomes else store.read(USER_FEATURES)
-        videos = store.read(VIDEO_FEATURES)
+        earlier = train_users.select("user_id", vector)
+        users, videos = store.read(USER_FEATURES), store.read(VIDEO_FEATURES)
         in_parallel(
             spark,
             lambda: store.replace(TRAIN, _training_rows(train, earlier, videos, settings)),
@@ -147,17 +149,30 @@ def write_arrival_features(spark: SparkSession, raw_dir: str, feature_dir: str,
     return store.commit()
 
 
-def _write_user_features(store: Store, data: RawData, train: DataFrame, settings: FeatureSettings) -> UserState:
-    state = fit_user_state(data, train, settings)
-    users = with_user_statistics(data["users"], data["interactions"])
+def write_watch_histories(spark: SparkSession, raw_dir: str, output_dir: str, dim: int = VIDEO_DIM) -> DataFrame:
+    """Write, for every view, what its user had watched until then, as ``watch_histories``."""
+    data = RawData(spark, raw_dir)
+    vectors = usable_vectors(data["videos"], "video_id", "video_embedding", dim)
+    return publish(watch_histories(data["interactions"], vectors, dim), output_dir, "watch_histories")
+
+
+def _write_user_features(
+    store: Store, data: RawData, train: DataFrame, val: DataFrame, settings: FeatureSettings
+) -> tuple[UserState, DataFrame]:
+    """Returns the fitted state, and the users as of the end of training."""
+    earlier, users = statistics.in_both_periods(data["users"], statistics.user_statistics, train, val)
+    state = UserState.fit(earlier, settings.n_interests)
     store.replace(USER_FEATURES, features.user_features(users, state, settings.user_dim))
-    return state
+    return state, earlier
 
 
-def _write_video_features(store: Store, data: RawData, train: DataFrame, settings: FeatureSettings) -> VideoState:
-    state = fit_video_state(data, train, settings)
-    videos = with_video_statistics(before_fan_out(data["videos"], "video_id"), data["interactions"])
-    store.replace(VIDEO_FEATURES, features.video_features(videos, state, settings.video_dim))
+def _write_video_features(
+    store: Store, data: RawData, train: DataFrame, val: DataFrame, settings: FeatureSettings
+) -> VideoState:
+    earlier, videos = statistics.in_both_periods(data["videos"], statistics.video_statistics, train, val)
+    state = VideoState.fit(earlier, data["stop_words"], settings.n_terms)
+    spread = before_fan_out(videos, "video_id")
+    store.replace(VIDEO_FEATURES, features.video_features(spread, state, settings.video_dim))
     return state
 
 
@@ -176,6 +191,7 @@ def _training_rows(rows: DataFrame, users: DataFrame, videos: DataFrame, setting
         "chunk_no",
         "user_id",
         "video_id",
+        "session_id",
         "label_ctr",
         "label_watch_time",
         "user_embedding",
@@ -221,15 +237,15 @@ def fitted_state_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the user feature table, and return each user's statistics, age group and activity code."""
-    store = Store(spark, scratch_folder(spark, "features"))
-    _write_user_features(store, *_data_and_train(spark, data_dir), DEFAULTS)
+    data, store = RawData(spark, data_dir), Store(spark, scratch_folder(spark, "features"))
+    _write_user_features(store, data, *train_and_val(data["interactions"]), DEFAULTS)
     return store.commit().read(USER_FEATURES).select("user_id", *USER_STATISTICS, "age_group", "activity_level_encoded")
 
 
 def video_features_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the video feature table, and return each video's statistics, codes and standardised numbers."""
-    store = Store(spark, scratch_folder(spark, "features"))
-    _write_video_features(store, *_data_and_train(spark, data_dir), DEFAULTS)
+    data, store = RawData(spark, data_dir), Store(spark, scratch_folder(spark, "features"))
+    _write_video_features(store, data, *train_and_val(data["interactions"]), DEFAULTS)
     saved = store.commit().read(VIDEO_FEATURES)
     return saved.select("video_id", *VIDEO_STATISTICS, "category_encoded", "tags_text", *SCALED_VIDEO_NUMBERS)
 
@@ -280,6 +296,12 @@ def validation_features_train_only(spark: SparkSession, data_dir: str) -> DataFr
     return joined.select("interaction_id", "chunk_no", *of_user, *of_video, context, "label_ctr")
 
 
+def watch_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every view's history and session vectors, and return their views, lengths and distances from its video."""
+    figures = "n_history", "n_session", "history_norm", "session_norm", "history_distance", "session_distance"
+    return write_watch_histories(spark, data_dir, scratch_folder(spark, "histories")).select("interaction_id", *figures)
+
+
 def interest_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank all interests, and mark those that become features."""
     counts = vocabularies.interest_counts(RawData(spark, data_dir)["users"])
