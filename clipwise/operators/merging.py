@@ -1,10 +1,8 @@
-"""Working out which stored rows a delivery changes. Each result is ready to be upserted."""
+"""Working out the current row of each user or video from deliveries of whole rows."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipwise.operators.ranking import top_k
@@ -16,30 +14,15 @@ def latest_arrivals(arrivals: DataFrame, key: str) -> DataFrame:
 
 
 def before_arrivals(rows: DataFrame) -> DataFrame:
-    """A table's first rows, with the columns that ``newer_rows`` keeps track in."""
+    """A table's first rows, with the columns that ``current_rows`` keeps track in."""
     return rows.selectExpr("*", "bigint(NULL) AS arrival_id", "int(NULL) AS chunk_no", "'kept' AS change_kind")
 
 
-def newer_rows(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """The arrivals that beat the stored row of their ``key``, with their ``change_kind``.
+def current_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The winner of each ``key`` among its stored row and its latest arrival, which has no ``change_kind`` yet.
 
-    Only the stored keys and versions are read. Old or repeated arrivals win nothing, so order doesn't matter.
+    An old or repeated arrival changes nothing, so the order of deliveries doesn't matter.
     """
-    affected = stored.join(arrivals.select(key).distinct(), key, "left_semi")
-    versions = affected.select(key, F.struct("chunk_no", "arrival_id", "change_kind").alias("old"))
-    return (
-        latest_arrivals(arrivals, key)
-        .join(versions, key, "left")
-        .where("old.arrival_id IS NULL OR (chunk_no, arrival_id) > (old.chunk_no, old.arrival_id)")
-        .withColumn("change_kind", F.expr("IF(old.change_kind != 'inserted', 'updated', 'inserted')"))
-        .select(*stored.columns)
-    )
-
-
-def merged_totals(
-    stored: DataFrame, increments: DataFrame, key: Sequence[str], highest: Collection[str] = ()
-) -> DataFrame:
-    """The new totals of the keys in ``increments``. Columns are summed, except that ``highest`` keep their maximum."""
-    affected = stored.select(*increments.columns).join(increments.select(*key), list(key), "left_semi")
-    totals = ((F.max if name in highest else F.sum)(name).alias(name) for name in increments.drop(*key).columns)
-    return increments.unionByName(affected).groupBy(*key).agg(*totals)
+    before = F.max("change_kind").over(Window.partitionBy(key))
+    kind = F.when(F.isnull("arrival_id"), "kept").when(before != "inserted", "updated").otherwise("inserted")
+    return latest_arrivals(rows.withColumn("change_kind", kind), key)

@@ -64,16 +64,6 @@ def activity_spans(playbacks: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     return spans.drop("_slot")
 
 
-def within_reach(sessions: DataFrame, playbacks: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """The ``sessions`` that lie between a gap before their user's first of ``playbacks`` and a gap after the last."""
-    reach = playbacks.groupBy(F.col("user_id").alias("viewer")).agg(
-        (F.min("played_at") - minutes(gap_minutes)).alias("earliest"),
-        (F.max("played_at") + minutes(gap_minutes)).alias("latest"),
-    )
-    is_reached = F.expr("user_id = viewer AND session_end >= earliest AND session_start <= latest")
-    return sessions.join(reach, is_reached, "left_semi")
-
-
 def merge_spans(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Unite spans into sessions. A session is a span too, so stored sessions can be merged with new spans."""
     numbered = _with_session_no(spans, ["session_start", "session_end"], gap_minutes)

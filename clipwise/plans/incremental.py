@@ -9,13 +9,14 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipwise.operators import merging, statistics
+from clipwise.operators import statistics
 from clipwise.plans.datasets import STATISTICS_FILE, write_statistics
 from clipwise.session import in_parallel
 from clipwise.sources.deliveries import as_deliveries
 from clipwise.sources.raw import RawData
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
+from clipwise.sources.upserts import BUCKET, add_totals, apply_arrivals, start_from, with_bucket
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +65,9 @@ def merge_catalog(videos: DataFrame, arrivals: DataFrame, catalog_dir: str) -> S
     """Merge new and changed videos into the stored catalog. The first run starts it from ``videos``."""
     store = Store(videos.sparkSession, catalog_dir)
     if "videos" not in store:
-        store.replace("videos", merging.before_arrivals(videos))
+        start_from(store, "videos", videos, "video_id")
         store.commit()
-    store.upsert("videos", merging.newer_rows(store.read("videos"), arrivals, "video_id"), ["video_id"])
+    apply_arrivals(store, "videos", arrivals, "video_id")
     return store.commit()
 
 
@@ -80,9 +81,8 @@ def merge_video_statistics(interactions: DataFrame, statistics_dir: str) -> Stor
 
     fresh = interactions.where(F.col("chunk_no").isin(chunks) & F.isnotnull("video_id"))
     totals = fresh.groupBy("video_id").agg(*statistics.video_totals(), F.max("chunk_no").alias("last_chunk_no"))
-    if "video_statistics" in store:
-        totals = merging.merged_totals(store.read("video_statistics"), totals, ["video_id"], highest=["last_chunk_no"])
-    store.upsert("video_statistics", totals.withColumns(statistics.video_rates()), ["video_id"])
+    totals, key = with_bucket(store, totals, "video_id"), ["video_id", BUCKET]
+    add_totals(store, "video_statistics", totals, key, statistics.video_rates(), highest=["last_chunk_no"])
     return store.commit(merged_chunks=sorted(merged + chunks))
 
 

@@ -17,30 +17,21 @@ from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clipwise.session import estimated_bytes, local_frame
+from clipwise.session import local_frame
 from clipwise.sources import files
 
 _WRITE = "write"
-_DELETED = "_deleted"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# To keep reads cheap, this many upserts are folded into one. The whole table is only rewritten once they have
-# grown to this share of it.
-MAX_PENDING_UPSERTS = 24
-REWRITE_SHARE = 0.25
-
 
 @dataclass
 class _Table:
     schema: dict
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
 
     def folders_of(self, partitions: Iterable[Any]) -> list[str]:
         leaves = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
@@ -58,7 +49,6 @@ class Store:
         self.notes: dict[str, Any] = newest.get("notes", {})
         self._texts: dict[str, str] = newest.get("texts", {})
         self._tables = {name: _Table(**table) for name, table in newest.get("tables", {}).items()}
-        self._write_numbers = count()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables or name in self._texts
@@ -69,10 +59,6 @@ class Store:
             raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
         table = self._tables[name]
         rows = self._scan(name, table.folders if partitions is None else table.folders_of(partitions))
-        if table.upserts:
-            changed = self._scan(name, table.upserts).select(*table.key)
-            current = self._newest_upserts(name).where(F.isnull(_DELETED))
-            rows = rows.join(changed, table.key, "left_anti").unionByName(current)
         return rows.select(*StructType.fromJson(table.schema).names)
 
     def read_text(self, name: str) -> str:
@@ -102,33 +88,9 @@ class Store:
             table = self._tables.setdefault(name, _Table(rows.select(*kept).schema.jsonValue()))
             table.folders += [folder for folder in folders if folder.endswith(f"/table={name}")]
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> None:
-        """Take out the keys in ``delete``, then insert or replace ``rows``, one per non-null ``key``.
-
-        Only these changes are written; reads do the merging.
-        """
-        if name not in self:
-            self.replace(name, rows)
-            return
-        if delete is not None:
-            rows = rows.unionByName(delete.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        table = self._tables[name]
-        table.key = list(key)
-        table.upserts += self._write(name, rows, None)
-        if len(table.upserts) < MAX_PENDING_UPSERTS:
-            return
-        pending, settled = (estimated_bytes(self._scan(name, folders)) for folders in (table.upserts, table.folders))
-        if pending >= REWRITE_SHARE * settled:
-            self.compact(name)
-        else:
-            newest = self._newest_upserts(name).drop(_WRITE)
-            table.upserts = self._write(name, newest, None)
-
     def compact(self, name: str) -> None:
-        """Rewrite a table in one piece, folding in its upserts and small appends."""
-        table, rows = self._tables[name], self.read(name)
-        # In key order, Parquet can skip the row groups that a later read doesn't ask for.
-        self.replace(name, rows.sortWithinPartitions(*table.key) if table.key else rows, table.partition_by)
+        """Rewrite a table in one piece, which unites the small files of many appends."""
+        self.replace(name, self.read(name), self._tables[name].partition_by)
 
     def write_text(self, name: str, text: str) -> None:
         self._texts[name] = self._new_folder(name.partition(".")[0])
@@ -149,7 +111,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which may be removed once no job is using the store."""
-        used = [*self._texts.values(), *(f for table in self._tables.values() for f in table.folders + table.upserts)]
+        used = [*self._texts.values(), *(folder for table in self._tables.values() for folder in table.folders)]
         writes = {tuple(folder.split("/")[:2]) for folder in used}
         return [
             f"{self.folder}/{name}/{write}"
@@ -170,14 +132,8 @@ class Store:
         beyond = next(version for power in count() if is_missing(version := 2**power))
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-    def _newest_upserts(self, name: str) -> DataFrame:
-        table = self._tables[name]
-        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_WRITE), F.asc_nulls_first(_DELETED)))
-        return self._scan(name, table.upserts).withColumn("_age", age).where("_age = 1").drop("_age")
-
     def _new_folder(self, name: str) -> str:
-        # Names sort in the order of writing, which is how reads find the newest upsert of a key.
-        return f"{name}/{_WRITE}=v{self.version + 1:010d}-{next(self._write_numbers):06d}-{uuid.uuid4().hex[:12]}"
+        return f"{name}/{_WRITE}=v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._new_folder(name)
@@ -187,11 +143,11 @@ class Store:
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
-        schema = StructType.fromJson(table.schema).add(_DELETED, "boolean").add(_WRITE, "string")
+        schema = StructType.fromJson(table.schema).add(_WRITE, "string")
         if not folders:
             return local_frame(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema)
-        if table.partition_by or table.upserts:
+        if table.partition_by:
             reader = reader.option("basePath", f"{self.folder}/{name}")
         return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
 

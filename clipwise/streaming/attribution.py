@@ -12,8 +12,9 @@ from clipwise.operators.attribution import attribution_rates, newly_credited
 from clipwise.session import in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
+from clipwise.sources.upserts import add_totals, partitions_in
 from clipwise.streaming.runner import replay, start
-from clipwise.streaming.state import DAY, add_totals, append_by_day, days_in, with_day
+from clipwise.streaming.state import DAY, append_by_day, with_day
 
 
 def attribute_views(
@@ -29,7 +30,7 @@ def attribute_views(
         lists = with_day(batch.where("list IS NOT NULL").select("list.*"), "served_at")
         views = with_day(batch.select("view.*").dropna(subset=["user_id", "video_id"]), "event_time")
         own_days = lists.select(DAY).union(views.select(DAY)).distinct()
-        days = days_in(own_days.selectExpr(f"explode(array({DAY} - 1, {DAY}, {DAY} + 1)) AS {DAY}"))
+        days = partitions_in(own_days.selectExpr(f"explode(array({DAY} - 1, {DAY}, {DAY} + 1)) AS {DAY}"), DAY)
         earlier_lists = store.read("lists", days) if "lists" in store else lists.limit(0)
         earlier_views = store.read("views", days) if "views" in store else views.limit(0)
 

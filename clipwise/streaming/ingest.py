@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwise.functions.times import minutes
-from clipwise.operators import merging
-from clipwise.operators.joins import lookup, not_in
+from clipwise.operators.joins import lookup
 from clipwise.operators.ranking import top_k
 from clipwise.sources.raw import RawData
-from clipwise.sources.store import Store, publish
-from clipwise.streaming.runner import replay, start
+from clipwise.sources.store import Store
+from clipwise.sources.upserts import apply_arrivals, start_from
+from clipwise.streaming.runner import replay, start, start_with_new_keys
 
 LATE_AFTER_MINUTES = 6 * 60
 
@@ -22,16 +22,14 @@ LATE_AFTER_MINUTES = 6 * 60
 def ingest_interactions(interactions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Append each interaction to ``interactions`` once, as first delivered. Chunks must arrive in ascending order.
 
-    A copy may come any time later and with other values, so ids are checked against the whole stored id column.
+    A copy may come any time later and with other values, so no id is ever forgotten.
     """
 
-    def append_new(batch: DataFrame, store: Store) -> None:
+    def append_new(batch: DataFrame, new_ids: DataFrame, store: Store) -> None:
         firsts = top_k(batch, ["interaction_id"], ["chunk_no"], 1).drop("rank_no")
-        if "interactions" in store:
-            firsts = not_in(firsts, store.read("interactions"), ["interaction_id"])
-        store.append("interactions", firsts)
+        store.append("interactions", firsts.join(new_ids, "interaction_id", "left_semi"))
 
-    return start(interactions, output_dir, append_new, every)
+    return start_with_new_keys(interactions, ["interaction_id"], output_dir, append_new, every)
 
 
 def divert_late_rows(
@@ -76,14 +74,11 @@ def lateness_by_chunk(store: Store) -> DataFrame:
 
 def upsert_profiles(raw_dir: str, arrivals: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``users`` current from profiles that arrive in any order. The first run copies the raw users."""
-    spark = arrivals.sparkSession
-    if "users" not in Store(spark, output_dir):
-        publish(merging.before_arrivals(RawData(spark, raw_dir)["users"]), output_dir, "users")
-
-    def upsert(batch: DataFrame, store: Store) -> None:
-        store.upsert("users", merging.newer_rows(store.read("users"), batch, "user_id"), ["user_id"])
-
-    return start(arrivals, output_dir, upsert, every)
+    first = Store(arrivals.sparkSession, output_dir)
+    if "users" not in first:
+        start_from(first, "users", RawData(first.spark, raw_dir)["users"], "user_id")
+        first.commit()
+    return start(arrivals, output_dir, lambda batch, store: apply_arrivals(store, "users", batch, "user_id"), every)
 
 
 def stream_interaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Streams that keep metrics current: by hour, by category, by user, trending videos and serving alerts.
 
-Windows grow only with the calendar, so Spark keeps their state, with no watermark. Totals per user or video grow
-with the data, so they live in the output table and a batch rewrites only the keys it touches.
+Totals live in the output tables, so no row is too late to count. A batch reads and rewrites only the days, or the
+buckets of users, that its rows fall in.
 """
 
 from __future__ import annotations
 
-import threading
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,71 +13,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwise.functions.encoding import NO_GROUP
-from clipwise.functions.signals import popularity, share_true
+from clipwise.functions.signals import popularity
 from clipwise.functions.times import hour_start
 from clipwise.operators import statistics
-from clipwise.operators.joins import not_in
-from clipwise.operators.merging import merged_totals
 from clipwise.operators.monitoring import MAX_ERROR_PERCENT, P99_TARGET_MS
 from clipwise.operators.ranking import top_k
-from clipwise.session import cached, configured, in_parallel
+from clipwise.session import cached, in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
-from clipwise.streaming.runner import replay, start
-from clipwise.streaming.state import DAY, add_totals, append_by_day, days_in, unseen, with_day
+from clipwise.sources.upserts import BUCKET, add_totals, with_bucket
+from clipwise.streaming.runner import replay, start, start_with_new_keys
+from clipwise.streaming.state import DAY, append_by_day, unseen, with_day
 
 FIRST_ERROR_STATUS = 500
 
-# Rows are summed per window before the shuffle, so the state stays small. Each partition of it costs a file per batch.
-STATE_PARTITIONS = 4
-_STARTING = threading.Lock()
+# Each mean of a window, with the column that it averages.
+_CATEGORY_MEANS = {"ctr": "liked", "skip_rate": "skipped"}
+_HOURLY_MEANS = {
+    "ctr": "liked",
+    "share_rate": "shared",
+    "skip_rate": "skipped",
+    "avg_watch_time": "watch_time",
+    "avg_watch_ratio": "watch_time_ratio",
+}
 
 
 def track_hourly_metrics(interactions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep views, click, share and skip rates and watch time of each clock hour in ``hours``."""
-    hours = interactions.groupBy(hour_start("event_time").alias("window_start")).agg(
-        F.count("*").alias("n_views"),
-        share_true("liked").alias("ctr"),
-        share_true("shared").alias("share_rate"),
-        share_true("skipped").alias("skip_rate"),
-        F.avg("watch_time").alias("avg_watch_time"),
-        F.avg("watch_time_ratio").alias("avg_watch_ratio"),
-    )
-    return _keep_windows(hours, "hours", ["window_start"], output_dir, every)
+    views = interactions.withColumn("window_start", hour_start("event_time"))
+    return _keep_windows(views, "hours", [], _HOURLY_MEANS, {}, output_dir, every)
 
 
 def track_category_metrics(interactions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each category's engagement over the hour from every quarter of an hour in ``windows``."""
-    category = F.coalesce("video_category", F.lit(NO_GROUP)).alias("video_category")
-    windows = interactions.groupBy(F.window("event_time", "1 hour", "15 minutes"), category).agg(
-        F.count("*").alias("n_views"),
-        share_true("liked").alias("ctr"),
-        share_true("skipped").alias("skip_rate"),
-        F.expr("coalesce(sum(watch_time), 0) AS total_watch_time"),
-    )
-    windows = windows.selectExpr("window.start AS window_start", "*").drop("window")
-    return _keep_windows(windows, "windows", ["window_start", "video_category"], output_dir, every)
+    views = interactions.select("*", F.window("event_time", "1 hour", "15 minutes")["start"].alias("window_start"))
+    views = views.fillna({"video_category": NO_GROUP, "watch_time": 0})
+    sums = {"total_watch_time": "watch_time"}
+    return _keep_windows(views, "windows", ["video_category"], _CATEGORY_MEANS, sums, output_dir, every)
 
 
 def track_user_statistics(interactions: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep each user's viewing statistics in ``user_statistics``. The table ``sessions`` makes their count exact."""
+    """Keep each user's viewing statistics in ``user_statistics``. A session counts in the batch that first has it."""
+
+    def update(batch: DataFrame, new_sessions: DataFrame, store: Store) -> None:
+        totals = (
+            batch.groupBy("user_id")
+            .agg(*statistics.user_totals(), F.max("event_time").alias("last_seen"))
+            .join(new_sessions.groupBy("user_id").agg(F.count("*").alias("num_sessions")), "user_id", "left")
+            .fillna({"num_sessions": 0})
+        )
+        totals, key = with_bucket(store, totals, "user_id"), ["user_id", BUCKET]
+        add_totals(store, "user_statistics", totals, key, statistics.user_rates(), highest=["last_seen"])
 
-    def update(batch: DataFrame, store: Store) -> None:
-        signed_in = batch.where("user_id IS NOT NULL")
-        sessions = signed_in.select("user_id", "session_id").dropna().distinct()
-        if "sessions" in store:
-            sessions = not_in(sessions, store.read("sessions"), sessions.columns)
-        with cached(sessions):
-            store.append("sessions", sessions)
-            totals = (
-                signed_in.groupBy("user_id")
-                .agg(*statistics.user_totals(), F.max("event_time").alias("last_seen"))
-                .join(sessions.groupBy("user_id").agg(F.count("*").alias("num_sessions")), "user_id", "left")
-                .fillna({"num_sessions": 0})
-            )
-            add_totals(store, "user_statistics", totals, ["user_id"], statistics.user_rates(), highest=["last_seen"])
-
-    return start(interactions, output_dir, update, every)
+    signed_in = interactions.where("user_id IS NOT NULL")
+    return start_with_new_keys(signed_in, ["user_id", "session_id"], output_dir, update, every)
 
 
 def track_trending_videos(
@@ -91,17 +79,14 @@ def track_trending_videos(
 
     def update(batch: DataFrame, store: Store) -> None:
         views = with_day(batch.where("video_id IS NOT NULL"), "event_time")
-        totals = views.groupBy(DAY, "video_id").agg(*statistics.video_totals())
-        touched = F.col(DAY).isin([F.expr(f"DATE '{day}'") for day in days_in(views)])
-        if "totals" in store:
-            totals = merged_totals(store.read("totals").where(touched), totals, [DAY, "video_id"])
-        store.upsert("totals", totals.withColumns(statistics.video_rates()), [DAY, "video_id"])
+        totals = views.groupBy("video_id", DAY).agg(*statistics.video_totals())
+        days = add_totals(store, "totals", totals, ["video_id", DAY], statistics.video_rates())
 
-        scored = store.read("totals").where(touched).withColumn("trend_score", popularity("total_views"))
+        scored = store.read("totals", days).withColumn("trend_score", popularity("total_views"))
         ranked = top_k(scored, [DAY], [F.desc("trend_score"), "video_id"], k).selectExpr(
             f"{DAY} AS event_day", "rank_no", "video_id", "total_views AS n_views", "engagement_rate", "trend_score"
         )
-        store.upsert("trending", ranked, ["event_day", "rank_no"])
+        store.replace_partitions("trending", ranked, "event_day", days)
 
     return start(interactions, output_dir, update, every)
 
@@ -128,27 +113,45 @@ def track_serving_alerts(served_lists: DataFrame, output_dir: str, every: str |
             }
             in_parallel(
                 store.spark,
-                partial(add_totals, store, "hours", counts, ["window_start"], alerts),
+                partial(add_totals, store, "hours", with_day(counts, "window_start"), ["window_start", DAY], alerts),
                 partial(append_by_day, store, "seen", fresh.select("list_id", DAY)),
             )
 
     return start(served_lists, output_dir, update, every)
 
 
-def _keep_windows(windows: DataFrame, name: str, key: list[str], output_dir: str, every: str | None) -> StreamingQuery:
-    """Upsert the windows that each batch changes. A query keeps the settings that it was started with."""
-    with _STARTING, configured(windows.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        return start(windows, output_dir, lambda changed, store: store.upsert(name, changed, key), every)
+def _keep_windows(
+    views: DataFrame,
+    name: str,
+    by: list[str],
+    means: dict[str, str],
+    sums: dict[str, str],
+    output_dir: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Keep the number of ``views``, some ``means`` and some ``sums`` for each ``window_start`` and value of ``by``."""
+    key = ["window_start", *by, DAY]
+    totals = [F.count("*").alias("n_views"), *(F.sum(column).alias(total) for total, column in sums.items())]
+    totals += [part for column in means.values() for part in statistics.mean_parts(column)]
+    derived = {mean: F.try_divide(f"{column}_sum", f"{column}_count") for mean, column in means.items()}
+
+    def update(batch: DataFrame, store: Store) -> None:
+        add_totals(store, name, batch.groupBy(*key).agg(*totals), key, derived)
+
+    needed = with_day(views, "window_start").select(*key, *means.values(), *sums.values())
+    return start(needed, output_dir, update, every)
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement in each clock hour."""
-    return replay(RawData(spark, data_dir), ["interactions"], track_hourly_metrics).read("hours")
+    hours = replay(RawData(spark, data_dir), ["interactions"], track_hourly_metrics).read("hours")
+    return hours.select("window_start", "n_views", *_HOURLY_MEANS)
 
 
 def stream_sliding_category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's engagement over one-hour windows that start every 15 minutes."""
-    return replay(RawData(spark, data_dir), ["interactions"], track_category_metrics).read("windows")
+    windows = replay(RawData(spark, data_dir), ["interactions"], track_category_metrics).read("windows")
+    return windows.select("window_start", "video_category", "n_views", *_CATEGORY_MEANS, "total_watch_time")
 
 
 def stream_user_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

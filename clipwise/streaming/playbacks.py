@@ -5,19 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwise.functions.encoding import activity_code
 from clipwise.functions.signals import labels
 from clipwise.functions.times import time_features
 from clipwise.operators.joins import lookup
-from clipwise.operators.sessions import activity_spans, has_user_and_time, merge_spans, within_reach
+from clipwise.operators.sessions import activity_spans, has_user_and_time, merge_spans
 from clipwise.operators.statistics import with_user_statistics, with_video_statistics
 from clipwise.plans.features import USER_FEATURES, VIDEO_FEATURES
 from clipwise.session import cached, in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
+from clipwise.sources.upserts import partitions_in
 from clipwise.streaming.runner import replay, start
 from clipwise.streaming.state import DAY, append_by_day, unseen, with_day
 
@@ -28,20 +30,16 @@ OF_VIDEO = ("engagement_rate", "duration")
 def track_sessions(playbacks: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each user's sessions, open ones included, in ``sessions``.
 
-    The stored sessions within reach of a batch are taken out, merged with it and put back, so sessions that a
-    late row unites leave nothing behind.
+    Sessions are stored by the day they start on. The days within reach of a batch are merged with it and written
+    again, so sessions that a late row unites leave nothing behind.
     """
 
     def update(batch: DataFrame, store: Store) -> None:
         timed = with_day(batch.where(has_user_and_time()).drop("video_id", "shared"), "played_at")
         with cached(unseen(store, "seen", timed, "playback_id")) as fresh:
-            spans, reached = activity_spans(fresh), None
-            if "sessions" in store:
-                reached = within_reach(store.read("sessions"), fresh)
-                spans = spans.unionByName(reached.select(*spans.columns))
             in_parallel(
                 store.spark,
-                partial(store.upsert, "sessions", merge_spans(spans), ["user_id", "session_start"], delete=reached),
+                partial(_merge_sessions, store, fresh),
                 partial(append_by_day, store, "seen", fresh.select("playback_id", DAY)),
             )
 
@@ -67,10 +65,25 @@ def enrich_playbacks(
     return start(playbacks, output_dir, append, every)
 
 
+def _merge_sessions(store: Store, playbacks: DataFrame) -> None:
+    """A session can last for days, so the table ``reach`` tells until when the sessions of each day go on."""
+    spans, days, untouched = activity_spans(playbacks), [], None
+    if "sessions" in store:
+        around = store.read("reach").selectExpr(DAY, f"explode(sequence(unix_date({DAY}) - 1, last + 1)) AS near")
+        reached = around.join(playbacks.selectExpr(f"unix_date({DAY}) AS near").distinct(), "near", "left_semi")
+        days = partitions_in(reached, DAY)
+        spans = spans.unionByName(store.read("sessions", days).select(*spans.columns))
+        untouched = store.read("reach").where(~F.col(DAY).cast("string").isin(days))
+    with cached(with_day(merge_spans(spans), "session_start")) as sessions:
+        store.replace_partitions("sessions", sessions.hint("rebalance", DAY), DAY, days)
+        reach = sessions.groupBy(DAY).agg(F.expr("max(unix_date(date(session_end))) AS last"))
+        store.replace("reach", (reach if untouched is None else reach.union(untouched)).repartition(1))
+
+
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every viewing session in the playback stream, with its length and engagement."""
     sessions = replay(RawData(spark, data_dir), ["playbacks"], track_sessions).read("sessions")
-    return sessions.drop("ratio_sum", "ratio_count")
+    return sessions.drop("ratio_sum", "ratio_count", DAY)
 
 
 def stream_feature_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipwise.session import in_parallel
+from clipwise.session import cached, configured, in_parallel, task_slots
 from clipwise.sources.deliveries import as_deliveries
 from clipwise.sources.raw import RawData
 from clipwise.sources.schemas import SCHEMAS
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
 
+# The session setting for the partitions of Spark's keyed state, by default one per task slot. A stream keeps the
+# number that it was first started with.
+STATE_PARTITIONS = "spark.clipwise.statePartitions"
+
+_FOREVER = f"{2**62}ms"
+_STARTING = threading.Lock()
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``folder``, oldest first, with the declared schema of ``table``."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    options = {"maxFileAge": "3650d"} | ({"maxFilesPerTrigger": max_files} if max_files else {})
+    options = {"maxFileAge": _FOREVER} | ({"maxFilesPerTrigger": max_files} if max_files else {})
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
 
 
@@ -50,6 +59,31 @@ def start(
     return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").start()
 
 
+def start_with_new_keys(
+    stream: DataFrame,
+    key: list[str],
+    output_dir: str,
+    apply_batch: Callable[[DataFrame, DataFrame, Store], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like ``start``, but after the rows ``apply_batch`` also gets the values of ``key`` that no earlier batch had.
+
+    Spark's keyed state remembers them, so a batch looks up its own keys and reads no history.
+    """
+    spark = stream.sparkSession
+    new_keys = stream.select(*key).dropna().dropDuplicates().withColumn("is_new", F.lit(True))
+
+    def apply_both(batch: DataFrame, store: Store) -> None:
+        with cached(batch):
+            # Spark saves the state only if the batch is read to its end.
+            batch.count()
+            apply_batch(batch.where("is_new IS NULL").drop("is_new"), batch.where("is_new").select(*key), store)
+
+    n_partitions = spark.conf.get(STATE_PARTITIONS, str(task_slots(spark)))
+    with _STARTING, configured(spark, "spark.sql.shuffle.partitions", n_partitions):
+        return start(stream.unionByName(new_keys, allowMissingColumns=True), output_dir, apply_both, every)
+
+
 def replay(data: RawData, tables: Sequence[str], job: Callable[..., StreamingQuery]) -> Store:
     """Backfill a streaming job from stored tables, and return its output.
 

@@ -1,19 +1,17 @@
-"""Stream state kept in tables: logs with a folder per day, and running totals.
+"""Stream state kept in tables with a folder per day.
 
 Spark's own state can only be bounded by a watermark, which drops late rows. A table has no such limit, and a batch
-still reads only the days that its rows fall on, and writes only the totals that it changes.
+still reads only the days that its rows fall on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from clipwise.functions.times import day_of
 from clipwise.operators.joins import not_in
-from clipwise.operators.merging import merged_totals
 from clipwise.sources.store import Store
+from clipwise.sources.upserts import partitions_in
 
 DAY = "day"
 
@@ -22,11 +20,6 @@ def with_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(DAY, day_of(time))
 
 
-def days_in(rows: DataFrame) -> list[str | None]:
-    """The distinct days of ``rows``, written as in the names of their folders."""
-    return [day for (day,) in rows.select(DAY).distinct().selectExpr(f"string({DAY})").collect()]
-
-
 def append_by_day(store: Store, name: str, rows: DataFrame) -> None:
     store.append(name, rows.hint("rebalance", DAY), partition_by=DAY)
 
@@ -34,18 +27,4 @@ def append_by_day(store: Store, name: str, rows: DataFrame) -> None:
 def unseen(store: Store, name: str, rows: DataFrame, id_column: str) -> DataFrame:
     """Each of ``rows`` once, unless the table ``name`` has its id. Repeats are exact copies, so share their day."""
     distinct = rows.distinct()
-    return not_in(distinct, store.read(name, days_in(rows)), [id_column]) if name in store else distinct
-
-
-def add_totals(
-    store: Store,
-    name: str,
-    totals: DataFrame,
-    key: list[str],
-    derived: dict[str, Column],
-    highest: Collection[str] = (),
-) -> None:
-    """Add a batch's ``totals`` to a stored table, and compute the ``derived`` columns of the rows that change."""
-    if name in store:
-        totals = merged_totals(store.read(name), totals, key, highest)
-    store.upsert(name, totals.withColumns(derived), key)
+    return not_in(distinct, store.read(name, partitions_in(rows, DAY)), [id_column]) if name in store else distinct

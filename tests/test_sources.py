@@ -10,14 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clipwise.plans import datasets
+from clipwise.plans import candidates, candidates_sql, datasets, features, features_sql
 from clipwise.session import local_frame
-from clipwise.sources import store as store_module
+from clipwise.sources import raw
 from clipwise.sources.deliveries import as_deliveries
 from clipwise.sources.raw import RawData, SchemaError
 from clipwise.sources.schemas import SCHEMAS
 from clipwise.sources.scratch import scratch_folder, shared_folder
 from clipwise.sources.store import Store, publish
+from clipwise.sources.upserts import BUCKET, add_totals, with_bucket
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import odd_rows, table, view, write_tables
 
@@ -64,10 +65,34 @@ def test_a_bad_file_is_refused_by_table_and_column(spark, tmp_path, broken, colu
         datasets.raw_dataset_load(spark, _write_parts(tmp_path / "among good ones", _users(), broken, _users()))
 
 
+@pytest.mark.parametrize(("odd_name", "few_footers"), [("a", 16), ("z", 0)])
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (candidates.popular_videos, candidates_sql.POPULAR_VIDEOS),
+        (features.feature_store_build, features_sql.TRAINING_SET_SUMMARY),
+    ],
+    ids=["popular", "features"],
+)
+def test_every_job_checks_every_file(spark, odd_dir, tmp_path, monkeypatch, query, sql, odd_name, few_footers):
+    monkeypatch.setattr(raw, "FOOTERS_WITHOUT_A_JOB", few_footers)
+    rows = odd_rows()
+    views, folder = table("interactions", rows.pop("interactions")), tmp_path / "interactions.parquet"
+    folder.mkdir()
+    pq.write_table(views[:900], folder / "m.parquet")
+    pq.write_table(views[900:].drop_columns("liked"), folder / f"{odd_name}.parquet")
+    with pytest.raises(SchemaError, match="column liked is missing"):
+        query(spark, write_tables(tmp_path, **rows))
+
+    in_nanos = views.schema.set(4, pa.field("event_time", pa.timestamp("ns")))
+    pq.write_table(views[900:].cast(in_nanos), folder / f"{odd_name}.parquet")
+    assert_same_rows(query(spark, str(tmp_path)).toArrow(), run_sql(odd_dir, sql))
+
+
 def test_nanoseconds_are_cut_to_microseconds_also_among_other_files(spark, tmp_path):
     in_nanos = _users(registration_date=pa.array([1_741_487_400_123_456_789, -1], pa.timestamp("ns")))
     in_micros = _users(registration_date=[datetime(2025, 1, 1), None])
-    users = RawData(spark, _write_parts(tmp_path, in_nanos, in_micros), check_every_file=True)["users"]
+    users = RawData(spark, _write_parts(tmp_path, in_nanos, in_micros))["users"]
     assert users.schema == SCHEMAS["users"]
     assert {row.registration_date for row in users.collect()} == {
         datetime(2025, 3, 9, 2, 30, 0, 123456),
@@ -86,7 +111,7 @@ def test_timestamps_of_96_bits_are_read_as_they_are(spark, tmp_path):
 def test_a_partition_folder_counts_as_a_column(spark, tmp_path):
     rows = table("interactions", [view(1, chunk_no=3), view(2, chunk_no=4)])
     pq.write_to_dataset(rows, tmp_path / "interactions.parquet", partition_cols=["chunk_no"])
-    assert_same_rows(RawData(spark, str(tmp_path), check_every_file=True)["interactions"].toArrow(), rows)
+    assert_same_rows(RawData(spark, str(tmp_path))["interactions"].toArrow(), rows)
 
 
 def test_publishing_again_replaces_the_dataset_and_its_statistics(spark, odd_dir, tmp_path):
@@ -115,6 +140,17 @@ def test_a_pandas_export_is_converted(spark, tmp_path):
     assert_same_rows(data["interactions"].toArrow(), expected)
     assert data["interest_categories"].count() == 20
     assert data["stop_words"].where("word = 'the'").count() == 1
+    imported = datasets.import_dataset(spark, str(tmp_path), data.folder)
+    assert_same_rows(imported.read("interactions").toArrow(), expected)
+
+
+def test_an_import_has_one_map_for_retrieval_and_a_wider_one_for_relevance(spark, tmp_path):
+    videos = [{"video_id": name, "category": name, "view_count": 4} for name in ("news", "entertainment")]
+    source = write_tables(tmp_path, users=[{"user_id": "u", "interests": ["news"]}], videos=videos, interactions=[])
+    store = datasets.import_dataset(spark, source, f"{tmp_path}/raw")
+    for weights in (store.read("relevance_weights"), candidates.relevance_weights(spark, store.folder)):
+        assert weights.where("interest = 'news'").collect() == [("news", "news", 1.0)]
+    assert [row.video_id for row in candidates.content_candidates(spark, store.folder).collect()] == ["entertainment"]
 
 
 def test_writes_are_invisible_until_committed(spark, tmp_path):
@@ -143,18 +179,14 @@ def test_the_later_of_two_racing_commits_fails(spark, tmp_path):
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["rewritten", "folded"])
-def test_the_newest_upsert_or_deletion_wins(spark, tmp_path, monkeypatch, rewrite_share):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", rewrite_share)
-    expected, store = {}, Store(spark, str(tmp_path))
-    for step in range(7):
-        changes, deleted = {0: f"step {step}", step + 1: None}, {0: None, step // 2: None}
-        store.upsert("pairs", _pairs(spark, *changes.items()), ["id"], delete=_pairs(spark, *deleted.items()))
-        expected = {key: value for key, value in expected.items() if key not in deleted} | changes
-        if step % 3 == 2:
-            store = Store(spark, store.commit().folder)
-        assert sorted(store.read("pairs").collect()) == sorted(expected.items())
+def test_totals_rewrite_only_the_buckets_that_they_touch(spark, tmp_path):
+    store, files = Store(spark, str(tmp_path)), []
+    for n_keys in (200, 1):
+        totals = with_bucket(store, spark.range(n_keys).withColumn("n", F.lit(1)), "id")
+        add_totals(store, "totals", totals, ["id", BUCKET], {"twice": 2 * F.col("n")})
+        files.append(set(store.read("totals").inputFiles()))
+    assert dict(store.read("totals").select("id", "twice").collect()) == dict.fromkeys(range(200), 2) | {0: 4}
+    assert len(files[0]) == len(files[1]) == 16 and len(files[1] - files[0]) == 1
 
 
 def test_partitions_are_read_and_replaced_alone(spark, tmp_path):
