@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clipwise.operators.engagement_model import OBJECTIVES
 from clipwise.operators.evaluation import prediction_quality
 from clipwise.plans import candidates, datasets, features, incremental, models, online, ranker, reports, similarity
+from clipwise.plans.recommendations import RANKING_WEIGHTS, evaluate_ranker, recommend
 from clipwise.queries import all_queries
 from clipwise.session import build_session
 from clipwise.settings import INDEX_KINDS, LIST_SIZE, STRATEGY_WEIGHTS, Settings
@@ -49,6 +50,11 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     _show(datasets.publish_dataset(spark, args.source, args.raw, args.from_pandas).read("statistics"))
 
 
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Import users, videos and interactions, and supply the interest maps and stop words that they lack."""
+    datasets.import_dataset(spark, args.source, args.raw)
+
+
 def _append(spark: SparkSession, args: Arguments) -> None:
     """Append the chunks that the stored tables lack."""
     store = incremental.append_chunks(spark, args.source, args.output, args.max_chunks, args.reset)
@@ -90,6 +96,11 @@ def _arrival_features(spark: SparkSession, args: Arguments) -> None:
     features.write_arrival_features(spark, args.raw, args.features, args.output)
 
 
+def _watch_histories(spark: SparkSession, args: Arguments) -> None:
+    """Write the history and session vectors of every view."""
+    features.write_watch_histories(spark, args.raw, args.output, _settings(args).features.video_dim)
+
+
 def _index(spark: SparkSession, args: Arguments) -> None:
     """Build the retrieval index from saved features."""
     candidates.build_retrieval_index(spark, args.features, args.index, _settings(args))
@@ -151,6 +162,18 @@ def _train_ranker(spark: SparkSession, args: Arguments) -> None:
     ranker.train_ranker(spark, args.features, args.model, _settings(args).ranker, args.max_epochs)
 
 
+def _recommend(spark: SparkSession, args: Arguments) -> None:
+    """Retrieve candidates for the table of requests, and order them with a saved transformer ranker."""
+    requests = RawData(spark, args.raw)["candidate_requests"]
+    recommend(requests, args.raw, args.model, args.output, args.ranking_weights, _settings(args).retrieval)
+
+
+def _evaluate_ranker(spark: SparkSession, args: Arguments) -> None:
+    """Judge a saved transformer ranker on the validation sessions, and show it beside earlier runs."""
+    store = evaluate_ranker(spark, args.raw, args.model, args.output, args.run_name, args.ranking_weights)
+    _show(store.read("summaries").orderBy("k", "run_name"))
+
+
 def _assign(spark: SparkSession, args: Arguments) -> None:
     """Assign every user to an arm of each experiment."""
     reports.write_assignments(spark, args.raw, args.output, args.experiments, args.treatment_share)
@@ -223,8 +246,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_publish, "source raw").add_argument("--from-pandas", action="store_true", help="convert a pandas export")
     command(_append, "source output", "--max-chunks").add_argument("--reset", action="store_true", help="start anew")
-    for simple in (_quarantine, _sessionize, _merge_catalog, _merge_statistics):
+    for simple in (_quarantine, _sessionize, _merge_catalog, _merge_statistics, _watch_histories):
         command(simple, "raw output")
+    command(_import, "source raw")
 
     building = command(_features, "raw features", "--user-dim --video-dim --context-dim")
     building.add_argument("--validation-share", type=float)
@@ -249,6 +273,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_train_factors, "raw output")
     command(_rank, "raw model output")
     command(_train_ranker, "features model", "--max-epochs")
+    recommending, judging = command(_recommend, "raw model output"), command(_evaluate_ranker, "raw model output")
+    judging.add_argument("run_name")
+    for options in (recommending, judging):
+        options.add_argument("--ranking-weights", type=float, nargs=2, default=RANKING_WEIGHTS, help="click, diversity")
     assigning = command(_assign, "raw output")
     assigning.add_argument("experiments", nargs="+")
     assigning.add_argument("--treatment-share", type=float, default=0.5)

@@ -154,3 +154,8 @@ everyone AS (
     _fusion("everyone", 100),
     "SELECT request_id AS user_id, video_id, rank_no, score FROM fused",
 )
+
+# The hybrid lists when nothing after the training period is known: that period stands in for the interactions.
+HYBRID_LISTS_OF_TRAINING_PERIOD = HYBRID_LISTS.replace(
+    SPLIT, SPLIT.replace("FROM interactions", "FROM main.interactions") + ", interactions AS (FROM train)"
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import Any
 
@@ -11,10 +12,15 @@ from clipwise.functions.arrays import in_rank_order
 from clipwise.plans.candidates import write_default_lists
 from clipwise.plans.features import USER_FEATURES, VIDEO_FEATURES, build_features
 from clipwise.session import in_parallel
-from clipwise.sources.key_value import as_records, send_records
+from clipwise.sources.key_value import as_records, redis_at, send_records
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store, publish
 
+log = logging.getLogger(__name__)
+
+# The session setting that names the Redis server to load.
+STORE_URL = "spark.clipwise.onlineStoreUrl"
+
 
 def lists_per_user(candidates: DataFrame) -> DataFrame:
     """Ranked candidate rows as one (user_id, video_ids, scores) per user."""
@@ -25,8 +31,9 @@ def lists_per_user(candidates: DataFrame) -> DataFrame:
 def export_online(
     feature_dir: str, lists: DataFrame, export_dir: str, connect: Callable[[], Any] | None = None
 ) -> DataFrame:
-    """Write a record per user, per video and per candidate list as ``records``, and send them if ``connect`` is given.
+    """Write a record per user, per video and per candidate list as ``records``, and send them.
 
+    They go through ``connect``, or else to the server that the session setting ``STORE_URL`` names, if any.
     ``lists`` have (user_id, video_ids, scores). Records expire after an hour, and the written table lets them be
     sent again without computing anything.
     """
@@ -34,13 +41,16 @@ def export_online(
     users = as_records(saved.read(USER_FEATURES).drop("initial_embedding"), "user", "user_id")
     videos = as_records(saved.read(VIDEO_FEATURES).drop("video_embedding"), "video", "video_id")
     records = publish(users.union(videos).union(as_records(lists, "candidates", "user_id")), export_dir, "records")
-    if connect:
-        send_records(records, connect)
+    url = lists.sparkSession.conf.get(STORE_URL, None)
+    if connect or url:
+        log.info("sent %d records to the online store", send_records(records, connect or redis_at(url)))
+    else:
+        log.warning("no record was sent, because %s isn't set; they are in %s", STORE_URL, export_dir)
     return records
 
 
 def online_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The online store's records of all features and default lists, written and ready to send."""
+    """The online store's records of all features and default lists, written, and sent if a server is named."""
     saved, lists = in_parallel(
         spark,
         lambda: build_features(spark, data_dir, scratch_folder(spark, "features"), training_sets=False),

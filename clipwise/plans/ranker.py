@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwise.functions.transformer import Weights
-from clipwise.operators.neural_ranker import Ranker
+from clipwise.operators.neural_ranker import Ranker, TrainingState
 from clipwise.operators.split import TRAIN, VAL
 from clipwise.plans.features import build_features, saved_settings
 from clipwise.session import cached
@@ -20,8 +20,25 @@ from clipwise.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# All four layers and eight heads, narrow and brief enough to train on processors without an accelerator.
-COMPACT = RankerSettings(hidden_dim=64, epochs=5, patience=2)
+
+@dataclass(frozen=True)
+class SavedRanker:
+    """A trained ranker with its best weights, and the features and fitted state that it was trained with."""
+
+    ranker: Ranker
+    weights: Weights
+    features: Store
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> SavedRanker:
+        store = Store(spark, model_dir)
+        best = _load_rows(store, "best")[0]
+        (feature_dir, version), settings = store.notes["trial"]["features"], store.notes["trial"]["ranker"]
+        features = Store(spark, feature_dir)
+        if features.version != version:
+            raise ValueError(f"the features in {feature_dir} were built again after {model_dir} was trained")
+        ranker = Ranker(saved_settings(features), RankerSettings(**settings))
+        return cls(ranker, ranker.matrices(best), features)
 
 
 def train_ranker(
@@ -29,7 +46,7 @@ def train_ranker(
 ) -> Store:
     """Train until the validation loss stops falling, for at most ``max_epochs`` in this run.
 
-    Each epoch commits the weights as ``latest``, as ``best`` if they are, and its loss to the note ``losses``.
+    Each epoch commits the whole state as ``latest``, the weights as ``best`` if they are, and its loss to ``losses``.
     A later run on the same features with the same settings goes on from there. When training has ended,
     ``validation_scores`` holds the best weights' scores for each distinct validation row.
     """
@@ -42,33 +59,37 @@ def train_ranker(
 
     ranker = Ranker(saved_settings(sets), settings)
     losses = store.notes.get("losses", [])
-    weights = load_weights(store, "latest") if losses else ranker.initial_weights()
+    state = TrainingState(_load_rows(store, "latest"), store.notes["n_steps"]) if losses else ranker.initial_state()
     last_epoch = settings.epochs if max_epochs is None else len(losses) + max_epochs
     with cached(ranker.examples(sets.read(TRAIN))) as train, cached(ranker.examples(sets.read(VAL))) as val:
         while not _finished(losses, settings):
             if len(losses) >= last_epoch:
                 return store
-            weights = ranker.train_epoch(train, weights, len(losses))
-            losses.append(ranker.loss(val, weights))
-            _save_weights(store, "latest", weights)
+            state = ranker.train_epoch(train, state, len(losses))
+            losses.append(ranker.loss(val, ranker.matrices(state.values[0])))
+            _save_rows(store, "latest", state.values)
             if losses[-1] < min(losses[:-1], default=np.inf):
-                _save_weights(store, "best", weights)
-            store.commit(trial=trial, losses=losses)
+                _save_rows(store, "best", state.values[:1])
+            store.commit(trial=trial, losses=losses, n_steps=state.n_steps)
             log.info("epoch %d: validation loss %.5f", len(losses), losses[-1])
 
-        scores = ranker.score(val, load_weights(store, "best")).drop("label_diversity")
-        store.replace("validation_scores", scores.dropDuplicates(["interaction_id", "chunk_no"]))
+        store.replace("validation_scores", ranker.score(val, ranker.matrices(_load_rows(store, "best")[0])))
     return store.commit()
 
 
-def load_weights(store: Store, name: str) -> Weights:
-    matrices = store.read(name).collect()
-    return {row.name: np.frombuffer(row.floats, np.float32).reshape(row.shape) for row in matrices}
+def train_default_ranker(spark: SparkSession, raw_dir: str) -> Store:
+    """Build features that hold no validation outcome, and train the ranker on them with the default settings."""
+    sets = build_features(spark, raw_dir, scratch_folder(spark, "features"), FeatureSettings(hide_outcomes=True))
+    return train_ranker(spark, sets.folder, scratch_folder(spark, "ranker"), RankerSettings())
+
+
+def _load_rows(store: Store, name: str) -> np.ndarray:
+    return np.stack([np.frombuffer(row.floats, np.float32) for row in sorted(store.read(name).collect())])
 
 
-def _save_weights(store: Store, name: str, weights: Weights) -> None:
-    rows = [{"name": key, "shape": matrix.shape, "floats": matrix.tobytes()} for key, matrix in weights.items()]
-    store.replace(name, store.spark.createDataFrame(pa.Table.from_pylist(rows)))
+def _save_rows(store: Store, name: str, values: np.ndarray) -> None:
+    rows = pa.table({"row": range(len(values)), "floats": [row.tobytes() for row in values]})
+    store.replace(name, store.spark.createDataFrame(rows))
 
 
 def _finished(losses: list[float], settings: RankerSettings) -> bool:
@@ -77,6 +98,5 @@ def _finished(losses: list[float], settings: RankerSettings) -> bool:
 
 
 def multi_task_ranker_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a compact ranker, and return its click and diversity scores for each view of the validation period."""
-    sets = build_features(spark, data_dir, scratch_folder(spark, "features"), FeatureSettings(hide_outcomes=True))
-    return train_ranker(spark, sets.folder, scratch_folder(spark, "ranker"), COMPACT).read("validation_scores")
+    """Train the ranker, and return its click and diversity scores for each view of the validation period."""
+    return train_default_ranker(spark, data_dir).read("validation_scores").drop("label_diversity")

@@ -16,12 +16,14 @@ from clipwise.plans import (
     models,
     online,
     ranker,
+    recommendations,
     reports,
     similarity,
 )
 from clipwise.streaming import attribution, ingest, metrics, playbacks, search
 
-_BATCH = (datasets, incremental, features, similarity, candidates, evaluation, reports, models, ranker, online)
+_BATCH = (datasets, incremental, features, similarity, candidates, evaluation, reports)
+_MODELS = (models, ranker, recommendations, online)
 _STREAMING = (ingest, metrics, playbacks, attribution, search)
 
 
@@ -29,7 +31,7 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of ``(spark, data_dir)`` among the jobs."""
     return {
         name: function
-        for module in _BATCH + _STREAMING
+        for module in _BATCH + _MODELS + _STREAMING
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

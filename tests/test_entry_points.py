@@ -53,6 +53,7 @@ def test_refreshed_lists_become_online_records_by_command(spark, odd_dir, tmp_pa
     ("command", "written"),
     [
         ("append {raw} {out} --max-chunks 1 --reset", "user_arrivals"),
+        ("import {raw} {out}", "relevance_categories"),
         ("quarantine {raw} {out}", "quarantined"),
         ("sessionize {raw} {out}", "views"),
         ("merge-catalog {raw} {out}", "videos"),
@@ -92,7 +93,7 @@ def test_a_stream_goes_on_after_its_tables_were_compacted(spark, tmp_path):
     assert Store(spark, f"{tmp_path}/output").read("hours").select("n_requests").collect() == [(3,)]
 
 
-def test_every_record_reaches_the_online_store_with_its_expiry(spark, odd_dir, tmp_path):
+def test_every_record_reaches_the_online_store_with_its_expiry(spark, odd_dir, tmp_path, monkeypatch):
     class Client:
         """Stands in for a key-value server by writing each pipeline to a file."""
 
@@ -109,9 +110,14 @@ def test_every_record_reaches_the_online_store_with_its_expiry(spark, odd_dir, t
         def close(self):
             pass
 
-    n_sent = send_records(online.online_store_export(spark, odd_dir), Client, max_connections=3)
+    monkeypatch.setattr(online, "redis_at", {"redis://made-up": Client}.get)
+    spark.conf.set(online.STORE_URL, "redis://made-up")
+    try:
+        records = online.online_store_export(spark, odd_dir)
+    finally:
+        spark.conf.unset(online.STORE_URL)
     stored = {key: call for path in tmp_path.iterdir() for key, call in json.loads(path.read_text()).items()}
-    assert n_sent == len(stored) == 40 + 110 + 40
+    assert send_records(records, Client, max_connections=3) == len(stored) == 40 + 110 + 40
     assert {expiry for _, expiry in stored.values()} == {3600}
     assert len(stored["user:u0"][0]["user_embedding"]) == 128
     assert len(stored["video:v0"][0]["video_embedding_processed"]) == 768

@@ -23,6 +23,7 @@ QUERIES = all_queries()
 STATEMENTS = {
     "raw_dataset_load": datasets_sql.MISSING_VALUES,
     "raw_dataset_publish": datasets_sql.DATASET_STATISTICS,
+    "dataset_import": datasets_sql.INTEREST_REACH,
     "interaction_quarantine": datasets_sql.QUARANTINED_INTERACTIONS,
     "playbacks_to_interactions": datasets_sql.PLAYBACKS_WITH_SESSIONS,
     "temporal_split": datasets_sql.TEMPORAL_SPLIT,
@@ -87,6 +88,7 @@ STATEMENTS = {
 ROWS_WITHOUT_INPUT = {
     "raw_dataset_load": 29,
     "raw_dataset_publish": 1,
+    "dataset_import": 25,
     "temporal_split_approx": 1,
     "fitted_state_export": 28,
     "index_recall_sweep": 6,
