@@ -36,6 +36,7 @@ def odd_model(spark, odd_sets, tmp_path_factory):
 def test_the_default_ranker_learns_clicks_and_variety_and_orders_later_sessions(spark, sample_dir, tmp_path):
     model = ranker.train_default_ranker(spark, sample_dir)
     assert model.notes["trial"]["ranker"]["n_shards"] >= 4
+    assert model.notes["losses"][-1] < model.notes["losses"][0]
     scored = model.read("validation_scores").toPandas()
     assert len(scored) == len(after_split(sample_dir, "SELECT DISTINCT interaction_id, chunk_no FROM val"))
     clicks, varied = scored.dropna(subset="label_ctr"), scored.dropna(subset="label_diversity")
@@ -65,10 +66,16 @@ def test_training_resumed_with_other_tasks_equals_unbroken_training(spark, odd_s
     ):
         resumed = ranker.train_ranker(spark, odd_sets, paused.folder, TINY_RANKER)
     assert resumed.notes["losses"] == pytest.approx(odd_model.notes["losses"])
-    assert resumed.notes["losses"][-1] < resumed.notes["losses"][0]
     assert_same_rows(resumed.read("latest").toArrow(), odd_model.read("latest").toArrow())
 
 
+def test_training_lowers_the_loss_on_its_own_rows_even_if_their_labels_are_random(spark, odd_model):
+    saved = ranker.SavedRanker.load(spark, odd_model.folder)
+    network, untrained = saved.ranker, saved.ranker.matrices(saved.ranker.initial_state().values[0])
+    examples = network.examples(saved.features.read("train"))
+    assert network.loss(examples, saved.weights) < network.loss(examples, untrained)
+
+
 def test_training_stops_early_when_the_loss_stalls(spark, odd_sets, tmp_path):
     stalled = replace(TINY_RANKER, learning_rate=0.0, epochs=50, patience=2)
     assert len(ranker.train_ranker(spark, odd_sets, str(tmp_path), stalled).notes["losses"]) == 3
