@@ -49,7 +49,7 @@ def cut_into_pieces(
     return ids_and_texts(docs).mapInArrow(cut, PIECES)
 
 
-def pack(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 20_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 4000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, replacing such columns.
 
     A full piece is a sequence of its own and isn't shuffled. The others are dealt by hash into shards of about
