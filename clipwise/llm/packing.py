@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipwise.llm.texts import Texts, ids_and_texts, in_groups, offsets_of, owners, ranges
+from clipwise.llm.texts import Texts, ids_and_texts, in_groups, materialize_in_small_batches, offsets_of, owners, ranges
 from clipwise.llm.tokens import ID_TYPE, BytePairEncoder, vocabulary_path
 from clipwise.operators.joins import before_fan_out
-from clipwise.sources.scratch import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -57,7 +56,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 4000) -> D
     so drop the ids first if only the plan is wanted. Repeated rows each get their own place, and an empty table gives
     no rows. A length that is null, below 1 or above ``capacity`` is an error.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = materialize_in_small_batches(pieces.drop("sequence_id", "offset"))
     is_full = F.col("length").eqNullSafe(capacity)
     n_shards = pieces.where(~is_full).count() // shard_pieces + 1
 

@@ -87,7 +87,7 @@ class PieceModel(ChunkEncoder):
     """A unigram or BPE model file. The library only reads its vocabulary and normalises text."""
 
     def __init__(self, file: bytes):
-        super().__init__()
+        super().__init__(max_known_chunks=600_000)
         self._library = library = SentencePieceProcessor(model_proto=file)
         kind = dict(_fields(dict(_fields(file)).get(_TRAINER, b""))).get(_TYPE, _UNIGRAM)
         types = [dict(_fields(value)).get(_TYPE, _NORMAL) for number, value in _fields(file) if number == _PIECE]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.llm.components import LINKS, stars, with_component_ids
-from clipwise.llm.texts import ids_and_texts, in_groups, offsets_of, owners
+from clipwise.llm.texts import ids_and_texts, in_groups, materialize_in_small_batches, offsets_of, owners
 from clipwise.operators.joins import KEY_BYTES, lookup, sized_for_join
 from clipwise.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     member has one), other columns are ignored, and an empty table gives no rows. ``max_bucket``, the most fingerprints
     that are compared among themselves, changes only the plan.
     """
-    rows = materialize(fingerprints(docs, shingle_words))
+    rows = materialize_in_small_batches(fingerprints(docs, shingle_words))
     edges = spanning_links(rows.select("fingerprint").distinct(), max_distance, max_bucket)
     return with_component_ids(rows, "fingerprint", "doc_id", edges)
 

@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipwise.session import configured
+from clipwise.sources.scratch import materialize
+
 # Texts are worked on in groups of about this size, which keeps a task's arrays small. No text is ever cut.
 GROUP_BYTES = 1 << 20
 
@@ -107,6 +110,12 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), as_text(F.col("text")))
 
 
+def materialize_in_small_batches(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now. Spark's default batch of 64 MB would be held several times over by each task."""
+    with configured(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * GROUP_BYTES)):
+        return materialize(rows)
+
+
 def in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """The rows of ``batches`` in small groups, each with the content of its column ``text``."""
     for batch in batches:

@@ -19,8 +19,7 @@ from clipwise.llm.texts import LOWER_CASE, UPPER_CASE, WHITESPACE, Texts, offset
 
 ID_TYPE = np.dtype("<u4")
 
-# Together these keep what a worker remembers near 100 MB.
-MAX_KNOWN_CHUNKS = 600_000
+# Longer chunks are not remembered, so each known one takes about 170 bytes.
 _MAX_KNOWN_BYTES = 32
 
 # The first bytes of U+00C0 to U+07FF in UTF-8. None of these characters is white space.
@@ -37,7 +36,8 @@ def vocabulary_path(path: str | None, default_name: str) -> str:
 class ChunkEncoder(ABC):
     """Cuts texts where that can't change their tokens, and remembers the ids of the chunks between the cuts."""
 
-    def __init__(self) -> None:
+    def __init__(self, max_known_chunks: int):
+        self.max_known_chunks = max_known_chunks
         self._known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -78,7 +78,7 @@ class ChunkEncoder(ABC):
             encoded[number] = ids
             if len(chunks[number]) <= _MAX_KNOWN_BYTES:
                 known[chunks[number]] = ids
-        if len(known) > MAX_KNOWN_CHUNKS:
+        if len(known) > self.max_known_chunks:
             # The chunks that were met last are the rarest.
             for _ in range(len(known) // 4):
                 known.popitem()
@@ -92,7 +92,7 @@ class BytePairEncoder(ChunkEncoder):
     """
 
     def __init__(self, file: bytes):
-        super().__init__()
+        super().__init__(max_known_chunks=300_000)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         spec = json.loads(file)
         split, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]

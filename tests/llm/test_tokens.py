@@ -43,7 +43,7 @@ def test_cutting_into_chunks_changes_no_id(library, encoder, texts):
 
 
 def test_forgetting_chunks_changes_no_id(library, encoder, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_KNOWN_CHUNKS", 10)
+    monkeypatch.setattr(encoder, "max_known_chunks", 10)
     assert all(encoded(encoder, [prose(seed)]) == [library.encode(prose(seed)).ids] for seed in range(40))
 
 
