@@ -29,8 +29,8 @@ SEED_WORDS = {
     "threat": ("kill", "murder", "shoot", "stab", "strangle"),
 }
 
-# A word's first bytes are a term too, which stands in for its stem.
-STEM_BYTES = 6
+# A word's first bytes are terms too. They stand in for its stem, whose length differs between words and languages.
+STEM_BYTES = (4, 5, 6, 7)
 
 _ROW_BYTES = 64
 _BINS_PER_HALVING = 64
@@ -55,7 +55,7 @@ class ChainSettings:
     n_folds: int = 4
     max_terms: int = 4096
     min_examples: int = 2
-    min_lift: float = 12.0
+    min_lift: float = 6.0
     ridge: float = 0.05
 
 
@@ -109,8 +109,9 @@ def categorised(docs: DataFrame, labels: DataFrame, seed_words: Mapping[str, Seq
     """Examples for a chain from ``labels`` that only say whether a ``doc_id`` is ``toxic``.
 
     A toxic text is in each category of which it holds a seed word. The last column, ``toxic``, also takes in the rest.
+    Repeated labels count once, so an id that both tables repeat doesn't multiply its rows.
     """
-    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int"))
+    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int")).distinct()
     examples = tx.ids_and_texts(docs).join(sized_for_join(known), "doc_id")
     patterns = {name: rf"(?iu)\b(?:{'|'.join(map(re.escape, words))})\b" for name, words in seed_words.items()}
     flags = {name: (F.col("toxic") == 1) & F.col("text").rlike(pattern) for name, pattern in patterns.items()}
@@ -185,9 +186,9 @@ def _term_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
     """Group by group: the 32-bit hash of a word or stem, a row that holds it, and how often it does."""
     for rows in tx.group_slices(column):
         words = tx.Texts.of(pc.utf8_lower(column[rows])).words(tx.ALPHANUMERIC)
-        row, is_long = (words.owners() + rows.start).astype(np.uint64), words.stops - words.starts > STEM_BYTES
-        hashes = np.concatenate([words.hashes(), ~words.hashes(STEM_BYTES)[is_long]])
-        cells, counts = np.unique(hashes << 32 | np.concatenate([row, row[is_long]]), return_counts=True)
+        row, lengths = (words.owners() + rows.start).astype(np.uint64), words.stops - words.starts
+        stems = ((~words.hashes(size) << 32 | row)[lengths > size] for size in STEM_BYTES)
+        cells, counts = np.unique(np.concatenate([words.hashes() << 32 | row, *stems]), return_counts=True)
         yield (cells >> 32).astype(np.uint32), cells.astype(np.int32), counts
 
 

@@ -67,7 +67,7 @@ def test_archived_pages_equal_their_sql(spark, sample_dir, tmp_path, without_bro
     [
         (queries.quality_scores, "predicted", "quality", 0.99, 0.05),
         (queries.quality_verdicts, "kept", "quality", 0.85, 0.05),
-        (queries.toxicity_scores, "toxic", "toxic", 0.85, 0.01),
+        (queries.toxicity_scores, "toxic", "toxic", 0.92, 0.01),
     ],
 )
 def test_verdicts_agree_with_held_out_labels(spark, large_dir, query, verdict, label, least_of_ones, most_of_zeros):

@@ -51,6 +51,21 @@ def test_only_toxic_texts_get_a_category(spark):
     assert set(bag(toxicity.categorised(docs, labels).drop("text"))) == {(0,) * 5, (1, 1, 0, 0, 1), (0, 0, 0, 0, 1)}
 
 
+def test_an_id_that_both_tables_repeat_does_not_multiply(spark):
+    labels = local_frame(spark, [(1, 1)] * 50, "doc_id long, toxic int")
+    assert toxicity.categorised(documents(spark, [(1, "idiot")] * 50), labels).count() == 50
+
+
+def test_a_short_stem_is_found_with_endings_that_no_example_has(spark):
+    def text(number):
+        return prose(number, 60) + "".join(f" grrz{number}x{place}" for place in range(3) if number % 10 == 0)
+
+    labels = local_frame(spark, [(n, int(n % 10 == 0)) for n in range(500)], "doc_id long, toxic int")
+    docs = documents(spark, [(n, text(n)) for n in range(600)])
+    scored = ToxicityChain.fit(toxicity.categorised(docs, labels), CATEGORIES).predict(docs.where("doc_id >= 500"))
+    assert sorted(row.doc_id for row in scored.where("toxic >= 0.5").collect()) == list(range(500, 600, 10))
+
+
 def test_out_of_fold_probabilities_cannot_see_their_own_labels():
     rows = np.arange(400)
     own_term = Sparse((400, 400), rows, rows, np.ones(400))
