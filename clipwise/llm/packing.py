@@ -51,10 +51,11 @@ def cut_into_pieces(
 def pack(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 4000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, replacing such columns.
 
-    A full piece is a sequence of its own and isn't shuffled. The others are dealt by hash into shards of about
-    ``shard_pieces``, which all get the same mix of lengths and are packed independently. Other columns travel along,
-    so drop the ids first if only the plan is wanted. Repeated rows each get their own place, and an empty table gives
-    no rows. A length that is null, below 1 or above ``capacity`` is an error.
+    A full piece is a sequence of its own and isn't shuffled. The others are dealt into shards of about
+    ``shard_pieces``, which all get the same mix of lengths and are packed independently. They are dealt by their place
+    in the table, since a hash of their content would put all repeats of a row into one shard. Other columns travel
+    along, so drop the ids first if only the plan is wanted. Repeated rows each get their own place, and an empty table
+    gives no rows. A length that is null, below 1 or above ``capacity`` is an error.
     """
     pieces = materialize_in_small_batches(pieces.drop("sequence_id", "offset"))
     is_full = F.col("length").eqNullSafe(capacity)
@@ -70,10 +71,12 @@ def pack(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 4000) -> D
         return shard.drop("sequence_id").append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
 
     # Until it is packed, a piece carries its shard as sequence_id. Shards make even ids, and full pieces odd ones.
-    dealt = pieces.where(~is_full).withColumn("sequence_id", F.pmod(F.xxhash64("*"), F.lit(n_shards)))
+    # The checkpoint fixes the order of the rows, so a task that runs again numbers them as before.
+    place = F.monotonically_increasing_id()
+    dealt = pieces.where(~is_full).withColumn("sequence_id", F.pmod(F.xxhash64(place), F.lit(n_shards)))
     placed = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     packed = before_fan_out(dealt, "sequence_id").groupBy("sequence_id").applyInArrow(pack_shard, placed)
-    return packed.union(pieces.where(is_full).select("*", 2 * F.monotonically_increasing_id() + 1, F.lit(0)))
+    return packed.union(pieces.where(is_full).select("*", 2 * place + 1, F.lit(0)))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

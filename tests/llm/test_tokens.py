@@ -129,6 +129,15 @@ def test_pieces_hold_every_id_and_sequences_are_nearly_full(spark, library):
     assert dict(packing.sequences(packed).select("sequence_id", "ids").collect()) == contents
 
 
+def test_repeats_of_one_row_are_spread_over_all_shards(spark):
+    is_repeat = F.col("id") % 3 == 0
+    doc_id, length = F.when(~is_repeat, F.col("id")), F.when(is_repeat, 6).otherwise(2)
+    pieces = spark.range(6000).select(doc_id.alias("doc_id"), F.lit(0).alias("piece"), length.alias("length"))
+    sequence_ids = [row.sequence_id for row in packing.pack(pieces, 10, shard_pieces=500).collect()]
+    assert len(sequence_ids) == 6000 and max(Counter(number >> 32 for number in sequence_ids).values()) < 600
+    assert len(set(sequence_ids)) < 1.05 * 2000
+
+
 def test_an_exact_fit_is_not_cut(spark):
     pieces = packing.cut_into_pieces(documents(spark, [(1, "!")]), capacity=2)
     assert pieces.collect() == [(1, 0, 0, 2, np.array([0, 2], "<u4").tobytes())]
