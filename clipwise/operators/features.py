@@ -39,11 +39,11 @@ class UserState:
     activity_codes: dict[str, float]
 
     @classmethod
-    def fit(cls, users: DataFrame, n_interests: int = TOP_INTERESTS) -> UserState:
-        """Fit on users that carry their statistics of the training period."""
+    def fit(cls, users: DataFrame, with_statistics: DataFrame, n_interests: int = TOP_INTERESTS) -> UserState:
+        """Fit on ``users``. Only the scaler pays for the join ``with_statistics`` of the training period."""
         scaler, interests = in_parallel(
             users.sparkSession,
-            lambda: Scaler.fit(users, USER_BEHAVIOR),
+            lambda: Scaler.fit(with_statistics, USER_BEHAVIOR),
             lambda: vocabularies.top_interests(users, n_interests),
         )
         return cls(scaler, interests, encoding.ACTIVITY_CODES)
@@ -72,11 +72,13 @@ class VideoState:
     categories: DataFrame
 
     @classmethod
-    def fit(cls, videos: DataFrame, stop_words: DataFrame, n_terms: int = VOCABULARY_SIZE) -> VideoState:
-        """Fit on videos that carry their statistics of the training period."""
+    def fit(
+        cls, videos: DataFrame, with_statistics: DataFrame, stop_words: DataFrame, n_terms: int = VOCABULARY_SIZE
+    ) -> VideoState:
+        """Fit on ``videos``. Only the scaler pays for the join ``with_statistics`` of the training period."""
         scaler, idf, categories = in_parallel(
             videos.sparkSession,
-            lambda: Scaler.fit(videos, VIDEO_NUMBERS),
+            lambda: Scaler.fit(with_statistics, VIDEO_NUMBERS),
             lambda: vocabularies.fit_idf(videos, stop_words, n_terms),
             lambda: vocabularies.category_codes(videos),
         )

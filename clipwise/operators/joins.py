@@ -31,6 +31,7 @@ def lookup(
     how: str = "left",
     skewed_like: DataFrame | None = None,
     row_bytes: Mapping[Key, int] | None = None,
+    n_rows: Mapping[Key, int] | None = None,
 ) -> DataFrame:
     """Join each of ``tables`` onto ``facts`` by its key: a column name, or a tuple of them.
 
@@ -43,12 +44,13 @@ def lookup(
         how: left, inner, left_semi or left_anti.
         skewed_like: Rows with the same hot keys as ``facts``, if those are costly to compute twice.
         row_bytes: The size of a row in tables of vectors, whose size Spark underestimates many times over.
+        n_rows: The rows of those tables, where the caller has counted them already.
     """
     limit = broadcast_threshold(facts.sparkSession)
     tables, shuffled = dict(tables), []
     for key, table in tables.items():
         if row_bytes and key in row_bytes:
-            is_small = _fits_broadcast(table, row_bytes[key])
+            is_small = _fits_broadcast(table, row_bytes[key], (n_rows or {}).get(key))
             tables[key] = table.hint("broadcast" if is_small else "merge")
         else:
             is_small = estimated_bytes(table) <= limit
@@ -123,9 +125,11 @@ def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _fits_broadcast(rows: DataFrame, row_bytes: int) -> bool:
+def _fits_broadcast(rows: DataFrame, row_bytes: int, n_rows: int | None = None) -> bool:
+    if broadcast_threshold(rows.sparkSession) < 0:
+        return False
     most = MAX_BROADCAST_BYTES // row_bytes
-    return broadcast_threshold(rows.sparkSession) >= 0 and rows.limit(most + 1).count() <= most
+    return (rows.limit(most + 1).count() if n_rows is None else n_rows) <= most
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:

@@ -33,11 +33,12 @@ DEFAULTS = FeatureSettings()
 
 
 def fit_user_state(data: RawData, train: DataFrame, settings: FeatureSettings = DEFAULTS) -> UserState:
-    return UserState.fit(with_user_statistics(data["users"], train), settings.n_interests)
+    return UserState.fit(data["users"], with_user_statistics(data["users"], train), settings.n_interests)
 
 
 def fit_video_state(data: RawData, train: DataFrame, settings: FeatureSettings = DEFAULTS) -> VideoState:
-    return VideoState.fit(with_video_statistics(data["videos"], train), data["stop_words"], settings.n_terms)
+    videos = data["videos"]
+    return VideoState.fit(videos, with_video_statistics(videos, train), data["stop_words"], settings.n_terms)
 
 
 def export_state(spark: SparkSession, raw_dir: str, feature_dir: str, settings: FeatureSettings = DEFAULTS) -> Store:
@@ -78,10 +79,11 @@ def build_features(
         vector = features.user_vector(user_state.scaler, settings.user_dim).alias("user_embedding")
         earlier = train_users.select("user_id", vector)
         users, videos = store.read(USER_FEATURES), store.read(VIDEO_FEATURES)
+        n_rows = {"user_id": users.count(), "video_id": videos.count()}
         in_parallel(
             spark,
-            lambda: store.replace(TRAIN, _training_rows(train, earlier, videos, settings)),
-            lambda: store.replace(VAL, _training_rows(val, users, videos, settings)),
+            lambda: store.replace(TRAIN, _training_rows(train, earlier, videos, n_rows, settings)),
+            lambda: store.replace(VAL, _training_rows(val, users, videos, n_rows, settings)),
         )
     return store.commit(settings=asdict(settings))
 
@@ -161,7 +163,7 @@ def _write_user_features(
 ) -> tuple[UserState, DataFrame]:
     """Returns the fitted state, and the users as of the end of training."""
     earlier, users = statistics.in_both_periods(data["users"], statistics.user_statistics, train, val)
-    state = UserState.fit(earlier, settings.n_interests)
+    state = UserState.fit(data["users"], earlier, settings.n_interests)
     store.replace(USER_FEATURES, features.user_features(users, state, settings.user_dim))
     return state, earlier
 
@@ -170,13 +172,15 @@ def _write_video_features(
     store: Store, data: RawData, train: DataFrame, val: DataFrame, settings: FeatureSettings
 ) -> VideoState:
     earlier, videos = statistics.in_both_periods(data["videos"], statistics.video_statistics, train, val)
-    state = VideoState.fit(earlier, data["stop_words"], settings.n_terms)
+    state = VideoState.fit(data["videos"], earlier, data["stop_words"], settings.n_terms)
     spread = before_fan_out(videos, "video_id")
     store.replace(VIDEO_FEATURES, features.video_features(spread, state, settings.video_dim))
     return state
 
 
-def _training_rows(rows: DataFrame, users: DataFrame, videos: DataFrame, settings: FeatureSettings) -> DataFrame:
+def _training_rows(
+    rows: DataFrame, users: DataFrame, videos: DataFrame, n_rows: dict[str, int], settings: FeatureSettings
+) -> DataFrame:
     vectors = {
         "user_id": users.select("user_id", "user_embedding"),
         "video_id": videos.selectExpr("video_id", "video_embedding_processed AS video_embedding"),
@@ -184,7 +188,7 @@ def _training_rows(rows: DataFrame, users: DataFrame, videos: DataFrame, setting
     row_bytes = {"user_id": 8 * settings.user_dim, "video_id": 8 * settings.video_dim}
     # Rows grow a hundredfold when they get their vectors. In video order the repeats compress to almost nothing.
     spread = before_fan_out(rows).sortWithinPartitions("video_id").withColumns(labels())
-    joined = lookup(spread, vectors, spread_by="interaction_id", skewed_like=rows, row_bytes=row_bytes)
+    joined = lookup(spread, vectors, spread_by="interaction_id", skewed_like=rows, row_bytes=row_bytes, n_rows=n_rows)
     context = context_vector(settings.context_dim, with_outcome=not settings.hide_outcomes)
     return joined.select(
         "interaction_id",
