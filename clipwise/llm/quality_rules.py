@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,12 +133,16 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once. Hashes narrow the windows down, and words decide."""
     n_windows = F.size(words) - (WINDOW_WORDS - 1)
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(WINDOW_WORDS)]
+    def window_hashes(word_hashes: Column) -> Column:
+        def rolled(first: Column, start: Column) -> Column:
+            following = (F.get(word_hashes, start + step) for step in range(1, WINDOW_WORDS))
+            return reduce(lambda value, other: F.shiftleft(value, 1).bitwiseXOR(other), following, first)
+
+        return F.transform(F.slice(word_hashes, 1, n_windows), rolled)
 
     def spelled(key: Column) -> Column:
         start = key.bitwiseAND(_START_BITS).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda own, n: F.least(F.get(starts, n + 1) - own, F.lit(WINDOW_WORDS))))
@@ -148,7 +153,7 @@ def _repeated_words(words: Column) -> Column:
         starts = F.sort_array(_with_twins(suspects, lambda suspect: suspect["words"])["start"])
         return F.when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(bind(starts, covered))
 
-    hashes = F.transform(F.sequence(F.lit(0), n_windows - 1), lambda start: F.xxhash64(*window(start)))
+    hashes = bind(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
     return F.when(n_windows < 2, 0).otherwise(bind(hashes, count))
 
 
