@@ -143,12 +143,12 @@ class Store:
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
-        schema = StructType.fromJson(table.schema).add(_WRITE, "string")
+        schema = StructType.fromJson(table.schema)
         if not folders:
             return local_frame(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema)
         if table.partition_by:
-            reader = reader.option("basePath", f"{self.folder}/{name}")
+            reader = reader.schema(schema.add(_WRITE, "string")).option("basePath", f"{self.folder}/{name}")
         return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
 
 

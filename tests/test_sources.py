@@ -164,6 +164,10 @@ def test_writes_are_invisible_until_committed(spark, tmp_path):
     assert spark.read.parquet(unused).first().value == "new"
 
 
+def test_a_column_may_be_named_like_the_folders_of_writes(spark, tmp_path):
+    assert publish(spark.sql("SELECT 7 AS write"), str(tmp_path), "rows").collect() == [(7,)]
+
+
 def test_the_newest_of_many_commits_is_found(spark, tmp_path):
     for version in range(20):
         store = Store(spark, str(tmp_path))
