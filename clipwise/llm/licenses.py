@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType
 
 from clipwise.llm import texts as tx
 from clipwise.llm.license_templates import TEMPLATES, Template
+from clipwise.operators.joins import lookup
 from clipwise.session import local_frame
 
 MATCHES = "array<struct<label: string, start_word: long, stop_word: long, similarity: double>>"
@@ -80,7 +81,9 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k: int = 3)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": batch["n_words"], "matches": matches})
 
     keyed = tx.ids_and_texts(docs).withColumn("key", F.xxhash64("doc_id", "text"))
-    candidates = _counted(keyed, patterns).join(_bands(keyed, patterns), "key", "left")
+    # Repeats of a row share a key, and so do copies without an id. A plain join would verify them all in one task.
+    counted = tx.materialize_in_small_batches(_counted(keyed, patterns))
+    candidates = lookup(counted, {"key": _bands(keyed, patterns)}, spread_by="key")
     return candidates.mapInArrow(verify, f"doc_id long, n_words long, matches {MATCHES}")
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from clipwise.llm import licenses
 from clipwise.llm.license_templates import BASE_PHRASES, NAMES, NOTICES, Template
-from tests.llm.corpora import documents, odd_documents, prose
+from clipwise.session import configured
+from tests.llm.corpora import bag, documents, odd_documents, prose
 
 
 def words(text):
@@ -71,6 +72,14 @@ def test_votes_without_the_order_of_words_are_no_match_and_two_copies_are_two(sp
     assert found == {1: [], 2: [("own", 1, 12, 0.9), ("own", 12, 22, 1.0)]}
 
 
+def test_repeats_of_one_row_are_verified_by_many_tasks(spark, without_broadcasts):
+    docs = spark.range(3000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "'an MIT license' AS text")
+    with configured(spark, "spark.sql.adaptive.enabled", "false"):
+        found = bag(licenses.scan(docs, BASE_PHRASES).selectExpr("spark_partition_id()", "inline(matches)"))
+    assert {match[1:] for match in found} == {("mit", 1, 3, 1.0)}
+    assert found.total() == 3000 and max(found.values()) < 900
+
+
 @pytest.mark.parametrize("templates", [[], [Template("empty", "...")], [Template("loose", "a b", 0.0)]])
 def test_templates_that_match_anything_are_refused(spark, templates):
     with pytest.raises(ValueError):
