@@ -11,6 +11,7 @@ from clipwise.llm import quality_classifier, quality_rules
 from clipwise.llm.linear import softplus
 from clipwise.llm.quality_classifier import QualityClassifier
 from clipwise.llm.quality_rules import QualityRules
+from clipwise.llm.saved_models import load_model, save_model
 from clipwise.llm.texts import Texts
 from tests.llm.corpora import ODD_TEXTS, bag, documents, odd_documents, prose, words
 
@@ -88,6 +89,16 @@ def test_without_trusted_documents_no_model_rejects_anything(spark):
     assert QualityRules.fit(nothing, docs).judge(docs).select("score", "kept").collect() == [(0.0, True)] * 2
 
 
+def test_saved_models_score_as_before_and_are_not_replaced(spark, classifier, rules, tmp_path):
+    docs = documents(spark, [(1, prose(0)), (2, junk(0)), (3, None)])
+    for path, model in {f"{tmp_path}/classifier.json": classifier, f"{tmp_path}/rules.json": rules}.items():
+        save_model(spark, model, path)
+        before, after = (bag(docs.select(own.score(F.col("text")))) for own in (model, load_model(spark, path)))
+        assert after == before and len(before) == 3
+        with pytest.raises(FileExistsError):
+            save_model(spark, model, path)
+
+
 def plain_counts(text):
     own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(own[start : start + 5]) for start in range(len(own) - 4)]

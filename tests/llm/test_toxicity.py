@@ -7,6 +7,7 @@ import pytest
 
 from clipwise.llm import toxicity
 from clipwise.llm.linear import Sparse, fit_logistic, sigmoid
+from clipwise.llm.saved_models import load_model, save_model
 from clipwise.llm.toxicity import ChainSettings, ToxicityChain
 from clipwise.session import local_frame
 from tests.llm.corpora import bag, documents, odd_documents, prose
@@ -45,6 +46,12 @@ def test_odd_rows_are_scored_and_abuse_at_the_end_of_a_long_text_counts(spark, e
     assert [row.doc_id for row in scored if row.insult >= 0.5] == [500]
 
 
+def test_a_saved_chain_predicts_as_before(spark, examples, tmp_path):
+    chain, docs = ToxicityChain.fit(examples, CATEGORIES), documents(spark, [(n, text_of(n)) for n in range(10)])
+    save_model(spark, chain, f"{tmp_path}/chain.json")
+    assert bag(load_model(spark, f"{tmp_path}/chain.json").predict(docs)) == bag(chain.predict(docs))
+
+
 def test_only_toxic_texts_get_a_category(spark):
     docs = documents(spark, [(1, "take out the trash"), (2, "you are TRASH, idiot"), (3, "trashy"), (4, "unlabelled")])
     labels = local_frame(spark, [(1, 0), (2, 1), (3, 1)], "doc_id long, toxic int")
