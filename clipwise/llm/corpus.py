@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def files_checksum(spark: SparkSession, data_dir: str, name: str) -> int | None:
+    """A number that changes when a file of the table is added, dropped or written again. No column is read."""
+    table = read_table(spark, data_dir, name)
+    file = table.metadataColumn("_metadata")
+    hashed = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
+    return table.select(hashed.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is among the fifth whose labels no model learns from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % N_FOLDS == 0

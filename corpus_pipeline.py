@@ -6,14 +6,19 @@ folder, which also holds the labels. All stages but the last return rows of ``do
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.llm import packing, simhash
-from clipwise.llm.corpus import read_table, trusted_documents
+from clipwise.llm.corpus import files_checksum, read_table, trusted_documents
 from clipwise.llm.quality_classifier import QualityClassifier
 from clipwise.llm.quality_rules import QualityRules
+from clipwise.session import build_session
 from clipwise.sources.scratch import scratch_folder
+from clipwise.sources.store import Store
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +50,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written to the shared folder and read from there."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+def prepare(spark: SparkSession, sf_dir: str, output_dir: str) -> Store:
+    """Apply all stages to the table ``documents``. Each result is written as Parquet and read from there by the next.
+
+    Results are committed one by one under the names of their stages, so a stopped run goes on after the last one that
+    finished. If the files of the documents or labels have changed since, it starts again.
+    """
+    docs, store = read_table(spark, sf_dir, "documents"), Store(spark, output_dir)
+    inputs = {name: files_checksum(spark, sf_dir, name) for name in ("documents", "labels")}
+    if store.notes.get("inputs") != inputs:
+        store.reset()
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        if name not in store:
+            store.replace(name, stage(spark, docs, sf_dir))
+            store.commit(inputs=inputs)
+        docs = store.read(name)
+    return store
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of the last stage. All results are written to a new place in the shared folder."""
+    last, _ = STAGES[-1]
+    return prepare(spark, sf_dir, scratch_folder(spark, "corpus")).read(last)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus. Resumes if it was stopped.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+    args = parser.parse_args(arguments)
+    store = prepare(build_session("corpus", args.master), args.corpus, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()

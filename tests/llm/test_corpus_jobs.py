@@ -104,3 +104,25 @@ def test_the_pipeline_keeps_one_copy_of_each_clean_document(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=documents(spark, rows, ("score", "kept", "fingerprint")), labels=labels)
     firsts = corpus_pipeline.run(spark, folder).where("piece = 0 AND doc_id BETWEEN 1000 AND 9999")
     assert sorted(row.doc_id for row in firsts.collect()) == [doc_id for doc_id, _ in clean]
+
+
+def test_a_stopped_pipeline_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch, capsys):
+    docs = documents(spark, [(number, "text") for number in range(5)], ("write", "_metadata"))
+    folder = write_corpus(tmp_path, documents=docs, labels=local_frame(spark, [], "doc_id long, quality int"))
+    arguments, sizes_seen = [folder, f"{tmp_path}/output"], []
+
+    def drop_one(spark, docs, sf_dir):
+        sizes_seen.append(docs.count())
+        if len(sizes_seen) == 2:
+            raise InterruptedError
+        return docs.where(F.col("doc_id") != sizes_seen[-1] - 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_one), ("second", drop_one)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert sizes_seen == [5, 4, 4] and capsys.readouterr().out == "first: 4 rows\nsecond: 3 rows\n"
+
+    documents(spark, [(5, "text")], ("write", "_metadata")).write.parquet(f"{folder}/documents.parquet", "append")
+    assert corpus_pipeline.prepare(spark, *arguments).read("second").columns == docs.columns
+    assert sizes_seen[3:] == [6, 5]
