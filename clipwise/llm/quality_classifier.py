@@ -39,6 +39,9 @@ _N_WEIGHTS = 1 + 2 * _N_STATISTICS
 _SCORE_BINS = 2000
 _PRIOR_ERROR_CHANCE = 0.1
 
+# Statistics are far smaller than their texts. Unless regrouped, they would cost each pass a task per input split.
+_TASK_BYTES = 16 << 20
+
 # Takes a function that sums something over rows of features. Returns the number of documents and the mean per
 # document, first of the trusted ones and then of the corpus.
 Means = Callable[[Callable[[np.ndarray], np.ndarray]], list[tuple[float, np.ndarray]]]
@@ -72,10 +75,12 @@ class QualityClassifier:
             ridge: The penalty on the squared weights.
             tolerance: Fitting ends when a step promises to lower the risk by less, or after ``max_passes``.
         """
-        blocks = materialize(_statistics(trusted, True).union(_statistics(corpus, False)).hint("rebalance"))
-        if blocks.agg(F.bool_or("is_trusted") & ~F.bool_and("is_trusted")).first()[0] is not True:
+        blocks = materialize(_statistics(trusted, True).union(_statistics(corpus, False)))
+        both_kinds = F.bool_or("is_trusted") & ~F.bool_and("is_trusted")
+        has_both, n_bytes = blocks.agg(both_kinds, F.sum(F.length("matrix"))).first()
+        if not has_both:
             return cls(np.zeros(_N_WEIGHTS), 0.5)
-        means = partial(_means, blocks)
+        means = partial(_means, materialize(blocks.coalesce(math.ceil(n_bytes / _TASK_BYTES))))
         prior = estimate_prior(means) * (1 - prior_margin) if prior is None else prior
         return cls(minimise_risk(means, prior, ridge, max_passes, tolerance), prior)
 
