@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.llm import embedding_dedup, licenses, packing, sentence_pieces, simhash, token_counts, toxicity, warc
+from clipwise.llm.alignment import Alignment
+from clipwise.llm.bit_search import BitIndex
 from clipwise.llm.corpus import is_held_out, read_table, training_labels, trusted_documents
 from clipwise.llm.license_templates import BASE_PHRASES
 from clipwise.llm.quality_classifier import MIN_SCORE, QualityClassifier
@@ -15,6 +17,9 @@ from clipwise.sources.scratch import materialize, scratch_folder
 
 MIN_TOXIC_CHANCE = 0.5
 
+# The embeddings whose id is a multiple of this ask for their neighbours.
+QUERY_STRIDE = 20
+
 _RESPONSE_BYTES = 256
 
 
@@ -107,3 +112,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens, with a checksum of its ids."""
     pieces = packing.cut_into_pieces(read_table(spark, data_dir, "documents"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens of two tokenizers line up, how usual their links are, and a digest of the groups."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    alignment = Alignment.of(read_table(spark, data_dir, "documents"))
+    return alignment.documents(alignment.link_counts(), digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products that one-bit codes lead to."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return BitIndex.build(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), k=20)

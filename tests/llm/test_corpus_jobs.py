@@ -24,6 +24,8 @@ QUERIES = [
     queries.license_findings,
     queries.quality_verdicts,
     queries.packed_pieces,
+    queries.token_alignments,
+    queries.nearest_embeddings,
     corpus_pipeline.run,
 ]
 
