@@ -1,4 +1,7 @@
-"""Joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows.
+
+They are planned from sizes and hot keys. Those come from a table's profile if it has one, and else from a pass over it.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.session import all_tasks, broadcast_threshold, estimated_bytes
+from clipwise.sources.profiles import FREQUENT_VALUES, has_at_most, profile_of
 
 Key = str | tuple[str, ...]
 
@@ -20,7 +24,6 @@ KEY_BYTES = 128
 # Lanes are hashed to partitions, so they must be small for the few that meet not to matter.
 _LANE_FILL = 1 / 16
 _LANE, _TABLE_LANE = "_lane", "_table_lane"
-_MAX_HOT_KEYS = 1000
 _NEGLIGIBLE_BYTES = 1 << 20
 
 
@@ -129,15 +132,18 @@ def _fits_broadcast(rows: DataFrame, row_bytes: int, n_rows: int | None = None)
     if broadcast_threshold(rows.sparkSession) < 0:
         return False
     most = MAX_BROADCAST_BYTES // row_bytes
-    return (rows.limit(most + 1).count() if n_rows is None else n_rows) <= most
+    return has_at_most(rows, most) if n_rows is None else n_rows <= most
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     """For each key, the hashes of its hot values with the number of lanes they need, hottest first."""
     all_lanes = int(all_tasks(facts.sparkSession) / _LANE_FILL)
-    wanted = F.lit(min(all_lanes, _MAX_HOT_KEYS))
-    sketches = (F.call_function("approx_top_k", F.xxhash64(*_columns(key)), wanted) for key in keys)
-    n_rows, *frequent = facts.agg(F.count("*"), *sketches).first()
+    if (known := profile_of(facts)) and known.frequent.keys() >= set(keys):
+        n_rows, frequent = known.n_rows, [known.frequent[key].items() for key in keys]
+    else:
+        wanted = F.lit(min(all_lanes, FREQUENT_VALUES))
+        sketches = (F.call_function("approx_top_k", F.xxhash64(*_columns(key)), wanted) for key in keys)
+        n_rows, *frequent = facts.agg(F.count("*"), *sketches).first()
     lane_rows = max(n_rows / all_lanes, 1)
     return {
         key: {value: math.ceil(count / lane_rows) for value, count in values or () if count > lane_rows}

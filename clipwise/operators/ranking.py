@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipwise.session import local_frame
+from clipwise.sources.profiles import has_at_most
 from clipwise.sources.scratch import materialize
 
 Columns = Sequence[Column | str]
@@ -42,16 +43,16 @@ def range_slices(rows: DataFrame, order: Columns) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def number_rows(rows: DataFrame, order: Columns) -> DataFrame:
-    """Number all rows from 1 by ``order``, in ``rank_no``. A large table is numbered range by range."""
-    if rows.limit(SINGLE_TASK_ROWS + 1).count() <= SINGLE_TASK_ROWS:
-        return top_k(rows, [], order, SINGLE_TASK_ROWS)
+def number_rows(rows: DataFrame, order: Columns, kind: str = "int") -> DataFrame:
+    """Number all rows from 1 by ``order``, in ``rank_no`` of type ``kind``. A large table goes range by range."""
+    if has_at_most(rows, SINGLE_TASK_ROWS):
+        return top_k(rows, [], order, SINGLE_TASK_ROWS).withColumn("rank_no", F.col("rank_no").cast(kind))
     sliced = range_slices(rows, order)
     sizes = dict(sorted(sliced.groupBy(SLICE).count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
     offsets = local_frame(rows.sparkSession, starts, f"{SLICE} int, _offset long")
     rank = F.col("_offset") + F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return sliced.join(F.broadcast(offsets), SLICE).select(*rows.columns, rank.cast("int").alias("rank_no"))
+    return sliced.join(F.broadcast(offsets), SLICE).select(*rows.columns, rank.cast(kind).alias("rank_no"))
 
 
 def _first_rows(rows: DataFrame, group: Columns, order: Columns, k: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clipwise.functions.signals import ratio_or_zero, share_true
 from clipwise.operators.joins import sized_for_join
-from clipwise.sources.scratch import materialize
+from clipwise.sources.profiles import measured
 
 USER_STATISTICS = (
     "total_interactions",
@@ -64,6 +64,13 @@ def user_totals() -> list[Column]:
     return [F.count("*").alias("total_interactions"), *parts]
 
 
+def added_to_users(views: DataFrame, new_sessions: DataFrame, *more: Column) -> DataFrame:
+    """What a delivery adds to each user's totals. ``new_sessions`` are its sessions that no earlier one had."""
+    totals = views.where("user_id IS NOT NULL").groupBy("user_id").agg(*user_totals(), *more)
+    sessions = new_sessions.groupBy("user_id").agg(F.count("*").alias("num_sessions"))
+    return totals.join(sessions, "user_id", "left").fillna({"num_sessions": 0})
+
+
 def user_rates() -> dict[str, Column]:
     return {name: _mean(column) for name, column in _USER_MEANS.items()}
 
@@ -105,7 +112,7 @@ def in_both_periods(
     """Users or videos with their statistics of ``train``, and with those of both sets, from one aggregation."""
     twice = train.withColumn("with_val", F.explode(F.lit([False, True])))
     counted = twice.union(val.withColumn("with_val", F.lit(True)))
-    both = sized_for_join(materialize(statistics_of(counted, "with_val")))
+    both = sized_for_join(measured(statistics_of(counted, "with_val")))
     key, _, *names = both.columns
     periods = (both.where(F.col("with_val") == with_val).drop("with_val") for with_val in (False, True))
     return tuple(rows.join(period, key, "left").fillna(0, names) for period in periods)

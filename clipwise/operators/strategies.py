@@ -15,7 +15,7 @@ from clipwise.operators.joins import fan_out_join, lookup, narrowed
 from clipwise.operators.ranking import top_k
 from clipwise.operators.search import VectorIndex
 from clipwise.settings import NEIGHBORS
-from clipwise.sources.scratch import materialize
+from clipwise.sources.profiles import at_most, measured
 
 # The category that serves an interest which the interest map doesn't list.
 DEFAULT_CATEGORY = "entertainment"
@@ -79,7 +79,7 @@ def category_lists(category_sets: DataFrame, videos: DataFrame, k: int) -> DataF
 
 def content_lists(users: DataFrame, videos: DataFrame, interest_categories: DataFrame, k: int) -> DataFrame:
     """(user_id, entries): the ``k`` most engaging videos in the categories of each user's interests."""
-    sets = materialize(user_categories(users, interest_categories))
+    sets = measured(user_categories(users, interest_categories), "categories")
     return fan_out_join(sets, category_lists(sets, videos, k), "categories", spread_by="user_id").drop("categories")
 
 
@@ -96,14 +96,14 @@ def collaborative_lists(
     ``of`` names the users to answer for; by default all in the index. If a ``catalog`` is given, videos that it
     lacks use up their place, but have a null id.
     """
-    circles = materialize(_circles(user_index, n_neighbors, of))
+    circles = measured(_circles(user_index, n_neighbors, of), "neighbors")
     named = circles.groupBy("neighbors").agg(F.min("circle").alias("circle"))
-    members = named.select("circle", F.explode("neighbors").alias("user_id"))
+    members = measured(named.select("circle", F.explode("neighbors").alias("user_id")), "user_id")
 
     watched = interactions.select("user_id", "video_id").dropna()
     if of is not None:
-        watched = narrowed(watched, circles.select(F.explode("neighbors").alias("user_id")))
-    views = materialize(watched.groupBy("user_id", "video_id").count())
+        watched = narrowed(watched, at_most(members.select("user_id"), members))
+    views = measured(watched.groupBy("user_id", "video_id").count(), "user_id")
     votes = fan_out_join(views, members, "user_id", spread_by="video_id", table_spread_by="circle")
     totals = votes.groupBy("circle", "video_id").agg(F.sum("count").alias("n_views"))
     ranked = top_k(totals, ["circle"], [F.desc("n_views"), "video_id"], k)

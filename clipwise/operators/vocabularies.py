@@ -12,6 +12,7 @@ from clipwise.functions.encoding import tag_terms
 from clipwise.operators.ranking import number_rows, top_k
 from clipwise.operators.statistics import row_count
 from clipwise.settings import TOP_INTERESTS, VOCABULARY_SIZE
+from clipwise.sources.profiles import measured
 
 
 def element_counts(rows: DataFrame, values: Column) -> DataFrame:
@@ -42,7 +43,7 @@ def top_interests(users: DataFrame, count: int = TOP_INTERESTS) -> list[str]:
 
 def category_codes(videos: DataFrame) -> DataFrame:
     """Each category with its place in code-point order. Categories are free text, so this stays a table."""
-    ranked = number_rows(videos.select("category").dropna().distinct(), ["category"])
+    ranked = number_rows(measured(videos.select("category").dropna().distinct()), ["category"])
     return ranked.select("category", (F.col("rank_no") - 1.0).alias("category_encoded"))
 
 
@@ -55,6 +56,21 @@ def term_vocabulary(videos: DataFrame, stop_words: DataFrame, size: int = VOCABU
     return kept.select("term", (F.col("rank_no") - 1).alias("term_no"), "term_count", "doc_count", idf.alias("idf"))
 
 
+def vocabulary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each term of two vocabularies with its latest count, its place in both, and what has happened to it."""
+    old = before.selectExpr("term", "term_count AS count_before", "term_no AS term_no_before")
+    new = after.selectExpr("term", "term_count", "term_no AS term_no_after")
+    kind = (
+        F.when(F.isnull("term_no_after"), "removed")
+        .when(F.isnull("term_no_before"), "added")
+        .when(F.col("term_no_before") != F.col("term_no_after"), "moved")
+        .otherwise("kept")
+    )
+    count = F.coalesce("term_count", "count_before").alias("term_count")
+    both = old.join(new, "term", "full")
+    return both.select("term", count, "term_no_before", "term_no_after", kind.alias("change_kind"))
+
+
 def fit_idf(videos: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE) -> dict[str, float]:
     """The idf of each of the at most ``size`` vocabulary terms."""
     return dict(term_vocabulary(videos, stop_words, size).select("term", "idf").collect())

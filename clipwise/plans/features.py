@@ -29,6 +29,7 @@ from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store, publish
 
 USER_FEATURES, VIDEO_FEATURES, FITTED_STATE = "user_features", "video_features", "fitted_state"
+HISTORIES = "watch_histories"
 DEFAULTS = FeatureSettings()
 
 
@@ -79,7 +80,7 @@ def build_features(
         vector = features.user_vector(user_state.scaler, settings.user_dim).alias("user_embedding")
         earlier = train_users.select("user_id", vector)
         users, videos = store.read(USER_FEATURES), store.read(VIDEO_FEATURES)
-        n_rows = {"user_id": users.count(), "video_id": videos.count()}
+        n_rows = {"user_id": store.count(USER_FEATURES), "video_id": store.count(VIDEO_FEATURES)}
         in_parallel(
             spark,
             lambda: store.replace(TRAIN, _training_rows(train, earlier, videos, n_rows, settings)),
@@ -155,7 +156,7 @@ def write_watch_histories(spark: SparkSession, raw_dir: str, output_dir: str, di
     """Write, for every view, what its user had watched until then, as ``watch_histories``."""
     data = RawData(spark, raw_dir)
     vectors = usable_vectors(data["videos"], "video_id", "video_embedding", dim)
-    return publish(watch_histories(data["interactions"], vectors, dim), output_dir, "watch_histories")
+    return publish(watch_histories(data["interactions"], vectors, dim), output_dir, HISTORIES)
 
 
 def _write_user_features(

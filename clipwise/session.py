@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,14 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def observed(seen: Observation) -> dict[str, Any]:
+    """The metrics of a finished action. There are none if the optimizer found the rows to be empty and left it out."""
+    # They come by an event, which an overloaded driver may drop. Spark would then wait for ever.
+    waiting = seen._jvm.scala.concurrent
+    waiting.Await.ready(seen._jo.future(), waiting.duration.Duration.apply("10 minutes"))
+    return seen.get if seen._jo.getRow().length() else {}
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Turn a few rows of parameters into a DataFrame whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)
@@ -75,12 +83,15 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 @contextmanager
 def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 @contextmanager

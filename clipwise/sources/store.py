@@ -17,11 +17,13 @@ from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clipwise.session import local_frame
+from clipwise.session import local_frame, observed
 from clipwise.sources import files
+from clipwise.sources.profiles import Profile, with_profile
 
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,6 +34,7 @@ class _Table:
     schema: dict
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
+    n_rows: int | None = None
 
     def folders_of(self, partitions: Iterable[Any]) -> list[str]:
         leaves = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
@@ -59,34 +62,43 @@ class Store:
             raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
         table = self._tables[name]
         rows = self._scan(name, table.folders if partitions is None else table.folders_of(partitions))
-        return rows.select(*StructType.fromJson(table.schema).names)
+        known = None if table.n_rows is None else Profile(table.n_rows)
+        return with_profile(rows.select(*StructType.fromJson(table.schema).names), known)
 
     def read_text(self, name: str) -> str:
         return files.read_bytes(self.spark, f"{self.folder}/{self._texts[name]}/{name}").decode()
 
+    def count(self, name: str) -> int:
+        """The rows of a table. Those of one that was written in one piece were counted on the way."""
+        n_rows = self._tables[name].n_rows
+        return self.read(name).count() if n_rows is None else n_rows
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        folders = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(rows.schema.jsonValue(), partition_by, folders)
+        self._tables[name] = _Table(rows.schema.jsonValue(), partition_by, *self._write(name, rows, partition_by))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add ``rows`` to the table without touching what it holds."""
-        folders = self._write(name, rows, partition_by)
-        self._tables.setdefault(name, _Table(rows.schema.jsonValue(), partition_by)).folders.extend(folders)
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Add ``rows`` to the table without touching what it holds. Returns their number."""
+        folders, n_rows = self._write(name, rows, partition_by)
+        table = self._tables.setdefault(name, _Table(rows.schema.jsonValue(), partition_by))
+        table.folders, table.n_rows = table.folders + folders, None
+        return n_rows
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, partitions: Iterable[Any]) -> None:
-        """Take ``partitions`` out of the table and add ``rows``."""
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, partitions: Iterable[Any]) -> int:
+        """Take ``partitions`` out of the table and add ``rows``. Returns their number."""
         stale = set(self._tables[name].folders_of(partitions)) if name in self else set()
-        self.append(name, rows, partition_by)
+        n_rows = self.append(name, rows, partition_by)
         self._tables[name].folders = [folder for folder in self._tables[name].folders if folder not in stale]
+        return n_rows
 
     def route(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Append each row to the table that ``destination`` names, in one pass. ``columns`` are those of each table."""
         written = dict.fromkeys(column for kept in columns.values() for column in kept)
-        folders = self._write("_or_".join(columns), rows.select(*written, destination.alias("table")), "table")
+        folders, _ = self._write("_or_".join(columns), rows.select(*written, destination.alias("table")), "table")
         for name, kept in columns.items():
             table = self._tables.setdefault(name, _Table(rows.select(*kept).schema.jsonValue()))
             table.folders += [folder for folder in folders if folder.endswith(f"/table={name}")]
+            table.n_rows = None
 
     def compact(self, name: str) -> None:
         """Rewrite a table in one piece, which unites the small files of many appends."""
@@ -135,11 +147,12 @@ class Store:
     def _new_folder(self, name: str) -> str:
         return f"{name}/{_WRITE}=v{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = self._new_folder(name)
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> tuple[list[str], int]:
+        folder, seen = self._new_folder(name), Observation()
         path = f"{self.folder}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        return [f"{folder}/{leaf}" for leaf in files.child_names(self.spark, path)] if partition_by else [folder]
+        rows.observe(seen, F.expr("count(*) AS n_rows")).write.parquet(path, partitionBy=partition_by)
+        folders = [f"{folder}/{leaf}" for leaf in files.child_names(self.spark, path)] if partition_by else [folder]
+        return folders, observed(seen).get("n_rows", 0)
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         table = self._tables[name]
