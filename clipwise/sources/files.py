@@ -10,9 +10,14 @@ import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession):
+    """The Hadoop configuration that Spark's readers get: that of the context, and over it the session's settings."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(hadoop_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of ``folder``, without hidden ones. Empty if it doesn't exist."""
     system, location = _locate(spark, folder)

@@ -4,30 +4,22 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial, reduce
-from urllib.parse import unquote
+from collections.abc import Mapping
+from functools import reduce
 
 import pyarrow as pa
-import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clipwise.session import local_frame
-from clipwise.sources import files
+from clipwise.session import all_tasks
+from clipwise.sources import files, footers
 from clipwise.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 from clipwise.sources.store import Store
 
 Columns = tuple[str, ...]
-Check = Callable[[str, pa.Schema], Columns]
-
-_PARQUET_MAGIC = b"PAR1"
-_PARQUET_TRAILER_BYTES = 8
-
-# Up to this many footers are read sooner than a job can be started for them.
-FOOTERS_WITHOUT_A_JOB = 16
 
 
 class SchemaError(ValueError):
@@ -61,23 +53,29 @@ class RawData:
 
     def _read_files(self, name: str) -> DataFrame:
         declared, location = self._schemas[name], f"{self.folder}/{name}.parquet"
-        table = self.spark.read.schema(declared).parquet(location)
-        paths = table.inputFiles()
-        if not paths:
+        table, by_units = self.spark.read.schema(declared).parquet(location), defaultdict(list)
+        for path, schema in _one_file_per_schema(self.spark, location):
+            by_units[_check_file(name, declared, path, footers.arrow_schema(self.spark, path))].append(schema)
+        if not any(by_units):
             return table
-        check = partial(_check_file, name, declared)
-        check_all = _check_here if len(paths) <= FOOTERS_WITHOUT_A_JOB else _check_on_executors
-        groups = check_all(self.spark, check, paths)
-        if not any(groups):
-            return table
-        return reduce(DataFrame.unionByName, (self._read_nanos(declared, location, *group) for group in groups.items()))
+        if len(by_units) == 1:
+            return self._read_nanos(declared, location, *by_units, [location])
+
+        # One scan can't read two units of time, so each is told its files. Spark's own listing holds these paths too.
+        listing = footers.file_schemas(self.spark, location)
+        paths = dict(listing.groupBy("schema").agg(F.collect_list("path")).collect())
+        scans = (
+            self._read_nanos(declared, location, in_nanos, [path for schema in schemas for path in paths[schema]])
+            for in_nanos, schemas in by_units.items()
+        )
+        return reduce(DataFrame.unionByName, scans)
 
     def _read_nanos(self, declared: StructType, location: str, in_nanos: Columns, paths: list[str]) -> DataFrame:
         fields = [StructField(field.name, LongType()) if field.name in in_nanos else field for field in declared]
         reader = self.spark.read.schema(StructType(fields))
         if _partition_columns(paths[0]) & set(declared.names):
             reader = reader.option("basePath", location)
-        return reader.parquet(*map(unquote, paths)).withColumns({column: _from_nanos(column) for column in in_nanos})
+        return reader.parquet(*paths).withColumns({column: _from_nanos(column) for column in in_nanos})
 
 
 def _from_nanos(column: str) -> Column:
@@ -86,56 +84,23 @@ def _from_nanos(column: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {seconds})")
 
 
-def _stored_schema(spark: SparkSession, path: str) -> pa.Schema:
-    """Read a file's schema from its footer. Spark's own inference refuses nanosecond timestamps."""
-    trailer = files.read_bytes(spark, path, last=_PARQUET_TRAILER_BYTES)
-    if not trailer.endswith(_PARQUET_MAGIC):
-        raise SchemaError(f"{path} is not a Parquet file")
-    footer = files.read_bytes(spark, path, last=int.from_bytes(trailer[:4], "little") + _PARQUET_TRAILER_BYTES)
-    return _footer_schema(pa.BufferReader(_PARQUET_MAGIC + footer))
-
-
-def _footer_schema(file: pa.NativeFile) -> pa.Schema:
-    # Spark reads 96-bit timestamps by itself, so they must not be taken for nanosecond integers.
-    with file:
-        return pq.ParquetFile(file, coerce_int96_timestamp_unit="us").schema_arrow
-
+def _one_file_per_schema(spark: SparkSession, location: str) -> list[tuple[str, str]]:
+    """A path and the text of its schema, for each distinct schema that the executors find in a table's footers."""
+    if files.is_file(spark, location):
+        return [(location, "")]
+    schemas = footers.file_schemas(spark, location).coalesce(all_tasks(spark))
+    try:
+        return sorted((path, schema) for schema, path in schemas.groupBy("schema").agg(F.min("path")).collect())
+    except Py4JJavaError as error:
+        if refusal := re.search("RuntimeException: (.* is not a Parquet file)", str(error)):
+            raise SchemaError(refusal[1]) from error
+        raise
 
-def _check_here(spark: SparkSession, check: Check, paths: list[str]) -> dict[Columns, list[str]]:
-    """Check all footers, and group the files by which of their columns are in nanoseconds."""
-    groups = defaultdict(list)
-    for path in paths:
-        groups[check(path, _stored_schema(spark, unquote(path)))].append(path)
-    return groups
 
-
-def _check_on_executors(spark: SparkSession, check: Check, paths: list[str]) -> dict[Columns, list[str]]:
-    """Like ``_check_here``. One row per kind of file comes back; the paths only if units are mixed."""
-
-    def verdict(path: str) -> tuple[str, Columns, str]:
-        system, location = files.locate_in_task(path)
-        try:
-            return path, check(path, _footer_schema(system.open_input_file(location))), ""
-        except SchemaError as error:
-            return path, (), str(error)
-
-    def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"path": pa.string(), "in_nanos": pa.list_(pa.string()), "problem": pa.string()})
-        for batch in batches:
-            yield pa.record_batch(list(zip(*map(verdict, batch["path"].to_pylist()), strict=True)), schema=schema)
-
-    listing = local_frame(spark, zip(paths), "path string")
-    checked = listing.mapInArrow(verdicts, "path string, in_nanos array<string>, problem string").groupBy("in_nanos")
-    problems = {tuple(in_nanos): problem for in_nanos, problem in checked.agg(F.max("problem")).collect()}
-    if problem := max(problems.values()):
-        raise SchemaError(problem)
-    if len(problems) == 1:
-        return dict.fromkeys(problems, paths)
-    return {tuple(in_nanos): group for in_nanos, group in checked.agg(F.collect_list("path")).collect()}
-
-
-def _check_file(table: str, declared: StructType, path: str, stored: pa.Schema) -> Columns:
+def _check_file(table: str, declared: StructType, path: str, stored: pa.Schema | None) -> Columns:
     """Raise unless the file can be read as declared. Returns its columns that hold nanoseconds."""
+    if stored is None:
+        raise SchemaError(f"{path} is not a Parquet file")
     in_nanos = []
     for field in declared:
         if field.name not in stored.names:
