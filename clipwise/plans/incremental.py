@@ -16,7 +16,7 @@ from clipwise.sources.deliveries import as_deliveries
 from clipwise.sources.raw import RawData
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
-from clipwise.sources.upserts import BUCKET, add_totals, apply_arrivals, start_from, with_bucket
+from clipwise.sources.upserts import KeyedTable, adding_up, apply_arrivals, start_from
 
 log = logging.getLogger(__name__)
 
@@ -81,8 +81,8 @@ def merge_video_statistics(interactions: DataFrame, statistics_dir: str) -> Stor
 
     fresh = interactions.where(F.col("chunk_no").isin(chunks) & F.isnotnull("video_id"))
     totals = fresh.groupBy("video_id").agg(*statistics.video_totals(), F.max("chunk_no").alias("last_chunk_no"))
-    totals, key = with_bucket(store, totals, "video_id"), ["video_id", BUCKET]
-    add_totals(store, "video_statistics", totals, key, statistics.video_rates(), highest=["last_chunk_no"])
+    table = KeyedTable(store, "video_statistics", "video_id")
+    table.merge(totals, adding_up(totals, table.key, statistics.video_rates(), highest=["last_chunk_no"]))
     return store.commit(merged_chunks=sorted(merged + chunks))
 
 

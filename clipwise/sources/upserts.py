@@ -1,12 +1,15 @@
 """Keeping a stored table current by rewriting only the partitions that a delivery touches.
 
-Tables over time are partitioned by day. Tables of users or videos are partitioned by a hash of the key, into as many
-buckets as the session setting ``spark.clipwise.keyBuckets`` names when the store first needs them.
+Tables over time are partitioned by day. Tables of users or videos are partitioned by a hash of the key, into buckets
+that split one after the other as the table grows (linear hashing; Litwin, 1980). A bucket so stays small at any size,
+a delivery rewrites at most one bucket per key, and growth costs in proportion to the rows added.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,53 +19,119 @@ from clipwise.session import cached
 from clipwise.sources.store import Store
 
 BUCKET = "bucket"
-KEY_BUCKETS = "spark.clipwise.keyBuckets"
-DEFAULT_BUCKETS = 16
 
-
-def with_bucket(store: Store, rows: DataFrame, key: str) -> DataFrame:
-    n_buckets = store.notes.setdefault("n_buckets", int(store.spark.conf.get(KEY_BUCKETS, str(DEFAULT_BUCKETS))))
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int"))
+# The session settings for the buckets of a new table, and for the mean number of rows at which buckets split.
+KEY_BUCKETS, DEFAULT_BUCKETS = "spark.clipwise.keyBuckets", 16
+BUCKET_ROWS, DEFAULT_BUCKET_ROWS = "spark.clipwise.bucketRows", 20_000
+
+# Takes stored rows and changes together, and returns the rows to store in their place.
+Merge = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How many buckets a table began with and has now, and its rows."""
+
+    first: int
+    count: int
+    n_rows: int = 0
+
+    @property
+    def whole_round(self) -> int:
+        """The count when all buckets had last split equally often."""
+        return self.first << (self.count // self.first).bit_length() - 1
+
+    def of(self, *key: str) -> Column:
+        """A key's bucket: that of the next round if it exists already, and otherwise the one that it will leave."""
+        ahead = F.pmod(F.xxhash64(*key), F.lit(2 * self.whole_round))
+        return F.when(ahead < self.count, ahead).otherwise(ahead - self.whole_round).cast("int")
+
+    def making_room(self, n_more: int, bucket_rows: int) -> Buckets:
+        return replace(self, count=max(self.count, math.ceil((self.n_rows + n_more) / bucket_rows)))
+
+    def splitting_into(self, grown: Buckets) -> set[int]:
+        """The buckets that lose keys on the way to ``grown``."""
+        ahead = (new % (2 * self.whole_round) for new in range(self.count, grown.count))
+        return {bucket if bucket < self.count else bucket - self.whole_round for bucket in ahead}
+
+
+class KeyedTable:
+    """A table of a store with one row per ``key``. Its buckets are noted in the same commit as its files."""
+
+    def __init__(self, store: Store, name: str, *key: str):
+        self.store, self.name, self.key = store, name, list(key)
+
+    @property
+    def buckets(self) -> Buckets:
+        store = self.store
+        if noted := store.notes.get("buckets", {}).get(self.name):
+            return Buckets(**noted)
+        if self.name in store:
+            # The table was written when a store had one number of buckets for good.
+            return Buckets(store.notes["n_buckets"], store.notes["n_buckets"], store.read(self.name).count())
+        first = int(store.spark.conf.get(KEY_BUCKETS, str(DEFAULT_BUCKETS)))
+        return Buckets(first, first)
+
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with these keys. Other buckets are not read."""
+        wanted = self.store.read(self.name, self._sizes(keys, self.buckets))
+        return wanted.drop(BUCKET).join(keys.select(*self.key), self.key, "left_semi")
+
+    def put(self, rows: DataFrame) -> None:
+        """Store ``rows``, one per key, in the place of those with the same keys."""
+        self._rewrite(rows, lambda stored: stored.join(rows, self.key, "left_anti").unionByName(rows))
+
+    def merge(self, changes: DataFrame, merge: Merge) -> None:
+        """Store ``merge`` of the ``changes``, one per key, and of the rows in their buckets."""
+        self._rewrite(changes, lambda stored: merge(stored.unionByName(changes, allowMissingColumns=True)))
+
+    def _rewrite(self, changes: DataFrame, changed: Callable[[DataFrame], DataFrame]) -> None:
+        store, name, before = self.store, self.name, self.buckets
+        bucket_rows = int(store.spark.conf.get(BUCKET_ROWS, str(DEFAULT_BUCKET_ROWS)))
+        with cached(changes):
+            sizes = self._sizes(changes, before)
+            after = before.making_room(sum(sizes.values()), bucket_rows)
+            touched = sizes.keys() | before.splitting_into(after)
+            stored = store.read(name, touched).drop(BUCKET) if name in store else changes.limit(0)
+            n_replaced = stored.count() if before.n_rows and len(touched) < before.count else before.n_rows
+            rows = changed(stored).withColumn(BUCKET, after.of(*self.key)).hint("rebalance", BUCKET)
+            n_written = store.replace_partitions(name, rows, BUCKET, touched)
+        after = replace(after, n_rows=before.n_rows - n_replaced + n_written)
+        store.notes.setdefault("buckets", {})[name] = asdict(after)
+
+    def _sizes(self, rows: DataFrame, buckets: Buckets) -> dict[int, int]:
+        return dict(rows.groupBy(buckets.of(*self.key)).count().collect())
 
 
 def partitions_in(rows: DataFrame, column: str) -> list[str | None]:
-    """The distinct days or buckets of ``rows``, written as in the names of their folders."""
+    """The distinct days of ``rows``, written as in the names of their folders."""
     return [value for (value,) in rows.select(column).distinct().selectExpr(f"string({column})").collect()]
 
 
-def merge_into(
-    store: Store, name: str, changes: DataFrame, partition_by: str, merge: Callable[[DataFrame], DataFrame]
-) -> list[str | None]:
-    """Replace the partitions that ``changes`` fall in with ``merge`` of their rows and the changes. Returns them."""
-    with cached(changes):
-        touched = partitions_in(changes, partition_by)
-        rows = store.read(name, touched).unionByName(changes, allowMissingColumns=True) if name in store else changes
-        store.replace_partitions(name, merge(rows).hint("rebalance", partition_by), partition_by, touched)
-    return touched
-
-
-def add_totals(
-    store: Store,
-    name: str,
-    totals: DataFrame,
-    key: list[str],
-    derived: dict[str, Column],
-    highest: Collection[str] = (),
-) -> list[str | None]:
-    """Add ``totals`` to those stored, and compute the ``derived`` columns. The last ``key`` column is the partition.
-
-    Columns are summed, except that the ``highest`` keep their maximum. Returns the partitions that changed.
-    """
+def adding_up(totals: DataFrame, key: list[str], derived: dict[str, Column], highest: Collection[str] = ()) -> Merge:
+    """A merge that sums the columns of ``totals`` or keeps the ``highest``, and then computes the ``derived`` ones."""
     sums = [(F.max if column in highest else F.sum)(column).alias(column) for column in totals.drop(*key).columns]
-    return merge_into(store, name, totals, key[-1], lambda rows: rows.groupBy(*key).agg(*sums).withColumns(derived))
+    return lambda rows: rows.groupBy(*key).agg(*sums).withColumns(derived)
+
+
+def add_daily_totals(
+    store: Store, name: str, totals: DataFrame, key: list[str], derived: dict[str, Column]
+) -> list[str | None]:
+    """Add ``totals`` to those stored. The last ``key`` column is their day; returns the days that changed."""
+    merge, day = adding_up(totals, key, derived), key[-1]
+    with cached(totals):
+        days = partitions_in(totals, day)
+        rows = store.read(name, days).unionByName(totals, allowMissingColumns=True) if name in store else totals
+        store.replace_partitions(name, merge(rows).hint("rebalance", day), day, days)
+    return days
 
 
 def start_from(store: Store, name: str, rows: DataFrame, key: str) -> None:
-    """Make ``rows`` a table that ``apply_arrivals`` can keep current."""
-    store.replace(name, with_bucket(store, merging.before_arrivals(rows), key).hint("rebalance", BUCKET), BUCKET)
+    """Make ``rows`` a new table that ``apply_arrivals`` can keep current."""
+    KeyedTable(store, name, key).put(merging.before_arrivals(rows))
 
 
 def apply_arrivals(store: Store, name: str, arrivals: DataFrame, key: str) -> None:
     """Insert or replace each ``key`` whose latest arrival is newer than its stored row."""
-    latest = with_bucket(store, merging.latest_arrivals(arrivals, key), key)
-    merge_into(store, name, latest, BUCKET, lambda rows: merging.current_rows(rows, key))
+    latest = merging.latest_arrivals(arrivals, key)
+    KeyedTable(store, name, key).merge(latest, lambda rows: merging.current_rows(rows, key))

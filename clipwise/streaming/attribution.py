@@ -12,7 +12,7 @@ from clipwise.operators.attribution import attribution_rates, newly_credited
 from clipwise.session import in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
-from clipwise.sources.upserts import add_totals, partitions_in
+from clipwise.sources.upserts import add_daily_totals, partitions_in
 from clipwise.streaming.runner import replay, start
 from clipwise.streaming.state import DAY, append_by_day, with_day
 
@@ -36,7 +36,7 @@ def attribute_views(
 
         def add_credits() -> None:
             credits = newly_credited(lists, views, earlier_lists, earlier_views)
-            add_totals(store, "days", credits, ["model_name", "served_day"], attribution_rates())
+            add_daily_totals(store, "days", credits, ["model_name", "served_day"], attribution_rates())
 
         logs = partial(append_by_day, store, "lists", lists), partial(append_by_day, store, "views", views)
         in_parallel(store.spark, add_credits, *logs)

@@ -21,7 +21,7 @@ from clipwise.operators.ranking import top_k
 from clipwise.session import cached, in_parallel
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
-from clipwise.sources.upserts import BUCKET, add_totals, with_bucket
+from clipwise.sources.upserts import KeyedTable, add_daily_totals, adding_up
 from clipwise.streaming.runner import replay, start, start_with_new_keys
 from clipwise.streaming.state import DAY, append_by_day, unseen, with_day
 
@@ -56,14 +56,9 @@ def track_user_statistics(interactions: DataFrame, output_dir: str, every: str |
     """Keep each user's viewing statistics in ``user_statistics``. A session counts in the batch that first has it."""
 
     def update(batch: DataFrame, new_sessions: DataFrame, store: Store) -> None:
-        totals = (
-            batch.groupBy("user_id")
-            .agg(*statistics.user_totals(), F.max("event_time").alias("last_seen"))
-            .join(new_sessions.groupBy("user_id").agg(F.count("*").alias("num_sessions")), "user_id", "left")
-            .fillna({"num_sessions": 0})
-        )
-        totals, key = with_bucket(store, totals, "user_id"), ["user_id", BUCKET]
-        add_totals(store, "user_statistics", totals, key, statistics.user_rates(), highest=["last_seen"])
+        totals = statistics.added_to_users(batch, new_sessions, F.max("event_time").alias("last_seen"))
+        table = KeyedTable(store, "user_statistics", "user_id")
+        table.merge(totals, adding_up(totals, table.key, statistics.user_rates(), highest=["last_seen"]))
 
     signed_in = interactions.where("user_id IS NOT NULL")
     return start_with_new_keys(signed_in, ["user_id", "session_id"], output_dir, update, every)
@@ -80,7 +75,7 @@ def track_trending_videos(
     def update(batch: DataFrame, store: Store) -> None:
         views = with_day(batch.where("video_id IS NOT NULL"), "event_time")
         totals = views.groupBy("video_id", DAY).agg(*statistics.video_totals())
-        days = add_totals(store, "totals", totals, ["video_id", DAY], statistics.video_rates())
+        days = add_daily_totals(store, "totals", totals, ["video_id", DAY], statistics.video_rates())
 
         scored = store.read("totals", days).withColumn("trend_score", popularity("total_views"))
         ranked = top_k(scored, [DAY], [F.desc("trend_score"), "video_id"], k).selectExpr(
@@ -111,9 +106,10 @@ def track_serving_alerts(served_lists: DataFrame, output_dir: str, every: str |
                 "error_alert": F.expr(f"100 * n_errors > {MAX_ERROR_PERCENT} * n_requests"),
                 "latency_alert": F.expr("100 * n_slow > n_timed"),
             }
+            counts = with_day(counts, "window_start")
             in_parallel(
                 store.spark,
-                partial(add_totals, store, "hours", with_day(counts, "window_start"), ["window_start", DAY], alerts),
+                partial(add_daily_totals, store, "hours", counts, ["window_start", DAY], alerts),
                 partial(append_by_day, store, "seen", fresh.select("list_id", DAY)),
             )
 
@@ -136,7 +132,7 @@ def _keep_windows(
     derived = {mean: F.try_divide(f"{column}_sum", f"{column}_count") for mean, column in means.items()}
 
     def update(batch: DataFrame, store: Store) -> None:
-        add_totals(store, name, batch.groupBy(*key).agg(*totals), key, derived)
+        add_daily_totals(store, name, batch.groupBy(*key).agg(*totals), key, derived)
 
     needed = with_day(views, "window_start").select(*key, *means.values(), *sums.values())
     return start(needed, output_dir, update, every)

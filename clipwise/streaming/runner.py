@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 from itertools import zip_longest
 
@@ -22,6 +23,18 @@ from clipwise.sources.store import Store
 # number that it was first started with.
 STATE_PARTITIONS = "spark.clipwise.statePartitions"
 
+# Keys are remembered for ever, so they lie in RocksDB on the executors' disks and not on the heap. A batch uploads only
+# its changes, from which any executor can restore the state. A session's own values for these settings go first, and a
+# stream keeps the provider that it was first started with.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Counting the keys would cost a second lookup for each one that is added.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _FOREVER = f"{2**62}ms"
 _STARTING = threading.Lock()
 
@@ -68,7 +81,7 @@ def start_with_new_keys(
 ) -> StreamingQuery:
     """Like ``start``, but after the rows ``apply_batch`` also gets the values of ``key`` that no earlier batch had.
 
-    Spark's keyed state remembers them, so a batch looks up its own keys and reads no history.
+    Spark's keyed state remembers them on disk, so a batch looks up its own keys and reads no history.
     """
     spark = stream.sparkSession
     new_keys = stream.select(*key).dropna().dropDuplicates().withColumn("is_new", F.lit(True))
@@ -79,8 +92,12 @@ def start_with_new_keys(
             batch.count()
             apply_batch(batch.where("is_new IS NULL").drop("is_new"), batch.where("is_new").select(*key), store)
 
-    n_partitions = spark.conf.get(STATE_PARTITIONS, str(task_slots(spark)))
-    with _STARTING, configured(spark, "spark.sql.shuffle.partitions", n_partitions):
+    # A query copies the session's settings when it starts, so they need to hold only that long.
+    with _STARTING, ExitStack() as while_starting:
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+        settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS, str(task_slots(spark)))
+        for name, value in settings.items():
+            while_starting.enter_context(configured(spark, name, value))
         return start(stream.unionByName(new_keys, allowMissingColumns=True), output_dir, apply_both, every)
 
 
