@@ -1,81 +1,99 @@
 """Retrieval by the tags of the videos that a user liked.
 
-A join on tag would pair nearly every user with nearly every video that has a common tag. Instead, users with the
-same tags are searched for once, and of videos with the same tags only the first ``k`` are kept. The catalog is cut
-into shards, from the videos with the most tags to those with the fewest, and searched in growing waves. After each
-wave a user's ``k``-th match is known, and the user skips every later shard whose best possible match can't beat it.
+A join on tag would pair nearly every user with nearly every video that has a common tag. Instead tags are numbered
+from the rarest on, and a video is found in the posting list of the rarest tag that it shares with a user. There it can
+share no more tags than either side has from that one on: their ``room``. Lists are sorted by room and id, so a user
+reads each only as far as an entry can still beat their ``k``-th match, and the long lists of their commonest tags
+mostly not at all (as in MaxScore; Turtle and Flood, 1995). The result is exact.
+
+The lists lie end to end in shards, and a user goes only to the shards with a part of a list that is worth reading. The
+first wave reads the head of each list, and later waves go deeper with the matches found so far as their floor.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.functions.matrices import row_batches
 from clipwise.operators.joins import fan_out_join, lookup
+from clipwise.operators.posting_lists import best_overlaps
 from clipwise.operators.ranking import number_rows, top_k
-from clipwise.operators.tiles import TILE, apply_to_tiles, tile_count, tile_of
-from clipwise.session import in_parallel
+from clipwise.operators.tiles import apply_by_group
+from clipwise.sources.profiles import measured
 from clipwise.sources.scratch import materialize
 
-SHARD_VIDEOS = 1 << 15
+SHARD_ENTRIES = 1 << 16
 
 # (user, tag) rows in a tile.
-TILE_ROWS = 1 << 20
+TILE_ROWS = 1 << 18
 
 _WAVE_GROWTH = 4
 
-# A shard's most frequent tags are counted by one matrix product, and the others video by video.
-_COMMON_TAGS = 256
+# Routing knows a user's room for this many of their commonest tags, and takes it to be unlimited for the others.
+_RANKED_TAGS = 64
 
 
-def best_tag_matches(users: DataFrame, interactions: DataFrame, videos: DataFrame, k: int) -> DataFrame:
-    """For each user, the ``k`` videos that share the most distinct tags with the videos they liked."""
-    tags = F.sort_array(F.array_remove(F.array_distinct(F.array_compact("tags")), "")).alias("tags")
-    tagged = videos.select("video_id", tags).where(F.size("tags") > 0)
-    (followers, wanted), offered = in_parallel(
-        users.sparkSession, lambda: _distinct_tastes(users, interactions, tagged), lambda: in_shards(tagged, k)
-    )
-    n_shards = 1 + (offered.agg(F.max("shard")).first()[0] or 0)
+def best_tag_matches(
+    users: DataFrame, interactions: DataFrame, videos: DataFrame, k: int, compared: Accumulator | None = None
+) -> DataFrame:
+    """For each user, the ``k`` videos that share the most distinct tags with the videos they liked.
+
+    Users with the same tags are searched for once. ``compared`` counts how often a video's tags meet a user's.
+    """
+    tagged = with_tags_by_rarity(videos)
+    followers, wanted = _distinct_tastes(users, interactions, tagged)
+    entries, parts = posting_lists(tagged, k)
+    n_depths = 1 + (parts.agg(F.max("depth")).first()[0] or 0)
     best, first, stop = None, 0, 1
-    while first < n_shards:
-        wave = offered.where(F.col("shard").between(first, stop - 1)).withColumn("shard", F.col("shard") - first)
-        matches = _matches(visits(wanted, wave, best, k), wave, min(stop, n_shards) - first, k)
+    while first < n_depths:
+        wave = parts.where(F.col("depth").between(first, stop - 1))
+        matches = _matches(visits(wanted, wave, best, k), wanted, _shards(entries, wave, tagged), k, compared)
+        # Any list but that of the rarest shared tag may have counted too few.
         matches = matches if best is None else matches.union(best.drop("rank_no"))
+        matches = matches.groupBy("user_id", "video_id").agg(F.max("n_shared_tags").alias("n_shared_tags"))
         best = materialize(top_k(matches, ["user_id"], [F.desc("n_shared_tags"), "video_id"], k))
         first, stop = stop, stop * _WAVE_GROWTH
     lists = fan_out_join(followers, best.withColumnRenamed("user_id", "leader"), "leader", spread_by="user_id")
     return lists.select("user_id", "rank_no", "video_id", "n_shared_tags")
 
 
-def in_shards(tagged: DataFrame, k: int) -> DataFrame:
-    """(shard, video_id, n_tags, tag) of the videos that can be among anyone's best ``k``."""
-    firsts = materialize(top_k(tagged, ["tags"], ["video_id"], k).drop("rank_no").withColumn("n_tags", F.size("tags")))
-    shard = F.expr(f"int((rank_no - 1) div {SHARD_VIDEOS}) AS shard")
-    numbered = number_rows(firsts, [F.desc("n_tags"), "video_id"])
-    return materialize(numbered.select(shard, "video_id", "n_tags", F.explode("tags").alias("tag")))
+def with_tags_by_rarity(videos: DataFrame) -> DataFrame:
+    """(video_id, tags) of the videos that have any, as sorted numbers. The rarest tag has the lowest."""
+    held = videos.select("video_id", F.explode(F.array_distinct("tags")).alias("name")).where("name != ''")
+    numbers = materialize(number_rows(measured(held.groupBy("name").count()), ["count", "name"]).drop("count"))
+    numbered = lookup(held, {"name": numbers}, spread_by="video_id")
+    return materialize(numbered.groupBy("video_id").agg(F.sort_array(F.collect_list("rank_no")).alias("tags")))
+
+
+def posting_lists(tagged: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The entries (shard, tag, video_id), and the parts of the lists: (shard, tag, depth, most_room, first_id).
+
+    Of videos with the same tags only the first ``k`` are listed.
+    """
+    firsts = top_k(tagged, ["tags"], ["video_id"], k)
+    places = firsts.selectExpr("video_id", "size(tags) AS n_tags", "posexplode(tags) AS (place, tag)")
+    listed = measured(places.selectExpr("tag", "n_tags - place AS room", "video_id"))
+    shard = F.expr(f"int((rank_no - 1) div {SHARD_ENTRIES})")
+    entries = materialize(number_rows(listed, ["tag", F.desc("room"), "video_id"], "long").withColumn("shard", shard))
+    parts = entries.groupBy("shard", "tag").agg(F.max("room").alias("most_room"), F.min("video_id").alias("first_id"))
+    parts = parts.withColumn("depth", F.expr("shard - min(shard) OVER (PARTITION BY tag)"))
+    return entries.select("shard", "tag", "video_id"), materialize(parts)
 
 
 def visits(wanted: DataFrame, wave: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
-    """(shard, user_id, tag): the ``wanted`` tags that each shard holds, if it may improve on the user's ``best``."""
-    shards = wave.groupBy("shard").agg(F.max("n_tags").alias("most"), F.min("video_id").alias("first_id"))
-    held = wave.select("tag", "shard").distinct()
+    """(user_id, shard, floor, floor_id): where a part of a ``wanted`` tag's list may beat the user's ``best``."""
     if best is None:
-        return materialize(lookup(wanted, {"tag": held}, spread_by="user_id", how="inner"))
-
-    floors = best.where(F.col("rank_no") == k).selectExpr("user_id", "n_shared_tags AS floor", "video_id AS floor_id")
-    hopeful = lookup(wanted, {"user_id": floors}, spread_by="tag").fillna({"floor": 0})
-    hopeful = hopeful.where(F.col("floor") <= shards.agg(F.max("most")).scalar())
-    routed = materialize(lookup(hopeful, {"tag": held}, spread_by="user_id", how="inner", skewed_like=wanted))
-    overlaps = routed.groupBy("user_id", "shard", "floor", "floor_id").count()
-    bounded = lookup(overlaps, {"shard": shards}, spread_by="user_id").withColumn("bound", F.least("count", "most"))
-    promising = bounded.where("bound > floor OR bound = floor AND first_id < floor_id").select("user_id", "shard")
-    return materialize(routed.join(promising, promising.columns, "left_semi").drop("floor", "floor_id"))
+        hopeful = wanted.selectExpr("*", "int(NULL) AS room", "0 AS floor", "'' AS floor_id")
+    else:
+        rooms = top_k(wanted, ["user_id"], [F.desc("tag")], _RANKED_TAGS).withColumnRenamed("rank_no", "room")
+        floors = best.where(F.col("rank_no") == k).selectExpr("user_id", "n_shared_tags floor", "video_id floor_id")
+        hopeful = lookup(wanted.join(rooms, wanted.columns, "left"), {"user_id": floors}, "tag", skewed_like=wanted)
+        hopeful = hopeful.fillna({"floor": 0, "floor_id": ""}).where("room IS NULL OR room >= floor")
+    routed = lookup(hopeful, {"tag": wave}, spread_by="user_id", how="inner", skewed_like=wanted)
+    bounded = routed.withColumn("bound", F.least("room", "most_room"))
+    promising = bounded.where("bound > floor OR bound = floor AND first_id < floor_id")
+    return measured(promising.select("user_id", "shard", "floor", "floor_id").distinct(), "user_id")
 
 
 def _distinct_tastes(users: DataFrame, interactions: DataFrame, tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,50 +108,31 @@ def _distinct_tastes(users: DataFrame, interactions: DataFrame, tagged: DataFram
     tastes = materialize(liked.groupBy("user_id").agg(taste))
     leaders = tastes.groupBy("taste").agg(F.min("user_id").alias("leader"))
     followers = lookup(tastes, {"taste": leaders}, spread_by="user_id").drop("taste")
-    return followers, lookup(liked, {"user_id": leaders.selectExpr("leader AS user_id")}, "tag", how="left_semi")
-
-
-def _matches(visiting: DataFrame, wave: DataFrame, n_shards: int, k: int) -> DataFrame:
-    """Blocks of users meet shards in tiles. A shard is sent only to the tiles that someone visits."""
-    n_blocks = math.ceil(tile_count(wave.sparkSession, visiting.count(), TILE_ROWS) / n_shards)
-    visiting = visiting.withColumn(TILE, F.col("shard") * n_blocks + tile_of(n_blocks, "user_id"))
-    offered = lookup(wave, {"shard": visiting.select("shard", TILE).distinct()}, spread_by="video_id", how="inner")
-    return apply_to_tiles(
-        visiting.select(TILE, "user_id", "tag"),
-        offered.select(TILE, "video_id", "tag"),
-        n_blocks * n_shards,
-        lambda wanted, held: _best_overlaps(wanted, held, k),
+    leading = lookup(liked, {"user_id": leaders.selectExpr("leader AS user_id")}, "tag", how="left_semi")
+    return followers, measured(leading, "user_id", "tag")
+
+
+def _shards(entries: DataFrame, wave: DataFrame, tagged: DataFrame) -> DataFrame:
+    """(shard, video_id, listed, tags): the lists in which a shard has a video, and its tags from the first of those."""
+    part = ("shard", "tag")
+    read = lookup(entries, {part: wave.select(*part)}, spread_by="video_id", how="left_semi")
+    videos = read.groupBy("shard", "video_id").agg(F.collect_list("tag").alias("listed"), F.min("tag").alias("rarest"))
+    tags = F.expr("slice(tags, int(array_position(tags, rarest)), size(tags)) AS tags")
+    return materialize(videos.join(tagged, "video_id").select("shard", "video_id", "listed", tags))
+
+
+def _matches(
+    visiting: DataFrame, wanted: DataFrame, shards: DataFrame, k: int, compared: Accumulator | None
+) -> DataFrame:
+    """Each visitor's best of a shard. Of their tags, only those travel that a video of the shard has."""
+    brought = fan_out_join(wanted, visiting, "user_id", spread_by="tag", table_spread_by="shard")
+    held = materialize(shards.select("shard", F.explode("tags").alias("tag")).distinct())
+    return apply_by_group(
+        materialize(lookup(brought, {("shard", "tag"): held}, spread_by="user_id", how="left_semi")),
+        shards,
+        "shard",
+        "user_id",
+        TILE_ROWS,
+        lambda visitors, shard: best_overlaps(visitors, shard, k, compared),
         "user_id string, video_id string, n_shared_tags int",
     )
-
-
-def _best_overlaps(wanted: pa.Table, offered: pa.Table, k: int) -> pa.Table:
-    """Each user's ``k`` best videos of one shard, ties to the lower id."""
-    wanted, frequencies = wanted.sort_by("user_id"), pc.value_counts(offered["tag"])
-    user_ids, video_ids = pc.unique(wanted["user_id"]), pc.unique(offered["video_id"]).sort()
-    tags = frequencies.sort("descending", by="counts").field("values")
-    user, user_tag = (pc.index_in(wanted[name], ids).to_numpy() for name, ids in (("user_id", user_ids), ("tag", tags)))
-    video, tag = (pc.index_in(offered[name], ids).to_numpy() for name, ids in (("video_id", video_ids), ("tag", tags)))
-
-    holders, n_holders = video[np.argsort(tag)], np.bincount(tag)
-    first_holder = np.cumsum(n_holders) - n_holders
-    holds = np.zeros((_COMMON_TAGS, len(video_ids)), np.float32)
-    holds[tag[tag < _COMMON_TAGS], video[tag < _COMMON_TAGS]] = 1
-
-    hits, k = [np.empty((3, 0), np.int32)], min(k, len(video_ids))
-    for rows in row_batches(len(user_ids), len(video_ids) + _COMMON_TAGS):
-        own = slice(*np.searchsorted(user, [rows.start, rows.stop]))
-        row, liked, is_common = user[own] - rows.start, user_tag[own], user_tag[own] < _COMMON_TAGS
-        likes = np.zeros((row[-1] + 1, _COMMON_TAGS), np.float32)
-        likes[row[is_common], liked[is_common]] = 1
-        shared, sizes = (likes @ holds).astype(np.int64), n_holders[liked[~is_common]]
-        places = np.repeat(first_holder[liked[~is_common]] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        np.add.at(shared, (np.repeat(row[~is_common], sizes), holders[places]), 1)
-
-        best = np.argpartition(np.arange(len(video_ids)) - shared * len(video_ids), k - 1)[:, :k]
-        row, place = np.nonzero(np.take_along_axis(shared, best, axis=1))
-        hits.append(np.stack([row + rows.start, best[row, place], shared[row, best[row, place]]], dtype=np.int32))
-
-    user_no, video_no, n_shared = np.hstack(hits)
-    columns = [user_ids.take(user_no), video_ids.take(video_no), n_shared]
-    return pa.table(columns, names=["user_id", "video_id", "n_shared_tags"])

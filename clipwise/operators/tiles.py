@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipwise.functions.arrays import constants
 from clipwise.functions.matrices import from_bytes, to_bytes, to_matrix, unit_rows
 from clipwise.session import all_tasks, task_slots
 
@@ -25,6 +27,8 @@ GATHERING_ROWS = 1_000_000
 # Each further tile is sent the popular vectors again, which only pays from this many rows on.
 MIN_GATHERING_ROWS = 100_000
 
+_MIN_GROUP_ROWS = 4096
+
 
 def packed(dim: int, unit: bool, dtype: type = np.float64) -> Column:
     """The column ``vector`` as raw bytes, which Spark copies whole where it would walk an array value by value."""
@@ -58,6 +62,33 @@ def apply_to_tiles(
     return left_tiles.cogroup(right_tiles).applyInArrow(kernel, schema)
 
 
+def apply_by_group(
+    rows: DataFrame,
+    shared: DataFrame,
+    group: str,
+    spread_by: str,
+    max_rows: int,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``kernel`` with tiles of the ``rows`` of each ``group``, a number from 0, and the group's ``shared`` rows.
+
+    ``rows`` are counted first, so that a group gets as many tiles as it needs and the cluster is kept busy.
+    """
+    sizes = dict(rows.groupBy(group).count().collect())
+    tile_rows = min(max(sum(sizes.values()) // task_slots(rows.sparkSession) + 1, _MIN_GROUP_ROWS), max_rows)
+    n_tiles = (math.ceil(sizes.get(number, 0) / tile_rows) for number in range(max(sizes, default=0) + 1))
+    edges = list(accumulate(n_tiles, initial=0))
+    first, stop = (F.get(constants(edges, "int"), F.col(group) + side) for side in (0, 1))
+    return apply_to_tiles(
+        rows.withColumn(TILE, first + tile_of(stop - first, spread_by)),
+        shared.withColumn(TILE, F.explode(F.when(first < stop, F.sequence(first, stop - 1)))),
+        max(edges[-1], 1),
+        kernel,
+        schema,
+    )
+
+
 def gathering_rows(vectors: DataFrame, dim: int) -> int:
     """How many rows a tile of ``apply_with_vectors`` may have. Unless all ``vectors`` fit, each may need its own."""
     fitting = max(GATHERED_VALUES // dim, 1)
