@@ -3,6 +3,9 @@
 Distances come from matrix products inside tasks, and a task returns only its ``k`` best hits per query, so pairs
 never become rows. Items are (item_id, vector, cell_no). Hits are (query_id, item_id, distance), and include each
 query's ``k`` nearest items in its cells.
+
+A query may bring a ``reach``, a squared distance beyond which it wants no hit. It is then compared only with the items
+that lie far enough out in their cell to come that near: each item's angle to the middle of the cell is its own bound.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from operator import mul
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +34,10 @@ from clipwise.functions.matrices import (
     to_matrix,
     unit_rows,
 )
-from clipwise.operators.clustering import probed_cells
+from clipwise.operators.clustering import angles_of_reach, probed_cells
 from clipwise.operators.tiles import TILE, apply_to_tiles, packed, tile_of
 from clipwise.session import task_slots
+from clipwise.sources.profiles import has_at_most
 
 # Vector values on each side of a tile (64 MB).
 TILE_VALUES = 1 << 23
@@ -44,14 +49,16 @@ BROADCAST_QUERIES = 4096
 _MAX_TILE_ROWS = 1 << 20
 _MIN_BLOCK_ROWS = 1024
 
+# Queries share a matrix product if the items that they need of a cell differ by less than this factor.
+_SIMILAR_NEEDS = 1.25
+
 
 def rows_per_tile(dim: int) -> int:
     return min(max(TILE_VALUES // dim, 1), _MAX_TILE_ROWS)
 
 
 def can_broadcast(queries: DataFrame, dim: int) -> bool:
-    most = min(BROADCAST_QUERIES, rows_per_tile(dim))
-    return queries.limit(most + 1).count() <= most
+    return has_at_most(queries, min(BROADCAST_QUERIES, rows_per_tile(dim)))
 
 
 def value_counts(rows: DataFrame, column: str, n_values: int) -> list[int]:
@@ -85,10 +92,13 @@ def scan_in_place(
     return items.where(f"cell_no IN ({probed})").mapInArrow(scan, _hit_schema(queries, items))
 
 
-def scan_in_tiles(queries: DataFrame, items: DataFrame, cell_sizes: list[int], dim: int, k: int) -> DataFrame:
+def scan_in_tiles(
+    queries: DataFrame, items: DataFrame, cell_sizes: list[int], dim: int, k: int, compared: Accumulator | None = None
+) -> DataFrame:
     """Hits for any number of (query_id, vector, cells), which meet the items in tiles of bounded size.
 
-    Small cells share a tile, and a cell with many items or many queries is cut into several.
+    Small cells share a tile, and a cell with many items or many queries is cut into several. ``compared``
+    counts the distances that are computed.
     """
     tile_rows = rows_per_tile(dim)
     pack_of_cell, n_items = _pack_cells(cell_sizes, tile_rows)
@@ -98,7 +108,7 @@ def scan_in_tiles(queries: DataFrame, items: DataFrame, cell_sizes: list[int], d
     grids = _Grids.covering(n_queries, n_items, tile_rows, task_slots(items.sparkSession))
 
     def scan(asking: pa.Table, stored: pa.Table) -> pa.Table:
-        return _as_hits(asking, stored, *_nearest(asking, stored, from_bytes(stored["vector"], dim), k))
+        return _as_hits(asking, stored, *_nearest(asking, stored, from_bytes(stored["vector"], dim), k, compared))
 
     queries, items = (side.withColumn("vector", packed(dim, unit=True)) for side in (queries, items))
     return apply_to_tiles(
@@ -161,7 +171,9 @@ def _pack_cells(sizes: list[int], tile_rows: int) -> tuple[list[int], list[int]]
     return pack_of_cell, pack_sizes
 
 
-def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: int, compared: Accumulator | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The distances and row numbers of each query's ``k`` nearest of these items, in the cells it probes.
 
     All vectors are already scaled. Where there are fewer items, the distance is infinite.
@@ -171,6 +183,7 @@ def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: in
     probed_cell, probing_query = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
     by_id = pc.sort_indices(items["item_id"]).to_numpy()
     item_cell = items["cell_no"].to_numpy()[by_id]
+    reach = angles_of_reach(query_vectors, queries["reach"]) if "reach" in queries.column_names else None
 
     # A key is distance * base + place by id, so the smallest keys are the nearest items with the lowest ids.
     base = max(len(items), 1)
@@ -178,16 +191,23 @@ def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: in
     best = np.full((len(queries), k), np.inf)
     for cell in np.unique(item_cell):
         members, visitors = np.flatnonzero(item_cell == cell), probing_query[probed_cell == cell]
-        vectors = item_vectors[by_id[members]]
+        vectors, groups = item_vectors[by_id[members]], [(visitors, len(members))]
+        if reach is not None:
+            order, needs = _outermost_first(vectors, query_vectors[visitors], reach[visitors])
+            members, vectors, groups = members[order], vectors[order], _by_need(visitors, needs)
         squares = squared_lengths(vectors)
-        for batch in row_batches(len(visitors), len(members) + k):
-            rows = visitors[batch]
-            keys = distance_steps(query_vectors[rows], vectors, squares)
+        for rows, size in ((group[at], size) for group, size in groups for at in row_batches(len(group), size + k)):
+            keys = distance_steps(query_vectors[rows], vectors[:size], squares[:size])
             keys *= base
-            keys += members
-            keys.partition(min(k, len(members)) - 1)
+            keys += members[:size]
+            keys.partition(min(k, size) - 1)
             best[rows] = np.partition(np.hstack([best[rows], keys[:, :k]]), k - 1)[:, :k]
+            if compared is not None:
+                compared.add(keys.size)
 
+    if reach is not None:
+        beyond = np.rint(queries["reach"].fill_null(np.inf).to_numpy() * DISTANCE_STEPS) + 1
+        best[best >= beyond[:, None] * base] = np.inf
     found = np.isfinite(best)
     steps, place = np.divmod(np.where(found, best, 0).astype(np.int64), base)
     item_rows = np.zeros(best.shape, by_id.dtype)
@@ -195,6 +215,24 @@ def _nearest(queries: pa.Table, items: pa.Table, item_vectors: np.ndarray, k: in
     return np.where(found, steps / DISTANCE_STEPS, np.inf), item_rows
 
 
+def _outermost_first(vectors: np.ndarray, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A cell's vectors by falling angle to their mean, and for each query how many of the first it may reach.
+
+    A query lies at least its own angle to the mean, less the vector's, from a vector. Zero vectors have no such bound.
+    """
+    middle = unit_rows(vectors.sum(axis=0)[None])[0]
+    angles = np.where(vectors.any(axis=1), np.arccos((vectors @ middle).clip(-1, 1)), np.inf)
+    order = np.argsort(-angles, kind="stable")
+    return order, np.searchsorted(-angles[order], reach - np.arccos((queries @ middle).clip(-1, 1)), "right")
+
+
+def _by_need(visitors: np.ndarray, needs: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Groups of the visitors that need any items, each with the most that one of them needs."""
+    visitors, needs = visitors[needs > 0], needs[needs > 0]
+    classes = np.log(needs) // math.log(_SIMILAR_NEEDS)
+    return [(visitors[classes == own], needs[classes == own].max()) for own in np.unique(classes)]
+
+
 def _as_hits(queries: pa.Table, items: pa.Table, distances: np.ndarray, item_rows: np.ndarray) -> pa.Table:
     found = np.isfinite(distances)
     return pa.table(

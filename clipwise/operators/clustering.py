@@ -30,7 +30,7 @@ from clipwise.operators.tiles import packed, vector_sum
 from clipwise.session import cached
 from clipwise.settings import CLUSTERING_ITERATIONS, CLUSTERING_TOLERANCE
 
-# Every task gets all centres, so they may hold at most this many values (128 MB).
+# Every task gets all centres of one level, so they may hold at most this many values (128 MB).
 MAX_CENTRE_VALUES = 1 << 24
 
 VECTORS_PER_CELL = 48
@@ -39,10 +39,9 @@ VECTORS_PER_CELL = 48
 _OUT_OF_REACH = 4.0
 
 
-def bulk_cells(n_vectors: int, dim: int) -> int:
+def bulk_cells(n_vectors: int) -> int:
     """Cells for vectors that a whole table queries. They keep growing, or that work would be quadratic."""
-    wanted = math.ceil(min(n_vectors / VECTORS_PER_CELL, 4 * math.sqrt(n_vectors)))
-    return min(max(wanted, 1), MAX_CENTRE_VALUES // dim)
+    return max(math.ceil(min(n_vectors / VECTORS_PER_CELL, 4 * math.sqrt(n_vectors))), 1)
 
 
 def train_centres(
@@ -146,9 +145,7 @@ def cells_within(distance: str, centres: np.ndarray, radii: np.ndarray) -> Colum
     @F.arrow_udf("array<int>")
     def reachable(vectors: pa.Array, distances: pa.Array) -> pa.Array:
         points = unit_rows(to_matrix(vectors, centres.shape[1]))
-        # The margin covers the rounding of distances, which could otherwise hide a tie.
-        reach = np.arccos((1 - (distances.fill_null(4.0).to_numpy() + 1e-4) / 2).clip(-1, 1))
-        reach[~points.any(axis=1)] = np.pi
+        reach = angles_of_reach(points, distances)
 
         def is_open(rows: slice) -> np.ndarray:
             return np.arccos((points[rows] @ directions.T).clip(-1, 1)) <= reach[rows, None] + radii
@@ -158,6 +155,13 @@ def cells_within(distance: str, centres: np.ndarray, radii: np.ndarray) -> Colum
     return reachable("vector", distance)
 
 
+def angles_of_reach(points: np.ndarray, distances: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The angle around each unit point that takes in its squared distance. Null, or a zero point, reaches all."""
+    # The margin covers the rounding of distances, which could otherwise hide a tie.
+    reach = np.arccos((1 - (distances.fill_null(4.0).to_numpy() + 1e-4) / 2).clip(-1, 1))
+    return np.where(points.any(axis=1), reach, np.pi)
+
+
 def _cell_lists(n_points: int, n_cells: int, marks: Callable[[slice], np.ndarray]) -> pa.Array:
     """For each point the cells that ``marks`` picks, which is asked about a few points at a time."""
     sizes, cells = [[0]], [np.empty(0, np.int32)]

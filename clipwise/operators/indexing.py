@@ -5,18 +5,23 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import constants, has_size
 from clipwise.operators.clustering import VECTORS_PER_CELL, bulk_cells, cells_to_probe, train_centres, with_unit_vectors
 from clipwise.operators.joins import lookup
+from clipwise.operators.regions import Regions
 from clipwise.operators.search import VectorIndex
 from clipwise.settings import PROBE_MARGIN, IndexSettings
 from clipwise.sources.scratch import materialize
 
 MAX_SERVING_CELLS = 1024
 
+# An index with more cells has two levels of centres.
+MAX_FLAT_CELLS = 4096
+
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str, dim: int) -> DataFrame:
     """(id, vector) of the rows whose vector has ``dim`` values."""
@@ -46,22 +51,29 @@ def build_index(rows: DataFrame, id_column: str, dim: int, settings: IndexSettin
     """
     centres = None
     if settings.kind == "clustered":
-        centres = train_centres(rows, dim, settings.n_cells or serving_cells)
-    return VectorIndex(with_unit_vectors(rows, dim, centres), id_column, dim, centres, settings.n_probe)
+        centres = _centres(rows, dim, settings.n_cells) if settings.n_cells else train_centres(rows, dim, serving_cells)
+    return VectorIndex(in_cells(rows, id_column, dim, centres), id_column, dim, centres, settings.n_probe)
 
 
 def bulk_index(rows: DataFrame, id_column: str, dim: int, probe_margin: float = PROBE_MARGIN) -> VectorIndex:
     """A clustered index for a whole table of queries. Its cells grow with it, and each query picks its own number."""
-    centres = train_centres(rows, dim, lambda n_vectors: bulk_cells(n_vectors, dim))
-    assigned = materialize(with_unit_vectors(rows, dim, centres))
+    centres = _centres(rows, dim, bulk_cells(rows.count()))
+    assigned = materialize(in_cells(rows, id_column, dim, centres))
     return VectorIndex(assigned, id_column, dim, centres, probe_margin=probe_margin)
 
 
+def in_cells(rows: DataFrame, id_column: str, dim: int, centres: np.ndarray | Regions | None) -> DataFrame:
+    """``rows`` as an index holds them: with unit vectors and, if it has centres, their cells."""
+    return centres.assign(rows, id_column) if isinstance(centres, Regions) else with_unit_vectors(rows, dim, centres)
+
+
 def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, n_probes: Sequence[int]) -> DataFrame:
     """Mean recall of the true ``k`` nearest, and the share of the index scanned, for each number of probed cells.
 
     One exact search serves all settings: a true neighbour is found once the probing reaches its cell.
     """
+    if not isinstance(index.centres, np.ndarray):
+        raise ValueError("expected a clustered index with one level of centres")
     sizes = index.cell_sizes()
     n_cells, n_vectors = len(sizes), sum(sizes)
     size_of = constants(sizes, "long")
@@ -81,6 +93,10 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, n_probes: S
     return measured.select(F.inline("settings"))
 
 
+def _centres(rows: DataFrame, dim: int, n_cells: int) -> np.ndarray | Regions:
+    return (train_centres if n_cells <= MAX_FLAT_CELLS else Regions.train)(rows, dim, n_cells)
+
+
 def _probe_depths(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """Per query: all ``cells`` in probing order, and as ``depths`` the probes needed for each true neighbour."""
     cell_of = index.rows.select(F.col(index.id_column).alias("item_id"), "cell_no")

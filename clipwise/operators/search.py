@@ -2,7 +2,7 @@
 
 A search decides which cells each query has to probe, and ``cell_scan`` does the comparing. A clustered search
 probes the nearest cells. A small exact search has a single cell. A large one clusters the vectors too, and probes
-every cell that the triangle inequality can't rule out.
+every cell that the triangle inequality can't rule out, and in those only the vectors that it can't rule out.
 """
 
 from __future__ import annotations
@@ -10,13 +10,16 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.operators import cell_scan, clustering
 from clipwise.operators.ranking import top_k
+from clipwise.operators.regions import Regions
 from clipwise.session import in_parallel
 from clipwise.settings import PROBED_CELLS
+from clipwise.sources.profiles import at_most
 from clipwise.sources.scratch import materialize
 
 # Clustering for an exact search pays once there are this many queries and this many vectors. It changes no hit.
@@ -34,7 +37,7 @@ class VectorIndex:
     rows: DataFrame
     id_column: str
     dim: int
-    centres: np.ndarray | None = None
+    centres: np.ndarray | Regions | None = None
     n_probe: int = PROBED_CELLS
     probe_margin: float = 0.0
 
@@ -59,51 +62,60 @@ class VectorIndex:
     def neighbors(self, k: int, of: DataFrame | None = None) -> DataFrame:
         """Like ``search``, with the indexed vectors (or those with ids in ``of``) looking for the nearest others."""
         asking = self if of is None else replace(self, rows=self.rows.join(of, self.id_column, "left_semi"))
-        return _best(self._hits(asking.as_queries(), k + 1).where("query_id != item_id"), k)
+        queries = at_most(asking.as_queries(), self.rows if of is None else of)
+        return _best(self._hits(queries, k + 1).where("query_id != item_id"), k)
 
     def _hits(self, queries: DataFrame, k: int) -> DataFrame:
         """Rows that include every query's ``k`` nearest vectors."""
         is_exact = self.centres is None
         centres, cell = (np.zeros((1, self.dim)), F.lit(0)) if is_exact else (self.centres, F.col("cell_no"))
         items = self.rows.select(F.col(self.id_column).alias("item_id"), "vector", cell.alias("cell_no"))
-        queries = queries.select("query_id", "vector")
-        if cell_scan.can_broadcast(queries, self.dim):
+        queries = at_most(queries.select("query_id", "vector"), queries)
+        if isinstance(centres, Regions):
+            probing = centres.with_probed_cells(queries, self.n_probe, self.probe_margin)
+        elif cell_scan.can_broadcast(queries, self.dim):
             return cell_scan.scan_in_place(queries, items, centres, self.n_probe, self.probe_margin, k)
-        if is_exact:
-            return _exact_hits(queries, items, self.dim, k)
-        cells = clustering.cells_to_probe(centres, self.n_probe, self.probe_margin)
-        probing = materialize(queries.withColumn("cells", cells))
-        return cell_scan.scan_in_tiles(probing, *_without_surplus_copies(items, centres, k), self.dim, k)
-
-
-def _best(hits: DataFrame, k: int) -> DataFrame:
-    return top_k(hits, ["query_id"], ["distance", "item_id"], k).select("query_id", "item_id", "rank_no", "distance")
-
-
-def _exact_hits(queries: DataFrame, items: DataFrame, dim: int, k: int) -> DataFrame:
+        elif is_exact:
+            return exact_hits(queries, items, self.dim, k)
+        else:
+            probing = queries.withColumn("cells", clustering.cells_to_probe(centres, self.n_probe, self.probe_margin))
+        items, sizes = _without_surplus_copies(items, len(centres), self.dim, k)
+        return cell_scan.scan_in_tiles(materialize(probing), items, sizes, self.dim, k)
+
+
+def exact_hits(
+    queries: DataFrame, items: DataFrame, dim: int, k: int, compared: Accumulator | None = None
+) -> DataFrame:
+    """Hits that include the true ``k`` nearest, for any number of queries. ``compared`` counts their distances."""
     n_queries, n_items = in_parallel(items.sparkSession, queries.count, items.count)
     if min(n_queries, n_items) < PRUNING_FROM_ROWS:
-        return cell_scan.scan_in_tiles(queries.withColumn("cells", F.array(F.lit(0))), items, [n_items], dim, k)
+        everywhere = queries.withColumn("cells", F.array(F.lit(0)))
+        return cell_scan.scan_in_tiles(everywhere, items, [n_items], dim, k, compared)
 
-    centres = clustering.train_centres(items, dim, clustering.bulk_cells(n_items, dim))
+    n_cells = min(clustering.bulk_cells(n_items), clustering.MAX_CENTRE_VALUES // dim)
+    centres = clustering.train_centres(items, dim, n_cells)
     assigned = materialize(clustering.with_unit_vectors(items.drop("cell_no"), dim, centres))
     radii = clustering.cell_radii(assigned, centres)
-    items, sizes = _without_surplus_copies(assigned.drop("distance"), centres, k)
+    items, sizes = _without_surplus_copies(assigned.drop("distance"), n_cells, dim, k)
 
     # A first look into the nearest cells finds a distance that the true k nearest can't exceed.
     scouts = materialize(queries.withColumn("cells", clustering.cells_to_probe(centres, 3)))
-    kth = _best(cell_scan.scan_in_tiles(scouts, items, sizes, dim, k), k).where(F.col("rank_no") == k)
-    cells = clustering.cells_within("distance", centres, radii).alias("cells")
-    probing = materialize(scouts.join(kth, "query_id", "left").select("query_id", "vector", cells))
-    return cell_scan.scan_in_tiles(probing, items, sizes, dim, k)
+    first = materialize(_best(cell_scan.scan_in_tiles(scouts, items, sizes, dim, k, compared), k))
+    reaches = first.where(F.col("rank_no") == k).withColumnRenamed("distance", "reach")
+    further = F.array_except(clustering.cells_within("reach", centres, radii), "cells").alias("cells")
+    probing = materialize(scouts.join(reaches, "query_id", "left").select("query_id", "vector", "reach", further))
+    return first.drop("rank_no").union(cell_scan.scan_in_tiles(probing, items, sizes, dim, k, compared))
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    return top_k(hits, ["query_id"], ["distance", "item_id"], k).select("query_id", "item_id", "rank_no", "distance")
 
 
-def _without_surplus_copies(items: DataFrame, centres: np.ndarray, k: int) -> tuple[DataFrame, list[int]]:
+def _without_surplus_copies(items: DataFrame, n_cells: int, dim: int, k: int) -> tuple[DataFrame, list[int]]:
     """Thin out cells that copies of one vector have swollen, and return the remaining items and cell sizes.
 
     Clustering can't split copies. But ties go to the lower id, so only a vector's first ``k`` can ever be hits.
     """
-    n_cells, dim = centres.shape
     sizes = cell_scan.value_counts(items, "cell_no", n_cells)
     limit = max(8 * sum(sizes) / n_cells, cell_scan.rows_per_tile(dim) / 8)
     swollen = [cell for cell, size in enumerate(sizes) if size > limit]

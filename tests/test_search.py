@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from clipwise.operators import cell_scan, clustering, indexing, search
+from clipwise.operators.regions import Regions
 from clipwise.operators.search import VectorIndex
 from clipwise.plans import similarity
 from clipwise.session import configured, local_frame
 from clipwise.settings import IndexSettings
-from clipwise.sources.indexes import load_index
+from clipwise.sources.indexes import load_index, save_index, upsert_vectors
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
 from tests.compare import assert_same_rows
@@ -111,6 +112,47 @@ def test_the_scanned_share_falls_as_the_table_grows(spark):
     assert (shares(8000) < shares(1000) / 4).all()
 
 
+def test_bounds_per_vector_keep_the_neighbours_and_spare_most_distances(spark, large_dir, monkeypatch):
+    monkeypatch.setattr(search, "PRUNING_FROM_ROWS", 1)
+    users, compared = unit_vectors(large_dir, "users", "initial_embedding", 128), spark.sparkContext.accumulator(0)
+    rows = similarity.user_vectors(RawData(spark, large_dir))
+    hits = search.exact_hits(rows.toDF("query_id", "vector"), rows.toDF("item_id", "vector"), 128, 20, compared)
+    found = hits.toPandas().sort_values(["distance", "item_id"]).groupby("query_id").item_id.agg(list)
+    for name, row in zip(users, distances(users, dict(sorted(users.items()))), strict=True):
+        assert found[name][:20] == found.index[np.argsort(row, kind="stable")[:20]].tolist()
+    assert compared.value < 0.25 * len(users) ** 2
+
+
+@pytest.mark.parametrize("data", ["users", "noise"])
+def test_two_levels_of_centres_pass_the_limit_of_one_and_keep_the_recall(spark, large_dir, monkeypatch, data):
+    noise = {str(number): vector for number, vector in enumerate(np.random.default_rng(5).normal(size=(8000, 48)))}
+    vectors, dim = (unit_vectors(large_dir, "users", "initial_embedding", 128), 128) if data == "users" else (noise, 48)
+    # Both tables get about 167 cells, so that there are more regions than a query must probe.
+    monkeypatch.setattr(clustering, "VECTORS_PER_CELL", len(vectors) / 167)
+    monkeypatch.setattr(clustering, "MAX_CENTRE_VALUES", 20 * dim)
+    monkeypatch.setattr(indexing, "MAX_FLAT_CELLS", 20)
+    monkeypatch.setattr(cell_scan, "TILE_VALUES", 2000 * dim)
+    index = indexing.bulk_index(_frame(spark, vectors), "id", dim)
+    per_region = [size for _, size in index.centres.lower.groupBy("region").count().collect()]
+    assert sum(per_region) >= 167 and max(per_region) < 50 and sum(index.cell_sizes()) == len(vectors)
+    asking = dict(list(vectors.items())[:1000])
+    hits = index.neighbors(19, of=_frame(spark, asking).select("id"))
+    assert recall(hits, _units(asking), _units(vectors), 19, others_only=True) >= 0.9
+
+
+def test_an_index_with_two_levels_is_saved_updated_and_exact_when_all_is_probed(spark, points, tmp_path, monkeypatch):
+    monkeypatch.setattr(indexing, "MAX_FLAT_CELLS", 8)
+    monkeypatch.setattr(cell_scan, "TILE_VALUES", 200 * DIM)
+    store, settings = Store(spark, str(tmp_path)), IndexSettings("clustered", n_cells=16, n_probe=99)
+    save_index(store, "points", indexing.build_index(_frame(spark, points), "id", DIM, settings))
+    changes = {"z0": None, "é1": np.arange(6.0), "new": -np.arange(6.0)}
+    upsert_vectors(store, "points", _frame(spark, changes))
+    index = load_index(Store(spark, store.commit().folder), "points")
+    current = _units({name: vector for name, vector in (points | changes).items() if vector is not None})
+    assert isinstance(index.centres, Regions)
+    assert recall(index.neighbors(7), current, current, 7, others_only=True) == 1
+
+
 def test_a_query_of_another_size_is_an_error(spark, points):
     with pytest.raises(ValueError, match=f"must have {DIM} values"):
         VectorIndex(_frame(spark, points), "id", DIM).search(_frame(spark, {"q": [1.0]}).toDF("query_id", "vector"), 1)
