@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -26,16 +25,13 @@ class Profile:
     frequent: dict[str, dict[int, int]] = field(default_factory=dict)
 
 
-_PROFILES: WeakKeyDictionary[DataFrame, Profile] = WeakKeyDictionary()
-
-
 def profile_of(rows: DataFrame) -> Profile | None:
-    return _PROFILES.get(rows)
+    return vars(rows).get("_profile")
 
 
 def with_profile(rows: DataFrame, profile: Profile | None) -> DataFrame:
-    if profile is not None:
-        _PROFILES[rows] = profile
+    """Note ``profile`` on this very object. DataFrames that are derived from it have none."""
+    vars(rows)["_profile"] = profile
     return rows
 
 

@@ -7,12 +7,11 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from clipwise.operators import fusion, sampling, tag_match, tiles
+from clipwise.operators import fusion, sampling, tiles
 from clipwise.plans import candidates, candidates_sql, evaluation, evaluation_sql, similarity, similarity_sql
 from clipwise.plans.features import build_features
 from clipwise.session import local_frame
 from clipwise.settings import RetrievalSettings, Settings
-from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
 from tests.compare import assert_same_rows, run_sql
 from tests.stopping import Stopped, stop_at_commit
@@ -26,9 +25,6 @@ CATALOG_ONLY = RetrievalSettings(catalog_only=True)
 @pytest.fixture
 def tiny_tiles(monkeypatch):
     monkeypatch.setattr(tiles, "GATHERED_VALUES", 60 * 768)
-    monkeypatch.setattr(tag_match, "TILE_ROWS", 100)
-    monkeypatch.setattr(tag_match, "SHARD_VIDEOS", 30)
-    monkeypatch.setattr(tag_match, "_COMMON_TAGS", 4)
 
 
 def _assert_ranked(data_dir, found, owner):
@@ -52,31 +48,18 @@ def test_fusion_adds_exact_points_and_breaks_ties_by_first_list(spark):
     [
         (similarity.taste_vectors, similarity_sql.TASTE_VECTORS),
         (evaluation.diversity_at_k, evaluation_sql.LIST_DIVERSITY),
-        (candidates.tag_match_candidates, candidates_sql.TAG_MATCHES),
     ],
-    ids=["taste", "diversity", "tags"],
+    ids=["taste", "diversity"],
 )
 def test_results_dont_depend_on_the_tiling(spark, odd_dir, tiny_tiles, query, sql):
     assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(odd_dir, sql))
 
 
-def test_short_tag_lists_stay_exact_when_shards_are_skipped(spark, odd_dir, tiny_tiles):
-    data = RawData(spark, odd_dir)
-    found = tag_match.best_tag_matches(data["users"], data["interactions"], data["videos"], k=9)
-    assert_same_rows(found.toArrow(), run_sql(odd_dir, f"FROM ({candidates_sql.TAG_MATCHES}) WHERE rank_no <= 9"))
-
-
-def test_users_skip_the_shards_that_cannot_beat_their_last_match(spark, monkeypatch):
-    monkeypatch.setattr(tag_match, "SHARD_VIDEOS", 1)
-    tags = {"v1": list("abc"), "v2": list("axy"), "v3": list("ab"), "v4": list("ab"), "v5": list("a")}
-    shards = tag_match.in_shards(local_frame(spark, tags.items(), "video_id string, tags array<string>"), k=1)
-    wanted = local_frame(spark, [(user, tag) for user in "PQRS" for tag in "abc"], "user_id string, tag string")
-    best = [("P", "v0", 3, 1), ("Q", "v0", 2, 1), ("R", "v9", 2, 1)]
-    best = local_frame(spark, best, "user_id string, video_id string, n_shared_tags int, rank_no int")
-    visited = defaultdict(set)
-    for row in tag_match.visits(wanted, shards, best, k=1).collect():
-        visited[row.user_id].add(row.shard)
-    assert visited == {"Q": {0}, "R": {0, 2}, "S": {0, 1, 2, 3}}
+def test_fused_lists_need_few_jobs(spark, sample_dir):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    candidates.hybrid_candidates_batch(spark, sample_dir)
+    assert scheduler.numTotalJobs() - before <= 85
 
 
 def test_indexed_answers_are_close_to_exact_ones(spark, large_dir):
