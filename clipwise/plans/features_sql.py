@@ -1,6 +1,14 @@
 """DuckDB statements of the results in ``features``."""
 
-from clipwise.plans.common_sql import ACTIVITY_CODE, AGE_GROUP, SPLIT, statement, user_statistics, video_statistics
+from clipwise.plans.common_sql import (
+    ACTIVITY_CODE,
+    AGE_GROUP,
+    SPLIT,
+    current_rows,
+    statement,
+    user_statistics,
+    video_statistics,
+)
 
 _BEHAVIOR = ("total_interactions", "avg_watch_ratio", "like_rate", "share_rate", "skip_rate", "num_sessions")
 _NUMBERS = ("duration", "view_count", "engagement_score", "quality_score", "total_views", "engagement_rate")
@@ -86,6 +94,21 @@ TAG_VOCABULARY = statement(
     "SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_no, term_count, doc_count, idf FROM vocabulary",
 )
 
+VOCABULARY_CHANGES = statement(
+    VOCABULARY,
+    f"""
+unfiltered AS (
+    SELECT term, count(*) AS term_count FROM (SELECT unnest({_TERMS}) AS term FROM videos)
+    GROUP BY term ORDER BY term_count DESC, term LIMIT 100)""",
+    """
+SELECT term, term_count, term_no_before, term_no_after,
+       CASE WHEN term_no_after IS NULL THEN 'removed' WHEN term_no_before IS NULL THEN 'added'
+            WHEN term_no_before != term_no_after THEN 'moved' ELSE 'kept' END AS change_kind
+FROM (SELECT *, (row_number() OVER (ORDER BY term) - 1)::INT AS term_no_before FROM unfiltered)
+FULL JOIN (SELECT *, (row_number() OVER (ORDER BY term) - 1)::INT AS term_no_after FROM vocabulary)
+    USING (term, term_count)""",
+)
+
 TAG_WEIGHTS = statement(
     VOCABULARY,
     f"""
@@ -159,6 +182,23 @@ SELECT arrival_id, video_id, coalesce(code, -1) AS category_encoded, {_SCALED_NU
 FROM catalog LEFT JOIN categories USING (category)""",
 )
 
+REFRESHED_FEATURES = statement(
+    SPLIT,
+    USER_SCALER,
+    VOCABULARY,
+    current_rows("profiles", "users", "user_arrivals", "user_id"),
+    current_rows("entries", "videos", "video_arrivals", "video_id"),
+    user_vectors("people", "profiles"),
+    video_statistics("counted", "entries"),
+    video_vectors("catalog", "counted"),
+    """
+SELECT 'user' AS entity_kind, user_id AS entity_id, arrival_id, total_interactions AS n_views, num_sessions,
+       NULL::DOUBLE AS engagement_rate, user_embedding AS feature_vector
+FROM people
+UNION ALL
+SELECT 'video', video_id, arrival_id, total_views, NULL, engagement_rate, video_embedding_processed FROM catalog""",
+)
+
 INTERACTION_FEATURES = statement(
     _CATEGORIES,
     video_statistics("catalog"),

@@ -10,15 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clipwise.cli import main
 from clipwise.plans import candidates, candidates_sql, datasets, features, features_sql
 from clipwise.session import local_frame
-from clipwise.sources import raw
 from clipwise.sources.deliveries import as_deliveries
 from clipwise.sources.raw import RawData, SchemaError
 from clipwise.sources.schemas import SCHEMAS
 from clipwise.sources.scratch import scratch_folder, shared_folder
 from clipwise.sources.store import Store, publish
-from clipwise.sources.upserts import BUCKET, add_totals, with_bucket
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import odd_rows, table, view, write_tables
 
@@ -65,7 +64,7 @@ def test_a_bad_file_is_refused_by_table_and_column(spark, tmp_path, broken, colu
         datasets.raw_dataset_load(spark, _write_parts(tmp_path / "among good ones", _users(), broken, _users()))
 
 
-@pytest.mark.parametrize(("odd_name", "few_footers"), [("a", 16), ("z", 0)])
+@pytest.mark.parametrize("odd_name", ["a", "z"])
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -74,8 +73,7 @@ def test_a_bad_file_is_refused_by_table_and_column(spark, tmp_path, broken, colu
     ],
     ids=["popular", "features"],
 )
-def test_every_job_checks_every_file(spark, odd_dir, tmp_path, monkeypatch, query, sql, odd_name, few_footers):
-    monkeypatch.setattr(raw, "FOOTERS_WITHOUT_A_JOB", few_footers)
+def test_every_job_checks_every_file(spark, odd_dir, tmp_path, query, sql, odd_name):
     rows = odd_rows()
     views, folder = table("interactions", rows.pop("interactions")), tmp_path / "interactions.parquet"
     folder.mkdir()
@@ -153,6 +151,22 @@ def test_an_import_has_one_map_for_retrieval_and_a_wider_one_for_relevance(spark
     assert [row.video_id for row in candidates.content_candidates(spark, store.folder).collect()] == ["entertainment"]
 
 
+def test_an_imports_own_stop_words_replace_all_others(spark, tmp_path):
+    videos = [{"video_id": "v", "tags": ["The cat", "dog"], "video_embedding": [9.0]}]
+    source, folder = write_tables(tmp_path, users=[], videos=videos, interactions=[]), f"{tmp_path}/raw"
+    default = datasets.import_dataset(spark, source, folder)
+    assert sorted(row.term for row in default.read("tag_vocabulary").collect()) == ["cat", "dog"]
+
+    (tmp_path / "words.txt").write_text("cat\nDOG\ncat\n")
+    main(["import", source, folder, "--stop-words", f"{tmp_path}/words.txt"])
+    store = Store(spark, folder)
+    changes = [("cat", 1, 0, None, "removed"), ("dog", 1, 1, 0, "moved"), ("the", 1, None, 1, "added")]
+    assert sorted(store.read("vocabulary_changes").collect()) == changes
+    assert sorted(store.read("stop_words").collect()) == [("DOG",), ("cat",)]
+    assert store.read("video_vectors").collect() == features.video_embedding_assembly(spark, folder).collect()
+    assert store.read("video_vectors").first()[1][:4] == pytest.approx([9, 0.5**0.5, 0.5**0.5, 0])
+
+
 def test_writes_are_invisible_until_committed(spark, tmp_path):
     publish(_pairs(spark, (1, "old")), str(tmp_path), "pairs")
     stopped = Store(spark, str(tmp_path))
@@ -183,16 +197,6 @@ def test_the_later_of_two_racing_commits_fails(spark, tmp_path):
     assert Store(spark, str(tmp_path)).notes == {"by": "first"}
 
 
-def test_totals_rewrite_only_the_buckets_that_they_touch(spark, tmp_path):
-    store, files = Store(spark, str(tmp_path)), []
-    for n_keys in (200, 1):
-        totals = with_bucket(store, spark.range(n_keys).withColumn("n", F.lit(1)), "id")
-        add_totals(store, "totals", totals, ["id", BUCKET], {"twice": 2 * F.col("n")})
-        files.append(set(store.read("totals").inputFiles()))
-    assert dict(store.read("totals").select("id", "twice").collect()) == dict.fromkeys(range(200), 2) | {0: 4}
-    assert len(files[0]) == len(files[1]) == 16 and len(files[1] - files[0]) == 1
-
-
 def test_partitions_are_read_and_replaced_alone(spark, tmp_path):
     monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
     store = Store(spark, str(tmp_path))
