@@ -16,6 +16,7 @@ from clipwise.operators.joins import lookup
 from clipwise.sources.scratch import materialize, scratch_folder
 
 MIN_TOXIC_CHANCE = 0.5
+KINDS_OF_ABUSE = ("p_kind_1", "p_kind_2", "p_kind_3", "p_kind_4")
 
 # The embeddings whose id is a multiple of this ask for their neighbours.
 QUERY_STRIDE = 20
@@ -50,13 +51,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic, the verdict, and its chances of each kind of abuse."""
+    """Each document's chance of being toxic, the verdict, and its chances of each learned kind of abuse."""
     docs = read_table(spark, data_dir, "documents")
-    examples = toxicity.categorised(docs, training_labels(spark, data_dir))
-    chances = toxicity.ToxicityChain.fit(examples, [*toxicity.SEED_WORDS, "toxic"]).predict(docs)
-    kinds = (F.col(kind).alias(f"p_{kind}") for kind in toxicity.SEED_WORDS)
-    verdict = F.col("toxic") >= MIN_TOXIC_CHANCE
-    return chances.select("doc_id", F.col("toxic").alias("score"), verdict.alias("toxic"), *kinds)
+    examples = toxicity.labelled(docs, training_labels(spark, data_dir), ["toxic"])
+    chances = toxicity.ToxicityChain.fit(examples, ["toxic"], learned=KINDS_OF_ABUSE).predict(docs)
+    verdict = (F.col("toxic") >= MIN_TOXIC_CHANCE).eqNullSafe(True)
+    return chances.select("doc_id", F.col("toxic").alias("score"), verdict.alias("toxic"), *KINDS_OF_ABUSE)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

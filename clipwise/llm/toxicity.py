@@ -3,12 +3,14 @@
 Each category has a logistic model of the text's terms and of the probabilities of the categories before it. While
 fitting, those probabilities come from models that never saw the row's fold. Otherwise a later model would learn to
 trust an accuracy that the earlier ones have only on their own training rows.
+
+Where the labels only say whether a text is toxic, categories are learned too: groups of the toxic texts that owe their
+verdict to the same terms.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +23,6 @@ from clipwise.llm import texts as tx
 from clipwise.llm.linear import Sparse, fit_logistic, sigmoid
 from clipwise.operators.joins import sized_for_join
 
-# English words that show which kind of abuse a text that is known to be toxic holds.
-SEED_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "profanity": ("asshole", "bastard", "bitch", "crap", "fuck", "fucking", "shit"),
-    "threat": ("kill", "murder", "shoot", "stab", "strangle"),
-}
-
 # A word's first bytes are terms too. They stand in for its stem, whose length differs between words and languages.
 STEM_BYTES = (4, 5, 6, 7)
 
@@ -36,6 +30,9 @@ _ROW_BYTES = 64
 _BINS_PER_HALVING = 64
 _LENGTH_RIDGE = 1e-2
 
+# A toxic text is in each learned group with whose centre its evidence has at least this cosine.
+_GROUP_COSINE = 0.2
+
 
 @dataclass(frozen=True)
 class ChainSettings:
@@ -44,6 +41,7 @@ class ChainSettings:
     Attributes:
         max_fit_bytes: The most labelled text that the models are fitted on, in one process. Beyond it, whole rows are
             drawn by hash, half from those with a category and half from those without, and weighted to stand for all.
+            A text of more than an eighth of it isn't drawn.
         n_folds: The folds for the probabilities that later models learn from.
         max_terms: The most terms in one model.
         min_examples: How many rows of its category must hold a term.
@@ -66,15 +64,24 @@ class ToxicityChain:
     categories: tuple[str, ...]
     terms: np.ndarray
     links: tuple[tuple[np.ndarray, np.ndarray], ...]
+    without_examples: tuple[str, ...] = ()
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, categories: Sequence[str], settings: ChainSettings = ChainSettings()
+        cls,
+        examples: DataFrame,
+        categories: Sequence[str],
+        settings: ChainSettings = ChainSettings(),
+        learned: Sequence[str] = (),
     ) -> ToxicityChain:
         """Learn from ``text`` and one column of 0 and 1 per category, in the order of the chain.
 
         A row with a null label is left out of that category's model. Equal rows count once, and equal texts share a
-        fold. A category without examples comes out improbable for every text.
+        fold. A category without examples can't be judged, and has a null probability for every text.
+
+        Args:
+            learned: Names for groups that are found among the texts of the last category, and head the chain. If there
+                are fewer groups, the last names have no examples.
         """
         sample = _bounded_sample(examples, categories, settings.max_fit_bytes)
         labels = pc.list_flatten(sample["labels"]).to_numpy().reshape(len(sample), len(categories))
@@ -82,9 +89,13 @@ class ToxicityChain:
         terms = _shared_terms(texts.filter((labels == 1).any(axis=1)), settings.min_examples)
         matrix, lengths = _term_matrix(texts, terms)
         folds = sample["draw"].to_numpy() % settings.n_folds
-        links = fit_chain(matrix, lengths, labels, sample["weight"].to_numpy(), folds, settings)
+        weights, names = sample["weight"].to_numpy(), (*learned, *categories)
+        if learned:
+            labels = np.hstack([learn_groups(matrix, lengths, labels[:, -1], weights, len(learned), settings), labels])
+        links = fit_chain(matrix, lengths, labels, weights, folds, settings)
         is_used = np.any([of_terms != 0 for of_terms, _ in links], axis=0)
-        return cls(tuple(categories), terms[is_used], tuple((of_terms[is_used], rest) for of_terms, rest in links))
+        untaught = tuple(name for name, label in zip(names, labels.T, strict=True) if 1 not in label)
+        return cls(names, terms[is_used], tuple((of_terms[is_used], rest) for of_terms, rest in links), untaught)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and, under each category's name, its probability by the whole ``text``.
@@ -102,20 +113,46 @@ class ToxicityChain:
                 yield pa.record_batch(columns, names=["doc_id", *self.categories])
 
         schema = ", ".join(["doc_id long", *(f"`{category}` double" for category in self.categories)])
-        return tx.ids_and_texts(docs).mapInArrow(score, schema)
+        unknown = dict.fromkeys(self.without_examples, F.lit(None).cast("double"))
+        return tx.ids_and_texts(docs).mapInArrow(score, schema).withColumns(unknown)
 
 
-def categorised(docs: DataFrame, labels: DataFrame, seed_words: Mapping[str, Sequence[str]] = SEED_WORDS) -> DataFrame:
-    """Examples for a chain from ``labels`` that only say whether a ``doc_id`` is ``toxic``.
+def labelled(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Examples for a chain: the ``text`` of each ``doc_id`` that has a label in one of the ``categories``.
 
-    A toxic text is in each category of which it holds a seed word. The last column, ``toxic``, also takes in the rest.
     Repeated labels count once, so an id that both tables repeat doesn't multiply its rows.
     """
-    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int")).distinct()
-    examples = tx.ids_and_texts(docs).join(sized_for_join(known), "doc_id")
-    patterns = {name: rf"(?iu)\b(?:{'|'.join(map(re.escape, words))})\b" for name, words in seed_words.items()}
-    flags = {name: (F.col("toxic") == 1) & F.col("text").rlike(pattern) for name, pattern in patterns.items()}
-    return examples.select("text", *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items()), "toxic")
+    known = labels.select("doc_id", *(F.col(name).cast("int") for name in categories))
+    known = known.dropna("all", subset=list(categories)).distinct()
+    return tx.ids_and_texts(docs).join(sized_for_join(known), "doc_id").drop("doc_id")
+
+
+def learn_groups(
+    matrix: Sparse, inputs: np.ndarray, label: np.ndarray, weights: np.ndarray, n_groups: int, settings: ChainSettings
+) -> np.ndarray:
+    """A column of labels for each group of the rows with ``label`` 1. They are unknown for such a row that fits none.
+
+    A row's evidence is what each of its terms adds to a model of ``label``. A group's centre is the mean evidence of
+    the rows that hold the strongest term among those in no group yet.
+    """
+    is_toxic, is_known = label == 1, ~np.isnan(label)
+    of_terms, _ = _fit_link(matrix, inputs, is_toxic, weights * is_known, settings)
+    cells = is_toxic[matrix.rows] & (of_terms[matrix.columns] > 0)
+    rows, terms = matrix.rows[cells], matrix.columns[cells]
+    values = matrix.values[cells] * of_terms[terms]
+    evidence = Sparse(matrix.shape, rows, terms, values / np.sqrt(np.bincount(rows, values**2))[rows])
+
+    groups = np.zeros((len(label), n_groups))
+    for group in groups.T if len(rows) else ():
+        is_left = is_toxic & ~groups.any(axis=1)
+        strongest = evidence.transposed().times(is_left).argmax()
+        is_seed = is_left & np.isin(np.arange(len(label)), rows[terms == strongest])
+        if is_seed.sum() < settings.min_examples:
+            break
+        centre = evidence.transposed().times(is_seed)
+        group[:] = is_seed | (evidence.times(centre) >= _GROUP_COSINE * np.linalg.norm(centre))
+    groups[~is_known | is_toxic & ~groups.any(axis=1)] = np.nan
+    return groups
 
 
 def fit_chain(
@@ -214,6 +251,7 @@ def _bounded_sample(examples: DataFrame, categories: Sequence[str], max_bytes: i
     """Distinct rows of ``text``, ``labels``, ``draw`` and ``weight``, with at most ``max_bytes`` of text in all."""
     labels = F.array(*(F.col(f"`{category}`").cast("double") for category in categories))
     rows = examples.select(F.coalesce(tx.as_text(F.col("text")), F.lit("")).alias("text"), labels.alias("labels"))
+    rows = rows.where(F.octet_length("text") <= max_bytes // 8)
     rows = rows.withColumns({"draw": F.shiftrightunsigned(F.xxhash64("text"), 1), "key": F.xxhash64("text", "labels")})
     # Bins of the draw get finer towards 0, so there are few of them, yet the lowest are small in any table.
     rows = rows.withColumn("bin", F.floor(_BINS_PER_HALVING * F.log2(F.col("draw") + 1.0)))

@@ -12,12 +12,12 @@ from clipwise.llm.toxicity import ChainSettings, ToxicityChain
 from clipwise.session import local_frame
 from tests.llm.corpora import bag, documents, odd_documents, prose
 
-CATEGORIES = [*toxicity.SEED_WORDS, "toxic"]
+CATEGORIES = ["insult", "contempt", "toxic"]
 ABUSE = {0: ["Idiot", "MORON", "loser"], 1: ["trash", "scum"], 2: ["grrzt", "blörk"]}
 
 
 def text_of(doc_id):
-    """Of ten documents, one holds insults, one contempt, and one abuse that no seed word shows."""
+    """Of ten documents, one holds insults, one contempt, and one abuse of a kind that has no label."""
     draw, words = random.Random(doc_id), prose(doc_id, 60).split()
     for word in draw.choices(ABUSE.get(doc_id % 10, ["kindly"]), k=3):
         words.insert(draw.randrange(60), word)
@@ -27,8 +27,10 @@ def text_of(doc_id):
 @pytest.fixture(scope="module")
 def examples(spark):
     docs = documents(spark, [*((n, text_of(n)) for n in range(1000)), (-1, None), (-2, "idiot")], ("toxic", "insult"))
-    labels = [*((n, int(n % 10 < 3)) for n in range(1000)), (-1, 1), (-2, None), (None, 1), (0, 1)]
-    return toxicity.categorised(docs, local_frame(spark, labels, "doc_id long, toxic int"))
+    labels = [(n, int(n % 10 == 0), int(n % 10 == 1), int(n % 10 < 3)) for n in range(1000)]
+    labels += [(-1, 0, 0, 1), (-2, None, None, None), (None, 1, 1, 1), labels[0]]
+    labels = local_frame(spark, labels, "doc_id long, insult int, contempt int, toxic int")
+    return toxicity.labelled(docs, labels, CATEGORIES)
 
 
 @pytest.mark.parametrize("max_fit_bytes", [150_000, 1 << 30])
@@ -39,6 +41,44 @@ def test_unseen_documents_get_their_categories(spark, examples, max_fit_bytes):
         assert [category for category in CATEGORIES if row[category] >= 0.5] == expected
 
 
+def test_kinds_of_abuse_are_learned_from_the_flag_alone_and_a_surplus_one_is_null(spark, examples):
+    chain, kinds = ToxicityChain.fit(examples, ["toxic"], learned=list("abcd")), set()
+    for row in chain.predict(documents(spark, [(n, text_of(n)) for n in range(1000, 1300)])).collect():
+        assert row.d is None and (row.toxic >= 0.5) == (row.doc_id % 10 < 3)
+        kinds.add((min(row.doc_id % 10, 3), "".join(kind for kind in "abc" if row[kind] >= 0.5)))
+    assert sorted(kind for _, kind in kinds) == ["", "a", "b", "c"] and (3, "") in kinds
+
+
+def test_very_long_examples_do_not_crowd_out_the_others(spark, examples):
+    long_ones = local_frame(spark, [(f"idiot {n} " * 9000, 1, 0, 1) for n in range(99)], examples.schema.toDDL())
+    chain = ToxicityChain.fit(examples.union(long_ones), CATEGORIES, ChainSettings(max_fit_bytes=150_000))
+    assert chain.predict(documents(spark, [(1001, text_of(1001))])).first().contempt >= 0.5
+
+
+def test_a_plain_chain_of_dense_models_gives_the_same_probabilities():
+    draw, folds, settings = np.random.default_rng(0), np.arange(400) % 4, ChainSettings(min_lift=1.0, ridge=1.0)
+    held, inputs = 1.0 * (draw.random((400, 4)) < 0.3), np.column_stack([np.ones(400), draw.random(400)])
+    labels = 1.0 * (draw.random((400, 3)) < sigmoid(held @ draw.uniform(2, 3, (4, 3)) - 3))
+    cells = np.nonzero(held)
+    links = toxicity.fit_chain(Sparse(held.shape, *cells, held[cells]), inputs, labels, np.ones(400), folds, settings)
+
+    def newton(x, y):
+        weights, ridges = np.zeros(x.shape[1]), np.array([1, 1, 1, 1, 0.01, 0.01, 1, 1])[: x.shape[1]]
+        for _ in range(20):
+            chance = sigmoid(x @ weights)
+            curvature = x.T * (chance * (1 - chance)) @ x + np.diag(ridges)
+            weights -= np.linalg.solve(curvature, (chance - y) @ x + ridges * weights)
+        return weights
+
+    fitted_on = plain = found = np.hstack([held, inputs])
+    for label, link in zip(labels.T, links, strict=True):
+        found = np.column_stack([found, sigmoid(found @ np.concatenate(link))])
+        plain = np.column_stack([plain, sigmoid(plain @ newton(fitted_on, label))])
+        by_fold = np.array([newton(fitted_on[folds != fold], label[folds != fold]) for fold in range(4)])
+        fitted_on = np.column_stack([fitted_on, sigmoid((fitted_on * by_fold[folds]).sum(axis=1))])
+    assert found == pytest.approx(plain, abs=0.01)
+
+
 def test_odd_rows_are_scored_and_abuse_at_the_end_of_a_long_text_counts(spark, examples):
     rows = [*odd_documents(), (500, prose(0, 30_000) + " idiot moron loser" * 20)]
     scored = ToxicityChain.fit(examples, CATEGORIES).predict(documents(spark, rows, CATEGORIES)).collect()
@@ -52,15 +92,9 @@ def test_a_saved_chain_predicts_as_before(spark, examples, tmp_path):
     assert bag(load_model(spark, f"{tmp_path}/chain.json").predict(docs)) == bag(chain.predict(docs))
 
 
-def test_only_toxic_texts_get_a_category(spark):
-    docs = documents(spark, [(1, "take out the trash"), (2, "you are TRASH, idiot"), (3, "trashy"), (4, "unlabelled")])
-    labels = local_frame(spark, [(1, 0), (2, 1), (3, 1)], "doc_id long, toxic int")
-    assert set(bag(toxicity.categorised(docs, labels).drop("text"))) == {(0,) * 5, (1, 1, 0, 0, 1), (0, 0, 0, 0, 1)}
-
-
 def test_an_id_that_both_tables_repeat_does_not_multiply(spark):
     labels = local_frame(spark, [(1, 1)] * 50, "doc_id long, toxic int")
-    assert toxicity.categorised(documents(spark, [(1, "idiot")] * 50), labels).count() == 50
+    assert toxicity.labelled(documents(spark, [(1, "idiot")] * 50), labels, ["toxic"]).count() == 50
 
 
 def test_a_short_stem_is_found_with_endings_that_no_example_has(spark):
@@ -69,7 +103,8 @@ def test_a_short_stem_is_found_with_endings_that_no_example_has(spark):
 
     labels = local_frame(spark, [(n, int(n % 10 == 0)) for n in range(500)], "doc_id long, toxic int")
     docs = documents(spark, [(n, text(n)) for n in range(600)])
-    scored = ToxicityChain.fit(toxicity.categorised(docs, labels), CATEGORIES).predict(docs.where("doc_id >= 500"))
+    chain = ToxicityChain.fit(toxicity.labelled(docs, labels, ["toxic"]), ["toxic"], learned=["first", "second"])
+    scored = chain.predict(docs.where("doc_id >= 500"))
     assert sorted(row.doc_id for row in scored.where("toxic >= 0.5").collect()) == list(range(500, 600, 10))
 
 
