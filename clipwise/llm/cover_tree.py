@@ -40,6 +40,11 @@ class CoverTree:
     def centres(self, level: int, nodes: np.ndarray) -> np.ndarray:
         return self.points[self.edges[level][nodes]]
 
+    def finest_nodes(self, most: int) -> np.ndarray | None:
+        """A row of radius and centre per node of the lowest level that has at most so many, if there is one."""
+        levels = [level for level, edges in enumerate(self.edges) if len(edges) - 1 <= most]
+        return np.column_stack([self.radii[levels[-1]], self.points[self.edges[levels[-1]][:-1]]]) if levels else None
+
     def children(self, level: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nodes of the next level below ``nodes``, and the place of each one's parent in ``nodes``."""
         first, stop = (np.searchsorted(self.edges[level + 1], self.edges[level][nodes + side]) for side in (0, 1))

@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found exactly by the dual traversal of a cover tree.
 
-The upper levels of the tree are tables. A node that is too large for a task is split around a net of half its radius,
-until every leaf is a block of bounded size, and each block builds its own lower levels. Pairs of nodes are followed
-down from the root, with joins at the top and inside tasks below. A pair is dropped when the covering radii rule out
-any link, and is settled at once when they prove that all its members link.
+The upper levels of the tree are tables. A node that is too large for a task is covered by a net of half its radius.
+In many dimensions that gives thousands of small nodes, which are packed whole around a few centres, until every pack
+is a block of bounded size. Each block builds its own lower levels. Pairs of nodes are followed down from the root, with
+joins at the top and inside tasks below. A pair is dropped when the covering radii rule out any link, and is settled at
+once when they prove that all its members link. A block's own radius says little about the nodes packed in it, so the
+centres and radii of those nodes decide first whether two blocks' vectors have to meet.
 
 How much is pruned depends on the data. For vectors spread evenly over many dimensions, no bound rules out a pair of
 large nodes, and the work grows with the square of the table.
@@ -11,6 +13,8 @@ large nodes, and the work grows with the square of the table.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.functions.matrices import to_matrix, to_vectors, unit_rows
+from clipwise.functions.matrices import row_batches, to_matrix, to_vectors, unit_rows
 from clipwise.llm import cover_tree
 from clipwise.llm.components import with_component_ids
 from clipwise.llm.cover_tree import SLACK, CoverTree, chord
@@ -31,8 +35,10 @@ MAX_BLOCK_VALUES = 1 << 19
 MAX_CHILDREN = 64
 
 # A node's net is chosen among about this many of its members. That only shapes the tree: radii are measured on all.
-_NET_CANDIDATES = 512
-# A task compares this many consecutive blocks with as many others, so that a block is sent once for all of them.
+_NET_CANDIDATES = 8192
+# Blocks are routed by nodes that have at least this many members on average. Smaller ones would save nothing.
+_ROUTED_NODE_SIZE = 3
+# A task compares about this many blocks with as many others, so that a block is sent once for all of them.
 _TILE_BLOCKS = 8
 
 _FINDINGS = "row long, n_links long, connected long"
@@ -105,12 +111,58 @@ def node_pairs(nodes: DataFrame, min_cosine: float) -> DataFrame:
     return reduce(DataFrame.union, settled)
 
 
+def as_blocks(members: DataFrame) -> DataFrame:
+    """One row per block, with its vectors, the lower levels of its tree and, as ``outline``, a level of few nodes."""
+
+    def build(block: pa.Table) -> pa.Table:
+        vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+        order, depths, radii = cover_tree.build(unit_rows(vectors.astype(np.float64)))
+        tree = {"vectors": [vectors[order].tobytes()], "depths": [depths.tobytes()], "radii": [radii.tobytes()]}
+        outline = CoverTree(vectors[order], depths, radii).finest_nodes(len(block) // _ROUTED_NODE_SIZE)
+        tree["outline"] = pa.array([None if outline is None else outline.tobytes()], pa.binary())
+        return pa.table({"node": block["node"][:1], "rows": [block["row"].to_numpy()[order]], **tree})
+
+    schema = "node array<int>, rows array<long>, vectors binary, depths binary, radii binary, outline binary"
+    return members.groupBy("node").applyInArrow(build, schema)
+
+
+def block_numbers(nodes: DataFrame) -> DataFrame:
+    """Each block's ``node``, its ``number`` and its ``band``. Blocks are dealt to bands by size, which evens those."""
+    blocks = nodes.where("n_blocks = 1").select("node", "size")
+    n_bands = max(math.ceil(blocks.count() / _TILE_BLOCKS), 1)
+    numbered = number_rows(blocks, ["size", "node"])
+    return materialize(numbered.selectExpr("node", "rank_no AS number", f"rank_no % {n_bands} AS band"))
+
+
+def routed_by_nodes(pairs: DataFrame, numbers: DataFrame, blocks: DataFrame, min_cosine: float) -> DataFrame:
+    """The ``pairs`` of blocks, less those whose outlines' radii rule out every pair of their nodes."""
+    outlines = materialize(blocks.select("node", "outline").dropna())
+    if outlines.limit(2).count() < 2:
+        return pairs.select("a", "b")
+
+    def may_link(left: np.ndarray, right: np.ndarray) -> bool:
+        gaps = chord(left[:, 1:] @ right[:, 1:].T) - left[:, :1] - right[:, 0]
+        return gaps.min() <= chord(min_cosine) + SLACK
+
+    def open_pairs(tile: pa.Table) -> pa.Table:
+        width = 1 + tile["node"][0][0].as_py()
+        nodes = [np.frombuffer(raw).reshape(-1, width) for raw in tile["outline"].to_pylist()]
+        found = np.array([(a, b) for a, b in _pairs_in(tile) if may_link(nodes[a], nodes[b])], int).reshape(-1, 2)
+        return pa.table([tile["node"].take(side) for side in found.T], names=["a", "b"])
+
+    pairs, outlined = pairs.select("a", "b"), outlines.select("node")
+    routed = pairs.join(outlined.toDF("a"), "a", "semi").join(outlined.toDF("b"), "b", "semi")
+    remaining = _in_tiles(routed, numbers, outlines, open_pairs, "a array<int>, b array<int>")
+    return materialize(pairs.join(routed, ["a", "b"], "anti").unionByName(remaining))
+
+
 def _findings(members: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     """Rows with some of their links and a row that they are ``connected`` to. A row may come several times."""
     nodes, members = upper_levels(members, block_rows)
-    blocks, pairs = materialize(_blocks(members)), node_pairs(nodes, min_cosine)
-    numbers = number_rows(nodes.where("n_blocks = 1").select("node"), ["node"])
-    within = _links_of_blocks(pairs.where("NOT whole"), numbers, blocks, min_cosine)
+    blocks, pairs = materialize(as_blocks(members)), node_pairs(nodes, min_cosine)
+    numbers = block_numbers(nodes)
+    meeting = routed_by_nodes(pairs.where("NOT whole"), numbers, blocks, min_cosine)
+    within = _links_of_blocks(meeting, numbers, blocks, min_cosine)
     return within.union(_links_of_whole_nodes(pairs.where("whole"), nodes, blocks))
 
 
@@ -122,8 +174,9 @@ def _measured(members: DataFrame) -> DataFrame:
 def _split(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Move each member to a child of its node. Returns the members, and the ``centre`` of each child.
 
-    A member joins the nearest centre of the net. The net is cut short at a few centres per block, so it may leave
-    members uncovered. If a centre is dense, those form a second child, and the first keeps to half the radius.
+    The children's centres are a few of the net. A member goes to the one nearest to the centre that covers it, so that
+    nodes stay whole, or else to the one nearest to itself. If a child's centre is dense, the members that it doesn't
+    cover form a second child, and the first keeps to half the radius.
     """
 
     def choose(candidates: pa.Table) -> pa.Table:
@@ -134,21 +187,25 @@ def _split(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         chosen = np.argsort(-n_covered, kind="stable")[:n_children]
         covers = np.where(2 * n_children * n_covered[chosen] >= len(points), radius / 2, np.inf)
         net = {"n_blocks": [n_blocks], "centres": [points[centres[chosen]].ravel()], "covers": [covers]}
-        return pa.table({"node": candidates["node"][:1], **net})
+        shared = np.union1d(centres[chosen], centres[n_covered > 1])
+        return pa.table({"node": candidates["node"][:1], **net, "net": [points[shared].astype(np.float32).tobytes()]})
 
     def assign(lane: pa.Table, net: pa.Table) -> pa.Table:
         path, covers = net["node"][0].as_py(), net["covers"][0].values.to_numpy()
         centres = net["centres"][0].values.to_numpy().reshape(len(covers), -1)
         points = unit_rows(to_matrix(lane["vector"], path[0]))
-        nearest = (points @ centres.T).argmax(axis=1)
-        distance = np.linalg.norm(points - centres[nearest], axis=1)
+        whole_net = np.frombuffer(net["net"][0].as_buffer(), np.float32).reshape(-1, path[0])
+        leaders = _covering_centres(points, whole_net, lane["radius"].to_numpy() / 2)
+        nearest = (leaders @ centres.T).argmax(axis=1)
+        distance, led_to = (np.linalg.norm(vectors - centres[nearest], axis=1) for vectors in (points, leaders))
         # Copies can't be parted by distance, so they are dealt into blocks by their lane.
-        kind = np.where(lane["radius"].to_numpy() <= SLACK, lane["lane"].to_numpy(), distance > covers[nearest])
+        kind = np.where(lane["radius"].to_numpy() <= SLACK, lane["lane"].to_numpy(), led_to > covers[nearest])
         paths = np.column_stack([np.tile(path, (len(points), 1)), nearest + MAX_CHILDREN * kind]).astype(np.int32)
         return pa.table({"row": lane["row"], "vector": lane["vector"], "node": to_vectors(paths), "distance": distance})
 
-    drawn = members.withColumn("draw", F.xxhash64("row")).where(F.pmod("draw", "size") < _NET_CANDIDATES)
-    nets = "node array<int>, n_blocks long, centres array<double>, covers array<double>"
+    n_candidates = F.expr(f"greatest(least({_NET_CANDIDATES}, {4 * MAX_BLOCK_VALUES} div node[0]), {MAX_CHILDREN})")
+    drawn = members.withColumn("draw", F.xxhash64("row")).where(F.pmod("draw", "size") < n_candidates)
+    nets = "node array<int>, n_blocks long, centres array<double>, covers array<double>, net binary"
     nets = materialize(drawn.groupBy("node").applyInArrow(choose, nets))
 
     n_lanes = 2 * F.col("n_blocks")
@@ -163,17 +220,32 @@ def _split(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return moved, children.join(nets.withColumnRenamed("node", "above"), "above").select("node", centre.alias("centre"))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """One row per block, with its vectors and the lower levels of its tree."""
+def _covering_centres(points: np.ndarray, net: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each point the nearest centre of ``net`` if that lies within the radius, and otherwise the point itself."""
+    nearest = np.zeros(len(points), int)
+    for rows in row_batches(len(points), len(net)):
+        nearest[rows] = (points[rows].astype(np.float32) @ net.T).argmax(axis=1)
+    is_covered = np.linalg.norm(points - net[nearest], axis=1) <= radii
+    return np.where(is_covered[:, None], unit_rows(net[nearest].astype(np.float64)), points)
 
-    def build(block: pa.Table) -> pa.Table:
-        vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        order, depths, radii = cover_tree.build(unit_rows(vectors.astype(np.float64)))
-        tree = {"vectors": [vectors[order].tobytes()], "depths": [depths.tobytes()], "radii": [radii.tobytes()]}
-        return pa.table({"node": block["node"][:1], "rows": [block["row"].to_numpy()[order]], **tree})
 
-    schema = "node array<int>, rows array<long>, vectors binary, depths binary, radii binary"
-    return members.groupBy("node").applyInArrow(build, schema)
+def _in_tiles(
+    pairs: DataFrame, numbers: DataFrame, blocks: DataFrame, kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``kernel`` with the ``blocks`` that the ``pairs`` between two bands need. See ``_pairs_in``."""
+    pairs = pairs.join(numbers.toDF("a", "left", "a_band"), "a").join(numbers.toDF("b", "right", "b_band"), "b")
+    sides = pairs.selectExpr(
+        "sort_array(array(a_band, b_band)) AS tile",
+        "stack(2, a, `left`, `right`, b, `right`, CAST(NULL AS int)) AS (node, number, partner)",
+    )
+    needed = sides.groupBy("tile", "node", "number").agg(F.collect_list("partner").alias("partners"))
+    return before_fan_out(needed.join(blocks, "node"), "tile").groupBy("tile").applyInArrow(kernel, schema)
+
+
+def _pairs_in(tile: pa.Table) -> Iterator[tuple[int, int]]:
+    """The rows of each two blocks that a tile is to compare."""
+    row_of = {number: row for row, number in enumerate(tile["number"].to_pylist())}
+    return ((row, row_of[number]) for row, partners in enumerate(tile["partners"].to_pylist()) for number in partners)
 
 
 def _links_of_blocks(pairs: DataFrame, numbers: DataFrame, blocks: DataFrame, min_cosine: float) -> DataFrame:
@@ -184,25 +256,17 @@ def _links_of_blocks(pairs: DataFrame, numbers: DataFrame, blocks: DataFrame, mi
         return rows, CoverTree(vectors, np.frombuffer(depths, np.int8), np.frombuffer(radii))
 
     def traverse(tile: pa.Table) -> pa.Table:
-        own, found = tile["rank_no"].to_pylist(), []
-        trees = {number: tree(tile.slice(place, 1)) for place, number in enumerate(own)}
-        for a, partners in zip(own, tile["partners"].to_pylist(), strict=True):
-            for b in partners:
-                (left_rows, left), (right_rows, right) = trees[a], trees[b]
-                rows, (n_links, connected) = np.append(left_rows, right_rows), cover_tree.link(left, right, min_cosine)
-                if a == b:
-                    n_links = n_links[: len(left_rows)] - 1
-                linked = np.flatnonzero(n_links)
-                found.append([rows[linked], n_links[linked], rows[connected[linked]]])
+        trees, found = [tree(tile.slice(row, 1)) for row in range(len(tile))], []
+        for a, b in _pairs_in(tile):
+            (left_rows, left), (right_rows, right) = trees[a], trees[b]
+            rows, (n_links, connected) = np.append(left_rows, right_rows), cover_tree.link(left, right, min_cosine)
+            if a == b:
+                n_links = n_links[: len(left_rows)] - 1
+            linked = np.flatnonzero(n_links)
+            found.append([rows[linked], n_links[linked], rows[connected[linked]]])
         return pa.table(list(np.concatenate(found, axis=1)), names=["row", "n_links", "connected"])
 
-    pairs = pairs.join(numbers.toDF("a", "left"), "a").join(numbers.toDF("b", "right"), "b")
-    sides = pairs.selectExpr(
-        f"array(`left` div {_TILE_BLOCKS}, `right` div {_TILE_BLOCKS}) AS tile",
-        "stack(2, a, `left`, `right`, b, `right`, CAST(NULL AS int)) AS (node, rank_no, partner)",
-    )
-    needed = sides.groupBy("tile", "node", "rank_no").agg(F.collect_list("partner").alias("partners"))
-    return before_fan_out(needed.join(blocks, "node"), "tile").groupBy("tile").applyInArrow(traverse, _FINDINGS)
+    return _in_tiles(pairs, numbers, blocks.drop("outline"), traverse, _FINDINGS)
 
 
 def _links_of_whole_nodes(pairs: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
