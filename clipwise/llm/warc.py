@@ -13,13 +13,14 @@ from __future__ import annotations
 import string
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,9 @@ _FRAMES_READ_TOGETHER = 16
 
 Row = dict[str, Any]
 
+# Gives tasks the pyarrow file system of an address, and the path within it. Python tasks can't call Hadoop.
+Locate = Callable[[str], tuple[pyarrow.fs.FileSystem, str]]
+
 
 class ArchiveError(ValueError):
     """A bundle is cut short or damaged."""
@@ -65,6 +69,7 @@ def write_archive(
     bundle_bytes: int = 1 << 30,
     min_revisit_bytes: int = 100,
     captured_at: datetime | None = None,
+    locate: Locate = files.locate_in_task,
 ) -> DataFrame:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) to a new archive, and return its index.
 
@@ -78,9 +83,10 @@ def write_archive(
         frame_bytes: A frame is closed once it holds this much. A longer record stays whole.
         bundle_bytes: A bundle is closed once its compressed frames take this much.
         captured_at: The date of the records; by default, now.
+        locate: Needed for a folder that pyarrow can't open by its address alone. Readers then need it too.
     """
     spark = pages.sparkSession
-    bundles = files.full_uri(spark, f"{folder}/bundles")
+    bundles = _bundle_folder(spark, folder, locate)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = _arrow_schema(INDEX)
 
@@ -88,7 +94,7 @@ def write_archive(
         rows = (row for batch in batches for part in group_slices(batch["payload"]) for row in batch[part].to_pylist())
         frames = _frames(rows, date, frame_bytes)
         for first in frames:
-            for entries in _write_bundle(bundles, chain([first], frames), bundle_bytes):
+            for entries in _write_bundle(*locate(bundles), chain([first], frames), bundle_bytes):
                 yield pa.RecordBatch.from_pylist(entries, schema)
 
     _with_revisits(pages, min_revisit_bytes).mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
@@ -100,17 +106,27 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+def read_archive(spark: SparkSession, folder: str, locate: Locate = files.locate_in_task) -> DataFrame:
     """All records. The seek tables split each bundle among tasks. A revisit has a null ``payload``."""
-    frames = _seek_tables(read_index(spark, folder), folder)
-    return _read_frames(frames.withColumn("offsets", F.lit(None).cast("array<long>")), folder)
+    frames = _seek_tables(read_index(spark, folder), folder, locate)
+    return _read_frames(frames.withColumn("offsets", F.lit(None).cast("array<long>")), folder, locate)
 
 
-def fetch_records(wanted: DataFrame, folder: str) -> DataFrame:
+def fetch_records(wanted: DataFrame, folder: str, locate: Locate = files.locate_in_task) -> DataFrame:
     """The records whose ``record_id`` is in ``wanted``. Only their frames are read; unknown ids find nothing."""
     entries = read_index(wanted.sparkSession, folder).join(wanted.select("record_id").distinct(), "record_id", "semi")
     places = entries.groupBy("bundle", "frame").agg(F.collect_list("offset").alias("offsets"))
-    return _read_frames(_seek_tables(places, folder).join(places, ["bundle", "frame"]), folder)
+    return _read_frames(_seek_tables(places, folder, locate).join(places, ["bundle", "frame"]), folder, locate)
+
+
+def _bundle_folder(spark: SparkSession, folder: str, locate: Locate) -> str:
+    """The address of an archive's bundles. Raises now if tasks would be unable to open it."""
+    address = files.full_uri(spark, f"{folder}/bundles")
+    try:
+        locate(address)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"pyarrow can't open {address}; pass locate, to give tasks a file system for it") from error
+    return address
 
 
 def _with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -188,9 +204,10 @@ def _frames(pages: Iterable[Row], date: str, frame_bytes: int) -> Iterator[tuple
         yield content, entries
 
 
-def _write_bundle(bundles: str, frames: Iterator[tuple[bytearray, list[Row]]], max_bytes: int) -> Iterator[list[Row]]:
+def _write_bundle(
+    system: pyarrow.fs.FileSystem, folder: str, frames: Iterator[tuple[bytearray, list[Row]]], max_bytes: int
+) -> Iterator[list[Row]]:
     """Write as many of ``frames`` as one bundle takes, and yield their index entries."""
-    system, folder = files.locate_in_task(bundles)
     system.create_dir(folder)
     name, compressor, table = f"{uuid.uuid4().hex}.warc.zst", zstandard.ZstdCompressor(), []
     with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
@@ -204,12 +221,12 @@ def _write_bundle(bundles: str, frames: Iterator[tuple[bytearray, list[Row]]], m
         file.write(struct.pack(_TABLE_HEADER, _SKIPPABLE_MAGIC, len(body)) + body)
 
 
-def _seek_tables(entries: DataFrame, folder: str) -> DataFrame:
+def _seek_tables(entries: DataFrame, folder: str, locate: Locate) -> DataFrame:
     """One row per frame of the bundles that ``entries`` name, from their footers."""
-    bundles, schema = files.full_uri(entries.sparkSession, f"{folder}/bundles"), _arrow_schema(_FRAMES)
+    bundles, schema = _bundle_folder(entries.sparkSession, folder, locate), _arrow_schema(_FRAMES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = files.locate_in_task(bundles)
+        system, path = locate(bundles)
         for name in (name for batch in batches for name in batch["bundle"].to_pylist()):
             with system.open_input_file(f"{path}/{name}") as file:
                 yield pa.RecordBatch.from_pylist(list(_seek_table(file, name)), schema)
@@ -230,12 +247,12 @@ def _seek_table(file: pa.NativeFile, name: str) -> Iterator[Row]:
         position += size
 
 
-def _read_frames(frames: DataFrame, folder: str) -> DataFrame:
+def _read_frames(frames: DataFrame, folder: str, locate: Locate) -> DataFrame:
     """The records at the ``offsets`` of each frame; all its records where that is null."""
-    bundles, schema = files.full_uri(frames.sparkSession, f"{folder}/bundles"), _arrow_schema(RECORDS)
+    bundles, schema = _bundle_folder(frames.sparkSession, folder, locate), _arrow_schema(RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = files.locate_in_task(bundles)
+        system, path = locate(bundles)
         rows = (row for batch in batches for row in batch.to_pylist())
         for name, own_frames in groupby(rows, lambda frame: frame["bundle"]):
             with system.open_input_file(f"{path}/{name}") as file:
