@@ -15,6 +15,7 @@ import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -66,12 +67,14 @@ class QualityClassifier:
         """Learn from the ``text`` of all rows of both tables. ``trusted`` may be a part of ``corpus``.
 
         The trusted documents should be a fair sample of the good ones. If either table is empty there is nothing to
-        learn, and every text scores 0.5.
+        learn, and every text scores 0.5. A repeated row counts each time, a null text as an empty one, and a very long
+        text is measured whole and weighs like any other.
 
         Args:
             prior: The share of good documents in the corpus, if it is known.
-            prior_margin: An estimated prior is lowered by this share. One that is a little too high forces bad
-                documents to be called good, while one that is too low only makes the good scores less certain.
+            prior_margin: An estimated prior is lowered to its confidence bound, and at least by this share. One
+                that is a little too high forces bad documents to be called good, while one that is too low only makes
+                the good scores less certain.
             ridge: The penalty on the squared weights.
             tolerance: Fitting ends when a step promises to lower the risk by less, or after ``max_passes``.
         """
@@ -81,7 +84,7 @@ class QualityClassifier:
         if not has_both:
             return cls(np.zeros(_N_WEIGHTS), 0.5)
         means = partial(_means, materialize(blocks.coalesce(math.ceil(n_bytes / _TASK_BYTES))))
-        prior = estimate_prior(means) * (1 - prior_margin) if prior is None else prior
+        prior = estimate_prior(means, prior_margin) if prior is None else prior
         return cls(minimise_risk(means, prior, ridge, max_passes, tolerance), prior)
 
     def score(self, text: Column) -> Column:
@@ -129,10 +132,11 @@ def text_statistics(texts: tx.Texts) -> np.ndarray:
     return np.column_stack(shares).astype(np.float32)
 
 
-def estimate_prior(means: Means) -> float:
+def estimate_prior(means: Means, least_margin: float) -> float:
     """Best-bin estimation (Garg et al., 2021): the corpus's share of a top range of scores, over the trusted share.
 
     Scores come from a linear discriminant. The range is the one whose ratio has the lowest upper confidence bound.
+    The result is that ratio's lower confidence bound, or lies ``least_margin`` below it if that is lower.
     """
     (_, trusted), (_, corpus) = means(lambda features: features.T @ features)
     trusted, corpus = (moments.reshape(_N_WEIGHTS, _N_WEIGHTS) for moments in (trusted, corpus))
@@ -145,7 +149,10 @@ def estimate_prior(means: Means) -> float:
     trusted_above, corpus_above = (np.cumsum(share[::-1]) for share in shares)
     margin = sum(math.sqrt(math.log(4 / _PRIOR_ERROR_CHANCE) / (2 * size)) for size in sizes)
     best = np.argmax(trusted_above / (corpus_above + margin))
-    return min(float(corpus_above[best] / trusted_above[best]), 1.0)
+    found = np.maximum([trusted_above[best], corpus_above[best]], np.reciprocal(sizes))
+    log_error = math.sqrt(((1 - found).clip(min=0) / found / sizes).sum())
+    lowered = math.exp(NormalDist().inv_cdf(_PRIOR_ERROR_CHANCE / 2) * log_error)
+    return min(float(corpus_above[best] / trusted_above[best]), 1.0) * min(lowered, 1 - least_margin)
 
 
 def minimise_risk(means: Means, prior: float, ridge: float, max_passes: int, tolerance: float) -> np.ndarray:

@@ -1,6 +1,8 @@
 import math
 import re
+import string
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipwise.llm import quality_classifier, quality_rules
-from clipwise.llm.linear import softplus
+from clipwise.llm.linear import sigmoid, softplus
 from clipwise.llm.quality_classifier import QualityClassifier
 from clipwise.llm.quality_rules import QualityRules
 from clipwise.llm.saved_models import load_model, save_model
@@ -66,6 +68,57 @@ def test_no_nearby_weights_have_a_lower_non_negative_risk(prior):
     assert risk(weights) < min(risk(weights + step) for step in draw.normal(0, 0.02, (300, 31))) + 1e-4
 
 
+def plain_statistics(text):
+    data = (text or "").encode()
+    own, lines, marks = data.split(), list(filter(None, data.split(b"\n"))), b".,:;?'\"()-"
+    symbols, n_words = bytes(set(string.punctuation.encode()) - set(marks)), max(len(own), 1)
+    lettered = [word for word in own if word[:1].isalpha() or word[0] >= 0x80]
+    alphabets = string.ascii_uppercase.encode(), string.digits.encode(), symbols, marks, b"\n"
+    counts = [
+        len(own) - len(lettered),
+        sum(word[-1] in symbols for word in own),
+        sum(len(word) <= 3 for word in lettered),
+        sum(len(word) >= 20 for word in own),
+        sum(word == before for before, word in pairwise(own)),
+    ]
+    for size in (1, 2, 5):
+        grams = [tuple(own[start : start + size]) for start in range(len(own) - size + 1)]
+        counts.append(len(grams) - len(set(grams)))
+    of_bytes = [sum(map(data.count, alphabet)) / max(len(data), 1) for alphabet in alphabets]
+    return [*of_bytes, *(n / n_words for n in counts), (len(lines) - len(set(lines))) / max(len(lines), 1), 1 / n_words]
+
+
+def plain_fit(trusted, corpus):
+    """The prior and each text's score, from one matrix of features per table."""
+    statistics = [np.array(list(map(plain_statistics, texts))) for texts in (trusted, corpus)]
+    features = [np.column_stack([np.ones(len(rows)), rows, np.sqrt(rows)]) for rows in statistics]
+
+    def means(summed):
+        return [(float(len(rows)), summed(rows).ravel() / len(rows)) for rows in features]
+
+    prior = quality_classifier.estimate_prior(means, 0.02)
+    return prior, sigmoid(features[1] @ quality_classifier.minimise_risk(means, prior, 2e-4, 30, 1e-4))
+
+
+def test_the_classifier_equals_a_plain_fit_that_counts_repeated_rows(spark):
+    trusted = [*map(prose, range(60)), prose(0)]
+    texts = [*map(prose, range(150)), *map(junk, range(20)), *[junk(0)] * 30, *(text for _, text in odd_documents())]
+    prior, scores = plain_fit(trusted, texts)
+    docs = documents(spark, enumerate(texts))
+    fitted = QualityClassifier.fit(documents(spark, enumerate(trusted)), docs)
+    assert fitted.prior == pytest.approx(prior)
+    found = dict(docs.select("doc_id", fitted.score(F.col("text"))).collect())
+    assert found == pytest.approx(dict(enumerate(scores)), abs=1e-3)
+
+
+@pytest.mark.parametrize("n_junk", [30, 150, 600, 1400])
+def test_the_estimated_prior_keeps_junk_out_at_any_share_of_it(n_junk):
+    good = [prose(number) for number in range(600)]
+    prior, scores = plain_fit(good[::3], [*good, *map(junk, range(n_junk))])
+    assert prior <= 600 / (600 + n_junk)
+    assert (scores[:600] >= 0.3).mean() >= 0.99 and (scores[600:] >= 0.3).mean() <= 0.02
+
+
 def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     def statistics(texts):
         return quality_classifier.text_statistics(Texts.of(pa.array(texts, pa.string())))
