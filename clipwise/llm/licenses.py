@@ -67,7 +67,8 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k: int = 3)
     Words are runs of digits, ASCII letters in either case, and characters beyond ASCII; they count from 0. No span
     within a template's similarity is missed, but of overlapping inexact matches of one template only the best is given.
     A null text is empty. Repeated rows and rows without an id are scanned like any other, other columns are ignored,
-    and an empty table gives no rows. Templates too short for grams of ``k`` words get shorter ones.
+    and an empty table gives no rows. Templates too short for grams of ``k`` words get shorter ones. A text of any
+    length is scanned whole.
     """
     patterns = [_Pattern.of(template, k) for template in templates]
     if not 0 < sum(len(pattern.words) for pattern in patterns) <= MAX_TEMPLATE_WORDS:

@@ -55,7 +55,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, shard_pieces: int = 4000) -> D
     ``shard_pieces``, which all get the same mix of lengths and are packed independently. They are dealt by their place
     in the table, since a hash of their content would put all repeats of a row into one shard. Other columns travel
     along, so drop the ids first if only the plan is wanted. Repeated rows each get their own place, and an empty table
-    gives no rows. A length that is null, below 1 or above ``capacity`` is an error.
+    gives no rows. A length that is null, below 1 or above ``capacity`` is an error. Which pieces share a sequence, and
+    so by a little the number of sequences, depends on how the table is partitioned.
     """
     pieces = materialize_in_small_batches(pieces.drop("sequence_id", "offset"))
     is_full = F.col("length").eqNullSafe(capacity)

@@ -69,7 +69,7 @@ class QualityRules:
         The fixed rules fail a text of under 10 words, or with over 20% of its words in five-word windows that it
         repeats. Any other is kept if its score is at least ``min_score``. A null text is empty: it has zero counts and
         fails. Repeated rows and rows without an id are judged like any other, other columns are ignored, and an empty
-        table gives no rows.
+        table gives no rows. A text of any length is judged whole.
         """
         rows = docs.select("doc_id", _text().alias("text")).withColumn("words", _words(F.col("text")))
         counts = rows.select(

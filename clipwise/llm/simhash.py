@@ -43,7 +43,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and empty texts have the fingerprint 0
     and link like any other. Repeated rows each get a result, a row without an id takes that of its group (null if no
     member has one), other columns are ignored, and an empty table gives no rows. ``max_bucket``, the most fingerprints
-    that are compared among themselves, changes only the plan.
+    that are compared among themselves, changes only the plan. A text of any length is hashed whole.
     """
     rows = materialize_in_small_batches(fingerprints(docs, shingle_words))
     edges = spanning_links(rows.select("fingerprint").distinct(), max_distance, max_bucket)

@@ -1,6 +1,7 @@
 """The queries and the pipeline, on the sample corpus and on empty and odd tables."""
 
 import zlib
+from collections import Counter
 
 import duckdb
 import pytest
@@ -11,7 +12,7 @@ from clipwise.llm import queries, queries_sql
 from clipwise.llm.corpus import is_held_out, read_table
 from clipwise.session import local_frame
 from tests.compare import assert_same_rows
-from tests.llm.corpora import bag, documents, odd_documents, prose
+from tests.llm.corpora import bag, documents, odd_documents, prose, words
 
 QUERIES = [
     queries.archived_pages,
@@ -101,11 +102,22 @@ def test_the_pipeline_keeps_one_copy_of_each_clean_document(spark, tmp_path):
     copies = [(doc_id + 1000, text + " " * (doc_id % 2)) for doc_id, text in clean[:40]]
     spoilt = [(doc_id + 2000, text.replace(" ", "$$$ ")) for doc_id, text in clean[:60]]
     doubled = [(doc_id + 3000, f"{text} {text}") for doc_id, text in clean[:5]]
-    rows = [*clean, clean[0], *copies, *spoilt, *doubled, *odd_documents()]
+    nameless, long_one = (None, prose(7000, 300)), (500, prose(7001, 6000))
+    rows = [*clean, clean[0], *copies, *spoilt, *doubled, *odd_documents(), nameless, nameless, long_one]
     labels = local_frame(spark, [(doc_id, 1) for doc_id, _ in clean[::2] + doubled], "doc_id long, quality int")
     folder = write_corpus(tmp_path, documents=documents(spark, rows, ("score", "kept", "fingerprint")), labels=labels)
-    firsts = corpus_pipeline.run(spark, folder).where("piece = 0 AND doc_id BETWEEN 1000 AND 9999")
-    assert sorted(row.doc_id for row in firsts.collect()) == [doc_id for doc_id, _ in clean]
+    store = corpus_pipeline.prepare(spark, folder, f"{tmp_path}/output")
+    classified, ruled, distinct, pieces = (store.read(name) for name, _ in corpus_pipeline.STAGES)
+    firsts = Counter(row.doc_id for row in pieces.where("piece = 0").collect())
+    assert sorted(doc_id for doc_id in firsts.elements() if 1000 <= (doc_id or 0) <= 9999) == list(dict(clean))
+
+    classified, ruled, distinct = (bag(kept.select("doc_id", "text")) for kept in (classified, ruled, distinct))
+    assert Counter(rows) >= classified >= ruled >= distinct
+    assert firsts == Counter(doc_id for doc_id, _ in distinct.elements())
+    assert all(len(words(text)) >= 10 for _, text in ruled)
+    assert (ruled[clean[0]], distinct[clean[0]], distinct[nameless], distinct[long_one]) == (2, 1, 2, 1)
+    lengths = [row.length for row in pieces.where(F.col("doc_id") == long_one[0]).orderBy("piece").collect()]
+    assert len(lengths) > 10 and set(lengths[1:]) == {1024}
 
 
 def test_a_stopped_pipeline_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch, capsys):
@@ -128,3 +140,11 @@ def test_a_stopped_pipeline_resumes_unless_its_input_has_changed(spark, tmp_path
     documents(spark, [(5, "text")], ("write", "_metadata")).write.parquet(f"{folder}/documents.parquet", "append")
     assert corpus_pipeline.prepare(spark, *arguments).read("second").columns == docs.columns
     assert sizes_seen[3:] == [6, 5]
+
+    monkeypatch.setitem(corpus_pipeline.SETTINGS, "capacity", 512)
+    corpus_pipeline.prepare(spark, *arguments)
+    (tmp_path / corpus_pipeline.VOCABULARY).write_text("another vocabulary")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    for _ in range(2):
+        corpus_pipeline.prepare(spark, *arguments)
+    assert sizes_seen[5:] == [6, 5, 6, 5]
