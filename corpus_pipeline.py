@@ -1,44 +1,68 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the corpus
-folder, which also holds the labels. All stages but the last return rows of ``docs``, unchanged.
+folder, which also holds the labels. All stages but the last return rows of ``docs``, unchanged. Columns other than
+``doc_id`` and ``text`` may have any name and affect nothing, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.llm import packing, simhash
 from clipwise.llm.corpus import files_checksum, read_table, trusted_documents
-from clipwise.llm.quality_classifier import QualityClassifier
+from clipwise.llm.quality_classifier import MIN_SCORE, QualityClassifier
 from clipwise.llm.quality_rules import QualityRules
+from clipwise.llm.tokens import vocabulary_path
 from clipwise.session import build_session
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
 
+SETTINGS = {"min_score": MIN_SCORE, "shingle_words": 3, "max_distance": 2, "capacity": 1024}
+VOCABULARY = "byte_bpe_50k.json"
+
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the trusted ones among ``docs``, takes for junk."""
-    return QualityClassifier.fit(trusted_documents(docs, sf_dir), docs).keep(docs)
+    """Drop the documents that a classifier, learned from the trusted ones among ``docs``, takes for junk.
+
+    Each whole text is judged alone, a null one as empty, whether or not its row has an id or repeats another. Without
+    trusted documents all stay.
+    """
+    return QualityClassifier.fit(trusted_documents(docs, sf_dir), docs).keep(docs, SETTINGS["min_score"])
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repeat themselves, or have n-grams unlike those of the trusted ones."""
+    """Drop the documents that are too short, repeat themselves, or have n-grams unlike those of the trusted ones.
+
+    Null and empty texts are too short. Each whole text is judged alone, whether or not its row has an id or repeats
+    another. Without trusted documents only the first two rules apply.
+    """
     return QualityRules.fit(trusted_documents(docs, sf_dir), docs).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints are linked within two bits."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    """Keep one document of each group whose SimHash fingerprints are linked within two bits.
+
+    That is the one with the smallest id, and only once if its row is repeated. Whole texts are hashed, null and empty
+    ones alike. Rows without an id all stay.
+    """
+    return simhash.drop_near_duplicates(docs, SETTINGS["shingle_words"], SETTINGS["max_distance"])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ids of every piece of every document, their checksum, and their place in sequences of 1024 tokens."""
-    packed = packing.pack(packing.cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    """The ids of every piece of every document, their checksum, and their place in sequences of 1024 tokens.
+
+    A long text gives several pieces, and a null or empty one a piece of the end id alone. Repeated rows and rows
+    without an id are packed like any other.
+    """
+    pieces = packing.cut_into_pieces(docs, SETTINGS["capacity"], tokenizer_path=vocabulary_path(None, VOCABULARY))
+    packed = packing.pack(pieces, SETTINGS["capacity"]).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
@@ -54,10 +78,12 @@ def prepare(spark: SparkSession, sf_dir: str, output_dir: str) -> Store:
     """Apply all stages to the table ``documents``. Each result is written as Parquet and read from there by the next.
 
     Results are committed one by one under the names of their stages, so a stopped run goes on after the last one that
-    finished. If the files of the documents or labels have changed since, it starts again.
+    finished. It starts again if the input files, the vocabulary, the settings or the stages have changed since.
     """
     docs, store = read_table(spark, sf_dir, "documents"), Store(spark, output_dir)
     inputs = {name: files_checksum(spark, sf_dir, name) for name in ("documents", "labels")}
+    vocabulary = hashlib.sha256(Path(vocabulary_path(None, VOCABULARY)).read_bytes()).hexdigest()
+    inputs |= {"vocabulary": vocabulary, "settings": SETTINGS, "stages": [name for name, _ in STAGES]}
     if store.notes.get("inputs") != inputs:
         store.reset()
     for name, stage in STAGES:
