@@ -57,6 +57,27 @@ def test_the_upper_levels_prune_far_blocks_and_settle_dense_ones(spark):
     assert [(pair.a == pair.b, pair.whole) for pair in embedding_dedup.node_pairs(nodes, 0.9).collect()] == [(1, 1)] * 6
 
 
+def test_blocks_of_a_thousand_tight_clusters_rarely_meet_and_no_link_is_lost(spark, monkeypatch):
+    draw, routed_by_nodes, counts = np.random.default_rng(0), embedding_dedup.routed_by_nodes, []
+    centres = unit_rows(draw.normal(size=(1000, 64)))
+    # Some clusters lie at about the link distance from another, so that only a part of their members link.
+    centres[:30] = unit_rows(centres[30:60] + 0.06 * draw.normal(size=(30, 64)))
+    vectors = unit_rows(np.tile(centres, (12, 1)) + 0.01 * draw.normal(size=(12_000, 64)))
+
+    def counted(pairs, numbers, *rest):
+        meeting = routed_by_nodes(pairs, numbers, *rest)
+        counts.extend([numbers.count(), meeting.count()])
+        return meeting
+
+    monkeypatch.setattr(embedding_dedup, "routed_by_nodes", counted)
+    table = local_frame(spark, enumerate(vectors), "vec_id long, embedding array<double>")
+    found = sorted(embedding_dedup.near_duplicates(table, block_rows=500).collect())
+    expected = np.concatenate([(part @ vectors.T >= 0.9).sum(axis=1) - 1 for part in np.split(vectors, 24)])
+    assert [row.n_links for row in found] == expected.tolist() and len(set(expected)) > 3
+    n_blocks, n_meeting = counts
+    assert n_meeting < 0.1 * n_blocks * (n_blocks + 1) / 2
+
+
 @pytest.mark.parametrize(("kind", "block_rows"), [("float", 4096), ("double", 40)])
 def test_results_equal_those_of_all_pairs(spark, kind, block_rows):
     usable = [*mixture(1, 6).astype(np.float32).tolist(), [3.0, 1.0, 0.0], [3.0, 0.0, 1.0], [1e30, 0.0], [1e-30, 0.0]]
