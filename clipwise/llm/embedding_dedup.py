@@ -28,6 +28,7 @@ from clipwise.llm.components import with_component_ids
 from clipwise.llm.cover_tree import SLACK, CoverTree, chord
 from clipwise.operators.joins import KEY_BYTES, before_fan_out, lookup
 from clipwise.operators.ranking import number_rows
+from clipwise.session import task_slots
 from clipwise.sources.scratch import materialize
 
 # A block holds at most this many numbers, however long the vectors are.
@@ -59,7 +60,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, block_rows: int
     columns = (F.monotonically_increasing_id().alias("row"), F.when(is_usable, vector).alias("vector"))
     rows = materialize(vectors.select(F.col("vec_id").cast("long"), *columns))
 
-    findings = materialize(_findings(rows.select("row", "vector").dropna(), min_cosine, block_rows))
+    findings = _findings(rows.select("row", "vector").dropna(), min_cosine, block_rows)
     counts = findings.groupBy("row").agg(F.sum("n_links").alias("n_links"))
     named = with_component_ids(rows.drop("vector"), "row", "vec_id", findings.select("row", "connected"))
     return named.join(counts, "row", "left").selectExpr(
@@ -129,7 +130,8 @@ def as_blocks(members: DataFrame) -> DataFrame:
 def block_numbers(nodes: DataFrame) -> DataFrame:
     """Each block's ``node``, its ``number`` and its ``band``. Blocks are dealt to bands by size, which evens those."""
     blocks = nodes.where("n_blocks = 1").select("node", "size")
-    n_bands = max(math.ceil(blocks.count() / _TILE_BLOCKS), 1)
+    # Every two bands make a tile, and there should be one for each slot.
+    n_bands = math.ceil(max(blocks.count() / _TILE_BLOCKS, math.sqrt(2 * task_slots(nodes.sparkSession))))
     numbered = number_rows(blocks, ["size", "node"])
     return materialize(numbered.selectExpr("node", "rank_no AS number", f"rank_no % {n_bands} AS band"))
 
@@ -162,8 +164,8 @@ def _findings(members: DataFrame, min_cosine: float, block_rows: int) -> DataFra
     blocks, pairs = materialize(as_blocks(members)), node_pairs(nodes, min_cosine)
     numbers = block_numbers(nodes)
     meeting = routed_by_nodes(pairs.where("NOT whole"), numbers, blocks, min_cosine)
-    within = _links_of_blocks(meeting, numbers, blocks, min_cosine)
-    return within.union(_links_of_whole_nodes(pairs.where("whole"), nodes, blocks))
+    within = materialize(_links_of_blocks(meeting, numbers, blocks, min_cosine))
+    return within.union(materialize(_links_of_whole_nodes(pairs.where("whole"), nodes, blocks)))
 
 
 def _measured(members: DataFrame) -> DataFrame:
