@@ -24,6 +24,7 @@ STATEMENTS = {
     "raw_dataset_load": datasets_sql.MISSING_VALUES,
     "raw_dataset_publish": datasets_sql.DATASET_STATISTICS,
     "dataset_import": datasets_sql.INTEREST_REACH,
+    "stop_word_replacement": features_sql.VOCABULARY_CHANGES,
     "interaction_quarantine": datasets_sql.QUARANTINED_INTERACTIONS,
     "playbacks_to_interactions": datasets_sql.PLAYBACKS_WITH_SESSIONS,
     "temporal_split": datasets_sql.TEMPORAL_SPLIT,
@@ -31,6 +32,7 @@ STATEMENTS = {
     "video_catalog_upsert": incremental_sql.CURRENT_CATALOG,
     "video_stats_incremental_merge": incremental_sql.MERGED_VIDEO_STATISTICS,
     "feature_store_build": features_sql.TRAINING_SET_SUMMARY,
+    "feature_store_refresh": features_sql.REFRESHED_FEATURES,
     "user_features_build": features_sql.USER_FEATURES,
     "video_features_build": features_sql.VIDEO_FEATURES,
     "interaction_features_build": features_sql.INTERACTION_FEATURES,
