@@ -8,18 +8,22 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipwise.functions.transformer import Weights
-from clipwise.operators.neural_ranker import Ranker, TrainingState
+from clipwise.operators.joins import sized_for_join
+from clipwise.operators.neural_ranker import HELD_OUT, Ranker, TrainingState
 from clipwise.operators.split import TRAIN, VAL
-from clipwise.plans.features import build_features, saved_settings
-from clipwise.session import cached
+from clipwise.plans.features import FITTED_STATE, HISTORIES, build_features, read_training_sets, saved_settings
 from clipwise.settings import FeatureSettings, RankerSettings
 from clipwise.sources.scratch import scratch_folder
-from clipwise.sources.store import Store
+from clipwise.sources.store import Store, publish
 
 log = logging.getLogger(__name__)
 
+# The session setting for the number of tasks that the ready-made queries train in.
+RANKER_SHARDS = "spark.clipwise.rankerShards"
+
 
 @dataclass(frozen=True)
 class SavedRanker:
@@ -37,50 +41,76 @@ class SavedRanker:
         features = Store(spark, feature_dir)
         if features.version != version:
             raise ValueError(f"the features in {feature_dir} were built again after {model_dir} was trained")
-        ranker = Ranker(saved_settings(features), RankerSettings(**settings))
+        ranker = Ranker(saved_settings(features), RankerSettings(**settings), "histories" in store.notes["trial"])
         return cls(ranker, ranker.matrices(best), features)
 
 
 def train_ranker(
-    spark: SparkSession, feature_dir: str, model_dir: str, settings: RankerSettings, max_epochs: int | None = None
+    spark: SparkSession,
+    feature_dir: str,
+    model_dir: str,
+    settings: RankerSettings,
+    max_epochs: int | None = None,
+    history_dir: str | None = None,
 ) -> Store:
-    """Train until the validation loss stops falling, for at most ``max_epochs`` in this run.
+    """Train until the loss on held-out training sessions stops falling, for at most ``max_epochs`` in this run.
 
     Each epoch commits the whole state as ``latest``, the weights as ``best`` if they are, and its loss to ``losses``.
-    A later run on the same features with the same settings goes on from there. When training has ended,
-    ``validation_scores`` holds the best weights' scores for each distinct validation row.
+    A later run on the same inputs with the same settings goes on from there. When training has ended, the folder also
+    gets the fitted state of the features, and as ``validation_scores`` the best weights' scores for each distinct
+    validation row. Those rows have no part in training, not even in when it stops.
+
+    With the watch histories in ``history_dir``, the ranker takes them too, and each view counts as first delivered.
     """
     sets, store = Store(spark, feature_dir), Store(spark, model_dir)
-    trial = {"features": [sets.folder, sets.version], "ranker": asdict(settings)}
+    trial, histories = {"features": [sets.folder, sets.version], "ranker": asdict(settings)}, None
+    if history_dir:
+        written = Store(spark, history_dir)
+        firsts = read_training_sets(sets).groupBy("interaction_id").agg(F.min("chunk_no").alias("chunk_no"))
+        histories = written.read(HISTORIES).join(sized_for_join(firsts), "interaction_id")
+        trial["histories"] = [written.folder, written.version]
     if store.notes.get("trial") != trial:
         store.reset()
     if "validation_scores" in store:
         return store
 
-    ranker = Ranker(saved_settings(sets), settings)
-    losses = store.notes.get("losses", [])
+    ranker = Ranker(saved_settings(sets), settings, with_history=histories is not None)
+    losses, n_rounds = store.notes.get("losses", []), ranker.n_rounds(sets.count(TRAIN))
     state = TrainingState(_load_rows(store, "latest"), store.notes["n_steps"]) if losses else ranker.initial_state()
     last_epoch = settings.epochs if max_epochs is None else len(losses) + max_epochs
-    with cached(ranker.examples(sets.read(TRAIN))) as train, cached(ranker.examples(sets.read(VAL))) as val:
-        while not _finished(losses, settings):
-            if len(losses) >= last_epoch:
-                return store
-            state = ranker.train_epoch(train, state, len(losses))
-            losses.append(ranker.loss(val, ranker.matrices(state.values[0])))
-            _save_rows(store, "latest", state.values)
-            if losses[-1] < min(losses[:-1], default=np.inf):
-                _save_rows(store, "best", state.values[:1])
-            store.commit(trial=trial, losses=losses, n_steps=state.n_steps)
-            log.info("epoch %d: validation loss %.5f", len(losses), losses[-1])
-
-        store.replace("validation_scores", ranker.score(val, ranker.matrices(_load_rows(store, "best")[0])))
+    # With a folder per round, an epoch reads each example once, however many rounds it has.
+    examples = ranker.in_rounds(ranker.examples(sets.read(TRAIN), histories), n_rounds)
+    examples = publish(examples, scratch_folder(spark, "examples"), "examples", partition_by="round_no")
+    while not _finished(losses, settings):
+        if len(losses) >= last_epoch:
+            return store
+        state = ranker.train_epoch(examples, n_rounds, state, len(losses))
+        losses.append(ranker.loss(examples.where(F.col("round_no") == HELD_OUT), ranker.matrices(state.values[0])))
+        _save_rows(store, "latest", state.values)
+        if losses[-1] < min(losses[:-1], default=np.inf):
+            _save_rows(store, "best", state.values[:1])
+        store.commit(trial=trial, losses=losses, n_steps=state.n_steps)
+        log.info("epoch %d: held-out loss %.5f", len(losses), losses[-1])
+
+    best = ranker.matrices(_load_rows(store, "best")[0])
+    store.replace("validation_scores", ranker.score(ranker.examples(sets.read(VAL), histories).drop("session"), best))
+    store.replace(FITTED_STATE, sets.read(FITTED_STATE))
     return store.commit()
 
 
+def default_settings(spark: SparkSession) -> RankerSettings:
+    return RankerSettings(n_shards=int(spark.conf.get(RANKER_SHARDS, str(RankerSettings.n_shards))))
+
+
+def sets_without_outcomes(spark: SparkSession, raw_dir: str) -> Store:
+    """Features and training sets in a scratch folder, none of whose inputs holds a validation outcome."""
+    return build_features(spark, raw_dir, scratch_folder(spark, "features"), FeatureSettings(hide_outcomes=True))
+
+
 def train_default_ranker(spark: SparkSession, raw_dir: str) -> Store:
-    """Build features that hold no validation outcome, and train the ranker on them with the default settings."""
-    sets = build_features(spark, raw_dir, scratch_folder(spark, "features"), FeatureSettings(hide_outcomes=True))
-    return train_ranker(spark, sets.folder, scratch_folder(spark, "ranker"), RankerSettings())
+    """Build such sets, and train the ranker on them with the default settings."""
+    sets = sets_without_outcomes(spark, raw_dir)
+    return train_ranker(spark, sets.folder, scratch_folder(spark, "ranker"), default_settings(spark))
 
 
 def _load_rows(store: Store, name: str) -> np.ndarray:

@@ -100,8 +100,9 @@ class RetrievalSettings:
 class RankerSettings:
     """Shape of the transformer ranker, how it is trained, and the weights of its two objectives.
 
-    Training runs in ``n_shards`` tasks, whose weights are averaged ``syncs_per_epoch`` times in each epoch. The model
-    depends on these two, but not on the size of the cluster.
+    Training runs in ``n_shards`` tasks. Their weights are averaged after about ``steps_per_sync`` steps at most, and at
+    least ``syncs_per_epoch`` times in each epoch. The model depends on these, but not on the size of the cluster. The
+    ``held_out_share`` of the training sessions isn't fitted, and decides when to stop.
     """
 
     n_layers: int = 4
@@ -115,6 +116,8 @@ class RankerSettings:
     patience: int = 5
     n_shards: int = 4
     syncs_per_epoch: int = 3
+    steps_per_sync: int = 100
+    held_out_share: float = 0.1
     click_weight: float = 0.7
     diversity_weight: float = 0.3
 
@@ -123,6 +126,8 @@ class RankerSettings:
         _require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
         _require(min(self.batch_size, self.epochs, self.patience) > 0, "batch_size, epochs, patience must be positive")
         _require(min(self.n_shards, self.syncs_per_epoch) > 0, "n_shards and syncs_per_epoch must be positive")
+        _require(self.steps_per_sync > 0, "steps_per_sync must be positive")
+        _require(0 < self.held_out_share < 1, "held_out_share must lie between 0 and 1")
 
 
 @dataclass(frozen=True)

@@ -9,14 +9,16 @@ import numpy as np
 import pytest
 
 from clipwise.cli import main
-from clipwise.operators.neural_ranker import session_variety
+from clipwise.operators.neural_ranker import Ranker, session_variety
 from clipwise.plans import candidates_sql, ranker, recommendations
-from clipwise.plans.features import build_features
+from clipwise.plans.features import build_features, write_watch_histories
+from clipwise.plans.history_ranker import compare_rankers
 from clipwise.session import configured, local_frame
 from clipwise.settings import FeatureSettings, RankerSettings
 from clipwise.sources.store import Store
 from tests.compare import assert_same_rows, run_sql
 from tests.scores import after_split, auc
+from tests.tables import odd_rows, write_tables
 from tests.vectors import unit_vectors
 
 TINY_RANKER = RankerSettings(n_layers=1, n_heads=2, hidden_dim=8, batch_size=32, epochs=3, patience=3)
@@ -33,8 +35,53 @@ def odd_model(spark, odd_sets, tmp_path_factory):
     return ranker.train_ranker(spark, odd_sets, str(tmp_path_factory.mktemp("model")), TINY_RANKER)
 
 
-def test_the_default_ranker_learns_clicks_and_variety_and_orders_later_sessions(spark, sample_dir, tmp_path):
-    model = ranker.train_default_ranker(spark, sample_dir)
+@pytest.fixture(scope="module")
+def compared(spark, sample_dir, tmp_path_factory):
+    """The full-size ranker on the sample data, with and without history."""
+    sets, histories = ranker.sets_without_outcomes(spark, sample_dir), str(tmp_path_factory.mktemp("histories"))
+    write_watch_histories(spark, sample_dir, histories)
+    output_dir = str(tmp_path_factory.mktemp("rankers"))
+    return compare_rankers(spark, sets.folder, histories, output_dir, ranker.default_settings(spark))
+
+
+def test_history_helps_or_costs_little_and_both_results_are_reported(spark, compared):
+    scored = compared.read("scores").toPandas().dropna(subset="label_ctr")
+    columns = {"with_history": scored.ctr_score, "plain": scored.plain_ctr_score}
+    areas = {name: auc(scored.label_ctr, scores) for name, scores in columns.items()}
+    assert dict(compared.read("quality").select("ranker", "auc").collect()) == pytest.approx(areas)
+    assert areas["with_history"] >= max(0.6, areas["plain"] - 0.03)
+    saved = ranker.SavedRanker.load(spark, f"{compared.folder}/with_history")
+    assert saved.ranker.with_history and "fitted_state" in Store(spark, f"{compared.folder}/with_history")
+
+
+def test_an_outcome_changes_only_the_scores_of_later_views_with_history(spark, odd_dir, odd_sets, tmp_path):
+    firsts = "SELECT interaction_id, min(chunk_no) AS chunk_no FROM interactions GROUP BY 1"
+    views = after_split(odd_dir, f"SELECT DISTINCT * FROM val SEMI JOIN ({firsts}) USING (interaction_id, chunk_no)")
+    times = views.to_pandas().set_index("interaction_id").event_time.sort_index()
+    rows, moment, outcome = odd_rows(), times.quantile(0.5, "lower"), {"liked": True, "watch_time_ratio": 0.77}
+    rows["interactions"] = [row | outcome if row["event_time"] >= moment else row for row in rows["interactions"]]
+    changed_dir, scores = write_tables(tmp_path / "changed", **rows), []
+    for raw_dir, sets in ((odd_dir, odd_sets), (changed_dir, ranker.sets_without_outcomes(spark, changed_dir).folder)):
+        folder = f"{tmp_path}/{len(scores)}"
+        write_watch_histories(spark, raw_dir, f"{folder}/histories")
+        store = compare_rankers(spark, sets, f"{folder}/histories", folder, replace(TINY_RANKER, epochs=2))
+        scores.append(store.read("scores").toPandas().set_index("interaction_id").sort_index().filter(like="score"))
+    before, after = scores
+    assert list(before.index) == list(times.index) and before.notna().all(axis=None)
+    moved = (before - after).abs() > 1e-6
+    assert not moved[times <= moment].any(axis=None) and not moved.plain_ctr_score.any()
+    assert moved.ctr_score[times > moment].mean() > 0.3
+
+
+def test_the_session_names_the_shards_and_rounds_stay_short(spark):
+    with configured(spark, ranker.RANKER_SHARDS, "1000"):
+        network = Ranker(FeatureSettings(), ranker.default_settings(spark))
+    assert network.settings == RankerSettings(n_shards=1000)
+    assert [network.n_rounds(n_examples) for n_examples in (0, 10**6, 1280 * 10**6)] == [3, 3, 100]
+
+
+def test_the_default_ranker_learns_clicks_and_variety_and_orders_later_sessions(spark, sample_dir, compared, tmp_path):
+    model = Store(spark, f"{compared.folder}/plain")
     assert model.notes["trial"]["ranker"]["n_shards"] >= 4
     assert model.notes["losses"][-1] < model.notes["losses"][0]
     scored = model.read("validation_scores").toPandas()
