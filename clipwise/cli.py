@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clipwise.operators.engagement_model import OBJECTIVES
 from clipwise.operators.evaluation import prediction_quality
 from clipwise.plans import candidates, datasets, features, incremental, models, online, ranker, reports, similarity
+from clipwise.plans.feature_refresh import FEEDS, refresh_features, start_features
+from clipwise.plans.history_ranker import compare_rankers
 from clipwise.plans.recommendations import RANKING_WEIGHTS, evaluate_ranker, recommend
 from clipwise.queries import all_queries
 from clipwise.session import build_session
@@ -52,7 +54,9 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _import(spark: SparkSession, args: Arguments) -> None:
     """Import users, videos and interactions, and supply the interest maps and stop words that they lack."""
-    datasets.import_dataset(spark, args.source, args.raw)
+    stop_words = args.stop_words.read_text("utf-8").split() if args.stop_words else None
+    store = datasets.import_dataset(spark, args.source, args.raw, stop_words, _settings(args).features)
+    _show(store.read("vocabulary_changes").groupBy("change_kind").count())
 
 
 def _append(spark: SparkSession, args: Arguments) -> None:
@@ -96,6 +100,16 @@ def _arrival_features(spark: SparkSession, args: Arguments) -> None:
     features.write_arrival_features(spark, args.raw, args.features, args.output)
 
 
+def _refresh_features(spark: SparkSession, args: Arguments) -> None:
+    """Merge the new chunks of views, profiles and videos in DELIVERIES into the feature tables."""
+    data = RawData(spark, args.deliveries)
+    if args.start_with:
+        start_features(data["users"], data["videos"], data["interactions"].limit(0), args.start_with, args.features)
+    store = refresh_features(spark, args.features, {feed: data[feed] for feed in FEEDS if feed in data})
+    for feed, chunks in store.notes["merged_chunks"].items():
+        print(f"{feed}: {len(chunks)} chunks are merged")
+
+
 def _watch_histories(spark: SparkSession, args: Arguments) -> None:
     """Write the history and session vectors of every view."""
     features.write_watch_histories(spark, args.raw, args.output, _settings(args).features.video_dim)
@@ -162,6 +176,11 @@ def _train_ranker(spark: SparkSession, args: Arguments) -> None:
     ranker.train_ranker(spark, args.features, args.model, _settings(args).ranker, args.max_epochs)
 
 
+def _compare_history(spark: SparkSession, args: Arguments) -> None:
+    """Train the ranker with and without saved watch histories, and show how well each orders the validation views."""
+    _show(compare_rankers(spark, args.features, args.histories, args.output, _settings(args).ranker).read("quality"))
+
+
 def _recommend(spark: SparkSession, args: Arguments) -> None:
     """Retrieve candidates for the table of requests, and order them with a saved transformer ranker."""
     requests = RawData(spark, args.raw)["candidate_requests"]
@@ -248,13 +267,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_append, "source output", "--max-chunks").add_argument("--reset", action="store_true", help="start anew")
     for simple in (_quarantine, _sessionize, _merge_catalog, _merge_statistics, _watch_histories):
         command(simple, "raw output")
-    command(_import, "source raw")
+    command(_import, "source raw").add_argument("--stop-words", type=Path, help="a text file that replaces the default")
 
     building = command(_features, "raw features", "--user-dim --video-dim --context-dim")
     building.add_argument("--validation-share", type=float)
     building.add_argument("--hide-outcomes", action=argparse.BooleanOptionalAction)
     building.add_argument("--training-sets", action=argparse.BooleanOptionalAction, default=True)
     command(_arrival_features, "raw features output")
+    refreshing = command(_refresh_features, "deliveries features")
+    refreshing.add_argument("--start-with", metavar="STATE", help="begin anew, with the fitted state in this folder")
 
     indexing = command(_index, "features index", "--n-cells --n-probe")
     fusing = command(_candidates, "raw index output"), command(_refresh, "raw output")
@@ -272,7 +293,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_train, "raw model").add_argument("objective", choices=OBJECTIVES)
     command(_train_factors, "raw output")
     command(_rank, "raw model output")
-    command(_train_ranker, "features model", "--max-epochs")
+    command(_train_ranker, "features model", "--max-epochs --n-shards")
+    command(_compare_history, "features histories output")
     recommending, judging = command(_recommend, "raw model output"), command(_evaluate_ranker, "raw model output")
     judging.add_argument("run_name")
     for options in (recommending, judging):

@@ -11,7 +11,9 @@ from clipwise.plans import (
     candidates,
     datasets,
     evaluation,
+    feature_refresh,
     features,
+    history_ranker,
     incremental,
     models,
     online,
@@ -22,8 +24,8 @@ from clipwise.plans import (
 )
 from clipwise.streaming import attribution, ingest, metrics, playbacks, search
 
-_BATCH = (datasets, incremental, features, similarity, candidates, evaluation, reports)
-_MODELS = (models, ranker, recommendations, online)
+_BATCH = (datasets, incremental, features, feature_refresh, similarity, candidates, evaluation, reports)
+_MODELS = (models, ranker, history_ranker, recommendations, online)
 _STREAMING = (ingest, metrics, playbacks, attribution, search)
 
 
