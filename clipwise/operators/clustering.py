@@ -1,7 +1,8 @@
 """k-means over unit vectors, which gives a clustered index its cells.
 
-Each iteration is one Spark job: tasks assign their vectors with a matrix product, and a shuffle adds up the
-sums per cell. MLlib's KMeans compares one pair at a time, which is far slower for a thousand long centres.
+The first centres are fitted on a bounded sample, so that few passes over all vectors are needed to settle them. Each
+pass is one Spark job: tasks assign their vectors with a matrix product, and a shuffle adds up the sums per cell.
+MLlib's KMeans compares one pair at a time, which is far slower for a thousand long centres.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ MAX_CENTRE_VALUES = 1 << 24
 
 VECTORS_PER_CELL = 48
 
+# The first centres come from this many distinct vectors per cell, as far as they fit this many values (32 MB).
+SAMPLE_PER_CELL = 64
+FIRST_SAMPLE_VALUES = 1 << 23
+
 # Unit vectors are never nearest to a centre this far out, so it makes a cell that stays empty.
 _OUT_OF_REACH = 4.0
 
@@ -59,7 +64,8 @@ def train_centres(
         n_cells = cells(points.count()) if callable(cells) else cells
         if n_cells * dim > MAX_CENTRE_VALUES:
             raise ValueError(f"at most {MAX_CENTRE_VALUES // dim} cells are possible with vectors of {dim} values")
-        centres = _first_centres(points, dim, n_cells)
+        sample = _sample(points, dim, max(min(n_cells * SAMPLE_PER_CELL, FIRST_SAMPLE_VALUES // dim), n_cells))
+        centres = (k_means(sample, n_cells) if len(sample) else sample).astype(np.float64)
         for _ in range(max_iterations if len(centres) else 0):
             centres, gain = _cell_means(points, centres)
             if gain <= tolerance:
@@ -68,6 +74,20 @@ def train_centres(
     return np.vstack([_in_tour_order(centres), spare])
 
 
+def k_means(points: np.ndarray, n_cells: int) -> np.ndarray:
+    """Lloyd's algorithm from the first ``n_cells`` points."""
+    centres, cells = points[:n_cells].copy(), None
+    for _ in range(CLUSTERING_ITERATIONS):
+        before, offsets = cells, squared_lengths(centres) / 2
+        batches = row_batches(len(points), len(centres))
+        cells = np.concatenate([(points[rows] @ centres.T - offsets).argmax(axis=1) for rows in batches])
+        if np.array_equal(before, cells):
+            break
+        for cell in np.unique(cells):
+            centres[cell] = points[cells == cell].mean(axis=0)
+    return centres
+
+
 def with_unit_vectors(rows: DataFrame, dim: int, centres: np.ndarray | None = None) -> DataFrame:
     """Scale ``vector`` to unit length. With ``centres``, add the nearest one's ``cell_no`` and its ``distance``."""
     others = rows.drop("vector").schema
@@ -171,12 +191,12 @@ def _cell_lists(n_points: int, n_cells: int, marks: Callable[[slice], np.ndarray
     return pa.ListArray.from_arrays(np.concatenate(sizes).cumsum().astype(np.int32), np.concatenate(cells))
 
 
-def _first_centres(vectors: DataFrame, dim: int, count: int) -> np.ndarray:
+def _sample(vectors: DataFrame, dim: int, count: int) -> np.ndarray:
     """Up to ``count`` distinct packed vectors, chosen by their hash so that row order doesn't matter."""
     hashed = vectors.select("vector", F.xxhash64("vector").alias("hash"))
     last = hashed.select("hash").distinct().orderBy("hash").limit(count).agg(F.max("hash")).scalar()
     chosen = hashed.where(F.col("hash") <= last).dropDuplicates(["hash"]).orderBy("hash").limit(count)
-    return from_bytes(chosen.toArrow()["vector"], dim, np.float32).astype(np.float64)
+    return from_bytes(chosen.toArrow()["vector"], dim, np.float32)
 
 
 def _cell_means(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:

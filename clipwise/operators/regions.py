@@ -21,12 +21,10 @@ from clipwise.functions.matrices import from_bytes, row_batches, squared_lengths
 from clipwise.operators import clustering
 from clipwise.operators.cell_scan import rows_per_tile
 from clipwise.operators.tiles import apply_by_group, packed
-from clipwise.settings import CLUSTERING_ITERATIONS
 from clipwise.sources.scratch import materialize
 
-# A region's centres are fitted in one task, on a sample of about this many distinct vectors per cell and of at most
-# about this many values (128 MB). Every vector is then put in a cell.
-SAMPLE_PER_CELL = 64
+# A region's centres are fitted in one task, on a sample of at most about this many values (128 MB). Every vector is
+# then put in a cell.
 SAMPLE_VALUES = 1 << 25
 
 
@@ -51,14 +49,15 @@ class Regions:
         sizes = np.array([counted.get(number, 1) for number in range(len(upper))])
         cells = np.ceil(sizes * (n_cells / sizes.sum())).astype(np.int32)
 
-        shares = constants((np.minimum(cells * SAMPLE_PER_CELL, SAMPLE_VALUES // dim) / sizes).tolist(), "double")
+        n_drawn = np.minimum(cells * clustering.SAMPLE_PER_CELL, SAMPLE_VALUES // dim)
+        shares = constants((n_drawn / sizes).tolist(), "double")
         drawn = points.where(F.abs(F.xxhash64("point") / 2.0**63) < shares[F.col("region")]).distinct()
         # With its own centre among the sample, no region is left without a cell.
         own = pa.table({"region": np.arange(len(upper), dtype=np.int32), "point": to_bytes(upper.astype(np.float32))})
 
         def fit(sample: pa.Table) -> pa.Table:
             number = sample["region"][0].as_py()
-            centres = _k_means(from_bytes(sample.sort_by("point")["point"], dim, np.float32), cells[number])
+            centres = clustering.k_means(from_bytes(sample.sort_by("point")["point"], dim, np.float32), cells[number])
             cell_no = (cells[:number].sum() + np.arange(len(centres))).astype(np.int32)
             return pa.table({"region": np.full_like(cell_no, number), "cell_no": cell_no, "centre": to_bytes(centres)})
 
@@ -109,17 +108,3 @@ class Regions:
             return kernel(tile, cells["cell_no"].to_numpy(), from_bytes(cells["centre"], dim, np.float32).astype(float))
 
         return apply_by_group(rows, self.lower, "region", spread_by, rows_per_tile(dim), with_centres, schema)
-
-
-def _k_means(points: np.ndarray, n_cells: int) -> np.ndarray:
-    """Lloyd's algorithm from the first ``n_cells`` points."""
-    centres, cells = points[:n_cells].copy(), None
-    for _ in range(CLUSTERING_ITERATIONS):
-        before, offsets = cells, squared_lengths(centres) / 2
-        batches = row_batches(len(points), len(centres))
-        cells = np.concatenate([(points[rows] @ centres.T - offsets).argmax(axis=1) for rows in batches])
-        if np.array_equal(before, cells):
-            break
-        for cell in np.unique(cells):
-            centres[cell] = points[cells == cell].mean(axis=0)
-    return centres
