@@ -94,7 +94,8 @@ class KeyedTable:
             touched = sizes.keys() | before.splitting_into(after)
             stored = store.read(name, touched).drop(BUCKET) if name in store else changes.limit(0)
             n_replaced = stored.count() if before.n_rows and len(touched) < before.count else before.n_rows
-            rows = changed(stored).withColumn(BUCKET, after.of(*self.key)).hint("rebalance", BUCKET)
+            # A stream with state ignores the hint to rebalance, and would write a file per task into each bucket.
+            rows = changed(stored).withColumn(BUCKET, after.of(*self.key)).repartition(BUCKET)
             n_written = store.replace_partitions(name, rows, BUCKET, touched)
         after = replace(after, n_rows=before.n_rows - n_replaced + n_written)
         store.notes.setdefault("buckets", {})[name] = asdict(after)
