@@ -12,6 +12,8 @@ first wave reads the head of each list, and later waves go deeper with the match
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from clipwise.operators.joins import fan_out_join, lookup
 from clipwise.operators.posting_lists import best_overlaps
 from clipwise.operators.ranking import number_rows, top_k
 from clipwise.operators.tiles import apply_by_group
+from clipwise.session import in_parallel
 from clipwise.sources.profiles import measured
 from clipwise.sources.scratch import materialize
 
@@ -41,14 +44,16 @@ def best_tag_matches(
 
     Users with the same tags are searched for once. ``compared`` counts how often a video's tags meet a user's.
     """
-    tagged = with_tags_by_rarity(videos)
-    followers, wanted = _distinct_tastes(users, interactions, tagged)
-    entries, parts = posting_lists(tagged, k)
+    spark, tagged = users.sparkSession, with_tags_by_rarity(videos)
+    (followers, wanted), (entries, parts) = in_parallel(
+        spark, partial(_distinct_tastes, users, interactions, tagged), partial(posting_lists, tagged, k)
+    )
     n_depths = 1 + (parts.agg(F.max("depth")).first()[0] or 0)
     best, first, stop = None, 0, 1
     while first < n_depths:
         wave = parts.where(F.col("depth").between(first, stop - 1))
-        matches = _matches(visits(wanted, wave, best, k), wanted, _shards(entries, wave, tagged), k, compared)
+        sides = in_parallel(spark, partial(visits, wanted, wave, best, k), partial(_shards, entries, wave, tagged))
+        matches = _matches(*sides, wanted, k, compared)
         # Any list but that of the rarest shared tag may have counted too few.
         matches = matches if best is None else matches.union(best.drop("rank_no"))
         matches = matches.groupBy("user_id", "video_id").agg(F.max("n_shared_tags").alias("n_shared_tags"))
@@ -101,11 +106,11 @@ def _distinct_tastes(users: DataFrame, interactions: DataFrame, tagged: DataFram
     likes = interactions.where("liked").select("user_id", "video_id")
     tables = {"user_id": users.select("user_id"), "video_id": tagged}
     known = lookup(likes.distinct(), tables, spread_by=("user_id", "video_id"), how="inner", skewed_like=likes)
-    liked = materialize(known.select("user_id", F.explode("tags").alias("tag")).distinct())
+    liked = measured(known.select("user_id", F.explode("tags").alias("tag")).distinct(), "user_id")
 
     # A busy account's tags may be too many for one row, so a set is known by 128 bits of hash.
     taste = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "tag")) for half in range(2))).alias("taste")
-    tastes = materialize(liked.groupBy("user_id").agg(taste))
+    tastes = measured(liked.groupBy("user_id").agg(taste), "taste")
     leaders = tastes.groupBy("taste").agg(F.min("user_id").alias("leader"))
     followers = lookup(tastes, {"taste": leaders}, spread_by="user_id").drop("taste")
     leading = lookup(liked, {"user_id": leaders.selectExpr("leader AS user_id")}, "tag", how="left_semi")
@@ -122,7 +127,7 @@ def _shards(entries: DataFrame, wave: DataFrame, tagged: DataFrame) -> DataFrame
 
 
 def _matches(
-    visiting: DataFrame, wanted: DataFrame, shards: DataFrame, k: int, compared: Accumulator | None
+    visiting: DataFrame, shards: DataFrame, wanted: DataFrame, k: int, compared: Accumulator | None
 ) -> DataFrame:
     """Each visitor's best of a shard. Of their tags, only those travel that a video of the shard has."""
     brought = fan_out_join(wanted, visiting, "user_id", spread_by="tag", table_spread_by="shard")

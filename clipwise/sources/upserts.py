@@ -39,7 +39,7 @@ class Buckets:
     @property
     def whole_round(self) -> int:
         """The count when all buckets had last split equally often."""
-        return self.first << (self.count // self.first).bit_length() - 1
+        return self.first << ((self.count // self.first).bit_length() - 1)
 
     def of(self, *key: str) -> Column:
         """A key's bucket: that of the next round if it exists already, and otherwise the one that it will leave."""
