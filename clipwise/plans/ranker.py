@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.functions.transformer import Weights
-from clipwise.operators.joins import sized_for_join
 from clipwise.operators.neural_ranker import HELD_OUT, Ranker, TrainingState
 from clipwise.operators.split import TRAIN, VAL
-from clipwise.plans.features import FITTED_STATE, HISTORIES, build_features, read_training_sets, saved_settings
+from clipwise.plans.features import FITTED_STATE, HISTORIES, build_features, saved_settings
 from clipwise.settings import FeatureSettings, RankerSettings
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store, publish
@@ -66,9 +65,7 @@ def train_ranker(
     trial, histories = {"features": [sets.folder, sets.version], "ranker": asdict(settings)}, None
     if history_dir:
         written = Store(spark, history_dir)
-        firsts = read_training_sets(sets).groupBy("interaction_id").agg(F.min("chunk_no").alias("chunk_no"))
-        histories = written.read(HISTORIES).join(sized_for_join(firsts), "interaction_id")
-        trial["histories"] = [written.folder, written.version]
+        trial["histories"], histories = [written.folder, written.version], written.read(HISTORIES)
     if store.notes.get("trial") != trial:
         store.reset()
     if "validation_scores" in store:
