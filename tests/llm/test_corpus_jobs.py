@@ -78,6 +78,15 @@ def test_verdicts_agree_with_held_out_labels(spark, large_dir, query, verdict, l
     assert found[1] >= least_of_ones and found[0] <= most_of_zeros
 
 
+def test_abuse_is_found_and_given_a_kind_in_every_language(spark, large_dir):
+    labels = read_table(spark, large_dir, "labels").where(is_held_out(F.col("doc_id")))
+    docs = read_table(spark, large_dir, "documents").join(labels.selectExpr("doc_id", "toxic AS label"), "doc_id")
+    scored = queries.toxicity_scores(spark, large_dir).join(docs.drop("text"), "doc_id").toPandas()
+    kinds = scored[list(queries.KINDS_OF_ABUSE)] >= 0.5
+    found = scored.assign(has_kind=kinds.any(axis=1)).groupby(["label", "lang"])[["toxic", "has_kind"]].mean()
+    assert kinds.any().all() and (found.loc[1] >= 0.5).all(axis=None) and (found.loc[0] <= 0.03).all(axis=None)
+
+
 def test_quality_scores_ignore_held_out_labels_and_other_columns(spark, sample_dir, tmp_path):
     flipped = F.when(is_held_out(F.col("doc_id")), 1 - F.col("quality")).otherwise(F.col("quality"))
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
