@@ -15,6 +15,7 @@ from clipwise.plans.features import build_features, write_watch_histories
 from clipwise.plans.history_ranker import compare_rankers
 from clipwise.session import configured, local_frame
 from clipwise.settings import FeatureSettings, RankerSettings
+from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store
 from tests.compare import assert_same_rows, run_sql
 from tests.scores import after_split, auc
@@ -44,6 +45,12 @@ def compared(spark, sample_dir, tmp_path_factory):
     return compare_rankers(spark, sets.folder, histories, output_dir, ranker.default_settings(spark))
 
 
+def _ndcg_over_random(judged) -> float:
+    sessions, worth = judged.read("sessions").where("k = 10").toPandas(), np.cumsum(1 / np.log2(np.arange(2, 12)))
+    places, ideal = (worth[np.minimum(count, 10) - 1] for count in (sessions.n_videos, sessions.n_relevant))
+    return sessions.ndcg.mean() / np.mean(sessions.n_relevant / sessions.n_videos * places / ideal)
+
+
 def test_history_helps_or_costs_little_and_both_results_are_reported(spark, compared):
     scored = compared.read("scores").toPandas().dropna(subset="label_ctr")
     columns = {"with_history": scored.ctr_score, "plain": scored.plain_ctr_score}
@@ -61,11 +68,13 @@ def test_an_outcome_changes_only_the_scores_of_later_views_with_history(spark, o
     rows, moment, outcome = odd_rows(), times.quantile(0.5, "lower"), {"liked": True, "watch_time_ratio": 0.77}
     rows["interactions"] = [row | outcome if row["event_time"] >= moment else row for row in rows["interactions"]]
     changed_dir, scores = write_tables(tmp_path / "changed", **rows), []
+    (tmp_path / "tiny.toml").write_text("[ranker]\nn_layers = 1\nhidden_dim = 8\nbatch_size = 32\nepochs = 2")
     for raw_dir, sets in ((odd_dir, odd_sets), (changed_dir, ranker.sets_without_outcomes(spark, changed_dir).folder)):
         folder = f"{tmp_path}/{len(scores)}"
         write_watch_histories(spark, raw_dir, f"{folder}/histories")
-        store = compare_rankers(spark, sets, f"{folder}/histories", folder, replace(TINY_RANKER, epochs=2))
-        scores.append(store.read("scores").toPandas().set_index("interaction_id").sort_index().filter(like="score"))
+        main(["--config", f"{tmp_path}/tiny.toml", "compare-history", sets, f"{folder}/histories", folder])
+        written = Store(spark, folder).read("scores").toPandas()
+        scores.append(written.set_index("interaction_id").sort_index().filter(like="score"))
     before, after = scores
     assert list(before.index) == list(times.index) and before.notna().all(axis=None)
     moved = (before - after).abs() > 1e-6
@@ -91,9 +100,23 @@ def test_the_default_ranker_learns_clicks_and_variety_and_orders_later_sessions(
     assert np.mean((varied.diversity_score - varied.label_diversity) ** 2) < varied.label_diversity.var(ddof=0)
 
     judged = recommendations.evaluate_ranker(spark, sample_dir, model.folder, str(tmp_path), "default")
-    sessions, worth = judged.read("sessions").where("k = 10").toPandas(), np.cumsum(1 / np.log2(np.arange(2, 12)))
-    places, ideal = (worth[np.minimum(count, 10) - 1] for count in (sessions.n_videos, sessions.n_relevant))
-    assert sessions.ndcg.mean() >= 1.05 * np.mean(sessions.n_relevant / sessions.n_videos * places / ideal)
+    assert _ndcg_over_random(judged) >= 1.05
+
+
+@pytest.mark.slow
+def test_sixteen_shards_learn_to_order_candidates_and_later_sessions(spark, large_dir, tmp_path):
+    settings = RankerSettings(n_shards=16, epochs=6)
+    model = ranker.train_ranker(spark, ranker.sets_without_outcomes(spark, large_dir).folder, f"{tmp_path}/m", settings)
+    clicks = model.read("validation_scores").toPandas().dropna(subset="label_ctr")
+    requests = RawData(spark, large_dir)["candidate_requests"]
+    ranked = recommendations.recommend(requests, large_dir, model.folder, f"{tmp_path}/ranked")
+    pairs = ranked.select("user_id", "video_id", "ctr_score").distinct().toArrow()
+    met = after_split(large_dir, "FROM val JOIN pairs USING (user_id, video_id) WHERE liked NOTNULL", pairs=pairs)
+    judged = recommendations.evaluate_ranker(spark, large_dir, model.folder, f"{tmp_path}/judged", "sixteen")
+
+    assert auc(clicks.label_ctr, clicks.click_score) >= 0.68
+    assert len(met) >= 2000 and auc(met["liked"], met["ctr_score"].to_numpy()) >= 0.58
+    assert _ndcg_over_random(judged) >= 1.05
 
 
 def test_the_diversity_target_is_the_distance_within_the_session(spark):
