@@ -39,6 +39,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> bytes:
     """The content of a small file, or the ``last`` bytes of a large one."""
     system, location = _locate(spark, path)

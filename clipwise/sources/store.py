@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
@@ -62,8 +62,7 @@ class Store:
             raise FileNotFoundError(f"{self.folder} holds no table {name!r}")
         table = self._tables[name]
         rows = self._scan(name, table.folders if partitions is None else table.folders_of(partitions))
-        known = None if table.n_rows is None else Profile(table.n_rows)
-        return with_profile(rows.select(*StructType.fromJson(table.schema).names), known)
+        return with_profile(rows, None if table.n_rows is None else Profile(table.n_rows))
 
     def read_text(self, name: str) -> str:
         return files.read_bytes(self.spark, f"{self.folder}/{self._texts[name]}/{name}").decode()
@@ -104,6 +103,18 @@ class Store:
         """Rewrite a table in one piece, which unites the small files of many appends."""
         self.replace(name, self.read(name), self._tables[name].partition_by)
 
+    def written_since(self, version: int) -> Iterator[tuple[str, str, str]]:
+        """The table, partition and folder of everything current that was written after that commit."""
+        for name, table in self._tables.items():
+            recent = (folder for folder in table.folders if folder.split("/")[1] > f"{_WRITE}=v{version + 1:010d}")
+            yield from ((name, folder.rpartition("/")[2] if table.partition_by else "", folder) for folder in recent)
+
+    def rewrite(self, name: str, folders: list[str], n_tasks: int) -> None:
+        """Put the rows of some of a table's ``folders`` into a single write."""
+        table = self._tables[name]
+        self.append(name, self._scan(name, folders).coalesce(n_tasks), table.partition_by)
+        table.folders = sorted(set(table.folders).difference(folders))
+
     def write_text(self, name: str, text: str) -> None:
         self._texts[name] = self._new_folder(name.partition(".")[0])
         files.create_text(self.spark, f"{self.folder}/{self._texts[name]}/{name}", text)
@@ -159,10 +170,10 @@ class Store:
         schema = StructType.fromJson(table.schema)
         if not folders:
             return local_frame(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema)
+        reader, columns = self.spark.read.schema(schema), schema.fieldNames()
         if table.partition_by:
             reader = reader.schema(schema.add(_WRITE, "string")).option("basePath", f"{self.folder}/{name}")
-        return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders)).select(*columns)
 
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:

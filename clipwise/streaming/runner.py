@@ -17,6 +17,7 @@ from clipwise.sources.deliveries import as_deliveries
 from clipwise.sources.raw import RawData
 from clipwise.sources.schemas import SCHEMAS
 from clipwise.sources.scratch import scratch_folder
+from clipwise.sources.small_files import unite_small_writes
 from clipwise.sources.store import Store
 
 # The session setting for the partitions of Spark's keyed state, by default one per task slot. A stream keeps the
@@ -53,6 +54,7 @@ def start(
 
     A batch that Spark offers again after a restart is therefore passed over. An aggregated stream delivers the
     groups that changed. The query handles what has arrived and stops, unless ``every`` gives an interval.
+    Now and then a batch also unites the small files that earlier ones appended.
     """
 
     def commit_once(batch: DataFrame, batch_no: int) -> None:
@@ -65,6 +67,7 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         apply_batch(batch, store)
+        unite_small_writes(store)
         store.commit(query_id=query_id, batch_no=batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
