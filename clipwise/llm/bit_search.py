@@ -5,14 +5,16 @@ give an unbiased estimate of any inner product, and with another a bound on its
 estimates exactly, and after those only the vectors whose upper bound reaches its last hit.
 
 Nothing is fitted, so indexing needs no shuffle and indexes of several deliveries can be united. Queries meet the index
-in tiles of bounded size, from which only the best hits leave. Every code is read for every query.
+in tiles of bounded size, from which only the best hits leave. Every code is read for every query. An index with more
+tiles than the cluster runs at once is read in growing waves, and each query's last hit so far is the floor of the next.
+The hits that are shuffled then grow with the logarithm of the index, and ever fewer vectors are scored exactly.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from clipwise.functions.matrices import row_batches, to_matrix, unit_rows
 from clipwise.operators.ranking import top_k
 from clipwise.operators.tiles import TILE, apply_to_tiles, tile_count, tile_of
+from clipwise.session import task_slots
 from clipwise.settings import SEED
 from clipwise.sources.scratch import materialize
 from clipwise.sources.store import Store
@@ -31,6 +34,7 @@ from clipwise.sources.store import Store
 TILE_VALUES = 1 << 22
 
 _BLOCK_ROWS = 256
+_WAVE_GROWTH = 8
 _MIN_SHARD_VALUES = 1 << 17
 _BLOCKS = "ids array<long>, centre array<double>, bits binary, scales binary, errors binary, vectors binary"
 _HITS = pa.schema({"query_no": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -97,10 +101,19 @@ class Codes:
             yield rows, products
 
     def reranked(
-        self, query_ids: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int, confidence: float
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        rotation: np.ndarray,
+        k: int,
+        confidence: float,
+        floors: np.ndarray | float = -np.inf,
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For a few queries at a time, the pairs that the bounds leave: a query's row, a vector's id, their score."""
-        directions, k = unit_rows(queries), min(k, len(self.ids))
+        """For a few queries at a time, the pairs that the bounds leave: a query's row, a vector's id, their score.
+
+        ``floors`` are scores that each query has reached ``k`` times elsewhere.
+        """
+        directions, k, floors = unit_rows(queries), min(k, len(self.ids)), np.broadcast_to(floors, len(queries))
         lengths, n_first = np.einsum("ij,ij->i", queries, directions), min(2 * k, len(self.ids))
         # Copies at the centre of their block have no error of their own, so rounding alone could break their ties.
         margins = confidence * self.errors + 1e-12 * np.repeat(np.abs(self.centres).sum(axis=1), self.block_rows)
@@ -109,7 +122,7 @@ class Codes:
             first = np.argpartition(estimates, -n_first)[:, -n_first:]
             scores = self._scores(queries[rows], np.repeat(np.arange(len(first)), n_first), first.ravel())
             scores = np.where(np.take_along_axis(is_other, first, axis=1), scores.reshape(first.shape), -np.inf)
-            last_hit = np.partition(scores, -k)[:, -k] / lengths[rows]
+            last_hit = np.maximum(np.partition(scores, -k)[:, -k], floors[rows]) / lengths[rows]
             may_be_hit = ~(estimates + margins < last_hit[:, None])
             np.put_along_axis(may_be_hit, first, True, axis=1)
             query, vector = np.nonzero(may_be_hit & is_other)
@@ -172,25 +185,44 @@ class BitIndex:
         if k < 1:
             raise ValueError("k must be positive")
         asking = materialize(_usable(queries).withColumn("query_no", F.monotonically_increasing_id()))
-        asked = asking.agg(F.sum(F.size("vector"))).first()[0] or 1
-        stored = self.blocks.agg(F.sum(F.size("ids") * F.size("centre"))).first()[0] or 1
-        n_bands = math.ceil(asked / TILE_VALUES)
-        n_shards = tile_count(queries.sparkSession, stored, TILE_VALUES, _MIN_SHARD_VALUES)
+        n_bands = math.ceil((asking.agg(F.sum(F.size("vector"))).first()[0] or 1) / TILE_VALUES)
+        best, bounded = None, asking.withColumn("floor", F.lit(None).cast("double"))
+        for wave, n_shards in self._waves(math.ceil(task_slots(queries.sparkSession) / n_bands)):
+            if best is not None:
+                best = materialize(best)
+                floors = best.where(F.col("rank_no") == k).selectExpr("query_no", "score AS floor")
+                bounded = materialize(asking.join(floors, "query_no", "left"))
+            hits = wave._hits(bounded, n_bands, n_shards, k, confidence)
+            hits = hits if best is None else hits.union(best.drop("rank_no"))
+            best = top_k(hits, ["query_no"], [F.desc("score"), "vec_id"], k)
+        return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
+    def _n_shards(self) -> int:
+        stored = self.blocks.agg(F.sum(F.size("ids") * F.size("centre"))).first()[0] or 1
+        return tile_count(self.blocks.sparkSession, stored, TILE_VALUES, _MIN_SHARD_VALUES)
+
+    def _waves(self, first_shards: int) -> Iterator[tuple[BitIndex, int]]:
+        """Growing parts of the index, with their numbers of shards. A block's ids, not its place, choose its part."""
+        n_shards, start, stop = self._n_shards(), 0, first_shards
+        while start < n_shards:
+            wave = replace(self, blocks=self.blocks.where(tile_of(n_shards, "ids").between(start, stop - 1)))
+            yield wave, n_shards if n_shards <= first_shards else wave._n_shards()
+            start, stop = stop, stop * _WAVE_GROWTH
+
+    def _hits(self, asking: DataFrame, n_bands: int, n_shards: int, k: int, confidence: float) -> DataFrame:
+        """For each query and shard, the ``k`` best vectors that reach the query's ``floor``."""
         # Tiles form a grid with a row per band of queries and a column per shard. Blocks are dealt to shards in turn.
         first = tile_of(n_bands, "query_no") * n_shards
         turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
         dealt = self.blocks.withColumn("shard", (turn % n_shards).cast("int"))
         coding = self.coding
-        hits = apply_to_tiles(
+        return apply_to_tiles(
             asking.withColumn(TILE, F.explode(F.sequence(first, first + n_shards - 1))),
             dealt.withColumn(TILE, F.explode(F.sequence("shard", F.lit(n_bands * n_shards - 1), F.lit(n_shards)))),
             n_bands * n_shards,
             lambda band, shard: _tile_hits(band, shard, coding, k, confidence),
             "query_no long, query_id long, vec_id long, score double",
         )
-        best = top_k(hits, ["query_no"], [F.desc("score"), "vec_id"], k)
-        return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -206,14 +238,16 @@ def _by_length(rows: pa.Table, column: str) -> Iterator[tuple[int, pa.Table]]:
 
 
 def _tile_hits(band: pa.Table, shard: pa.Table, coding: Coding, k: int, confidence: float) -> pa.Table:
-    """Each query's ``k`` best vectors of one shard."""
+    """Each query's ``k`` best vectors of one shard. One that only equals the floor may still win by its id."""
     stored, hits = dict(_by_length(shard, "centre")), [_HITS.empty_table()]
     for dim, queries in _by_length(band, "vector"):
         if dim not in stored:
             continue
         codes, vectors = Codes.from_blocks(stored[dim], dim), to_matrix(queries["vector"], dim)
         numbers, query_ids = queries["query_no"].to_numpy(), queries["id"].to_numpy()
-        for query, ids, scores in codes.reranked(query_ids, vectors, coding.rotation(dim), k, confidence):
+        floors = queries["floor"].fill_null(-np.inf).to_numpy()
+        for query, ids, scores in codes.reranked(query_ids, vectors, coding.rotation(dim), k, confidence, floors):
             best = np.lexsort((ids, -scores, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
+            best = best[~(scores[best] < floors[query[best]])]
             hits.append(pa.table([numbers[query[best]], query_ids[query[best]], ids[best], scores[best]], _HITS))
     return pa.concat_tables(hits).combine_chunks()

@@ -45,6 +45,34 @@ def test_the_bounds_leave_few_vectors_to_rerank_and_the_best_among_them():
     assert is_reranked.mean() < 0.05 and np.take_along_axis(is_reranked, best, axis=1).mean() > 0.99
 
 
+def test_a_floor_from_other_vectors_spares_reranking_and_loses_few_that_beat_it():
+    vectors, rotation = unit_rows(np.random.default_rng(5).normal(size=(65_000, 64))), Coding().rotation(64)
+    codes, queries = Codes.encode(np.arange(4000), vectors[:4000], rotation), vectors[-500:]
+    floors, is_reranked = np.sort(queries @ vectors[4000:-500].T)[:, -20], np.zeros((2, 500, 4000), bool)
+    for marks, floor in zip(is_reranked, (-np.inf, floors), strict=True):
+        for query, ids, _ in codes.reranked(np.full(500, -1), queries, rotation, 20, 2.5, floor):
+            marks[query, ids] = True
+    assert is_reranked[1].sum() < is_reranked[0].sum() / 3
+    assert is_reranked[1][queries @ vectors[:4000].T >= floors[:, None]].mean() > 0.99
+
+
+def test_later_waves_send_only_hits_that_reach_the_floor(spark, monkeypatch):
+    sent, tile_hits = spark.sparkContext.accumulator(0), bit_search._tile_hits
+
+    def counting(*arguments):
+        hits = tile_hits(*arguments)
+        sent.add(len(hits))
+        return hits
+
+    for name, value in {"TILE_VALUES": 800, "task_slots": lambda _: 2, "_tile_hits": counting}.items():
+        monkeypatch.setattr(bit_search, name, value)
+    rows = list(enumerate(np.random.default_rng(6).integers(1, 9, (12_000, 4)).astype(float).tolist()))
+    found = BitIndex.build(table(spark, rows)).search(table(spark, rows[:20]), k=5, confidence=6)
+    assert bag(found) == all_pairs(rows[:20], rows, 5)
+    from_every_block = 20 * 5 * len(rows) // 256
+    assert 20 * 5 <= sent.value < from_every_block / 2
+
+
 def test_ties_copies_and_odd_rows_in_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(bit_search, "TILE_VALUES", 500)
     matrix = np.random.default_rng(2).integers(1, 5, (300, 6)) * [1.0, -1, 1, 1, -1, 1]
