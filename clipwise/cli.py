@@ -173,7 +173,7 @@ def _rank(spark: SparkSession, args: Arguments) -> None:
 
 def _train_ranker(spark: SparkSession, args: Arguments) -> None:
     """Train the transformer ranker on saved training sets, resuming from its last epoch."""
-    ranker.train_ranker(spark, args.features, args.model, _settings(args).ranker, args.max_epochs)
+    ranker.train_ranker(spark, args.features, args.model, _settings(args).ranker, args.max_epochs, args.histories)
 
 
 def _compare_history(spark: SparkSession, args: Arguments) -> None:
@@ -293,7 +293,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_train, "raw model").add_argument("objective", choices=OBJECTIVES)
     command(_train_factors, "raw output")
     command(_rank, "raw model output")
-    command(_train_ranker, "features model", "--max-epochs --n-shards")
+    training = command(_train_ranker, "features model", "--max-epochs --n-shards")
+    training.add_argument("--histories", help="a folder of watch histories, which the ranker then takes as input too")
     command(_compare_history, "features histories output")
     recommending, judging = command(_recommend, "raw model output"), command(_evaluate_ranker, "raw model output")
     judging.add_argument("run_name")

@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 # The session setting for the number of tasks that the ready-made queries train in.
 RANKER_SHARDS = "spark.clipwise.rankerShards"
 
+# Without it, shards grow with the training set, so that each still takes about 2000 steps an epoch. Every shard sends
+# a whole state to be averaged, so beyond the limit an epoch gets more rounds instead.
+EXAMPLES_PER_SHARD, MAX_DEFAULT_SHARDS = 250_000, 512
+
 
 @dataclass(frozen=True)
 class SavedRanker:
@@ -95,8 +99,10 @@ def train_ranker(
     return store.commit()
 
 
-def default_settings(spark: SparkSession) -> RankerSettings:
-    return RankerSettings(n_shards=int(spark.conf.get(RANKER_SHARDS, str(RankerSettings.n_shards))))
+def default_settings(spark: SparkSession, n_examples: int = 0) -> RankerSettings:
+    """The default ranker, in as many shards as the session names or else as ``n_examples`` can keep busy."""
+    fitting = min(max(n_examples // EXAMPLES_PER_SHARD, RankerSettings.n_shards), MAX_DEFAULT_SHARDS)
+    return RankerSettings(n_shards=int(spark.conf.get(RANKER_SHARDS, str(fitting))))
 
 
 def sets_without_outcomes(spark: SparkSession, raw_dir: str) -> Store:
@@ -107,7 +113,7 @@ def sets_without_outcomes(spark: SparkSession, raw_dir: str) -> Store:
 def train_default_ranker(spark: SparkSession, raw_dir: str) -> Store:
     """Build such sets, and train the ranker on them with the default settings."""
     sets = sets_without_outcomes(spark, raw_dir)
-    return train_ranker(spark, sets.folder, scratch_folder(spark, "ranker"), default_settings(spark))
+    return train_ranker(spark, sets.folder, scratch_folder(spark, "ranker"), default_settings(spark, sets.count(TRAIN)))
 
 
 def _load_rows(store: Store, name: str) -> np.ndarray:

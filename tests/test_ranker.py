@@ -89,6 +89,11 @@ def test_the_session_names_the_shards_and_rounds_stay_short(spark):
     assert [network.n_rounds(n_examples) for n_examples in (0, 10**6, 1280 * 10**6)] == [3, 3, 100]
 
 
+def test_without_that_setting_the_shards_follow_the_training_set(spark):
+    sizes = 0, 10**6, 10**7, 10**8, 10**11
+    assert [ranker.default_settings(spark, n_examples).n_shards for n_examples in sizes] == [4, 4, 40, 400, 512]
+
+
 def test_the_default_ranker_learns_clicks_and_variety_and_orders_later_sessions(spark, sample_dir, compared, tmp_path):
     model = Store(spark, f"{compared.folder}/plain")
     assert model.notes["trial"]["ranker"]["n_shards"] >= 4
