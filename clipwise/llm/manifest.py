@@ -88,9 +88,21 @@ class Manifest:
     def root(self) -> str | None:
         return next((block.root for block in self.blocks.select("root").take(1)), None)
 
-    def proofs(self) -> DataFrame:
-        """Each row's id, its ``leaf``, its group's ``subroot``, the ``root``, and the ``proof`` that leads there."""
-        proven = _members(_blocks(self.leaves, self.layout.fanout), self.blocks)
+    def proofs(self, of: DataFrame | None = None) -> DataFrame:
+        """Each row's id, its ``leaf``, its group's ``subroot``, the ``root``, and the ``proof`` that leads there.
+
+        ``of`` narrows this to the rows with its ids, null included, and only their blocks are hashed. An id counts
+        once however often it is named, and an unknown one gives no row.
+        """
+        leaves, fanout = self.leaves, self.layout.fanout
+        if of is not None:
+            ids = materialize(of.select(F.col(self.layout.id_column).alias("wanted")).distinct())
+            is_wanted = F.expr("id <=> wanted")
+            placed = leaves.withColumn("block", F.expr(f"position div {fanout ** _block_levels(fanout)}"))
+            needed = placed.join(ids, is_wanted, "left_semi").select("tree", "block").distinct()
+            leaves = placed.join(needed, needed.columns, "left_semi").drop("block")
+        proven = _members(_blocks(leaves, fanout), self.blocks)
+        proven = proven if of is None else proven.join(ids, is_wanted, "left_semi")
         return proven.select(*self._id_and_leaf(), "subroot", "root", "proof")
 
     def verify(self, rows: DataFrame) -> DataFrame:
@@ -180,9 +192,13 @@ def _parents(nodes: DataFrame, fanout: int) -> DataFrame:
     )
 
 
+def _block_levels(fanout: int, widest: int = _BLOCK_NODES) -> int:
+    return next(n for n in count(1) if fanout**n >= widest or fanout ** (n + 1) > _BLOCK_NODES)
+
+
 def _blocks(nodes: DataFrame, fanout: int, widest: int = _BLOCK_NODES) -> DataFrame:
     """The top node of each block of ``nodes``. Its ``members`` are those nodes, each with its proof up to there."""
-    n_levels = next(n for n in count(1) if fanout**n >= widest or fanout ** (n + 1) > _BLOCK_NODES)
+    n_levels = _block_levels(fanout, widest)
     level = nodes.selectExpr("*", f"position div {fanout**n_levels} AS block")
     level = level.repartition(all_tasks(nodes.sparkSession), "tree", "block")
     node = f"struct({', '.join(nodes.columns)})"

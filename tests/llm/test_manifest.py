@@ -40,6 +40,15 @@ def test_proofs_equal_those_of_a_plain_tree(spark, odd_rows, fanout):
     assert proofs.where(fold(F.col("leaf"), F.col("proof")) != F.col("root")).isEmpty()
 
 
+def test_chosen_rows_get_the_proofs_that_they_have_among_all(spark, odd_rows):
+    wanted = [5, 5, 128, None, -404]
+    ids = table(spark, [(doc_id, None, None, None, None) for doc_id in wanted])
+    manifest = Manifest.build(table(spark, odd_rows))
+    expected = Counter(entry for entry in merkle.entries(odd_rows, 2) if entry[0] in wanted)
+    assert as_entries(manifest.proofs(ids)) == expected and expected.total() > 150
+    assert manifest.proofs(ids.limit(0)).isEmpty()
+
+
 def test_a_saved_manifest_tells_changed_missing_and_added_rows(spark, tmp_path):
     rows = [*plain_rows(9), *[(9, "web", "en", 1, "copied")] * 3, (None, None, None, None, None)]
     Manifest.build(table(spark, rows)).save(str(tmp_path))
