@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clipwise.functions.arrays import is_nonzero
 from clipwise.operators import indexing
 from clipwise.operators.merging import latest_arrivals
+from clipwise.operators.probing import with_recall
 from clipwise.operators.search import VectorIndex
 from clipwise.operators.taste import mean_watched_vectors
 from clipwise.session import in_parallel
@@ -87,7 +88,7 @@ def write_related_videos(
 ) -> DataFrame:
     """Write about the ``k`` most similar other videos of every video as ``related_videos``."""
     index = indexing.bulk_index(video_vectors(RawData(spark, raw_dir), dim), "video_id", dim)
-    related = index.neighbors(k).toDF("video_id", "related_id", "rank_no", "distance")
+    related = with_recall(index, k).neighbors(k).toDF("video_id", "related_id", "rank_no", "distance")
     return publish(related, output_dir, "related_videos")
 
 
@@ -146,7 +147,7 @@ def similar_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About each user's 19 nearest other users, from a clustered index."""
     index = indexing.bulk_index(user_vectors(RawData(spark, data_dir)), "user_id", USER_DIM)
-    return index.neighbors(NEIGHBORS).toDF("user_id", "neighbor_id", "rank_no", "distance")
+    return with_recall(index, NEIGHBORS).neighbors(NEIGHBORS).toDF("user_id", "neighbor_id", "rank_no", "distance")
 
 
 def related_videos_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,5 +165,5 @@ def taste_vector_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 100 videos nearest to each user's taste vector."""
     vectors = video_vectors(RawData(spark, data_dir))
     queries = materialize(taste_vectors(spark, data_dir).selectExpr("user_id AS query_id", "taste_vector AS vector"))
-    index = indexing.bulk_index(vectors, "video_id", VIDEO_DIM)
+    index = with_recall(indexing.bulk_index(vectors, "video_id", VIDEO_DIM), LIST_SIZE, queries)
     return index.search(queries, LIST_SIZE).toDF("user_id", "video_id", "rank_no", "distance")
