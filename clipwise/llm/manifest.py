@@ -18,7 +18,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clipwise.operators.joins import KEY_BYTES, lookup
+from clipwise.operators.joins import KEY_BYTES, lookup, sized_for_join
 from clipwise.session import all_tasks
 from clipwise.sources.scratch import materialize
 from clipwise.sources.store import Store
@@ -49,6 +49,10 @@ class Layout:
         fields = (F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts)
         return F.sha2(F.concat(*fields), 256)
 
+    def tree(self) -> Column:
+        """The name of a row's tree. It is never null, and sorts like the group."""
+        return F.coalesce(F.concat(F.lit("+"), F.col(self.group_column).cast("string")), F.lit("")).alias("tree")
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -67,8 +71,7 @@ class Manifest:
         level is its tree's top. Texts of any length are hashed whole and as stored, and a null differs from an empty
         one. Other columns are ignored, and an empty table gives a manifest without leaves or root.
         """
-        tree = F.coalesce(F.concat(F.lit("+"), F.col(layout.group_column).cast("string")), F.lit(""))
-        leaves = _numbered(_hashed(rows, layout, tree.alias("tree")), "tree", ["id", "digest"])
+        leaves = _numbered(_hashed(rows, layout, layout.tree()), "tree", ["id", "digest"])
         tops = materialize(_blocks(leaves, layout.fanout).drop("members"))
         return cls(layout, leaves, _proven(tops, layout.fanout, partial(_under_one_root, fanout=layout.fanout)))
 
@@ -85,6 +88,32 @@ class Manifest:
         store.replace("blocks", self.blocks)
         store.commit(layout=asdict(self.layout), root=self.root())
 
+    def updated(self, rows: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """What ``build`` gives for the next release, without reading the rows that stay.
+
+        All leaves with an id of ``rows`` or of ``removed`` go, null included, and then every one of ``rows`` is added.
+        An unknown id removes nothing. In each group the full blocks before the first change keep their places and
+        tops, so a delivery of higher ids sorts and hashes only its own leaves and those of one earlier block.
+        """
+        layout, fanout = self.layout, self.layout.fanout
+        block_leaves, added = fanout ** _block_levels(fanout), _hashed(rows, layout, layout.tree())
+        ids = added.select("id") if removed is None else added.select("id").union(removed.select(layout.id_column))
+        ids, is_named = sized_for_join(materialize(ids.distinct().toDF("named"))), F.expr("id <=> named")
+        staying, leaving = (self.leaves.drop("width").join(ids, is_named, how) for how in ("left_anti", "left_semi"))
+        current = materialize(staying.unionByName(added, allowMissingColumns=True))
+        trees = _settled_parts(current, leaving.unionByName(added, allowMissingColumns=True), block_leaves)
+
+        placed, is_settled = _with_tree_facts(current, trees), F.expr("(position < n_settled) IS TRUE")
+        moved = _numbered(placed.where(~is_settled).drop("position"), "tree", ["id", "digest"])
+        moved = moved.selectExpr(*added.columns, "n_settled + position AS position", "n_leaves AS width")
+        leaves = placed.where(is_settled).selectExpr(*added.columns, "position", "n_leaves AS width").union(moved)
+
+        tops = _with_tree_facts(self.blocks, trees).where(f"position < n_settled div {block_leaves}")
+        n_blocks = f"(n_leaves + {block_leaves - 1}) div {block_leaves} AS width"
+        tops = tops.selectExpr("tree", "position", n_blocks, "digest").union(_blocks(moved, fanout).drop("members"))
+        blocks = _proven(materialize(tops), fanout, partial(_under_one_root, fanout=fanout))
+        return Manifest(layout, materialize(leaves), blocks)
+
     def root(self) -> str | None:
         return next((block.root for block in self.blocks.select("root").take(1)), None)
 
@@ -164,6 +193,18 @@ def _numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     return materialize(placed.select(*rows.columns, F.expr("serial + shift AS position"), "width"))
 
 
+def _settled_parts(leaves: DataFrame, changes: DataFrame, block_leaves: int) -> DataFrame:
+    """Each tree's ``n_leaves``, and as ``n_settled`` those in full blocks before the first of its ``changes``."""
+    firsts = materialize(changes.groupBy("tree").agg(F.min(F.struct("id")).alias("first_change")))
+    n_before = "count_if(first_change IS NULL OR struct(id) < first_change)"
+    sizes = F.expr("count(*) AS n_leaves"), F.expr(f"{n_before} div {block_leaves} * {block_leaves} AS n_settled")
+    return materialize(_with_tree_facts(leaves, firsts).groupBy("tree").agg(*sizes))
+
+
+def _with_tree_facts(nodes: DataFrame, trees: DataFrame) -> DataFrame:
+    return lookup(nodes, {"tree": trees}, "digest", row_bytes={"tree": KEY_BYTES})
+
+
 def _parents(nodes: DataFrame, fanout: int) -> DataFrame:
     """The next level, by the slot pivot. The ``members`` below each child get that child's siblings as a step."""
     slots = [f"digest_{slot}" for slot in range(fanout)]

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from clipwise.llm import manifest as manifests
 from clipwise.llm.manifest import Layout, Manifest, fold
 from clipwise.session import configured, local_frame
 from tests.llm import merkle
@@ -80,3 +81,29 @@ def test_one_large_group_is_spread_over_tasks_and_its_proofs_are_not_shuffled(sp
     right = manifest.proofs().where(fold(F.col("leaf"), F.col("proof")) == manifest.root())
     sizes = [size for _, size in right.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9000 and max(sizes) < 9000 / 4
+
+
+def test_an_update_gives_the_manifest_of_the_next_release(spark, odd_rows, tmp_path):
+    sizes = {"untouched": 70, "appended": 64, "cut": 65, "changed late": 200, "emptied": 2}
+    starts = {lang: 10_000 * place for place, lang in enumerate(sizes, 1)}
+    rows = [(starts[lang] + n, "web", lang, n, "text") for lang, size in sizes.items() for n in range(size)] + odd_rows
+    copies, moved = [(29_999, "web", "appended", 0, "copied")] * 3, (40_150, "web", "a new group", 0, None)
+    delivery = [*copies, moved, (None, None, "en", None, "no id"), (-7, "web", None, 0, "")]
+    removed = [30_064, 50_000, 50_001, 50_001, 5, -404]
+    gone = {*removed, *(row[0] for row in delivery)}
+    release = [row for row in rows if row[0] not in gone] + delivery
+
+    Manifest.build(table(spark, rows)).save(str(tmp_path))
+    ids = local_frame(spark, zip(removed), "doc_id long")
+    Manifest.load(spark, str(tmp_path)).updated(table(spark, delivery), ids).save(str(tmp_path))
+    checked = Manifest.load(spark, str(tmp_path)).verify(table(spark, release))
+    assert as_entries(checked.where("verified")) == Counter(merkle.entries(release)) and checked.count() == len(release)
+
+
+def test_appended_rows_hash_no_full_block_again_and_a_manifest_may_become_empty(spark, without_broadcasts, monkeypatch):
+    rows, blocks, hashed = plain_rows(1000), manifests._blocks, []
+    first = Manifest.build(table(spark, rows[:990]), Layout(fanout=9))
+    monkeypatch.setattr(manifests, "_blocks", lambda nodes, *rest: hashed.append(nodes.count()) or blocks(nodes, *rest))
+    grown = first.updated(table(spark, rows[990:]))
+    assert hashed[0] == 10 and as_entries(grown.proofs()) == Counter(merkle.entries(rows, 9))
+    assert grown.updated(table(spark, []), removed=table(spark, rows)).root() is None
