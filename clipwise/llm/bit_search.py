@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.functions.matrices import row_batches, to_matrix, unit_rows
+from clipwise.operators.joins import KEY_BYTES, sized_for_join
 from clipwise.operators.ranking import top_k
 from clipwise.operators.tiles import TILE, apply_to_tiles, tile_count, tile_of
 from clipwise.session import task_slots
@@ -33,6 +34,9 @@ from clipwise.sources.store import Store
 # About this many vector values lie on each side of a tile.
 TILE_VALUES = 1 << 22
 
+# The width of the error bound in standard deviations, and one so wide that every vector is scored exactly.
+CONFIDENCE, _NO_PRUNING = 2.5, 1e30
+
 _BLOCK_ROWS = 256
 _WAVE_GROWTH = 8
 _MIN_SHARD_VALUES = 1 << 17
@@ -91,6 +95,12 @@ class Codes:
         raw = {name: [getattr(self, name).tobytes()] for name in ("bits", "scales", "errors", "vectors")}
         return pa.record_batch({"ids": [self.ids], "centre": list(self.centres), **raw})
 
+    def without(self, ids: np.ndarray) -> Codes:
+        """The other vectors of one block. Its centre stays, so their codes hold."""
+        stays = ~np.isin(self.ids, ids)
+        rows = {name: getattr(self, name)[stays] for name in ("ids", "bits", "scales", "errors", "vectors")}
+        return replace(self, block_rows=np.array([stays.sum()]), **rows)
+
     def estimates(self, directions: np.ndarray, rotation: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """Slices of the unit ``directions``, with their inner products with all vectors as the codes tell them."""
         signs = np.unpackbits(self.bits, axis=1).astype(np.float32)
@@ -164,6 +174,12 @@ class BitIndex:
         store = Store(spark, folder)
         return cls(store.read("blocks"), Coding(**store.notes["coding"]))
 
+    def save(self, folder: str) -> None:
+        """Make these vectors the whole index in ``folder``, which may be the one that they were loaded from."""
+        store = Store(self.blocks.sparkSession, folder)
+        store.replace("blocks", self.blocks)
+        store.commit(coding=asdict(self.coding))
+
     def add_to(self, folder: str) -> None:
         """Append these vectors to the index in ``folder``, or start one there."""
         store, coding = Store(self.blocks.sparkSession, folder), asdict(self.coding)
@@ -172,7 +188,30 @@ class BitIndex:
         store.append("blocks", self.blocks)
         store.commit(coding=coding)
 
-    def search(self, queries: DataFrame, k: int = 20, confidence: float = 2.5) -> DataFrame:
+    def updated(self, vectors: DataFrame, removed: DataFrame | None = None) -> BitIndex:
+        """The index without any ``vec_id`` of ``vectors`` or of ``removed``, and then with the usable ``vectors``.
+
+        So an unusable vector removes its id. An unknown or null id removes nothing. No stored vector is coded again,
+        and only the blocks that lose one are unpacked.
+        """
+        ids = vectors.select("vec_id") if removed is None else vectors.select("vec_id").union(removed.select("vec_id"))
+        keyed = self.blocks.withColumn("block", F.xxhash64("ids"))
+        members = keyed.select("block", F.explode("ids").alias("vec_id"))
+        leaving = members.join(sized_for_join(ids.distinct()), "vec_id", "left_semi").groupBy("block")
+        leaving = materialize(leaving.agg(F.collect_set("vec_id").alias("leaving")))
+        marked = keyed.join(sized_for_join(leaving, KEY_BYTES + 8 * _BLOCK_ROWS), "block", "left")
+
+        def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                codes = Codes.from_blocks(pa.table(block), len(block["centre"][0]))
+                if len((rest := codes.without(block["leaving"].flatten().to_numpy())).ids):
+                    yield rest.to_block()
+
+        whole = marked.where("leaving IS NULL").select(*self.blocks.columns)
+        shrunk = marked.where("leaving IS NOT NULL").mapInArrow(shrink, _BLOCKS)
+        return replace(self, blocks=materialize(whole.union(shrunk).union(self.build(vectors, self.coding).blocks)))
+
+    def search(self, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE) -> DataFrame:
         """For each row of ``queries``, the ``k`` largest inner products found: (query_id, rank, vec_id, score).
 
         ``score`` is exact, in double precision, and ties go to the smaller id. A query meets the vectors of its own
@@ -197,6 +236,15 @@ class BitIndex:
             best = top_k(hits, ["query_no"], [F.desc("score"), "vec_id"], k)
         return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE) -> float:
+        """The share of the true hits that ``search`` finds, or 1 if there are none.
+
+        Each of the ``queries`` is scored exactly against every vector, so a few hundred of them are enough.
+        """
+        truth = materialize(self.search(queries, k, _NO_PRUNING).drop("rank"))
+        n_missed = truth.exceptAll(self.search(queries, k, confidence).drop("rank")).count()
+        return 1 - n_missed / max(truth.count(), 1)
+
     def _n_shards(self) -> int:
         stored = self.blocks.agg(F.sum(F.size("ids") * F.size("centre"))).first()[0] or 1
         return tile_count(self.blocks.sparkSession, stored, TILE_VALUES, _MIN_SHARD_VALUES)

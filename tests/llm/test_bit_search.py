@@ -115,3 +115,24 @@ def test_recall_on_the_sample_embeddings(spark, large_dir):
         assert list(hits.values()) == pytest.approx(sorted(map(scores.get, hits), reverse=True), abs=1e-14)
         n_right += len(hits.keys() & sorted(scores, key=scores.get)[-20:])
     assert n_right >= 0.99 * 20 * len(found)
+
+
+def test_replaced_and_removed_vectors_leave_a_saved_index(spark, tmp_path):
+    draw, folder = np.random.default_rng(7), str(tmp_path)
+    rows = [*enumerate(draw.integers(1, 99, (900, 9)).astype(float).tolist()), (900, [1.0, 2.0]), (5, [3.0] * 9)]
+    usable, removed = [(5, [99.0] * 9), (1000, [98.0] * 9)], [*range(100, 900, 2), 900, 900, None, -404]
+    BitIndex.build(table(spark, rows, "float")).add_to(folder)
+    delivery, ids = table(spark, [*usable, (6, None)]), local_frame(spark, zip(removed), "vec_id long")
+    BitIndex.load(spark, folder).updated(delivery, ids).save(folder)
+
+    index, current = BitIndex.load(spark, folder), [row for row in rows if row[0] not in {5, 6, *removed}] + usable
+    assert bag(index.blocks.selectExpr("explode_outer(ids)")) == Counter((vec_id,) for vec_id, _ in current)
+    assert bag(index.search(table(spark, rows[-40:]), 10, confidence=6)) == all_pairs(rows[-40:], current, 10)
+
+
+def test_recall_is_the_share_of_all_pairs_best_that_a_search_finds(spark):
+    rows = list(enumerate(np.random.default_rng(8).integers(-99, 99, (700, 8)).astype(float).tolist()))
+    index, queries = BitIndex.build(table(spark, rows), Coding(min_bits=8)), table(spark, rows[:30])
+    share = (bag(index.search(queries, 1, confidence=0)) & all_pairs(rows[:30], rows, 1)).total() / 30
+    assert index.recall(queries, 1, confidence=0) == pytest.approx(share) and share < 1
+    assert index.recall(queries.limit(0)) == 1
