@@ -8,8 +8,9 @@ within each document gives the tokens' ends, hash joins on keys of document and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from pathlib import Path
 
@@ -94,10 +95,7 @@ class Alignment:
 
         totals = self.encoded.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n_docs"))
         ids = f"int(pair >> {_ID_BITS}) AS a_id", f"int(pair % {1 << _ID_BITS}) AS b_id"
-        counts = materialize(totals.selectExpr(*ids, "n_docs"))
-        # One row per id of the vocabulary at most.
-        highest = F.broadcast(counts.groupBy("a_id").agg(F.max("n_docs").alias("highest")))
-        return materialize(counts.join(highest, "a_id").selectExpr(*counts.columns, "n_docs = highest AS is_best"))
+        return _with_best(totals.selectExpr(*ids, "n_docs"))
 
     def documents(
         self,
@@ -216,11 +214,30 @@ class Groups:
         return Texts(parts.data, parts.offsets[doc_offsets]).to_arrow().cast(pa.string())
 
 
+def merged_counts(counts: Sequence[DataFrame], removed: Sequence[DataFrame] = ()) -> DataFrame:
+    """The ``link_counts`` of a corpus from those of its parts, less those of documents that were ``removed`` from them.
+
+    All must come from the same two tokenizers. No text is encoded again, and a pair that no document is left to link
+    gets no row.
+    """
+    parts = [part.select("a_id", "b_id", "n_docs") for part in counts]
+    parts += [part.selectExpr("a_id", "b_id", "-n_docs AS n_docs") for part in removed]
+    totals = reduce(DataFrame.union, parts).groupBy("a_id", "b_id").agg(F.sum("n_docs").alias("n_docs"))
+    return _with_best(totals.where("n_docs > 0"))
+
+
 def id_spellings(n_ids: int) -> pa.Array:
     """Four entries per id: as it is written within a side, and at the end of side A, of a group and of a document."""
     return pa.array([f"{number}{end}" for number in range(n_ids) for end in (",", "|", ";", "")], pa.large_binary())
 
 
+def _with_best(totals: DataFrame) -> DataFrame:
+    counts = materialize(totals)
+    # One row per id of the vocabulary at most.
+    highest = F.broadcast(counts.groupBy("a_id").agg(F.max("n_docs").alias("highest")))
+    return materialize(counts.join(highest, "a_id").selectExpr(*counts.columns, "n_docs = highest AS is_best"))
+
+
 def _end_keys(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     """For each token: its document's number, and in the low 32 bits the offset in the document at which it ends."""
     running = pc.cumulative_sum(token_bytes.take(pc.list_flatten(lists)))

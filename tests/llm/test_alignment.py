@@ -103,3 +103,10 @@ def test_the_sample_corpus_and_its_digests(spark, data_root, groups_of):
     folder = f"{data_root}/sf0.001"
     _, results = plain_results(read_table(spark, folder, "documents").select("doc_id", "text").collect(), groups_of)
     assert bag(token_alignments(spark, folder)) == Counter((*row, text and digest(text)) for *row, text in results)
+
+
+def test_counts_follow_deliveries_and_removals_without_the_earlier_texts(spark, groups_of):
+    first, later = [(1, prose(1)), (2, prose(2)), (3, "Only here"), (4, None)], [(5, prose(5)), (5, prose(5))]
+    *parts, gone = (Alignment.of(documents(spark, rows)).link_counts() for rows in (first, later, first[1:]))
+    assert bag(alignment.merged_counts(parts, [gone])) == plain_results([first[0], *later], groups_of)[0]
+    assert alignment.merged_counts([gone], [gone]).isEmpty()
