@@ -19,11 +19,11 @@ from clipwise.plans.recommendations import RANKING_WEIGHTS, evaluate_ranker, rec
 from clipwise.queries import all_queries
 from clipwise.session import build_session
 from clipwise.settings import INDEX_KINDS, LIST_SIZE, STRATEGY_WEIGHTS, Settings
+from clipwise.sources.inbox import read_inbox
 from clipwise.sources.key_value import redis_at
 from clipwise.sources.raw import RawData
 from clipwise.sources.store import Store, publish
 from clipwise.streaming import attribution, ingest, metrics, playbacks, search
-from clipwise.streaming.runner import read_inbox
 
 Arguments = argparse.Namespace
 
@@ -210,7 +210,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if args.job in _STANDING_INPUT and not args.using:
         raise SystemExit(f"{args.job} needs --using, a folder of {_STANDING_INPUT[args.job]}")
     standing = [args.using] if args.job in _STANDING_INPUT else []
-    streams = (read_inbox(spark, f"{args.inbox}/{table}", table, args.max_files) for table in tables)
+    streams = (read_inbox(spark, f"{args.inbox}/{table}", table, args.max_files, args.nanoseconds) for table in tables)
     job(*standing, *streams, args.output, args.every).awaitTermination()
 
 
@@ -309,6 +309,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=_STREAMS)
     streaming.add_argument("--using", help="the folder of raw data, features or index that the job reads besides")
     streaming.add_argument("--every", help="keep running with this interval, such as '1 minute'")
+    streaming.add_argument("--nanoseconds", action="store_true", help="the files store times as pandas does")
     command(_compact, "output").add_argument("tables", nargs="+")
     querying = command(_query, "raw")
     querying.add_argument("name", choices=all_queries(), metavar="NAME", help=", ".join(all_queries()))

@@ -26,7 +26,7 @@ _FOOTER_TO_SCHEMA = {
 def file_schemas(spark: SparkSession, location: str) -> DataFrame:
     """The ``path`` of each file of a table, and its ``schema`` as Parquet prints it. Nothing but footers is read."""
     listing = spark.read.format("binaryFile").load(location).select("path")
-    return listing.withColumn("schema", _schema_text(listing))
+    return listing.withColumn("schema", schema_text(listing))
 
 
 def arrow_schema(spark: SparkSession, path: str) -> pa.Schema | None:
@@ -39,8 +39,11 @@ def arrow_schema(spark: SparkSession, path: str) -> pa.Schema | None:
     return pq.ParquetFile(pa.BufferReader(_PARQUET_MAGIC + footer), coerce_int96_timestamp_unit="us").schema_arrow
 
 
-def _schema_text(listing: DataFrame) -> Column:
-    """``ParquetFileReader.readFooter`` for each row. SQL's ``java_method`` can't pass it a path or settings."""
+def schema_text(listing: DataFrame) -> Column:
+    """The schema of the file that the first column of ``listing`` names, as Parquet prints it.
+
+    Each evaluation calls ``ParquetFileReader.readFooter``. SQL's ``java_method`` can't pass it a path or settings.
+    """
     spark = listing.sparkSession
     package, nothing = spark._jvm.org.apache.spark, spark._jvm.scala.Option.empty()
     nodes, to_seq = package.sql.catalyst.expressions, spark._jvm.PythonUtils.toSeq

@@ -71,14 +71,18 @@ class RawData:
         return reduce(DataFrame.unionByName, scans)
 
     def _read_nanos(self, declared: StructType, location: str, in_nanos: Columns, paths: list[str]) -> DataFrame:
-        fields = [StructField(field.name, LongType()) if field.name in in_nanos else field for field in declared]
-        reader = self.spark.read.schema(StructType(fields))
+        reader = self.spark.read.schema(with_integer_times(declared, in_nanos))
         if _partition_columns(paths[0]) & set(declared.names):
             reader = reader.option("basePath", location)
-        return reader.parquet(*paths).withColumns({column: _from_nanos(column) for column in in_nanos})
+        return reader.parquet(*paths).withColumns({column: from_nanos(column) for column in in_nanos})
 
 
-def _from_nanos(column: str) -> Column:
+def with_integer_times(declared: StructType, in_nanos: Columns) -> StructType:
+    """The schema to scan with if these columns hold nanoseconds, which Spark reads only as integers."""
+    return StructType([StructField(field.name, LongType()) if field.name in in_nanos else field for field in declared])
+
+
+def from_nanos(column: str) -> Column:
     micros = f"({column} - pmod({column}, 1000)) div 1000"
     seconds = f"CAST({micros} AS DECIMAL(19, 0)) * 0.000001"
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {seconds})")

@@ -1,4 +1,4 @@
-"""Reading a folder as a stream, and applying each micro-batch to a store exactly once."""
+"""Applying each micro-batch of a stream to a store exactly once."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clipwise.session import cached, configured, in_parallel, task_slots
 from clipwise.sources.deliveries import as_deliveries
+from clipwise.sources.inbox import read_inbox
 from clipwise.sources.raw import RawData
-from clipwise.sources.schemas import SCHEMAS
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.small_files import unite_small_writes
 from clipwise.sources.store import Store
@@ -36,17 +36,9 @@ STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_FOREVER = f"{2**62}ms"
 _STARTING = threading.Lock()
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, oldest first, with the declared schema of ``table``."""
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    options = {"maxFileAge": _FOREVER} | ({"maxFilesPerTrigger": max_files} if max_files else {})
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(folder)
-
-
 def start(
     stream: DataFrame, output_dir: str, apply_batch: Callable[[DataFrame, Store], None], every: str | None = None
 ) -> StreamingQuery:
