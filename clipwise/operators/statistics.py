@@ -6,14 +6,14 @@ and incremental jobs share both, and so agree.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.functions.signals import ratio_or_zero, share_true
-from clipwise.operators.joins import sized_for_join
+from clipwise.operators.joins import KEY_BYTES, sized_for_join
 from clipwise.sources.profiles import measured
 
 USER_STATISTICS = (
@@ -93,29 +93,33 @@ def video_rates() -> dict[str, Column]:
     }
 
 
-def user_statistics(interactions: DataFrame, *by: str) -> DataFrame:
-    """``USER_STATISTICS`` for each user who has interactions, and each value of the columns ``by``."""
-    groups = interactions.where("user_id IS NOT NULL").groupBy("user_id", *by)
+def user_statistics(interactions: DataFrame) -> DataFrame:
+    """``USER_STATISTICS`` for each user who has interactions."""
+    groups = interactions.where("user_id IS NOT NULL").groupBy("user_id")
     totals = groups.agg(*user_totals(), F.count_distinct("session_id").alias("num_sessions"))
-    return totals.withColumns(user_rates()).select("user_id", *by, *USER_STATISTICS)
+    return totals.withColumns(user_rates()).select("user_id", *USER_STATISTICS)
 
 
-def video_statistics(interactions: DataFrame, *by: str) -> DataFrame:
-    """``VIDEO_STATISTICS`` for each video that has interactions, and each value of the columns ``by``."""
-    totals = interactions.where("video_id IS NOT NULL").groupBy("video_id", *by).agg(*video_totals())
-    return totals.withColumns(video_rates()).select("video_id", *by, *VIDEO_STATISTICS)
+def video_statistics(interactions: DataFrame) -> DataFrame:
+    """``VIDEO_STATISTICS`` for each video that has interactions."""
+    totals = interactions.where("video_id IS NOT NULL").groupBy("video_id").agg(*video_totals())
+    return totals.withColumns(video_rates()).select("video_id", *VIDEO_STATISTICS)
 
 
-def in_both_periods(
-    rows: DataFrame, statistics_of: Callable[..., DataFrame], train: DataFrame, val: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Users or videos with their statistics of ``train``, and with those of both sets, from one aggregation."""
-    twice = train.withColumn("with_val", F.explode(F.lit([False, True])))
-    counted = twice.union(val.withColumn("with_val", F.lit(True)))
-    both = sized_for_join(measured(statistics_of(counted, "with_val")))
-    key, _, *names = both.columns
-    periods = (both.where(F.col("with_val") == with_val).drop("with_val") for with_val in (False, True))
-    return tuple(rows.join(period, key, "left").fillna(0, names) for period in periods)
+def users_in_both_periods(users: DataFrame, train: DataFrame, val: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users with their statistics of ``train``, and with those of both sets. A session in both counts once."""
+    views = _both_sets(train, val, "user_id")
+    totals = views.groupBy("user_id", "is_val").agg(*user_totals())
+    sessions = views.where("session_id IS NOT NULL").groupBy("user_id", "session_id")
+    begun = sessions.agg(F.min("is_val").alias("is_val")).selectExpr("user_id", "is_val", "1 AS num_sessions")
+    added = totals.unionByName(begun, allowMissingColumns=True)
+    return _in_both_periods(users, "user_id", added, user_rates(), USER_STATISTICS)
+
+
+def videos_in_both_periods(videos: DataFrame, train: DataFrame, val: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The videos with their statistics of ``train``, and with those of both sets."""
+    added = _both_sets(train, val, "video_id").groupBy("video_id", "is_val").agg(*video_totals())
+    return _in_both_periods(videos, "video_id", added, video_rates(), VIDEO_STATISTICS)
 
 
 def with_user_statistics(users: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -168,3 +172,21 @@ def missing_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a value that any query can use."""
     return rows.agg(F.count("*")).scalar()
+
+
+def _both_sets(train: DataFrame, val: DataFrame, key: str) -> DataFrame:
+    return train.withColumn("is_val", F.lit(False)).union(val.withColumn("is_val", F.lit(True))).where(F.isnotnull(key))
+
+
+def _in_both_periods(
+    rows: DataFrame, key: str, added: DataFrame, rates: dict[str, Column], names: tuple[str, ...]
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with statistics from the totals that the train set ``added``, and from those of both sets."""
+    columns = added.drop(key, "is_val").columns
+    sums = (
+        F.struct(*(F.expr(f"sum({column}) FILTER (WHERE {counts}) AS {column}") for column in columns)).alias(period)
+        for period, counts in {"train": "NOT is_val", "whole": "true"}.items()
+    )
+    both = sized_for_join(measured(added.groupBy(key).agg(*sums)), 2 * KEY_BYTES)
+    periods = (both.select(key, f"{period}.*").withColumns(rates).select(key, *names) for period in ("train", "whole"))
+    return tuple(rows.join(period, key, "left").fillna(0, names) for period in periods)

@@ -163,7 +163,7 @@ def _write_user_features(
     store: Store, data: RawData, train: DataFrame, val: DataFrame, settings: FeatureSettings
 ) -> tuple[UserState, DataFrame]:
     """Returns the fitted state, and the users as of the end of training."""
-    earlier, users = statistics.in_both_periods(data["users"], statistics.user_statistics, train, val)
+    earlier, users = statistics.users_in_both_periods(data["users"], train, val)
     state = UserState.fit(data["users"], earlier, settings.n_interests)
     store.replace(USER_FEATURES, features.user_features(users, state, settings.user_dim))
     return state, earlier
@@ -172,7 +172,7 @@ def _write_user_features(
 def _write_video_features(
     store: Store, data: RawData, train: DataFrame, val: DataFrame, settings: FeatureSettings
 ) -> VideoState:
-    earlier, videos = statistics.in_both_periods(data["videos"], statistics.video_statistics, train, val)
+    earlier, videos = statistics.videos_in_both_periods(data["videos"], train, val)
     state = VideoState.fit(data["videos"], earlier, data["stop_words"], settings.n_terms)
     spread = before_fan_out(videos, "video_id")
     store.replace(VIDEO_FEATURES, features.video_features(spread, state, settings.video_dim))
