@@ -56,7 +56,7 @@ def test_a_running_stream_stops_at_a_file_without_ids_and_loses_nothing_once_it_
         running.stop()
     assert_same_rows(Store(spark, f"{tmp_path}/output").read("interactions").toArrow(), views(1, 2))
 
-    pq.write_table(views(2, 3), inbox / "second.parquet")
+    pq.write_table(views(2, 3), inbox / "second.parquet", row_group_size=1)
     started().awaitTermination()
     assert_same_rows(Store(spark, f"{tmp_path}/output").read("interactions").toArrow(), views(1, 2, 3))
 
