@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clipwise.functions.arrays import constants
 from clipwise.functions.matrices import from_bytes, to_bytes, to_matrix, unit_rows
 from clipwise.session import all_tasks, task_slots
+from clipwise.sources.task_files import TaskFolder, read_vectors, write_vectors
 
 TILE = "tile"
 
@@ -107,20 +108,29 @@ def apply_with_vectors(
 ) -> DataFrame:
     """Call ``kernel`` with each tile of ``rows`` and a matrix of the ``vectors`` that they name by ``video_id``.
 
-    A join would copy a vector into every row that names it. Here it travels once per tile, however hot the
-    video is. The kernel's rows have an extra column ``vector_no``, their row in the matrix; rows without a
-    vector are left out, unless ``keep_all`` is set. With ``unit`` the vectors are scaled to unit length.
+    A join would copy a vector into every row that names it. Here it is written once to the shared folder, and only its
+    address goes to the tiles. A single tile, or tiles that can't open that folder, are sent the vector itself, once.
+
+    The kernel's rows have an extra column ``vector_no``, their row in the matrix; rows without a vector are left out,
+    unless ``keep_all`` is set. With ``unit`` the vectors are scaled to unit length.
     """
+    folder = TaskFolder.new(rows.sparkSession, "vectors") if n_tiles > 1 else None
 
     def gathered(tile: pa.Table, named: pa.Table) -> pa.Table:
+        if folder:
+            named = named.sort_by("address")
+        matrix = read_vectors(named["address"].to_numpy(), folder, dim) if folder else from_bytes(named["vector"], dim)
         vector_no = pc.index_in(tile["video_id"], value_set=named["video_id"].combine_chunks())
         matched = tile.append_column("vector_no", vector_no)
-        return kernel(matched if keep_all else matched.filter(vector_no.is_valid()), from_bytes(named["vector"], dim))
+        return kernel(matched if keep_all else matched.filter(vector_no.is_valid()), matrix)
 
+    if folder:
+        catalog = write_vectors(vectors.select("video_id", "vector"), folder, dim, unit)
+    else:
+        catalog = vectors.select("video_id", packed(dim, unit).alias("vector"))
     # A merge join can spill. Without the hint, the vectors' compressed size would tempt Spark to broadcast them.
     needed = rows.select(TILE, "video_id").distinct().hint("merge")
-    named = vectors.select("video_id", packed(dim, unit).alias("vector")).join(needed, "video_id")
-    return apply_to_tiles(rows, named, n_tiles, gathered, schema)
+    return apply_to_tiles(rows, catalog.join(needed, "video_id"), n_tiles, gathered, schema)
 
 
 def vector_sum(vector: str) -> Column:
