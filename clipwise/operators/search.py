@@ -10,7 +10,7 @@ the shared folder are both sides copied into tiles by a shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark import Accumulator
@@ -40,6 +40,7 @@ class VectorIndex:
 
     Without ``centres`` searches are exact. With them, rows also have a ``cell_no``, and a query searches only
     the ``n_probe`` cells with the nearest centres, and any more that lie within ``probe_margin`` of the nearest.
+    What a large exact search stores of the rows, later ones on the same object use again.
     """
 
     rows: DataFrame
@@ -48,6 +49,7 @@ class VectorIndex:
     centres: np.ndarray | Regions | None = None
     n_probe: int = PROBED_CELLS
     probe_margin: float = 0.0
+    _stored: dict = field(default_factory=dict, init=False, repr=False)
 
     def exact(self) -> VectorIndex:
         return replace(self, centres=None)
@@ -84,7 +86,7 @@ class VectorIndex:
         elif cell_scan.can_broadcast(queries, self.dim):
             return cell_scan.scan_in_place(queries, items, centres, self.n_probe, self.probe_margin, k)
         elif is_exact:
-            return exact_hits(queries, items, self.dim, k)
+            return exact_hits(queries, items, self.dim, k, kept=self._stored)
         else:
             probing = queries.withColumn("cells", clustering.cells_to_probe(centres, self.n_probe, self.probe_margin))
         items, sizes = _without_surplus_copies(items, len(centres), self.dim, k)
@@ -97,13 +99,24 @@ class VectorIndex:
 
 
 def exact_hits(
-    queries: DataFrame, items: DataFrame, dim: int, k: int, compared: Accumulator | None = None
+    queries: DataFrame,
+    items: DataFrame,
+    dim: int,
+    k: int,
+    compared: Accumulator | None = None,
+    kept: dict | None = None,
 ) -> DataFrame:
-    """Hits that include the true ``k`` nearest, for any number of queries. ``compared`` counts their distances."""
+    """Hits that include the true ``k`` nearest, for any number of queries. ``compared`` counts their distances.
+
+    Searches in the same ``items`` that pass the same ``kept`` store them only once.
+    """
     n_queries, n_items = in_parallel(items.sparkSession, queries.count, items.count)
     prunes = min(n_queries, n_items) >= PRUNING_FROM_ROWS
     n_cells = min(clustering.bulk_cells(n_items), clustering.MAX_CENTRE_VALUES // dim) if prunes else 1
-    if stored := _in_cells(items, n_items, dim, n_cells, k):
+    kept = {} if kept is None else kept
+    if (n_cells, k) not in kept:
+        kept[n_cells, k] = _in_cells(items, n_items, dim, n_cells, k)
+    if stored := kept[n_cells, k]:
         return stored.search(queries, n_queries, k, _SCOUTED_CELLS, exact=True, compared=compared)
     if not prunes:
         everywhere = queries.withColumn("cells", F.array(F.lit(0)))

@@ -24,11 +24,14 @@ def answer_queries(
 ) -> StreamingQuery:
     """Append each request's ``k`` nearest videos to ``answers``, and requests without a usable query to ``unanswered``.
 
-    Each batch uses the newest saved version of the index.
+    Each batch uses the newest saved version of the index. Batches that use the same one share its stored vectors.
     """
+    version, index = None, None
 
     def answer(batch: DataFrame, store: Store) -> None:
-        index = load_index(Store(store.spark, index_dir), "videos")
+        nonlocal version, index
+        if (saved := Store(store.spark, index_dir)).version != version:
+            version, index = saved.version, load_index(saved, "videos")
         hits = index.search(request_queries(batch, index.dim), k)
         lists = hits.groupBy("query_id").agg(in_rank_order("item_id")).toDF("request_id", "video_ids")
         answers = batch.where(has_size("query_embedding", index.dim)).join(lists, "request_id", "left")

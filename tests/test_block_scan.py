@@ -43,3 +43,11 @@ def test_ties_go_to_the_lower_id_across_pages_with_or_without_shared_files(spark
     matrix = np.random.default_rng(1).integers(-1, 2, (2500, 5)).astype(float)
     index = VectorIndex(_index(spark, matrix).rows.repartition(2), "id", 5)
     _assert_nearest(index.search(index.as_queries(), 15).toArrow(), matrix, 15)
+
+
+def test_later_searches_in_an_index_use_its_stored_vectors_again(spark, monkeypatch):
+    index, store, writes = _index(spark, MATRIX), search._in_cells, []
+    monkeypatch.setattr(search, "_in_cells", lambda *given: writes.append(given) or store(*given))
+    halves = (index.search(index.as_queries().where(f"query_id % 2 = {half}"), K).toArrow() for half in range(2))
+    _assert_nearest(pa.concat_tables(halves), MATRIX)
+    assert len(writes) == 1
