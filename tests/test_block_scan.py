@@ -35,6 +35,13 @@ def _assert_nearest(hits, matrix, k=K):
     np.testing.assert_allclose(hits["distance"], np.sort(distances)[:, :k].ravel(), atol=2e-9)
 
 
+def test_an_exact_search_shuffles_each_query_once_and_no_item(spark):
+    index = _index(spark, MATRIX)
+    hits, n_bytes, _ = shuffled(spark, lambda: index.search(index.as_queries(), K).toArrow())
+    _assert_nearest(hits, MATRIX)
+    assert n_bytes < 1.5 * MATRIX.nbytes
+
+
 @pytest.mark.parametrize("schemes", [("file",), ()])
 @pytest.mark.parametrize("pruning_from", [1, 10**6])
 def test_ties_go_to_the_lower_id_across_pages_with_or_without_shared_files(spark, monkeypatch, pruning_from, schemes):
