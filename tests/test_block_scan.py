@@ -52,6 +52,14 @@ def test_ties_go_to_the_lower_id_across_pages_with_or_without_shared_files(spark
     _assert_nearest(index.search(index.as_queries(), 15).toArrow(), matrix, 15)
 
 
+@pytest.mark.parametrize("pruning_from", [1, 10**6])
+def test_only_k_hits_of_a_query_leave_the_tasks(spark, monkeypatch, pruning_from):
+    monkeypatch.setattr(search, "PRUNING_FROM_ROWS", pruning_from)
+    index = _index(spark, MATRIX)
+    items = index.rows.selectExpr("id AS item_id", "vector", "0 AS cell_no")
+    _assert_nearest(search.exact_hits(index.as_queries(), items, DIM, K).toArrow(), MATRIX)
+
+
 def test_later_searches_in_an_index_use_its_stored_vectors_again(spark, monkeypatch):
     index, store, writes = _index(spark, MATRIX), search._in_cells, []
     monkeypatch.setattr(search, "_in_cells", lambda *given: writes.append(given) or store(*given))
