@@ -42,6 +42,13 @@ def test_an_exact_search_shuffles_each_query_once_and_no_item(spark):
     assert n_bytes < 1.5 * MATRIX.nbytes
 
 
+def test_a_clustered_search_shuffles_each_vector_once_however_many_cells_are_probed(spark):
+    index = indexing.build_index(_index(spark, MATRIX).rows, "id", DIM, IndexSettings("clustered", 12, n_probe=12))
+    hits, n_bytes, _ = shuffled(spark, lambda: index.search(index.as_queries(), K).toArrow())
+    _assert_nearest(hits, MATRIX)
+    assert n_bytes < 2.5 * MATRIX.nbytes
+
+
 @pytest.mark.parametrize("schemes", [("file",), ()])
 @pytest.mark.parametrize("pruning_from", [1, 10**6])
 def test_ties_go_to_the_lower_id_across_pages_with_or_without_shared_files(spark, monkeypatch, pruning_from, schemes):
