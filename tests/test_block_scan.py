@@ -67,6 +67,12 @@ def test_only_k_hits_of_a_query_leave_the_tasks(spark, monkeypatch, pruning_from
     _assert_nearest(search.exact_hits(index.as_queries(), items, DIM, K).toArrow(), MATRIX)
 
 
+def test_a_recall_sweep_copies_no_vector_per_tile(spark):
+    index = indexing.build_index(_index(spark, MATRIX).rows, "id", DIM, IndexSettings("clustered", 12))
+    sweep, n_bytes, _ = shuffled(spark, lambda: indexing.recall_by_probes(index, index.as_queries(), K, [12]).collect())
+    assert sweep == [(12, len(MATRIX), 12, 1.0, 1.0)] and n_bytes < 2 * MATRIX.nbytes
+
+
 def test_later_searches_in_an_index_use_its_stored_vectors_again(spark, monkeypatch):
     index, store, writes = _index(spark, MATRIX), search._in_cells, []
     monkeypatch.setattr(search, "_in_cells", lambda *given: writes.append(given) or store(*given))
