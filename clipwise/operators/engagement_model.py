@@ -35,9 +35,9 @@ PROFILE_KEYS = {"users": ("user_id",), "videos": ("video_id",), "tastes": ("user
 
 # The inputs of a model. None reads the outcome of the row itself.
 INPUTS = {
-    "user_history": "coalesce(users_history[fold], 0)",
-    "video_history": "coalesce(videos_history[fold], 0)",
-    "taste_history": "coalesce(tastes_history[fold], 0)",
+    "user_history": "coalesce(users_lift, 0)",
+    "video_history": "coalesce(videos_lift, 0)",
+    "taste_history": "coalesce(tastes_lift, 0)",
     "user_age": "IF(age BETWEEN 1 AND 100, age, NULL)",
     "user_activity": "nullif(activity_level_encoded, -1)",
     "video_engagement": "engagement_score",
@@ -166,11 +166,20 @@ class EngagementModel:
 
 
 def _with_inputs(views: DataFrame, profiles: dict[str, DataFrame], skewed_like: DataFrame | None = None) -> DataFrame:
-    tables = {key: profiles[name] for name, key in PROFILE_KEYS.items()}
-    joined = lookup(views, tables, spread_by=("user_id", "video_id", "event_time"), skewed_like=skewed_like)
+    # A video's profile is the widest, so it comes last and never passes a shuffle with its views.
+    tables = {PROFILE_KEYS[name]: profiles[name] for name in ("tastes", "users", "videos")}
+    spread_by = "user_id", "video_id", "event_time"
+    joined = lookup(views, tables, spread_by, skewed_like=skewed_like, after_each=_of_own_fold)
     return joined.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in INPUTS.items()))
 
 
+def _of_own_fold(views: DataFrame) -> DataFrame:
+    """Replace each history that ``views`` carry with the lift of their own fold."""
+    names = [name for name in PROFILE_KEYS if f"{name}_history" in views.columns]
+    lifts = {f"{name}_lift": F.expr(f"{name}_history[fold]") for name in names}
+    return views.withColumns(lifts).drop(*(f"{name}_history" for name in names))
+
+
 def _standardised(scaler: Scaler, name: str) -> Column:
     return _clipped(F.coalesce(scaler.scaled(name), F.lit(0.0)), -MAX_INPUT_DEVIATIONS, MAX_INPUT_DEVIATIONS)
 
