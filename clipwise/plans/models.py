@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from clipwise.functions.arrays import or_empty
 from clipwise.operators import factorization, strategies
 from clipwise.operators.engagement_model import OBJECTIVES, PROFILE_KEYS, VIEW_COLUMNS, EngagementModel, Examples
 from clipwise.operators.evaluation import prediction_quality
-from clipwise.operators.joins import before_fan_out, lookup
+from clipwise.operators.joins import KEY_BYTES, before_fan_out, lookup, sized_for_join
 from clipwise.operators.ranking import top_k
 from clipwise.operators.split import train_and_val
 from clipwise.operators.statistics import with_video_statistics
@@ -54,10 +55,12 @@ def rank_candidates(
     """Write each user's ``k`` popular and ``k`` content candidates as ``ranked``, by their chance of a like."""
     data = RawData(spark, raw_dir)
     train, _ = train_and_val(data["interactions"])
-    _, candidates = in_parallel(
+    _, (candidates, listed) = in_parallel(
         spark, lambda: train_model(data, train, "like", model_dir), lambda: _candidate_views(data, train, k)
     )
-    scored = load_model(spark, model_dir).predict(candidates, "like_score")
+    model = load_model(spark, model_dir)
+    profiles = model.profiles | {"videos": _of_listed(model.profiles["videos"], listed)}
+    scored = replace(model, profiles=profiles).predict(candidates, "like_score")
     ranked = top_k(scored, ["user_id"], [F.desc("like_score"), "video_id"], 2 * k)
     return publish(ranked.select("user_id", "video_id", "rank_no", "like_score"), output_dir, "ranked")
 
@@ -72,16 +75,22 @@ def train_factors(spark: SparkSession, raw_dir: str, model_dir: str) -> Store:
     return store.commit()
 
 
-def _candidate_views(data: RawData, train: DataFrame, k: int) -> DataFrame:
-    """Each user's distinct candidates, as views whose time and place in a session aren't known yet."""
+def _candidate_views(data: RawData, train: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Each user's distinct candidates, as views whose time and place in a session aren't known yet, and their ids."""
     catalog = with_video_statistics(data["videos"], train)
     content = strategies.content_lists(data["users"], catalog, data["interest_categories"], k)
     ids = F.array_union(strategies.popular_entries(catalog, k)["video_id"], or_empty("entries.video_id"))
     lists = data["users"].join(content, "user_id", "left").select("user_id", ids.alias("ids"))
     pairs = materialize(before_fan_out(lists, "user_id")).select("user_id", F.explode("ids").alias("video_id"))
-    categories = {"video_id": data["videos"].selectExpr("video_id", "category AS video_category")}
+    listed = materialize(pairs.select("video_id").distinct())
+    categories = {"video_id": _of_listed(data["videos"].selectExpr("video_id", "category AS video_category"), listed)}
     unknown = {"event_time": F.lit(None).cast("timestamp_ntz"), "position_in_session": F.lit(None).cast("int")}
-    return lookup(pairs, categories, spread_by="user_id").withColumns(unknown)
+    return lookup(pairs, categories, spread_by="user_id").withColumns(unknown), listed
+
+
+def _of_listed(videos: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``listed`` videos. Those are the best of each category, so mostly few enough to broadcast."""
+    return sized_for_join(materialize(videos.join(listed, "video_id", "left_semi")), 2 * KEY_BYTES)
 
 
 def _validation_scores(spark: SparkSession, data_dir: str, objective: str, label: str, prediction: str) -> DataFrame:

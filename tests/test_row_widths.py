@@ -33,3 +33,11 @@ def test_views_carry_no_whole_history_through_a_shuffle(spark, odd_dir, without_
     shuffles = _shuffled_columns(models.watch_ratio_prediction(spark, odd_dir), capsys)
     carried = set().union(*(columns for columns in shuffles if "event_time" in columns))
     assert carried and not carried & {"users_history", "videos_history", "tastes_history", "quality_score"}
+
+
+def test_candidates_get_what_is_known_of_their_videos_by_broadcast(spark, odd_dir, monkeypatch, capsys):
+    written = _spy_on_writes(monkeypatch)
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
+        models.recall_then_rank(spark, odd_dir)
+        shuffles = _shuffled_columns(written["ranked"], capsys)
+    assert shuffles and not any("quality_score" in columns for columns in shuffles)
