@@ -43,6 +43,9 @@ FIRST_SAMPLE_VALUES = 1 << 23
 # Unit vectors are never nearest to a centre this far out, so it makes a cell that stays empty.
 _OUT_OF_REACH = 4.0
 
+# Scaling and assigning make several copies of the vectors, so they take this many values at a time (4 MB).
+_VALUES_AT_ONCE = 1 << 19
+
 
 def bulk_cells(n_vectors: int) -> int:
     """Cells for vectors that a whole table queries. They keep growing, or that work would be quadratic."""
@@ -96,7 +99,7 @@ def with_unit_vectors(rows: DataFrame, dim: int, centres: np.ndarray | None = No
         schema.add("cell_no", "integer").add("distance", "double")
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in row_batches(len(whole), dim, _VALUES_AT_ONCE)):
             points = unit_rows(to_matrix(batch["vector"], dim))
             columns = [*batch.select(others.names).columns, to_vectors(points)]
             if centres is not None:
@@ -208,7 +211,7 @@ def _cell_means(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, fl
         sums, sizes = np.zeros((n_cells, dim)), np.zeros(n_cells, np.int64)
         for batch in batches:
             matrix = from_bytes(batch["vector"], dim, np.float32)
-            for rows in row_batches(len(matrix), n_cells, max_values=1 << 24):
+            for rows in row_batches(len(matrix), n_cells, max_values=1 << 22):
                 points = matrix[rows]
                 cells = (points @ current.T - squared_lengths(current) / 2).argmax(axis=1)
                 for cell in np.unique(cells):

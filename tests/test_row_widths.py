@@ -41,3 +41,14 @@ def test_candidates_get_what_is_known_of_their_videos_by_broadcast(spark, odd_di
         models.recall_then_rank(spark, odd_dir)
         shuffles = _shuffled_columns(written["ranked"], capsys)
     assert shuffles and not any("quality_score" in columns for columns in shuffles)
+
+
+def test_vectors_are_scaled_in_small_parts_of_a_batch(spark, monkeypatch):
+    batch = pa.record_batch({"vector": to_vectors(np.ones((5000, 768)))})
+    rows = spark.createDataFrame(pa.table(batch[:1]))
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda rows, function, schema: function(iter([batch])))
+    tracemalloc.start()
+    n_scaled = sum(map(len, clustering.with_unit_vectors(rows, 768, np.eye(2, 768))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_scaled == len(batch) and peak < batch.nbytes
