@@ -52,3 +52,18 @@ def test_vectors_are_scaled_in_small_parts_of_a_batch(spark, monkeypatch):
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert n_scaled == len(batch) and peak < batch.nbytes
+
+
+def test_training_rows_get_their_vectors_after_the_last_shuffle(spark, tmp_path, monkeypatch, capsys):
+    rows = odd_rows()
+    rows["users"][::3] = [user | {"initial_embedding": [None, *[0.5] * 127]} for user in rows["users"][::3]]
+    raw_dir, written = write_tables(tmp_path / "raw", **rows), _spy_on_writes(monkeypatch)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8 * 768)
+    found = features.read_training_sets(features.build_features(spark, raw_dir, f"{tmp_path}/by_address"))
+    carried = set().union(*(names for names in _shuffled_columns(written["train"], capsys) if "session_id" in names))
+    assert carried and not carried & {"user_embedding", "video_embedding"}
+
+    monkeypatch.setattr(task_files, "_SEEKABLE_SCHEMES", ())
+    joined = features.read_training_sets(features.build_features(spark, raw_dir, f"{tmp_path}/joined"))
+    assert not found.where("user_dim > 0 AND user_embedding[0] IS NULL").isEmpty()
+    assert_same_rows(found.toArrow(), joined.toArrow())
