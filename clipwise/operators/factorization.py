@@ -1,26 +1,30 @@
 """Learning user and video vectors in one space from who watched what, and matching them.
 
 The method is alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008). MLlib's ALS keeps all
-viewers of a video in one task. Here the pairs are cut into equal ranges, each task sums the normal equations of its
-range, and a shuffle adds them up, so a video that everyone watched is spread like any other.
+viewers of a video in one task. Here the pairs are cut into equal ranges once, and each task sums and solves the normal
+equations of its range. A shuffle adds up those that a cut has parted, so a video that everyone watched is spread like
+any other. The pairs stay where they are, and the other side's vectors come to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import norm
-from clipwise.functions.matrices import runs, to_matrix, to_vectors
-from clipwise.operators.joins import KEY_BYTES, lookup
+from clipwise.functions.matrices import row_batches, runs, to_matrix, to_vectors
+from clipwise.operators.joins import KEY_BYTES, fits_broadcast, lookup
 from clipwise.operators.sampling import hashed_uniform
 from clipwise.operators.search import VectorIndex
-from clipwise.operators.tiles import TILE, tile_count, vector_sum
+from clipwise.operators.tiles import TILE, tile_count, tile_of, vector_sum
 from clipwise.sources.scratch import materialize
+from clipwise.sources.task_files import TaskFolder, read_part, write_parts
 
 RANK = 16
 
@@ -29,6 +33,12 @@ CONFIDENCE = 5.0
 RIDGE = 0.5
 
 _PAIRS_PER_TILE = 5_000_000
+_PAIRS_AT_ONCE = 1 << 13
+
+# Each block of pairs reads all stored vectors, a page at a time. Beyond so many pages, a join costs less.
+_PAIRS_PER_BLOCK, _PAGE_VECTORS, _MAX_PAGES = 1 << 19, 1 << 16, 256
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def learn_vectors(views: DataFrame, rank: int = RANK, iterations: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +61,7 @@ def learn_vectors(views: DataFrame, rank: int = RANK, iterations: int = 5) -> tu
 def in_ranges(pairs: DataFrame, own: str, other: str, n_tiles: int) -> DataFrame:
     """(own, id, rating, tile): ranges of about equal size in the order of ``own``, which may part the pairs of one."""
     ranged = pairs.select(own, other, "rating").toDF("own", "id", "rating").repartitionByRange(n_tiles, "own", "id")
-    return materialize(ranged.withColumn(TILE, F.spark_partition_id()))
+    return materialize(ranged.sortWithinPartitions("own", "id").withColumn(TILE, F.spark_partition_id()))
 
 
 def best_vectors(ranged: DataFrame, fixed: DataFrame, rank: int, n_tiles: int) -> DataFrame:
@@ -62,28 +72,83 @@ def best_vectors(ranged: DataFrame, fixed: DataFrame, rank: int, n_tiles: int) -
             vectors = to_matrix(batch["vector"], rank)
             yield pa.record_batch({"products": [(vectors.T @ vectors).ravel()]})
 
-    def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, extra = to_matrix(batch["vector"], rank), CONFIDENCE * batch["rating"].to_numpy()[:, None]
-            matrices = (extra * vectors)[:, :, None] * vectors[:, None] + RIDGE * np.eye(rank)
-            terms = np.hstack([(1 + extra) * vectors, matrices.reshape(len(batch), -1)])
-            starts, _ = runs(pa.table(batch), ["own"])
-            sums = to_vectors(np.add.reduceat(terms, starts))
-            yield pa.record_batch({"id": batch["own"].take(starts), "terms": sums})
-
-    if fixed.isEmpty():
+    if not (n_fixed := fixed.count()):
         return fixed
     gram = fixed.select("vector").mapInArrow(products, "products array<double>").agg(vector_sum("products")).first()[0]
 
-    @F.arrow_udf("array<double>")
-    def solved(terms: pa.Array) -> pa.Array:
-        targets, matrices = np.hsplit(to_matrix(terms, rank + rank * rank), [rank])
+    def solve(terms: np.ndarray) -> pa.Array:
+        targets, matrices = np.hsplit(terms, [rank])
         return to_vectors(np.linalg.solve((matrices + gram).reshape(-1, rank, rank), targets[:, :, None])[:, :, 0])
 
-    joined = lookup(ranged, {"id": fixed}, spread_by="own", how="inner", row_bytes={"id": KEY_BYTES + 8 * rank})
-    in_order = joined.repartitionById(n_tiles, TILE).sortWithinPartitions("own", "id").select("own", "rating", "vector")
-    sums = in_order.mapInArrow(equations, "id string, terms array<double>").groupBy("id").agg(vector_sum("terms"))
-    return materialize(sums.toDF("id", "terms").select("id", solved("terms").alias("vector")))
+    def solutions(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            ids, terms = _equations(batch, rank)
+            # The first and last id may have more pairs elsewhere, so they give their terms in place of a vector.
+            ends = sorted({0, len(ids) - 1})
+            yield pa.record_batch({"id": ids.take(ends), "vector": to_vectors(terms[ends])})
+            if len(ids) > 2:
+                yield pa.record_batch({"id": ids[1:-1], "vector": solve(terms[1:-1])})
+
+    @F.arrow_udf("array<double>")
+    def solved(terms: pa.Array) -> pa.Array:
+        return solve(to_matrix(terms, rank + rank * rank))
+
+    found = materialize(_map_with_vectors(ranged, fixed, n_fixed, rank, n_tiles, solutions))
+    parted = found.where(F.size("vector") > rank).groupBy("id").agg(vector_sum("vector").alias("terms"))
+    return found.where(F.size("vector") == rank).union(materialize(parted.select("id", solved("terms"))))
+
+
+def _equations(pairs: pa.RecordBatch, rank: int) -> tuple[pa.Array, np.ndarray]:
+    """Each ``own`` of sorted (own, rating, vector), and its normal equations as a row: the target, then the matrix."""
+    vectors, extra = to_matrix(pairs["vector"], rank), CONFIDENCE * pairs["rating"].to_numpy()[:, None]
+    (starts, stops), weighted = runs(pa.table(pairs), ["own"]), extra * vectors
+    matrices = RIDGE * (stops - starts)[:, None, None] * np.eye(rank)
+    for length in np.unique(stops - starts):
+        chosen = np.flatnonzero(stops - starts == length)
+        rows = starts[chosen, None] + np.arange(length)
+        matrices[chosen] += weighted[rows].mT @ vectors[rows]
+    targets = np.add.reduceat(vectors + weighted, starts)
+    return pairs["own"].take(starts), np.hstack([targets, matrices.reshape(len(starts), -1)])
+
+
+def _map_with_vectors(
+    ranged: DataFrame, fixed: DataFrame, n_fixed: int, rank: int, n_tiles: int, kernel: Callable[[Batches], Batches]
+) -> DataFrame:
+    """Call ``kernel`` with the pairs of each range in their order, each with the ``fixed`` vector of its id."""
+    schema, columns, row_bytes = "id string, vector array<double>", ("own", "rating", "vector"), KEY_BYTES + 8 * rank
+    if fits_broadcast(fixed, row_bytes, n_fixed):
+        return ranged.join(F.broadcast(fixed), "id").select(*columns).mapInArrow(kernel, schema)
+    n_pages = math.ceil(n_fixed / _PAGE_VECTORS)
+    if n_pages > _MAX_PAGES or not (folder := TaskFolder.new(fixed.sparkSession, "factors")):
+        joined = lookup(ranged, {"id": fixed}, "own", "inner", row_bytes={"id": row_bytes}, n_rows={"id": n_fixed})
+        in_order = joined.repartitionById(n_tiles, TILE).sortWithinPartitions("own", "id")
+        return in_order.select(*columns).mapInArrow(kernel, schema)
+    files = write_parts(fixed, n_pages, tile_of(n_pages, "id"), folder)
+
+    def gathered(batches: Batches) -> Batches:
+        for block in _blocks(batches, _PAIRS_PER_BLOCK):
+            vectors, is_known = np.empty((len(block), rank)), np.zeros(len(block), bool)
+            for page_no, file_no in files.items():
+                page, rows = read_part(file_no, folder), np.flatnonzero(block["page_no"].to_numpy() == page_no)
+                places = pc.index_in(block["id"].take(rows), value_set=page["id"]).fill_null(-1).to_numpy()
+                vectors[rows], is_known[rows] = to_matrix(page["vector"], rank)[places], places >= 0
+            for at in row_batches(len(block), 1, _PAIRS_AT_ONCE):
+                yield block[at].append_column("vector", to_vectors(vectors[at])).filter(is_known[at])
+
+    paged = ranged.select("own", "id", "rating", tile_of(n_pages, "id").alias("page_no"))
+    return paged.mapInArrow(lambda batches: kernel(gathered(batches)), schema)
+
+
+def _blocks(batches: Batches, n_rows: int) -> Batches:
+    """Unite consecutive batches until they have ``n_rows``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            block, held = pa.concat_batches(held), []
+            yield block
+    if held:
+        yield pa.concat_batches(held)
 
 
 def best_matches(users: DataFrame, videos: DataFrame, k: int, rank: int = RANK) -> DataFrame:

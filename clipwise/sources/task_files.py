@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from clipwise.functions.matrices import row_batches, to_matrix, unit_rows
 from clipwise.sources.files import full_uri, locate_in_task
@@ -54,6 +54,24 @@ class TaskFolder:
         return system.open_input_file(f"{folder}/{file_no}")
 
 
+def write_parts(rows: DataFrame, n_parts: int, part: Column, folder: TaskFolder) -> dict[int, int]:
+    """Put the rows of each ``part``, a number below ``n_parts``, into a file. Returns the files by part, in order."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            file_no, file = folder.create()
+            with file, pa.ipc.new_file(file, held[0].schema) as writer:
+                writer.write_batch(pa.concat_batches(held))
+            yield pa.record_batch({"part": [TaskContext.get().partitionId()], "file_no": [file_no]})
+
+    return dict(sorted(rows.repartitionById(n_parts, part).mapInArrow(write, "part long, file_no long").collect()))
+
+
+def read_part(file_no: int, folder: TaskFolder) -> pa.Table:
+    with folder.open(file_no) as file:
+        return pa.ipc.open_file(file).read_all()
+
+
 def write_vectors(rows: DataFrame, folder: TaskFolder, dim: int, unit: bool) -> DataFrame:
     """Put each row's ``vector`` into ``folder``, with ``unit`` at unit length, and give the row its ``address``."""
     others = rows.drop("vector").schema
