@@ -2,7 +2,8 @@
 
 Beside the features, the folder keeps what they are computed from: the fitted state, which never changes, the totals of
 every id that has views, whether or not it has arrived yet, and the sessions already counted. So a run reads no earlier
-delivery, computes features only for the ids that the new ones name, and rewrites only their buckets.
+delivery, and rewrites only the buckets of the ids that the new ones name. In a large table, only the rows of ids that
+arrive are shuffled; the others get their new figures where they lie.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from clipwise.operators import features, merging, statistics
 from clipwise.operators.features import UserState, VideoState
-from clipwise.operators.joins import before_fan_out
 from clipwise.operators.split import train_and_val
 from clipwise.plans.features import FITTED_STATE, USER_FEATURES, VIDEO_FEATURES, export_state, saved_settings
 from clipwise.session import in_parallel, local_frame
@@ -104,11 +104,25 @@ def _update(
 ) -> None:
     """Compute the features ``name`` anew for each id in ``watched`` or ``arrivals`` that has a raw row by now."""
     (key,), table = totals.key, KeyedTable(totals.store, name, *totals.key)
-    changed, rows = materialize(watched.select(key).union(arrivals.select(key)).distinct()), arrivals
+    named = arrivals.selectExpr(key, "true AS arrives")
     if name in table.store:
-        rows = merging.latest_arrivals(table.get(changed).select(*arrivals.columns).union(arrivals), key)
-    current = rows.join(totals.get(changed).select(key, *figures), key, "left").fillna(0, figures)
-    table.put(describe(before_fan_out(current, key)))
+        named = named.union(table.get(watched).selectExpr(key, "false"))
+    changed = materialize(named.groupBy(key).agg(F.expr("bool_or(arrives) OR count(*) > 1 AS is_contested")))
+    current = changed.join(totals.get(changed).select(key, *figures), key, "left").fillna(0, figures)
+    note = F.struct(*figures, "is_contested").alias("note")
+
+    def sources(stored: DataFrame | None) -> list[DataFrame]:
+        if stored is None:
+            return [arrivals]
+        stored = stored.withColumn("is_contested", F.expr("note.is_contested IS TRUE"))
+        rivals = stored.where("is_contested").select(*arrivals.columns).union(arrivals)
+        staying = stored.where("NOT is_contested").select(*arrivals.columns, F.coalesce("note", note).alias("note"))
+        return [merging.latest_arrivals(rivals, key), staying]
+
+    def build(rows: DataFrame) -> DataFrame:
+        return describe(rows.select("*", *(f"note.{figure}" for figure in figures)).fillna(0, figures))
+
+    table.rebuild(materialize(current.select(key, note)), sources, build)
 
 
 def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
