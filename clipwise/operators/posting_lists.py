@@ -1,8 +1,8 @@
-"""Reading one shard of posting lists for a tile of users, best bound first and no further than their last match."""
+"""Reading shards of posting lists for a tile of users, best bound first and no further than their last match."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,9 @@ from clipwise.functions.matrices import row_batches
 
 _TAGS_AT_ONCE = 1 << 21
 
+# The bits that the number of a video and its shared tags take when a match is one number.
+_VIDEO_BITS, _SHARED_BITS = 40, 23
+
 
 def best_overlaps(visitors: pa.Table, shard: pa.Table, k: int, compared: Accumulator | None = None) -> pa.Table:
     """For each user among the (user_id, tag, floor, floor_id), the ``k`` best videos that beat that floor."""
@@ -35,6 +38,41 @@ def best_overlaps(visitors: pa.Table, shard: pa.Table, k: int, compared: Accumul
     return pa.table(columns, names=["user_id", "video_id", "n_shared_tags"])
 
 
+def best_of_all_shards(
+    wanted: pa.Table, shards: Iterable[pa.Table], k: int, compared: Accumulator | None = None
+) -> pa.Table:
+    """For each user among the (user_id, tag), the ``k`` best videos of ``shards``, whose ids are numbers from 1.
+
+    What a user has found in the earlier shards is their floor in the next.
+    """
+    wanted = wanted.sort_by([("user_id", "ascending"), ("tag", "ascending")])
+    coded, tag = wanted["user_id"].combine_chunks().dictionary_encode(), wanted["tag"].to_numpy()
+    user = coded.indices.to_numpy()
+    videos, n_shared = np.zeros((2, len(coded.dictionary), k), np.int64)
+    for shard in shards:
+        is_listed, is_held = (np.isin(tag, pc.list_flatten(shard[name])) for name in ("listed", "tags"))
+        if len(rows := np.flatnonzero(is_held & np.isin(user, user[is_listed]))):
+            floors = {"floor": n_shared[user[rows], -1], "floor_id": videos[user[rows], -1]}
+            found = best_overlaps(pa.table({"user_id": user[rows], "tag": tag[rows], **floors}), shard, k, compared)
+            _keep_best(videos, n_shared, *(column.to_numpy() for column in found.columns))
+    user_no, place = kept = np.nonzero(n_shared)
+    ranked = {"user_id": coded.dictionary.take(user_no), "rank_no": (place + 1).astype(np.int32)}
+    return pa.table({**ranked, "video_no": videos[kept], "n_shared_tags": n_shared[kept].astype(np.int32)})
+
+
+def _keep_best(videos: np.ndarray, n_shared: np.ndarray, user: np.ndarray, video: np.ndarray, n: np.ndarray) -> None:
+    """Merge matches, sorted by ``user``, into each user's row of the best. Zeros are free places."""
+    owners, starts, row = np.unique(user, return_index=True, return_inverse=True)
+    k = videos.shape[1]
+    matches = np.pad(videos[owners] << _SHARED_BITS | n_shared[owners], ((0, 0), (k, 0)))
+    matches[row, np.arange(len(user)) - starts[row]] = video << _SHARED_BITS | n
+    video, n = np.divmod(np.sort(matches), 1 << _SHARED_BITS)
+    # Any list but that of the rarest shared tag may have counted too few.
+    is_highest = np.diff(video, append=-1) != 0
+    costs = np.sort(np.where(is_highest, video - (n << _VIDEO_BITS), 0))[:, :k]
+    videos[owners], n_shared[owners] = costs & ((1 << _VIDEO_BITS) - 1), -(costs >> _VIDEO_BITS)
+
+
 class _Lists:
     """A shard's videos, numbered by id, and its entries in runs of one tag and one room, each ascending by video."""
 

@@ -6,31 +6,39 @@ share no more tags than either side has from that one on: their ``room``. Lists
 reads each only as far as an entry can still beat their ``k``-th match, and the long lists of their commonest tags
 mostly not at all (as in MaxScore; Turtle and Flood, 1995). The result is exact.
 
-The lists lie end to end in shards, and a user goes only to the shards with a part of a list that is worth reading. The
-first wave reads the head of each list, and later waves go deeper with the matches found so far as their floor.
+The lists lie end to end in shards, which are stored once in the shared folder. A task reads them in turn for a block of
+users, so a user's tags are shuffled once and ``k`` matches come back, however many shards there are.
+
+Where tasks can't open that folder, a user goes to the shards with a part of a list that is worth reading. The first
+wave reads the head of each list, and later waves go deeper with the matches found so far as their floor.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.operators.joins import fan_out_join, lookup
-from clipwise.operators.posting_lists import best_overlaps
+from clipwise.operators.posting_lists import best_of_all_shards, best_overlaps
 from clipwise.operators.ranking import number_rows, top_k
-from clipwise.operators.tiles import apply_by_group
+from clipwise.operators.tiles import TILE, apply_by_group, tile_count, tile_of
 from clipwise.session import in_parallel
 from clipwise.sources.profiles import measured
 from clipwise.sources.scratch import materialize
+from clipwise.sources.task_files import TaskFolder, read_part, write_parts
 
 SHARD_ENTRIES = 1 << 16
 
 # (user, tag) rows in a tile.
 TILE_ROWS = 1 << 18
 
+# The tags and matches of the users in a block.
+BLOCK_VALUES = 1 << 20
+
 _WAVE_GROWTH = 4
 
 # Routing knows a user's room for this many of their commonest tags, and takes it to be unlimited for the others.
@@ -48,17 +56,20 @@ def best_tag_matches(
     (followers, wanted), (entries, parts) = in_parallel(
         spark, partial(_distinct_tastes, users, interactions, tagged), partial(posting_lists, tagged, k)
     )
-    n_depths = 1 + (parts.agg(F.max("depth")).first()[0] or 0)
-    best, first, stop = None, 0, 1
-    while first < n_depths:
-        wave = parts.where(F.col("depth").between(first, stop - 1))
-        sides = in_parallel(spark, partial(visits, wanted, wave, best, k), partial(_shards, entries, wave, tagged))
-        matches = _matches(*sides, wanted, k, compared)
-        # Any list but that of the rarest shared tag may have counted too few.
-        matches = matches if best is None else matches.union(best.drop("rank_no"))
-        matches = matches.groupBy("user_id", "video_id").agg(F.max("n_shared_tags").alias("n_shared_tags"))
-        best = materialize(top_k(matches, ["user_id"], [F.desc("n_shared_tags"), "video_id"], k))
-        first, stop = stop, stop * _WAVE_GROWTH
+    n_shards, n_depths = (1 + (last or 0) for last in parts.agg(F.max("shard"), F.max("depth")).first())
+    if n_shards > 1 and (folder := TaskFolder.new(spark, "posting-lists")):
+        best = _best_in_stored_shards(wanted, _shards(entries, parts, tagged), n_shards, folder, k, compared)
+    else:
+        best, first, stop = None, 0, 1
+        while first < n_depths:
+            wave = parts.where(F.col("depth").between(first, stop - 1))
+            sides = in_parallel(spark, partial(visits, wanted, wave, best, k), partial(_shards, entries, wave, tagged))
+            matches = _matches(*sides, wanted, k, compared)
+            # Any list but that of the rarest shared tag may have counted too few.
+            matches = matches if best is None else matches.union(best.drop("rank_no"))
+            matches = matches.groupBy("user_id", "video_id").agg(F.max("n_shared_tags").alias("n_shared_tags"))
+            best = materialize(top_k(matches, ["user_id"], [F.desc("n_shared_tags"), "video_id"], k))
+            first, stop = stop, stop * _WAVE_GROWTH
     lists = fan_out_join(followers, best.withColumnRenamed("user_id", "leader"), "leader", spread_by="user_id")
     return lists.select("user_id", "rank_no", "video_id", "n_shared_tags")
 
@@ -126,6 +137,25 @@ def _shards(entries: DataFrame, wave: DataFrame, tagged: DataFrame) -> DataFrame
     return materialize(videos.join(tagged, "video_id").select("shard", "video_id", "listed", tags))
 
 
+def _best_in_stored_shards(
+    wanted: DataFrame, shards: DataFrame, n_shards: int, folder: TaskFolder, k: int, compared: Accumulator | None
+) -> DataFrame:
+    """Each user's ranked best of all ``shards``. Tasks know a video by its place among the ids, which breaks ties."""
+    ids = number_rows(measured(shards.select("video_id").distinct()), ["video_id"], "long")
+    ids = materialize(ids.withColumnRenamed("rank_no", "video_no"))
+    numbered = shards.join(ids, "video_id").selectExpr("shard", "video_no AS video_id", "listed", "tags")
+    files = write_parts(numbered, n_shards, F.col("shard"), folder)
+
+    def search(block: pa.Table) -> pa.Table:
+        return best_of_all_shards(block, (read_part(file_no, folder) for file_no in files.values()), k, compared)
+
+    (n_values,) = wanted.agg(F.count("*") + k * F.count_distinct("user_id")).first()
+    n_blocks = tile_count(wanted.sparkSession, n_values, BLOCK_VALUES)
+    blocks = wanted.withColumn(TILE, tile_of(n_blocks, "user_id")).repartitionById(n_blocks, TILE).groupBy(TILE)
+    best = blocks.applyInArrow(search, "user_id string, rank_no int, video_no long, n_shared_tags int")
+    return lookup(measured(best, "video_no"), {"video_no": ids}, spread_by="user_id")
+
+
 def _matches(
     visiting: DataFrame, shards: DataFrame, wanted: DataFrame, k: int, compared: Accumulator | None
 ) -> DataFrame:

@@ -11,8 +11,10 @@ from clipwise.operators import tag_match
 from clipwise.operators.posting_lists import best_overlaps
 from clipwise.plans import candidates_sql
 from clipwise.session import local_frame
+from clipwise.sources import task_files
 from clipwise.sources.raw import RawData
 from tests.compare import assert_same_rows, run_sql
+from tests.shuffles import shuffled
 
 TAG_SETS = st.lists(st.sets(st.integers(1, 9), min_size=1), min_size=1, max_size=40)
 
@@ -72,6 +74,24 @@ def test_results_dont_depend_on_shards_or_tiles(spark, odd_dir, monkeypatch, k):
     assert_same_rows(found.toArrow(), run_sql(odd_dir, f"FROM ({candidates_sql.TAG_MATCHES}) WHERE rank_no <= {k}"))
 
 
+def test_more_shards_cost_no_more_shuffled_rows_for_each_user(spark, monkeypatch):
+    rng = random.Random(1)
+    tagged = [(f"v{video}", list(map(str, rng.sample(range(60), 5)))) for video in range(100)]
+    videos = local_frame(spark, tagged, "video_id string, tags array<string>")
+    liked = [(f"u{user}", video, True) for user in range(300) for video, _ in rng.sample(tagged, 4)]
+    likes = local_frame(spark, liked, "user_id string, video_id string, liked boolean")
+
+    def matches():
+        return sorted(tag_match.best_tag_matches(likes.select("user_id").distinct(), likes, videos, 20).collect())
+
+    expected, _, with_one = shuffled(spark, matches)
+    monkeypatch.setattr(tag_match, "SHARD_ENTRIES", 40)
+    found, _, with_many = shuffled(spark, matches)
+    assert found == expected and with_many < 1.5 * with_one
+    monkeypatch.setattr(task_files, "_SEEKABLE_SCHEMES", ())
+    assert matches() == expected
+
+
 def test_on_the_sample_tags_few_videos_are_compared(spark, large_dir):
     data, compared = RawData(spark, large_dir), spark.sparkContext.accumulator(0)
     found = tag_match.best_tag_matches(data["users"], data["interactions"], data["videos"], 100, compared).toArrow()
