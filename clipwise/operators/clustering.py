@@ -43,7 +43,7 @@ FIRST_SAMPLE_VALUES = 1 << 23
 # Unit vectors are never nearest to a centre this far out, so it makes a cell that stays empty.
 _OUT_OF_REACH = 4.0
 
-# Scaling and assigning make several copies of the vectors, so they take this many values at a time (4 MB).
+# Scaling and assigning make several copies of vectors and distances, so they take this many values at a time (4 MB).
 _VALUES_AT_ONCE = 1 << 19
 
 
@@ -115,7 +115,7 @@ def nearest_cells(points: np.ndarray, centres: np.ndarray, count: int) -> np.nda
     count = min(count, len(centres))
     squares = squared_lengths(centres)
     cells = np.empty((len(points), count), dtype=np.int32)
-    for rows in row_batches(len(points), len(centres)):
+    for rows in row_batches(len(points), len(centres), _VALUES_AT_ONCE):
         steps = distance_steps(points[rows], centres, squares).clip(max=5 * DISTANCE_STEPS)
         keys = steps * len(centres) + np.arange(len(centres))
         cells[rows] = np.sort(np.partition(keys, count - 1)[:, :count]) % len(centres)
@@ -188,7 +188,7 @@ def angles_of_reach(points: np.ndarray, distances: pa.Array | pa.ChunkedArray) -
 def _cell_lists(n_points: int, n_cells: int, marks: Callable[[slice], np.ndarray]) -> pa.Array:
     """For each point the cells that ``marks`` picks, which is asked about a few points at a time."""
     sizes, cells = [[0]], [np.empty(0, np.int32)]
-    for marked in map(marks, row_batches(n_points, n_cells)):
+    for marked in map(marks, row_batches(n_points, n_cells, _VALUES_AT_ONCE)):
         sizes.append(marked.sum(axis=1))
         cells.append(np.nonzero(marked)[1].astype(np.int32))
     return pa.ListArray.from_arrays(np.concatenate(sizes).cumsum().astype(np.int32), np.concatenate(cells))
