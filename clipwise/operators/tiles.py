@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import constants
-from clipwise.functions.matrices import from_bytes, to_bytes, to_matrix, unit_rows
+from clipwise.functions.matrices import from_bytes, row_batches, to_bytes, to_matrix, unit_rows
 from clipwise.session import all_tasks, task_slots
 from clipwise.sources.task_files import TaskFolder, read_vectors, write_vectors
 
@@ -37,7 +37,12 @@ def packed(dim: int, unit: bool, dtype: type = np.float64) -> Column:
     @F.arrow_udf("binary")
     def pack(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors, dim)
-        return to_bytes((unit_rows(matrix) if unit else matrix).astype(dtype, copy=False))
+        if not unit:
+            return to_bytes(matrix.astype(dtype, copy=False))
+        scaled = np.empty(matrix.shape, dtype)
+        for rows in row_batches(len(matrix), dim, max_values=1 << 18):
+            scaled[rows] = unit_rows(matrix[rows])
+        return to_bytes(scaled)
 
     return pack("vector")
 

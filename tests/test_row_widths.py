@@ -6,8 +6,8 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from clipwise.functions.matrices import to_vectors
-from clipwise.operators import clustering, joins
+from clipwise.functions.matrices import from_bytes, to_vectors, unit_rows
+from clipwise.operators import clustering, joins, tiles
 from clipwise.plans import features, models
 from clipwise.session import configured
 from clipwise.sources import task_files
@@ -54,6 +54,18 @@ def test_vectors_are_scaled_in_small_parts_of_a_batch(spark, monkeypatch):
     assert n_scaled == len(batch) and peak < batch.nbytes
 
 
+def test_vectors_are_packed_for_clustering_without_a_full_copy(monkeypatch):
+    matrix = np.random.default_rng(0).normal(size=(5000, 768))
+    vectors = to_vectors(matrix)
+    monkeypatch.setattr(tiles.F, "arrow_udf", lambda kind: lambda function: lambda column: function(vectors))
+    tracemalloc.start()
+    packed = tiles.packed(768, unit=True, dtype=np.float32)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(from_bytes(packed, 768, np.float32), unit_rows(matrix).astype(np.float32))
+    assert peak < 0.75 * matrix.nbytes
+
+
 def test_training_rows_get_their_vectors_after_the_last_shuffle(spark, tmp_path, monkeypatch, capsys):
     rows = odd_rows()
     rows["users"][::3] = [user | {"initial_embedding": [None, *[0.5] * 127]} for user in rows["users"][::3]]
