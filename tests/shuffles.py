@@ -2,6 +2,8 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
+
 
 def shuffled(spark, action) -> tuple[object, int, int]:
     """The result of ``action``, and the bytes and rows that it shuffled."""
@@ -14,5 +16,12 @@ def shuffled(spark, action) -> tuple[object, int, int]:
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    stages = [scheduler.statusStore().lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    stages = []
+    for stage in {n for job in jobs for n in job.stageIds}:
+        try:
+            stages.append(scheduler.statusStore().lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and those wrote nothing.
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
     return result, sum(s.shuffleWriteBytes() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
