@@ -203,18 +203,20 @@ class _Nearest:
         if not self._n_new:
             return
         keys, ids = np.concatenate(self._keys), pa.concat_arrays(self._ids)
+        self._keys, self._ids, self._n_new = [], [], 0
         order = np.argsort(keys)
         keys = keys[order]
-        point_no, steps = keys >> _STEP_BITS, keys & ((1 << _STEP_BITS) - 1)
-        rank = np.arange(len(keys)) - np.searchsorted(point_no, np.arange(len(self.points)))[point_no]
-        is_last, is_kept = rank == self.k - 1, rank < self.k
-        self._limits[point_no[is_last]] = steps[is_last]
+        edges = self._edges(keys)
+        stops, is_full = np.minimum(edges[1:], edges[:-1] + self.k), np.diff(edges) >= self.k
+        lasts = keys[stops[is_full] - 1]
+        self._limits[is_full] = lasts & ((1 << _STEP_BITS) - 1)
         self.reach = angles_of_reach(self.points, pa.array(self._limits / DISTANCE_STEPS))
 
-        is_tied = steps == self._limits[point_no]
+        is_tied = _in_ranges(len(keys), np.searchsorted(keys, lasts), np.searchsorted(keys, lasts, "right"))
         tied = pa.table({"key": keys[is_tied], "id": ids.take(order[is_tied]), "row": order[is_tied]})
         order[is_tied] = tied.sort_by([("key", "ascending"), ("id", "ascending")])["row"].to_numpy()
-        self._keys, self._ids, self._n_new = [keys[is_kept]], [ids.take(order[is_kept])], 0
+        is_kept = _in_ranges(len(keys), edges[:-1], stops)
+        self._keys, self._ids = [keys[is_kept]], [ids.take(order[is_kept])]
 
     def hits(self, query_ids: pa.Array) -> Iterator[pa.RecordBatch]:
         self.trim()
@@ -267,6 +269,12 @@ class _Nearest:
             self.trim()
 
 
+def _in_ranges(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Which of so many places lie in one of these ranges, which ascend and don't overlap."""
+    lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
 def _unit_parts(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:
     """The same rows, at most a page at a time, with ``vector`` as the bytes of a unit vector."""
     for part in (batch[at] for batch in batches for at in row_batches(len(batch), 1, PAGE_ROWS)):
