@@ -45,15 +45,18 @@ INPUTS = {
     "log_duration": "IF(duration > 0, ln(duration), NULL)",
     "log_view_count": "IF(view_count >= 0, log1p(view_count), NULL)",
     "log_position": "IF(position_in_session >= 0, log1p(position_in_session), NULL)",
-    "hour_sine": "sin(hour(event_time) * pi() / 12)",
-    "hour_cosine": "cos(hour(event_time) * pi() / 12)",
-    "weekend": "int(weekday(event_time) >= 5)",
+    "hour_sine": "sin(hour_of_week % 24 * pi() / 12)",
+    "hour_cosine": "cos(hour_of_week % 24 * pi() / 12)",
+    "weekend": "int(hour_of_week >= 5 * 24)",
 }
 
 _INTERCEPT = "(intercept)"
 _MAX_LOGIT = 20.0
 _RIDGE = 1e-3
 
+# The views of a hot key in one partition are dealt into at most this many lanes.
+_SPREAD_VALUES = 256
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -168,8 +171,12 @@ class EngagementModel:
 def _with_inputs(views: DataFrame, profiles: dict[str, DataFrame], skewed_like: DataFrame | None = None) -> DataFrame:
     # A video's profile is the widest, so it comes last and never passes a shuffle with its views.
     tables = {PROFILE_KEYS[name]: profiles[name] for name in ("tastes", "users", "videos")}
-    spread_by = "user_id", "video_id", "event_time"
-    joined = lookup(views, tables, spread_by, skewed_like=skewed_like, after_each=_of_own_fold)
+    # With these two small numbers, neither the exact time nor a key that has been looked up needs to travel on.
+    brief = {
+        "hour_of_week": F.weekday("event_time") * 24 + F.hour("event_time"),
+        "spread": F.pmod(F.hash("user_id", "video_id", "event_time"), _SPREAD_VALUES),
+    }
+    joined = lookup(views.withColumns(brief), tables, "spread", skewed_like=skewed_like, after_each=_of_own_fold)
     return joined.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in INPUTS.items()))
 
 
