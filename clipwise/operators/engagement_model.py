@@ -164,7 +164,9 @@ class EngagementModel:
             prediction = 1 / (1 + F.exp(-_clipped(score, -_MAX_LOGIT, _MAX_LOGIT)))
         else:
             prediction = _clipped(score, 0.0, 1.0)
-        inputs = _with_inputs(views.withColumn("fold", F.lit(FOLDS)), self.profiles, skewed_like)
+        # Scoring leaves no fold out, so the other lifts of a history needn't enter the joins.
+        profiles = {key: _of_fold(rows, str(FOLDS)) for key, rows in self.profiles.items()}
+        inputs = _with_inputs(views, profiles, skewed_like)
         return inputs.select(*views.columns, prediction.alias(name))
 
 
@@ -176,15 +178,15 @@ def _with_inputs(views: DataFrame, profiles: dict[str, DataFrame], skewed_like:
         "hour_of_week": F.weekday("event_time") * 24 + F.hour("event_time"),
         "spread": F.pmod(F.hash("user_id", "video_id", "event_time"), _SPREAD_VALUES),
     }
-    joined = lookup(views.withColumns(brief), tables, "spread", skewed_like=skewed_like, after_each=_of_own_fold)
+    joined = lookup(views.withColumns(brief), tables, "spread", skewed_like=skewed_like, after_each=_of_fold)
     return joined.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in INPUTS.items()))
 
 
-def _of_own_fold(views: DataFrame) -> DataFrame:
-    """Replace each history that ``views`` carry with the lift of their own fold."""
-    names = [name for name in PROFILE_KEYS if f"{name}_history" in views.columns]
-    lifts = {f"{name}_lift": F.expr(f"{name}_history[fold]") for name in names}
-    return views.withColumns(lifts).drop(*(f"{name}_history" for name in names))
+def _of_fold(rows: DataFrame, fold: str = "fold") -> DataFrame:
+    """Replace each history that ``rows`` carry with the lift of one ``fold``, by default their own."""
+    names = [name for name in PROFILE_KEYS if f"{name}_history" in rows.columns]
+    lifts = {f"{name}_lift": F.expr(f"{name}_history[{fold}]") for name in names}
+    return rows.withColumns(lifts).drop(*(f"{name}_history" for name in names))
 
 
 def _standardised(scaler: Scaler, name: str) -> Column:
