@@ -144,7 +144,10 @@ def cells_to_probe(centres: np.ndarray, count: int, margin: float = 0.0) -> Colu
 
     @F.arrow_udf("array<int>")
     def probe(vectors: pa.Array) -> pa.Array:
-        return probed_cells(unit_rows(to_matrix(vectors, centres.shape[1])), centres, count, margin)
+        dim = centres.shape[1]
+        parts = (vectors[rows] for rows in row_batches(max(len(vectors), 1), dim, _VALUES_AT_ONCE))
+        points = (unit_rows(to_matrix(part, dim)) for part in parts)
+        return pa.concat_arrays([probed_cells(part, centres, count, margin) for part in points])
 
     return probe("vector")
 
@@ -206,6 +209,7 @@ def _cell_means(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, fl
     """The mean of each centre's vectors, and by what share moving the centres there lowers the squared distances."""
     n_cells, dim = centres.shape
     current = centres.astype(np.float32)
+    offsets = squared_lengths(current) / 2
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, sizes = np.zeros((n_cells, dim)), np.zeros(n_cells, np.int64)
@@ -213,7 +217,8 @@ def _cell_means(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, fl
             matrix = from_bytes(batch["vector"], dim, np.float32)
             for rows in row_batches(len(matrix), n_cells, max_values=1 << 22):
                 points = matrix[rows]
-                cells = (points @ current.T - squared_lengths(current) / 2).argmax(axis=1)
+                parts = row_batches(len(points), n_cells, _VALUES_AT_ONCE)
+                cells = np.concatenate([(points[part] @ current.T - offsets).argmax(axis=1) for part in parts])
                 for cell in np.unique(cells):
                     sums[cell] += points[cells == cell].sum(axis=0, dtype=np.float64)
                 sizes += np.bincount(cells, minlength=n_cells)
