@@ -79,6 +79,7 @@ class StoredCells:
             edges = constants(accumulate(cell_sizes, initial=0), "long")
             place = edges[cell] + tile_of(F.greatest(edges[cell + 1] - edges[cell], F.lit(1)), "item_id")
             items = items.repartitionById(sum(cell_sizes) // file_rows + 1, (place / file_rows).cast("int"))
+            items = items.sortWithinPartitions("cell_no")
 
         def radius(page: pa.RecordBatch, cell_no: int) -> float:
             vectors = from_bytes(page["vector"], dim)
@@ -91,7 +92,7 @@ class StoredCells:
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (file_no, file), writer, listed = folder.create(), None, []
             with file:
-                for cell_no, page in _pages(_unit_parts(batches, dim), dim):
+                for cell_no, page in _pages(_unit_parts(batches, dim)):
                     writer = writer or pa.ipc.new_file(file, page.schema)
                     writer.write_batch(page)
                     listed.append((cell_no, file_no, len(listed), radius(page, cell_no)))
@@ -142,7 +143,7 @@ class StoredCells:
             yield from nearest.hits(block["query_id"])
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(map(with_cells, _unit_parts(batches, dim))):
+            for block in _blocks(map(with_cells, _unit_parts(batches, dim)), cell_scan.TILE_VALUES):
                 yield from hits(block)
 
         schema = f"query_id {dict(queries.dtypes)['query_id']}, item_id {self.id_type}, rank_no int, distance double"
@@ -281,28 +282,26 @@ def _unit_parts(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.Reco
         yield part.drop_columns("vector").append_column("vector", to_bytes(unit_rows(to_matrix(part["vector"], dim))))
 
 
-def _blocks(parts: Iterable[tuple[pa.RecordBatch, int]]) -> Iterator[pa.RecordBatch]:
-    """Unite consecutive parts, each given with its number of values, as far as they fit one side of a tile."""
+def _blocks(parts: Iterable[tuple[pa.RecordBatch, int]], max_size: int) -> Iterator[pa.RecordBatch]:
+    """Unite consecutive parts, each given with its size, as far as they fit ``max_size``."""
     held, n_held = [], 0
-    for part, n_values in parts:
-        if held and n_held + n_values > cell_scan.TILE_VALUES:
+    for part, size in parts:
+        if held and n_held + size > max_size:
             block, held, n_held = pa.concat_batches(held), [], 0
             yield block
         held.append(part)
-        n_held += n_values
+        n_held += size
     if held:
         block, held = pa.concat_batches(held), []
         yield block
 
 
-def _pages(parts: Iterator[pa.RecordBatch], dim: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The items as pages of (item_id, vector), each with its cell."""
-    for block in _blocks((part, len(part) * dim) for part in parts):
-        order = pc.sort_indices(block, [("cell_no", "ascending"), ("item_id", "ascending")])
-        cells, items = pa.table(block.select(["cell_no"]).take(order)), block.select(["item_id", "vector"])
-        for start, stop in zip(*runs(cells, ["cell_no"]), strict=True):
-            for at in row_batches(stop - start, 1, PAGE_ROWS):
-                yield cells["cell_no"][start].as_py(), items.take(order[start:stop][at])
+def _pages(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Items that come cell by cell as pages of (item_id, vector), each with its cell. Only one is held at a time."""
+    pieces = (part[start:stop] for part in parts for start, stop in np.transpose(runs(pa.table(part), ["cell_no"])))
+    for cell_no, of_cell in groupby(pieces, lambda piece: piece["cell_no"][0].as_py()):
+        for page in _blocks(((piece, len(piece)) for piece in of_cell), PAGE_ROWS):
+            yield cell_no, page.select(["item_id", "vector"]).sort_by("item_id")
 
 
 def _visits(cells: pa.Array) -> dict[int, np.ndarray]:
