@@ -22,6 +22,7 @@ from clipwise.settings import INDEX_KINDS, LIST_SIZE, STRATEGY_WEIGHTS, Settings
 from clipwise.sources.inbox import read_inbox
 from clipwise.sources.key_value import redis_at
 from clipwise.sources.raw import RawData
+from clipwise.sources.scratch import materialize
 from clipwise.sources.store import Store, publish
 from clipwise.streaming import attribution, ingest, metrics, playbacks, search
 
@@ -158,7 +159,7 @@ def _search(spark: SparkSession, args: Arguments) -> None:
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and save a model of likes, skips or the share watched, and show its quality."""
     scored = models.train_and_validate(spark, args.raw, args.model, args.objective)
-    _show(prediction_quality(scored))
+    _show(prediction_quality(materialize(scored.select("label", "prediction"))))
 
 
 def _train_factors(spark: SparkSession, args: Arguments) -> None:

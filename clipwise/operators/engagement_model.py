@@ -3,12 +3,19 @@
 Their strongest inputs are how the same user, the same video, and the user in that category fared in the training
 period. A training row must not see its own label in these, so each history is kept once per fold, leaving that
 fold out, and once whole for scoring.
+
+Objectives that are learned together share every aggregation and join. Each has its own label, histories and weights,
+whose names end in its suffix, and comes out as if it had been learned alone.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.functions.encoding import activity_code
-from clipwise.operators.joins import lookup
+from clipwise.operators.joins import KEY_BYTES, lookup
 from clipwise.operators.scaling import Scaler
-from clipwise.session import cached, local_frame
+from clipwise.session import cached, in_parallel, local_frame
 from clipwise.settings import MAX_INPUT_DEVIATIONS
 
 FOLDS = 5
@@ -35,9 +42,9 @@ PROFILE_KEYS = {"users": ("user_id",), "videos": ("video_id",), "tastes": ("user
 
 # The inputs of a model. None reads the outcome of the row itself.
 INPUTS = {
-    "user_history": "coalesce(users_lift, 0)",
-    "video_history": "coalesce(videos_lift, 0)",
-    "taste_history": "coalesce(tastes_lift, 0)",
+    "user_history": "coalesce(users_lift{suffix}, 0)",
+    "video_history": "coalesce(videos_lift{suffix}, 0)",
+    "taste_history": "coalesce(tastes_lift{suffix}, 0)",
     "user_age": "IF(age BETWEEN 1 AND 100, age, NULL)",
     "user_activity": "nullif(activity_level_encoded, -1)",
     "video_engagement": "engagement_score",
@@ -51,12 +58,16 @@ INPUTS = {
 }
 
 _INTERCEPT = "(intercept)"
+_HISTORY = re.compile(rf"({'|'.join(PROFILE_KEYS)})_history(\w*)")
 _MAX_LOGIT = 20.0
 _RIDGE = 1e-3
 
 # The views of a hot key in one partition are dealt into at most this many lanes.
 _SPREAD_VALUES = 256
 
+# The size of one history in a row. Its lifts repeat so often that its files take a fraction of that.
+_HISTORY_BYTES = 8 * (FOLDS + 4)
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -73,28 +84,58 @@ OBJECTIVES = {
 }
 
 
+def by_suffix(names: str | Sequence[str]) -> dict[str, Objective]:
+    """One of ``OBJECTIVES``, which needs no suffix, or several, each with an underscore and its name."""
+    return {"": OBJECTIVES[names]} if isinstance(names, str) else {f"_{name}": OBJECTIVES[name] for name in names}
+
+
+def label_columns(objectives: dict[str, Objective]) -> list[Column]:
+    return [F.expr(objective.label).alias(f"label{suffix}") for suffix, objective in objectives.items()]
+
+
 @dataclass(frozen=True)
-class Examples:
-    """The labelled training rows of an objective, each with a ``label`` and a ``fold``."""
+class Target:
+    """An objective, the smoothed mean of its training labels, and whether they vary."""
 
     objective: Objective
-    rows: DataFrame
     mean: float
     varies: bool
 
-    @classmethod
-    def of(cls, train: DataFrame, objective: Objective) -> Examples:
-        # Copies of an interaction share a fold, so they can't reveal each other's label.
-        columns = {"label": F.expr(objective.label), "fold": F.pmod(F.hash("interaction_id"), FOLDS)}
-        rows = train.withColumns(columns).where("label IS NOT NULL")
-        mean, varies = rows.selectExpr("(sum(label) + 0.5) / (count(*) + 1)", "min(label) < max(label)").first()
-        return cls(objective, rows, mean or 0.5, bool(varies))
-
     @property
     def baseline(self) -> float:
         """The linear score that predicts the mean."""
         return math.log(self.mean / (1 - self.mean)) if self.objective.is_binary else self.mean
 
+    def lifts(self, label: str) -> Column:
+        """Aggregate: how far the smoothed mean ``label`` lies from the baseline, without each fold, then with all."""
+        # A row enters the totals of its own fold only. Those of short histories stay mostly empty, and shuffle small.
+        in_fold = [f"IF(fold = {fold}, {label}, NULL)" for fold in range(FOLDS)]
+
+        def lift(left_out: int) -> Column:
+            kept = in_fold[:left_out] + in_fold[left_out + 1 :]
+            total, count = (" + ".join(map(sql.format, kept)) for sql in ("coalesce(sum({}), 0)", "count({})"))
+            mean = F.expr(f"({total} + {PRIOR_VIEWS * self.mean}D) / ({count} + {PRIOR_VIEWS})")
+            return (F.log(mean / (1 - mean)) if self.objective.is_binary else mean) - self.baseline
+
+        return F.when(sum(F.count(F.expr(labels)) for labels in in_fold) > 0, F.array(*map(lift, range(FOLDS + 1))))
+
+
+@dataclass(frozen=True)
+class Examples:
+    """The training rows that have a label of any of the ``targets``, each with all its labels and a ``fold``."""
+
+    rows: DataFrame
+    targets: dict[str, Target]
+
+    @classmethod
+    def of(cls, train: DataFrame, objectives: dict[str, Objective]) -> Examples:
+        # Copies of an interaction share a fold, so they can't reveal each other's label.
+        fold, labels = F.pmod(F.hash("interaction_id"), FOLDS).alias("fold"), [f"label{end}" for end in objectives]
+        rows = train.select(*VIEW_COLUMNS, fold, *label_columns(objectives)).where(F.coalesce(*labels).isNotNull())
+        figures = (f"struct((sum({name}) + 0.5) / (count({name}) + 1), min({name}) < max({name}))" for name in labels)
+        found = zip(objectives.items(), rows.selectExpr(*figures).first(), strict=True)
+        return cls(rows, {end: Target(goal, mean or 0.5, bool(varies)) for (end, goal), (mean, varies) in found})
+
     def profiles(self, users: DataFrame, videos: DataFrame) -> dict[str, DataFrame]:
         """The tables of ``PROFILE_KEYS``: all that a model knows about users and videos."""
         people = users.select("user_id", "age", activity_code().alias("activity_level_encoded"))
@@ -106,71 +147,94 @@ class Examples:
         }
 
     def _history(self, name: str) -> DataFrame:
-        """Per key, how far its smoothed mean label lies from the baseline: without each fold, then with all."""
-
-        def lift(left_out: int) -> Column:
-            label, prior = f"IF(fold = {left_out}, NULL, label)", PRIOR_VIEWS * self.mean
-            mean = F.expr(f"(coalesce(sum({label}), 0) + {prior}D) / (count({label}) + {PRIOR_VIEWS})")
-            return (F.log(mean / (1 - mean)) if self.objective.is_binary else mean) - self.baseline
-
+        """Per key, the lifts of each target. They are null where the key has no label of that one."""
         key = list(PROFILE_KEYS[name])
-        lifts = F.array(*map(lift, range(FOLDS + 1))).alias(f"{name}_history")
-        return self.rows.dropna(subset=key).groupBy(*key).agg(lifts)
+        lifts = (target.lifts(f"label{end}").alias(f"{name}_history{end}") for end, target in self.targets.items())
+        return self.rows.dropna(subset=key).groupBy(*key).agg(*lifts)
 
 
 @dataclass(frozen=True)
-class EngagementModel:
-    """A fitted model. Scoring is three lookups and a column expression."""
+class Head:
+    """What was fitted for one objective."""
 
     objective: Objective
-    profiles: dict[str, DataFrame]
     scaler: Scaler
     weights: dict[str, float]
     intercept: float
 
+    @classmethod
+    def fit(cls, joined: DataFrame, suffix: str, target: Target) -> Head:
+        """Fit with MLlib on all rows with this label. If it doesn't vary, the head predicts its mean."""
+        rows = _with_inputs(joined, suffix).select(F.col(f"label{suffix}").alias("label"), *INPUTS)
+        rows = rows.where("label IS NOT NULL")
+        scaler = Scaler.fit(rows, list(INPUTS))
+        weights, intercept = [0.0] * len(INPUTS), target.baseline
+        if target.varies:
+            features = array_to_vector(F.array(*(_standardised(scaler, name) for name in INPUTS)))
+            learner = LogisticRegression if target.objective.is_binary else LinearRegression
+            fitted = learner(regParam=_RIDGE, tol=1e-4).fit(rows.select("label", features.alias("features")))
+            weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
+        return cls(target.objective, scaler, dict(zip(INPUTS, weights, strict=True)), intercept)
+
+    def prediction(self) -> Column:
+        score = sum((w * _standardised(self.scaler, column) for column, w in self.weights.items()), self.intercept)
+        if self.objective.is_binary:
+            return 1 / (1 + F.exp(-_clipped(score, -_MAX_LOGIT, _MAX_LOGIT)))
+        return _clipped(score, 0.0, 1.0)
+
+
+@dataclass(frozen=True)
+class EngagementModel:
+    """A fitted model with its ``heads`` by suffix. Scoring is three lookups, and a column expression per head."""
+
+    profiles: dict[str, DataFrame]
+    heads: dict[str, Head]
+
     @classmethod
     def fit(cls, examples: Examples, profiles: dict[str, DataFrame]) -> EngagementModel:
-        """Fit with MLlib on all examples. If their labels don't vary, the model predicts their mean."""
-        with cached(_with_inputs(examples.rows, profiles).select("label", *INPUTS)) as rows:
-            scaler = Scaler.fit(rows, list(INPUTS))
-            weights, intercept = [0.0] * len(INPUTS), examples.baseline
-            if examples.varies:
-                features = array_to_vector(F.array(*(_standardised(scaler, name) for name in INPUTS)))
-                learner = LogisticRegression if examples.objective.is_binary else LinearRegression
-                fitted = learner(regParam=_RIDGE, tol=1e-4).fit(rows.select("label", features.alias("features")))
-                weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
-        return cls(examples.objective, profiles, scaler, dict(zip(INPUTS, weights, strict=True)), intercept)
+        unread = "user_id", "video_id", "video_category", "event_time", "fold"
+        row_bytes = dict.fromkeys(PROFILE_KEYS.values(), KEY_BYTES + _HISTORY_BYTES * len(examples.targets))
+        with cached(_with_profiles(examples.rows, profiles, row_bytes=row_bytes).drop(*unread)) as rows:
+            # The cache is filled first, or heads that start side by side would each run the joins.
+            rows.count()
+            fits = (partial(Head.fit, rows, suffix, target) for suffix, target in examples.targets.items())
+            return cls(profiles, dict(zip(examples.targets, in_parallel(rows.sparkSession, *fits), strict=True)))
 
     @classmethod
-    def from_table(cls, objective: Objective, profiles: dict[str, DataFrame], table: DataFrame) -> EngagementModel:
-        rows = {row.input: row for row in table.collect()}
-        means, scales, weights = ({name: rows[name][part] for name in INPUTS} for part in ("mean", "scale", "weight"))
-        return cls(objective, profiles, Scaler(means, scales), weights, rows[_INTERCEPT].weight)
+    def from_table(
+        cls, objectives: dict[str, Objective], profiles: dict[str, DataFrame], table: DataFrame
+    ) -> EngagementModel:
+        rows, heads = {row.input: row for row in table.collect()}, {}
+        for suffix, objective in objectives.items():
+            parts = "mean", "scale", "weight"
+            means, scales, weights = ({name: rows[name + suffix][part] for name in INPUTS} for part in parts)
+            heads[suffix] = Head(objective, Scaler(means, scales), weights, rows[_INTERCEPT + suffix].weight)
+        return cls(profiles, heads)
 
     def to_table(self) -> DataFrame:
-        """One row per input with its mean, scale and weight, and one for the intercept."""
-        rows = [(name, self.scaler.means[name], self.scaler.scales[name], self.weights[name]) for name in INPUTS]
-        rows.append((_INTERCEPT, 0.0, 1.0, self.intercept))
+        """For each head one row per input with its mean, scale and weight, and one for the intercept."""
+        rows = []
+        for suffix, head in self.heads.items():
+            means, scales = head.scaler.means, head.scaler.scales
+            rows += [(name + suffix, means[name], scales[name], head.weights[name]) for name in INPUTS]
+            rows.append((_INTERCEPT + suffix, 0.0, 1.0, head.intercept))
         spark = self.profiles["users"].sparkSession
         return local_frame(spark, rows, "input string, mean double, scale double, weight double").coalesce(1)
 
     def predict(self, views: DataFrame, name: str, skewed_like: DataFrame | None = None) -> DataFrame:
-        """Add the prediction as ``name``. A missing input counts as average, so the result is never null.
+        """Add each head's prediction as ``name`` and its suffix. A missing input counts as average, so none is null.
 
         ``views`` have the ``VIEW_COLUMNS``; ``skewed_like`` is passed on to ``lookup``.
         """
-        score = sum((w * _standardised(self.scaler, column) for column, w in self.weights.items()), self.intercept)
-        if self.objective.is_binary:
-            prediction = 1 / (1 + F.exp(-_clipped(score, -_MAX_LOGIT, _MAX_LOGIT)))
-        else:
-            prediction = _clipped(score, 0.0, 1.0)
         # Scoring leaves no fold out, so the other lifts of a history needn't enter the joins.
         profiles = {key: _of_fold(rows, str(FOLDS)) for key, rows in self.profiles.items()}
-        inputs = _with_inputs(views, profiles, skewed_like)
-        return inputs.select(*views.columns, prediction.alias(name))
+        rows = _with_profiles(views, profiles, skewed_like=skewed_like)
+        for suffix, head in self.heads.items():
+            rows = _with_inputs(rows, suffix).withColumn(name + suffix, head.prediction())
+        return rows.select(*views.columns, *(name + suffix for suffix in self.heads))
 
 
-def _with_inputs(views: DataFrame, profiles: dict[str, DataFrame], skewed_like: DataFrame | None = None) -> DataFrame:
+def _with_profiles(views: DataFrame, profiles: dict[str, DataFrame], **planning: Any) -> DataFrame:
     # A video's profile is the widest, so it comes last and never passes a shuffle with its views.
     tables = {PROFILE_KEYS[name]: profiles[name] for name in ("tastes", "users", "videos")}
     # With these two small numbers, neither the exact time nor a key that has been looked up needs to travel on.
@@ -178,15 +242,18 @@ def _with_inputs(views: DataFrame, profiles: dict[str, DataFrame], skewed_like:
         "hour_of_week": F.weekday("event_time") * 24 + F.hour("event_time"),
         "spread": F.pmod(F.hash("user_id", "video_id", "event_time"), _SPREAD_VALUES),
     }
-    joined = lookup(views.withColumns(brief), tables, "spread", skewed_like=skewed_like, after_each=_of_fold)
-    return joined.selectExpr("*", *(f"double({sql}) AS {name}" for name, sql in INPUTS.items()))
+    return lookup(views.withColumns(brief), tables, "spread", after_each=_of_fold, **planning).drop("spread")
+
+
+def _with_inputs(joined: DataFrame, suffix: str) -> DataFrame:
+    return joined.withColumns({name: F.expr(f"double({sql.format(suffix=suffix)})") for name, sql in INPUTS.items()})
 
 
 def _of_fold(rows: DataFrame, fold: str = "fold") -> DataFrame:
     """Replace each history that ``rows`` carry with the lift of one ``fold``, by default their own."""
-    names = [name for name in PROFILE_KEYS if f"{name}_history" in rows.columns]
-    lifts = {f"{name}_lift": F.expr(f"{name}_history[{fold}]") for name in names}
-    return rows.withColumns(lifts).drop(*(f"{name}_history" for name in names))
+    histories = list(filter(None, map(_HISTORY.fullmatch, rows.columns)))
+    lifts = {found.expand(r"\1_lift\2"): F.expr(f"{found[0]}[{fold}]") for found in histories}
+    return rows.withColumns(lifts).drop(*(found[0] for found in histories))
 
 
 def _standardised(scaler: Scaler, name: str) -> Column:

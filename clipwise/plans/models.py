@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -10,7 +11,15 @@ from pyspark.sql import functions as F
 
 from clipwise.functions.arrays import or_empty
 from clipwise.operators import factorization, strategies
-from clipwise.operators.engagement_model import OBJECTIVES, PROFILE_KEYS, VIEW_COLUMNS, EngagementModel, Examples
+from clipwise.operators.engagement_model import (
+    OBJECTIVES,
+    PROFILE_KEYS,
+    VIEW_COLUMNS,
+    EngagementModel,
+    Examples,
+    by_suffix,
+    label_columns,
+)
 from clipwise.operators.evaluation import prediction_quality
 from clipwise.operators.joins import KEY_BYTES, before_fan_out, lookup, sized_for_join
 from clipwise.operators.ranking import top_k
@@ -23,9 +32,9 @@ from clipwise.sources.scratch import materialize, scratch_folder
 from clipwise.sources.store import Store, publish
 
 
-def train_model(data: RawData, train: DataFrame, objective: str, model_dir: str) -> Store:
-    """Fit the model of one of ``OBJECTIVES`` on ``train``, and save its profiles and weights."""
-    store, examples = Store(data.spark, model_dir), Examples.of(train, OBJECTIVES[objective])
+def train_model(data: RawData, train: DataFrame, objective: str | Sequence[str], model_dir: str) -> Store:
+    """Fit the model of one of ``OBJECTIVES``, or of several, on ``train``, and save its profiles and weights."""
+    store, examples = Store(data.spark, model_dir), Examples.of(train, by_suffix(objective))
     profiles = examples.profiles(data["users"], data["videos"])
     in_parallel(data.spark, *(partial(store.replace, name, rows) for name, rows in profiles.items()))
     model = EngagementModel.fit(examples, {name: store.read(name) for name in PROFILE_KEYS})
@@ -36,16 +45,19 @@ def train_model(data: RawData, train: DataFrame, objective: str, model_dir: str)
 def load_model(spark: SparkSession, model_dir: str) -> EngagementModel:
     store = Store(spark, model_dir)
     profiles = {name: store.read(name) for name in PROFILE_KEYS}
-    return EngagementModel.from_table(OBJECTIVES[store.notes["objective"]], profiles, store.read("weights"))
+    return EngagementModel.from_table(by_suffix(store.notes["objective"]), profiles, store.read("weights"))
 
 
-def train_and_validate(spark: SparkSession, raw_dir: str, model_dir: str, objective: str) -> DataFrame:
-    """Train and save a model, and return the ``label`` and ``prediction`` of each distinct validation row."""
+def train_and_validate(spark: SparkSession, raw_dir: str, model_dir: str, objective: str | Sequence[str]) -> DataFrame:
+    """Train and save a model, and return the ``label`` and ``prediction`` of each distinct validation row.
+
+    With several objectives, each has these two columns with its name at the end, such as ``label_skip``.
+    """
     data = RawData(spark, raw_dir)
     train, val = train_and_val(data["interactions"])
     train_model(data, train, objective, model_dir)
     model = load_model(spark, model_dir)
-    views = val.selectExpr("interaction_id", "chunk_no", *VIEW_COLUMNS, f"{model.objective.label} AS label")
+    views = val.select("interaction_id", "chunk_no", *VIEW_COLUMNS, *label_columns(by_suffix(objective)))
     return model.predict(views.distinct(), "prediction", skewed_like=views).drop(*VIEW_COLUMNS)
 
 
@@ -115,10 +127,12 @@ def watch_ratio_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration, error and AUC of the like, skip and watch ratio models on the validation period."""
+    scored = train_and_validate(spark, data_dir, scratch_folder(spark, "model"), list(OBJECTIVES))
+    scored = materialize(scored.drop("interaction_id", "chunk_no"))
 
     def report(objective: str) -> DataFrame:
-        scored = train_and_validate(spark, data_dir, scratch_folder(spark, "model"), objective)
-        return prediction_quality(scored).select(F.lit(objective).alias("objective"), "*")
+        own = scored.selectExpr(f"label_{objective} AS label", f"prediction_{objective} AS prediction")
+        return prediction_quality(own).select(F.lit(objective).alias("objective"), "*")
 
     return reduce(DataFrame.unionByName, in_parallel(spark, *(partial(report, name) for name in OBJECTIVES)))
 
