@@ -20,7 +20,7 @@ from clipwise.operators import features, merging, statistics
 from clipwise.operators.features import UserState, VideoState
 from clipwise.operators.split import train_and_val
 from clipwise.plans.features import FITTED_STATE, USER_FEATURES, VIDEO_FEATURES, export_state, saved_settings
-from clipwise.session import in_parallel, local_frame
+from clipwise.session import cached, in_parallel, local_frame
 from clipwise.sources.deliveries import as_deliveries
 from clipwise.sources.raw import RawData
 from clipwise.sources.schemas import SCHEMAS
@@ -30,6 +30,8 @@ from clipwise.sources.upserts import KeyedTable, adding_up
 
 FEEDS = ("interactions", "user_arrivals", "video_arrivals")
 
+_SESSION = ("user_id", "session_id")
+
 
 def start_features(users: DataFrame, videos: DataFrame, history: DataFrame, state_dir: str, feature_dir: str) -> Store:
     """Write feature tables that ``refresh_features`` can keep current, with the state saved in ``state_dir``.
@@ -40,7 +42,8 @@ def start_features(users: DataFrame, videos: DataFrame, history: DataFrame, stat
     store.reset()
     store.notes["settings"] = asdict(saved_settings(saved))
     store.replace(FITTED_STATE, saved.read(FITTED_STATE))
-    _merge(store, history, *(merging.before_arrivals(rows).drop("change_kind") for rows in (users, videos)))
+    first_rows = (merging.before_arrivals(rows).drop("change_kind") for rows in (users, videos))
+    _merge(store, history, *first_rows, sessions=history)
     return store.commit(merged_chunks={feed: [] for feed in FEEDS})
 
 
@@ -57,25 +60,30 @@ def refresh_features(spark: SparkSession, feature_dir: str, deliveries: Mapping[
     merged = store.notes["merged_chunks"]
     fresh = {feed: local_frame(spark, [], SCHEMAS[feed].toDDL()) for feed in FEEDS}
     fresh |= {feed: rows.where(~F.col("chunk_no").isin(merged[feed])) for feed, rows in deliveries.items()}
-    chunks = in_parallel(spark, *(rows.select("chunk_no").distinct().collect for rows in fresh.values()))
+    # One pass over the views finds both their chunks and their sessions.
+    sessions = materialize(fresh["interactions"].select("chunk_no", *_SESSION).distinct())
+    with_chunks = fresh | {"interactions": sessions}
+    chunks = in_parallel(spark, *(rows.select("chunk_no").distinct().collect for rows in with_chunks.values()))
     if not any(chunks):
         return store
-    _merge(store, *(rows.select(*SCHEMAS[feed].names) for feed, rows in fresh.items()))
+    _merge(store, *(rows.select(*SCHEMAS[feed].names) for feed, rows in fresh.items()), sessions=sessions)
     for feed, new in zip(FEEDS, chunks, strict=True):
         merged[feed] = sorted([*merged[feed], *(row.chunk_no for row in new)])
     return store.commit()
 
 
-def _merge(store: Store, views: DataFrame, profiles: DataFrame, videos: DataFrame) -> None:
-    sides = partial(_merge_users, store, views, profiles), partial(_merge_videos, store, views, videos)
+def _merge(store: Store, views: DataFrame, profiles: DataFrame, videos: DataFrame, sessions: DataFrame) -> None:
+    """Merge the rows of all feeds. ``sessions`` names each session of the ``views`` at least once."""
+    sides = partial(_merge_users, store, views, sessions, profiles), partial(_merge_videos, store, views, videos)
     in_parallel(store.spark, *sides)
 
 
-def _merge_users(store: Store, views: DataFrame, arrivals: DataFrame) -> None:
-    counted = KeyedTable(store, "counted_sessions", "user_id", "session_id")
-    sessions = materialize(views.select(*counted.key).dropna().distinct())
+def _merge_users(store: Store, views: DataFrame, sessions: DataFrame, arrivals: DataFrame) -> None:
+    counted, named = KeyedTable(store, "counted_sessions", *_SESSION), sessions.select(*_SESSION).dropna()
+    sessions = named.distinct()
     if counted.name in store:
-        sessions = materialize(sessions.join(counted.get(sessions), counted.key, "left_anti"))
+        sessions = sessions.join(counted.get(named), counted.key, "left_anti")
+    sessions = materialize(sessions)
     counted.put(sessions)
 
     totals, added = KeyedTable(store, "user_totals", "user_id"), materialize(statistics.added_to_users(views, sessions))
@@ -85,9 +93,12 @@ def _merge_users(store: Store, views: DataFrame, arrivals: DataFrame) -> None:
     _update(USER_FEATURES, totals, statistics.USER_STATISTICS, added, arrivals, describe)
 
 
+def _added_to_videos(views: DataFrame) -> DataFrame:
+    return views.where("video_id IS NOT NULL").groupBy("video_id").agg(*statistics.video_totals())
+
+
 def _merge_videos(store: Store, views: DataFrame, arrivals: DataFrame) -> None:
-    totals = KeyedTable(store, "video_totals", "video_id")
-    added = materialize(views.where("video_id IS NOT NULL").groupBy("video_id").agg(*statistics.video_totals()))
+    totals, added = KeyedTable(store, "video_totals", "video_id"), materialize(_added_to_videos(views))
     totals.merge(added, adding_up(added, totals.key, statistics.video_rates()))
     state, dim = VideoState.from_table(store.read(FITTED_STATE)), saved_settings(store).video_dim
     describe = partial(features.video_features, state=state, dim=dim)
@@ -127,9 +138,12 @@ def _update(
 
 def feature_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start features from the training period, merge later views and all arrivals in a few runs, and return them."""
-    data, folder = RawData(spark, data_dir), export_state(spark, data_dir, scratch_folder(spark, "features")).folder
+    data, folder = RawData(spark, data_dir), scratch_folder(spark, "features")
     train, val = train_and_val(data["interactions"])
-    store = start_features(data["users"], data["videos"], train, folder, folder)
+    # The video scaler is fitted on the totals that the tables start from, so Spark adds them up once for both.
+    with cached(_added_to_videos(train)):
+        export_state(spark, data_dir, folder, train=train)
+        store = start_features(data["users"], data["videos"], train, folder, folder)
     for delivery in zip_longest(*map(as_deliveries, (val, data["user_arrivals"], data["video_arrivals"]))):
         arrived = {feed: rows for feed, rows in zip(FEEDS, delivery, strict=True) if rows is not None}
         store = refresh_features(spark, folder, arrived)

@@ -44,10 +44,20 @@ def fit_video_state(data: RawData, train: DataFrame, settings: FeatureSettings =
     return VideoState.fit(videos, with_video_statistics(videos, train), data["stop_words"], settings.n_terms)
 
 
-def export_state(spark: SparkSession, raw_dir: str, feature_dir: str, settings: FeatureSettings = DEFAULTS) -> Store:
-    """Fit scalers, encoders, top interests and tag vocabulary, and save only them."""
+def export_state(
+    spark: SparkSession,
+    raw_dir: str,
+    feature_dir: str,
+    settings: FeatureSettings = DEFAULTS,
+    train: DataFrame | None = None,
+) -> Store:
+    """Fit scalers, encoders, top interests and tag vocabulary, and save only them.
+
+    A caller that has split the interactions already passes its ``train`` set, which spares a second search for the cut.
+    """
     data, store = RawData(spark, raw_dir), Store(spark, feature_dir)
-    train, _ = train_and_val(data["interactions"], settings.validation_share)
+    if train is None:
+        train, _ = train_and_val(data["interactions"], settings.validation_share)
     user_state, video_state = in_parallel(
         spark, lambda: fit_user_state(data, train, settings), lambda: fit_video_state(data, train, settings)
     )

@@ -1,4 +1,4 @@
-"""What the Spark jobs of an action wrote to shuffles."""
+"""What the Spark jobs of an action read from tables and wrote to shuffles."""
 
 import uuid
 
@@ -7,6 +7,17 @@ from py4j.protocol import Py4JJavaError
 
 def shuffled(spark, action) -> tuple[object, int, int]:
     """The result of ``action``, and the bytes and rows that it shuffled."""
+    result, stages = _with_stages(spark, action)
+    return result, sum(s.shuffleWriteBytes() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+
+
+def rows_read(spark, action) -> tuple[object, int]:
+    """The result of ``action``, and the rows that it read from tables."""
+    result, stages = _with_stages(spark, action)
+    return result, sum(s.inputRecords() for s in stages)
+
+
+def _with_stages(spark, action) -> tuple[object, list]:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -24,4 +35,4 @@ def shuffled(spark, action) -> tuple[object, int, int]:
             # A long session forgets skipped stages first, and those wrote nothing.
             if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
                 raise
-    return result, sum(s.shuffleWriteBytes() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+    return result, stages
