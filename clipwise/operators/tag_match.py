tag_match_candidates: stop reshuffling rows only to join them

Symptom: The query shuffled 132 MB for 81 MB of input.
Evidence: The 1.9 million finished matches were shuffled once for their video ids (27 MB) and again for their users (32 MB). Posting list entries took five shuffles to become shards (23 MB), and liked tags took one just to be filtered (6 MB).
Fix: Search tasks return matches with their video ids, and only lists that several users share go through the skew-safe copying join. Entries are dealt by video once for their grouping and joins, and tags are filtered inside the blocks that they go to anyway. Nothing more is broadcast.
Effect: at 1 GB of input CPU 1809 -> 1478 s, shuffle 1.59 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 236 -> 173 MB; at 6 GB of input CPU 15166 -> 15197 s, shuffle 9.37 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 115 -> 117 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 1655 -> 1572 s, shuffle 1.53 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 32 -> 43 s, peak JVM execution memory of a task 236 -> 139 MB.

@@ -7,7 +7,8 @@ reads each only as far as an entry can still beat their ``k``-th match, and the
 mostly not at all (as in MaxScore; Turtle and Flood, 1995). The result is exact.
 
 The lists lie end to end in shards, which are stored once in the shared folder. A task reads them in turn for a block of
-users, so a user's tags are shuffled once and ``k`` matches come back, however many shards there are.
+users, so a user's tags are shuffled once and ``k`` matches come back, however many shards there are. The matches leave
+their task as finished rows. Only a list that other users share is shuffled, to be copied to them.
 
 Where tasks can't open that folder, a user goes to the shards with a part of a list that is worth reading. The first
 wave reads the head of each list, and later waves go deeper with the matches found so far as their floor.
@@ -15,9 +16,11 @@ wave reads the head of each list, and later waves go deeper with the matches fou
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from clipwise.operators.posting_lists import best_of_all_shards, best_overlaps
 from clipwise.operators.ranking import number_rows, top_k
 from clipwise.operators.tiles import TILE, apply_by_group, tile_count, tile_of
 from clipwise.session import in_parallel
-from clipwise.sources.profiles import measured
+from clipwise.sources.profiles import at_most, measured, profile_of
 from clipwise.sources.scratch import materialize
 from clipwise.sources.task_files import TaskFolder, read_part, write_parts
 
@@ -53,24 +56,27 @@ def best_tag_matches(
     Users with the same tags are searched for once. ``compared`` counts how often a video's tags meet a user's.
     """
     spark, tagged = users.sparkSession, with_tags_by_rarity(videos)
-    (followers, wanted), (entries, parts) = in_parallel(
+    (liked, leaders, followers), (entries, parts) = in_parallel(
         spark, partial(_distinct_tastes, users, interactions, tagged), partial(posting_lists, tagged, k)
     )
     n_shards, n_depths = (1 + (last or 0) for last in parts.agg(F.max("shard"), F.max("depth")).first())
     if n_shards > 1 and (folder := TaskFolder.new(spark, "posting-lists")):
-        best = _best_in_stored_shards(wanted, _shards(entries, parts, tagged), n_shards, folder, k, compared)
+        best = _best_in_stored_shards(liked, leaders, entries, tagged, n_shards, folder, k, compared)
     else:
+        wanted = measured(lookup(liked, {"user_id": leaders}, "tag", how="left_semi"), "user_id", "tag")
         best, first, stop = None, 0, 1
         while first < n_depths:
             wave = parts.where(F.col("depth").between(first, stop - 1))
-            sides = in_parallel(spark, partial(visits, wanted, wave, best, k), partial(_shards, entries, wave, tagged))
-            matches = _matches(*sides, wanted, k, compared)
+            sides = partial(visits, wanted, wave, best, k), partial(_shards_in_wave, entries, wave, tagged)
+            matches = _matches(*in_parallel(spark, *sides), wanted, k, compared)
             # Any list but that of the rarest shared tag may have counted too few.
-            matches = matches if best is None else matches.union(best.drop("rank_no"))
+            matches = matches if best is None else matches.union(best.drop("rank_no", "is_followed"))
             matches = matches.groupBy("user_id", "video_id").agg(F.max("n_shared_tags").alias("n_shared_tags"))
-            best = materialize(top_k(matches, ["user_id"], [F.desc("n_shared_tags"), "video_id"], k))
+            ranked = top_k(matches, ["user_id"], [F.desc("n_shared_tags"), "video_id"], k)
+            best = materialize(ranked.join(leaders, "user_id"))
             first, stop = stop, stop * _WAVE_GROWTH
-    lists = fan_out_join(followers, best.withColumnRenamed("user_id", "leader"), "leader", spread_by="user_id")
+    followed = best.where("is_followed").withColumnRenamed("user_id", "leader")
+    lists = best.unionByName(fan_out_join(followers, followed, "leader", spread_by="user_id").drop("leader"))
     return lists.select("user_id", "rank_no", "video_id", "n_shared_tags")
 
 
@@ -112,8 +118,13 @@ def visits(wanted: DataFrame, wave: DataFrame, best: DataFrame | None, k: int) -
     return measured(promising.select("user_id", "shard", "floor", "floor_id").distinct(), "user_id")
 
 
-def _distinct_tastes(users: DataFrame, interactions: DataFrame, tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each user's ``leader``, the first user with the same liked tags, and the (user_id, tag) of the leaders."""
+def _distinct_tastes(
+    users: DataFrame, interactions: DataFrame, tagged: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The liked (user_id, tag), the leaders as (user_id, is_followed), and all other users as (user_id, leader).
+
+    Of users with the same liked tags, the first is the leader.
+    """
     likes = interactions.where("liked").select("user_id", "video_id")
     tables = {"user_id": users.select("user_id"), "video_id": tagged}
     known = lookup(likes.distinct(), tables, spread_by=("user_id", "video_id"), how="inner", skewed_like=likes)
@@ -122,38 +133,66 @@ def _distinct_tastes(users: DataFrame, interactions: DataFrame, tagged: DataFram
     # A busy account's tags may be too many for one row, so a set is known by 128 bits of hash.
     taste = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "tag")) for half in range(2))).alias("taste")
     tastes = measured(liked.groupBy("user_id").agg(taste), "taste")
-    leaders = tastes.groupBy("taste").agg(F.min("user_id").alias("leader"))
-    followers = lookup(tastes, {"taste": leaders}, spread_by="user_id").drop("taste")
-    leading = lookup(liked, {"user_id": leaders.selectExpr("leader AS user_id")}, "tag", how="left_semi")
-    return followers, measured(leading, "user_id", "tag")
+    firsts = measured(tastes.groupBy("taste").agg(F.min("user_id").alias("leader"), F.count("*").alias("n_users")))
+    leaders = at_most(firsts.selectExpr("leader AS user_id", "n_users > 1 AS is_followed"), firsts)
+    sharing = lookup(tastes, {"taste": firsts.where("n_users > 1")}, spread_by="user_id", how="inner")
+    return liked, leaders, measured(sharing.where("user_id != leader").select("user_id", "leader"), "leader")
 
 
-def _shards(entries: DataFrame, wave: DataFrame, tagged: DataFrame) -> DataFrame:
+def _shards(entries: DataFrame, tagged: DataFrame) -> DataFrame:
     """(shard, video_id, listed, tags): the lists in which a shard has a video, and its tags from the first of those."""
+    # One shuffle by video serves the grouping and the joins after it.
+    groups = entries.repartition("video_id").groupBy("video_id", "shard")
+    videos = groups.agg(F.collect_list("tag").alias("listed"), F.min("tag").alias("rarest"))
+    tags = F.expr("slice(tags, int(array_position(tags, rarest)), size(tags)) AS tags")
+    return videos.join(tagged, "video_id").select("shard", "video_id", "listed", tags)
+
+
+def _shards_in_wave(entries: DataFrame, wave: DataFrame, tagged: DataFrame) -> DataFrame:
     part = ("shard", "tag")
     read = lookup(entries, {part: wave.select(*part)}, spread_by="video_id", how="left_semi")
-    videos = read.groupBy("shard", "video_id").agg(F.collect_list("tag").alias("listed"), F.min("tag").alias("rarest"))
-    tags = F.expr("slice(tags, int(array_position(tags, rarest)), size(tags)) AS tags")
-    return materialize(videos.join(tagged, "video_id").select("shard", "video_id", "listed", tags))
+    return materialize(_shards(read, tagged))
 
 
 def _best_in_stored_shards(
-    wanted: DataFrame, shards: DataFrame, n_shards: int, folder: TaskFolder, k: int, compared: Accumulator | None
+    liked: DataFrame,
+    leaders: DataFrame,
+    entries: DataFrame,
+    tagged: DataFrame,
+    n_shards: int,
+    folder: TaskFolder,
+    k: int,
+    compared: Accumulator | None,
 ) -> DataFrame:
-    """Each user's ranked best of all ``shards``. Tasks know a video by its place among the ids, which breaks ties."""
-    ids = number_rows(measured(shards.select("video_id").distinct()), ["video_id"], "long")
+    """Each leader's ranked best of all shards. The search knows a video by its place among the ids, to break ties."""
+    ids = number_rows(measured(entries.select("video_id").distinct()), ["video_id"], "long")
     ids = materialize(ids.withColumnRenamed("rank_no", "video_no"))
-    numbered = shards.join(ids, "video_id").selectExpr("shard", "video_no AS video_id", "listed", "tags")
-    files = write_parts(numbered, n_shards, F.col("shard"), folder)
+    shards = _shards(entries, tagged).join(ids, "video_id")
+    numbered = shards.selectExpr("shard", "video_no AS video_id", "listed", "tags")
+    shard_files = write_parts(numbered, n_shards, F.col("shard"), folder)
+    id_files = write_parts(ids, n_shards, F.expr(f"int((video_no - 1) div {SHARD_ENTRIES})"), folder)
+    read = partial(read_part, folder=folder)
 
     def search(block: pa.Table) -> pa.Table:
-        return best_of_all_shards(block, (read_part(file_no, folder) for file_no in files.values()), k, compared)
-
-    (n_values,) = wanted.agg(F.count("*") + k * F.count_distinct("user_id")).first()
-    n_blocks = tile_count(wanted.sparkSession, n_values, BLOCK_VALUES)
-    blocks = wanted.withColumn(TILE, tile_of(n_blocks, "user_id")).repartitionById(n_blocks, TILE).groupBy(TILE)
-    best = blocks.applyInArrow(search, "user_id string, rank_no int, video_no long, n_shared_tags int")
-    return lookup(measured(best, "video_no"), {"video_no": ids}, spread_by="user_id")
+        best = best_of_all_shards(block, map(read, shard_files.values()), k, compared)
+        is_followed = pc.is_in(best["user_id"], block["user_id"].filter(block["is_followed"]))
+        return _with_video_ids(best, map(read, id_files.values())).append_column("is_followed", is_followed)
+
+    n_blocks = tile_count(liked.sparkSession, profile_of(liked).n_rows + k * profile_of(leaders).n_rows, BLOCK_VALUES)
+    # Dealt into blocks first, the tags need no other shuffle to be narrowed to those of the leaders.
+    block_of = tile_of(n_blocks, "user_id")
+    liked, leaders = (rows.withColumn(TILE, block_of).repartitionById(n_blocks, TILE) for rows in (liked, leaders))
+    blocks = liked.join(leaders.hint("merge"), [TILE, "user_id"]).groupBy(TILE)
+    schema = "user_id string, rank_no int, n_shared_tags int, video_id string, is_followed boolean"
+    return materialize(blocks.applyInArrow(search, schema))
+
+
+def _with_video_ids(matches: pa.Table, ids: Iterable[pa.Table]) -> pa.Table:
+    """``matches`` with a ``video_id`` for their ``video_no``. Of each part of ``ids`` only what they need is kept."""
+    needed = pc.unique(matches["video_no"])
+    known = pa.concat_tables(part.filter(pc.is_in(part["video_no"], needed)) for part in ids)
+    places = pc.index_in(matches["video_no"], known["video_no"])
+    return matches.drop_columns("video_no").append_column("video_id", known["video_id"].take(places))
 
 
 def _matches(

@@ -92,6 +92,28 @@ def test_more_shards_cost_no_more_shuffled_rows_for_each_user(spark, monkeypatch
     assert matches() == expected
 
 
+def test_a_list_that_no_other_user_shares_is_not_shuffled(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(tag_match, "SHARD_ENTRIES", 150)
+    videos = spark.range(200).selectExpr("'v' || id AS video_id", "array('common', string(id)) AS tags")
+    likes = spark.range(210).selectExpr("'u' || id AS user_id", "'v' || (id % 200) AS video_id", "true AS liked")
+    n_matches, _, n_shuffled = shuffled(spark, lambda: tag_match.best_tag_matches(likes, likes, videos, 100).count())
+    assert n_matches == 210 * 100 and n_shuffled < n_matches / 2
+
+
+@pytest.mark.parametrize("shard_entries", [2, 100])
+def test_shared_lists_with_null_ids_repeated_rows_and_no_likes(spark, without_broadcasts, monkeypatch, shard_entries):
+    monkeypatch.setattr(tag_match, "SHARD_ENTRIES", shard_entries)
+    tagged = [("v1", ["a", "b", "b"]), ("v2", ["a", None, ""]), ("", ["c"]), ("v4", None), (None, ["a", "c"])]
+    videos = local_frame(spark, tagged, "video_id string, tags array<string>")
+    users = local_frame(spark, [(user,) for user in [*"PPQQRST", None]], "user_id string")
+    liked = [("P", "v1"), ("P", "v1"), ("Q", "v1"), ("Q", "v2"), ("R", "v1"), ("S", "")]
+    liked += [("T", "v4"), ("T", None), (None, "v1"), ("unknown", "v1")]
+    likes = local_frame(spark, [(*like, True) for like in liked], "user_id string, video_id string, liked boolean")
+    expected = [(user, *match) for user in "PQR" for match in [(1, "v1", 2), (2, "v2", 1)]] + [("S", 1, "", 1)]
+    assert sorted(tag_match.best_tag_matches(users, likes, videos, 3).collect()) == expected
+    assert tag_match.best_tag_matches(users, likes.limit(0), videos, 3).isEmpty()
+
+
 def test_on_the_sample_tags_few_videos_are_compared(spark, large_dir):
     data, compared = RawData(spark, large_dir), spark.sparkContext.accumulator(0)
     found = tag_match.best_tag_matches(data["users"], data["interactions"], data["videos"], 100, compared).toArrow()
