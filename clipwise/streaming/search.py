@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clipwise.functions.arrays import has_size, in_rank_order, or_empty
@@ -13,6 +14,7 @@ from clipwise.plans.similarity import index_videos
 from clipwise.session import in_parallel
 from clipwise.settings import LIST_SIZE, IndexSettings
 from clipwise.sources.indexes import load_index
+from clipwise.sources.profiles import at_most, measured
 from clipwise.sources.raw import RawData
 from clipwise.sources.scratch import scratch_folder
 from clipwise.sources.store import Store
@@ -32,18 +34,30 @@ def answer_queries(
         nonlocal version, index
         if (saved := Store(store.spark, index_dir)).version != version:
             version, index = saved.version, load_index(saved, "videos")
-        hits = index.search(request_queries(batch, index.dim), k)
+        usable_ids, unusable = _sorted_out(batch, index.dim)
+        hits = index.search(at_most(request_queries(batch, index.dim), usable_ids), k)
         lists = hits.groupBy("query_id").agg(in_rank_order("item_id")).toDF("request_id", "video_ids")
-        answers = batch.where(has_size("query_embedding", index.dim)).join(lists, "request_id", "left")
+        answers = usable_ids.join(lists, "request_id", "left")
         in_parallel(
             store.spark,
             partial(store.append, "answers", answers.select("request_id", or_empty("video_ids").alias("video_ids"))),
-            partial(store.append, "unanswered", unusable_vectors(batch, "request_id", "query_embedding", index.dim)),
+            partial(store.append, "unanswered", unusable_vectors(unusable, "request_id", "query_embedding", index.dim)),
         )
 
     return start(requests, output_dir, answer, every)
 
 
+def _sorted_out(requests: DataFrame, dim: int) -> tuple[DataFrame, DataFrame]:
+    """The ids of the requests with a usable query, and the other requests, from one pass that also counts them.
+
+    Every action on a micro-batch reads all its columns again. What is kept here holds no usable vector, so it is small.
+    """
+    is_usable = has_size("query_embedding", dim)
+    bad_query = F.when(~is_usable, F.col("query_embedding")).alias("query_embedding")
+    kept = measured(requests.select("request_id", is_usable.alias("is_usable"), bad_query))
+    return at_most(kept.where("is_usable").select("request_id"), kept), kept.where("NOT is_usable")
+
+
 def stream_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 nearest videos of each request in the stream, by exact search."""
     index = index_videos(spark, data_dir, scratch_folder(spark, "index"), IndexSettings(kind="exact"))
